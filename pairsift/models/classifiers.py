@@ -1,0 +1,201 @@
+"""Forests, boosted trees, logistic regression and perceptrons, fitted by MLlib."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark import SparkContext
+from pyspark.ml import classification
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pairsift.functions.draws import DEFAULT_SEED
+from pairsift.models.base import Classifier, Model
+from pairsift.models.examples import Examples
+from pairsift.operators.evaluation import PROBABILITY
+from pairsift.operators.features import FEATURES
+from pairsift.runtime import shared_folder
+from pairsift.spec import LABEL
+
+TREE_BINS = 32
+# Trees keep statistics per node and category. Beyond this many, the rarest categories count as one.
+MAX_TREE_CATEGORIES = 256
+
+_VECTOR, _PROBABILITIES = "_vector", "_probabilities"
+# Declaring the two classes saves MLlib a pass over the labels.
+_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+def _vector(pooled: Mapping[int, int]) -> Column:
+    """The features as an MLlib vector, with the categorical slots in ``pooled`` cut to that many categories."""
+    if not pooled:
+        return array_to_vector(F.col(FEATURES))
+    highest = F.create_map(*(F.lit(part) for slot, arity in pooled.items() for part in (slot, arity - 1)))
+    return array_to_vector(F.transform(FEATURES, lambda entry, slot: F.least(entry, F.try_element_at(highest, slot))))
+
+
+@dataclass(frozen=True, eq=False)
+class MllibModel(Model):
+    """An MLlib classification model, and the categories that were ``pooled`` to fit it."""
+
+    fitted: Any
+    pooled: Mapping[int, int]
+
+    @classmethod
+    def fit(cls, estimator: Any, examples: Examples, pooled: Mapping[int, int] | None = None) -> MllibModel:
+        pooled = pooled or {}
+        layout = replace(examples.layout, arities={**examples.layout.arities, **pooled})
+        rows = examples.rows.select(
+            _vector(pooled).alias(_VECTOR, metadata=layout.metadata()),
+            F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY),
+        )
+        # MLlib cuts the lineage of long fits only if the session has a checkpoint folder.
+        shared_folder(rows.sparkSession)
+        fitted = estimator.setFeaturesCol(_VECTOR).setLabelCol(LABEL).fit(rows)
+        return cls(_with_output_columns(fitted), pooled)
+
+    def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
+        scored = self.fitted.transform(frame.withColumn(_VECTOR, _vector(self.pooled)))
+        return scored.select(*frame.columns, vector_to_array(F.col(_PROBABILITIES))[1].alias(output))
+
+    def store(self, folder: str) -> dict[str, Any]:
+        self.fitted.save(f"{folder}/mllib")
+        return {"type": type(self.fitted).__name__, "pooled": list(self.pooled.items())}
+
+    @classmethod
+    def restore(cls, folder: str, details: dict[str, Any]) -> MllibModel:
+        return cls(getattr(classification, details["type"]).load(f"{folder}/mllib"), dict(details["pooled"]))
+
+
+def _with_output_columns(fitted: Any) -> Any:
+    return fitted.setFeaturesCol(_VECTOR).setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
+
+
+def _fit_trees(model_type: type[MllibModel], estimator: Any, examples: Examples) -> MllibModel:
+    """MLlib needs a bin for every category, and at least as many rows as bins."""
+    limit = min(MAX_TREE_CATEGORIES, examples.counts.total)
+    arities = examples.layout.arities
+    bins = max([TREE_BINS, *(min(arity, limit) for arity in arities.values())])
+    pooled = {slot: limit for slot, arity in arities.items() if arity > limit}
+    return model_type.fit(estimator.setMaxBins(bins), examples, pooled)
+
+
+class ForestModel(MllibModel):
+    @property
+    def importances(self) -> list[float]:
+        """Each feature's share of the impurity reduction; all 0 if no tree splits."""
+        return self.fitted.featureImportances.toArray().tolist()
+
+
+@dataclass(frozen=True)
+class Forest(Classifier):
+    num_trees: int
+    max_depth: int
+    seed: int = DEFAULT_SEED
+
+    def _fit(self, examples: Examples) -> Model:
+        # With cached node ids the growing trees are not sent to the executors for every level.
+        estimator = classification.RandomForestClassifier(
+            numTrees=self.num_trees, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=self.max_depth > 8
+        )
+        return _fit_trees(ForestModel, estimator, examples)
+
+
+class BoostedModel(MllibModel):
+    def first_trees(self, count: int) -> BoostedModel:
+        """The model as it stood after ``count`` boosting steps. PySpark has no call for this; its JVM class has."""
+        model_class = SparkContext._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        whole = self.fitted._java_obj
+        shorter = model_class(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count])
+        return BoostedModel(_with_output_columns(classification.GBTClassificationModel(shorter)), self.pooled)
+
+    def loss_by_tree_count(self, examples: Examples) -> list[float]:
+        """The mean log loss after each boosting step, from one pass. MLlib's loss is twice the log loss."""
+        rows = examples.rows.select(_vector(self.pooled).alias(_VECTOR), LABEL)
+        return [loss / 2 for loss in self.fitted.evaluateEachIteration(rows)]
+
+
+@dataclass(frozen=True)
+class Boosted(Classifier):
+    num_rounds: int
+    max_depth: int
+    seed: int = DEFAULT_SEED
+    step: float = 0.1
+
+    def _fit(self, examples: Examples) -> Model:
+        # Every task carries all trees since the last checkpoint, which is costly once trees are deep.
+        estimator = classification.GBTClassifier(
+            maxIter=self.num_rounds,
+            maxDepth=self.max_depth,
+            seed=self.seed,
+            stepSize=self.step,
+            checkpointInterval=2 if self.max_depth > 8 else 10,
+        )
+        return _fit_trees(BoostedModel, estimator, examples)
+
+    def covered_by(self, settings: Sequence[Classifier]) -> Classifier:
+        """Boosting only ever adds trees, so the longest run holds all shorter ones."""
+        alike = [s for s in settings if isinstance(s, Boosted) and replace(s, num_rounds=self.num_rounds) == self]
+        return max([self, *alike], key=lambda setting: setting.num_rounds)
+
+    def taken_from(self, model: Model) -> Model:
+        return model.first_trees(self.num_rounds) if isinstance(model, BoostedModel) else model
+
+
+class LogisticModel(MllibModel):
+    """The log-odds of label 1 are ``intercept`` plus the features times ``weights``."""
+
+    @property
+    def weights(self) -> list[float]:
+        for_0, for_1 = self.fitted.coefficientMatrix.toArray()
+        return (for_1 - for_0).tolist()
+
+    @property
+    def intercept(self) -> float:
+        for_0, for_1 = self.fitted.interceptVector.toArray()
+        return float(for_1 - for_0)
+
+
+@dataclass(frozen=True)
+class Logistic(Classifier):
+    """Multinomial logistic regression on standardised features; ``elastic_net`` is the penalty's L1 share."""
+
+    reg_param: float = 0.01
+    elastic_net: float = 0.6
+    max_iterations: int = 100
+    tolerance: float = 1e-6
+
+    def converged(self) -> Logistic:
+        """The same setting, fitted until the weights themselves have settled and not only the ranking."""
+        return replace(self, max_iterations=1000, tolerance=1e-12)
+
+    def _fit(self, examples: Examples) -> Model:
+        estimator = classification.LogisticRegression(
+            family="multinomial",
+            regParam=self.reg_param,
+            elasticNetParam=self.elastic_net,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        )
+        return LogisticModel.fit(estimator, examples)
+
+
+@dataclass(frozen=True)
+class Perceptron(Classifier):
+    """A multilayer perceptron with one input per feature, ``hidden`` sigmoid layers and two outputs."""
+
+    hidden: tuple[int, ...]
+    seed: int = DEFAULT_SEED
+    max_iterations: int = 100
+
+    def layers(self, n_features: int) -> list[int]:
+        return [n_features, *self.hidden, 2]
+
+    def _fit(self, examples: Examples) -> Model:
+        estimator = classification.MultilayerPerceptronClassifier(
+            layers=self.layers(len(examples.layout.names)), maxIter=self.max_iterations, seed=self.seed
+        )
+        return MllibModel.fit(estimator, examples)
