@@ -1,11 +1,11 @@
-"""Small helpers for naming, comparing and reusing columns."""
+"""Small helpers for naming, comparing and reusing columns, and for writing SQL expressions over them."""
 
 from __future__ import annotations
 
+import itertools
+import json
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,19 +16,41 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of ``conditions``; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+def double(value: float) -> str:
+    """``value`` as a SQL literal, to the last bit."""
+    return f"double('{value!r}')"
+
+
+def finite(column: str) -> str:
+    """The SQL condition that a number is not null, infinite or NaN, which Spark sorts above infinity."""
+    return f"abs(double({quoted(column)})) < {double(math.inf)}"
+
+
+def sum_of(terms: Sequence[str]) -> str:
+    """The sum of SQL ``terms``, added pairwise so that hundreds of them do not nest too deeply to analyse."""
+    half = len(terms) // 2
+    return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})" if half else terms[0]
+
+
+def all_of(conditions: Iterable[str]) -> Column:
+    """The conjunction of SQL ``conditions``; true if there are none."""
+    return F.expr(" AND ".join(f"({condition})" for condition in conditions) or "true")
 
 
 def same_keys(left: str, right: str, keys: Iterable[str]) -> Column:
     """The join condition between two aliased frames under which a null key matches a null key."""
-    return all_of(F.expr(f"{left}.{quoted(key)} <=> {right}.{quoted(key)}") for key in keys)
+    return all_of(f"{left}.{quoted(key)} <=> {right}.{quoted(key)}" for key in keys)
+
+
+def constant(values: list, data_type: str) -> Column:
+    """A literal array, handed to Spark in one call where ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def is_finite(number: Column | str) -> Column:
-    """False for NaN, which Spark sorts above infinity, and for the infinities; null for null."""
-    return F.abs(number) < math.inf
+def entries_at(array: str, slots: Iterable[int]) -> Column:
+    """The entries of an array column at ``slots`` (from 0), in that order. Neighbours are copied together."""
+    runs = ([slot for _, slot in run] for _, run in itertools.groupby(enumerate(slots), lambda at: at[1] - at[0]))
+    return F.concat(F.slice(array, 1, 0), *(F.slice(array, run[0] + 1, len(run)) for run in runs))
 
 
 def once_per_row(value: Column) -> Column:

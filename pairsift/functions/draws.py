@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pairsift.functions.columns import quoted
+
 DEFAULT_SEED = 7
 
 _MANTISSA_BITS = 53
@@ -20,7 +22,7 @@ _MANTISSA_BITS = 53
 
 def random_bits(key: Sequence[str], purpose: str, seed: int) -> Column:
     """A bigint that is uniform over the whole range of its type."""
-    return F.xxhash64(F.lit(f"{purpose}|{seed}"), *key)
+    return F.expr(f"xxhash64('{purpose}|{seed}', {', '.join(map(quoted, key))})")
 
 
 def random_fraction(key: Sequence[str], purpose: str, seed: int) -> Column:
@@ -31,4 +33,4 @@ def random_fraction(key: Sequence[str], purpose: str, seed: int) -> Column:
 
 def key_digest(key: str, prefix: str = "") -> Column:
     """The hex MD5 of ``prefix`` and the key's text: a draw that any other system can reproduce."""
-    return F.md5(F.concat(F.lit(prefix), F.col(key).cast("string")))
+    return F.md5(F.concat(F.lit(prefix), F.expr(f"string({quoted(key)})")))

@@ -7,11 +7,11 @@ an empty field or a question mark means unknown. Spark's casts alone are too len
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import is_finite
-
 SEPARATOR = ","
 UNKNOWN = ("", "?")
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -19,6 +19,8 @@ DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _ANY_DECIMAL = rf"\A *{DECIMAL_PATTERN} *\z"
 # Nearly all numbers look like this. They cannot overflow, which saves parsing them twice.
 _PLAIN_DECIMAL = r"\A-?+[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
+# Text made of these characters is either a decimal or refused by the cast.
+_HARMLESS = r"\A[-+0-9.eE ?]*+\z"
 _DIGITS = r"\A *[+-]?[0-9]+ *\z"
 
 
@@ -33,16 +35,50 @@ def count_fields(line: Column | str) -> Column:
     return F.coalesce(commas + 1, F.lit(0))
 
 
+def has_fields(line: Column | str, n_fields: int) -> Column:
+    """Whether a line has exactly ``n_fields``, at a third of the cost of counting them. Never null.
+
+    It has if its first ``n_fields - 1`` fields, one comma and its last field add up to its length.
+    """
+    if n_fields < 2:
+        return F.isnotnull(line) & (count_fields(line) == n_fields)
+    leading, last = (F.octet_length(F.substring_index(line, SEPARATOR, count)) for count in (n_fields - 1, -1))
+    return F.coalesce(leading + 1 + last == F.octet_length(line), F.lit(False))
+
+
+def field_at(line: Column | str, pos: int, n_fields: int) -> Column:
+    """Field ``pos`` (from 1) of a line of ``n_fields``, sought from the nearer end without splitting the line."""
+    if 2 * pos <= n_fields:
+        return F.substring_index(F.substring_index(line, SEPARATOR, pos), SEPARATOR, -1)
+    return F.substring_index(F.substring_index(line, SEPARATOR, pos - n_fields - 1), SEPARATOR, 1)
+
+
 def as_text(field: Column) -> Column:
     """The field without surrounding spaces; null if it is unknown."""
     trimmed = F.trim(field)
     return F.when(~trimmed.isin(*UNKNOWN), trimmed)
 
 
+def _is_finite(number: Column) -> Column:
+    return F.abs(number) < math.inf
+
+
 def as_decimal(field: Column) -> Column:
     """The field as a double; null unless it is a finite decimal, with or without sign and exponent."""
     number = field.try_cast("double")
-    return F.when(field.rlike(_PLAIN_DECIMAL) | (field.rlike(_ANY_DECIMAL) & is_finite(number)), number)
+    return F.when(field.rlike(_PLAIN_DECIMAL) | (field.rlike(_ANY_DECIMAL) & _is_finite(number)), number)
+
+
+def as_decimals(fields: Column) -> Column:
+    """``as_decimal`` for an array of fields. Clean arrays are checked and cast whole, five times as fast."""
+
+    def checked(numbers: Column) -> Column:
+        is_clean = F.concat_ws("", fields).rlike(_HARMLESS)
+        none_overflows = _is_finite(F.array_min(numbers)) & _is_finite(F.array_max(numbers))
+        return F.when(is_clean & none_overflows, numbers).otherwise(F.transform(fields, as_decimal))
+
+    # Passing the cast as an argument has it computed once, not once per mention.
+    return F.transform(F.array(fields.try_cast("array<double>")), checked)[0]
 
 
 def is_digits(field: Column) -> Column:

@@ -5,45 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONFUSION = ("tp", "fp", "tn", "fn")
-OUTCOMES = (*CONFUSION, "correct")
-
-
-def whole_class(prediction: Column | str) -> Column:
-    """The class that a fractional prediction stands for: the nearest whole number, halves away from zero."""
-    return F.round(prediction)
-
-
-def outcome_counts(label: Column, predicted: Column) -> list[Column]:
-    """The aggregates named in ``OUTCOMES``.
-
-    A stray prediction such as -1 is "not positive" in the four confusion counts, yet never ``correct``.
-    """
-    positive, flagged = label == 1, predicted == 1
-    return [
-        F.count_if(positive & flagged).alias("tp"),
-        F.count_if(~positive & flagged).alias("fp"),
-        F.count_if(~positive & ~flagged).alias("tn"),
-        F.count_if(positive & ~flagged).alias("fn"),
-        F.count_if(predicted == label).alias("correct"),
-    ]
+from pairsift.spec import LABEL, PREDICTION
 
+CONFUSION = ("tp", "fp", "tn", "fn")
 
-def scored_rows() -> Column:
-    """The number of rows behind the four confusion counts."""
-    return F.expr("tp + fp + tn + fn")
+# The class that a fractional prediction stands for: the nearest whole number, halves away from zero.
+# Spark rounds by way of decimal text, so only the halves, which rint would round to even, take that path.
+PREDICTED_CLASS = f"if(abs({PREDICTION} - rint({PREDICTION})) = 0.5D, round({PREDICTION}), rint({PREDICTION}) + 0D)"
 
+# Expressions over the counts of ``outcome_counts``. A ratio is null where its divisor is 0.
+N_ROWS = "tp + fp + tn + fn AS n_rows"
+ACCURACY_PCT = "bround(try_divide(correct * 100D, tp + fp + tn + fn), 3) AS accuracy_pct"
+F1 = "try_divide(2 * tp, 2 * tp + fp + fn) AS f1"
+RECALL = "try_divide(tp, tp + fn) AS recall"
 
-def accuracy_pct() -> Column:
-    """The percentage of correct rows to 3 decimals, halves to even; null without rows."""
-    return F.bround(F.try_divide(F.col("correct") * 100.0, scored_rows()), 3).alias("accuracy_pct")
 
+def count_where(condition: str, name: str, copies: str | None = None) -> Column:
+    """The aggregate ``name``: the rows that meet a SQL ``condition``, each counted once or ``copies`` times."""
+    return F.expr(f"coalesce(sum(if({condition}, {copies or 1}, 0L)), 0L) AS {name}")
 
-def f1() -> Column:
-    """F1 of the positive class; null if no row is positive or predicted so."""
-    return F.expr("try_divide(2 * tp, 2 * tp + fp + fn)").alias("f1")
 
+def outcome_counts(copies: str | None = None) -> list[Column]:
+    """The aggregates named in ``CONFUSION``, and ``correct``.
 
-def recall() -> Column:
-    """Recall of the positive class; null if no row is positive."""
-    return F.expr("try_divide(tp, tp + fn)").alias("recall")
+    A stray prediction such as -1 is "not positive" in the four confusion counts, yet never ``correct``.
+    """
+    conditions = {
+        "tp": f"{LABEL} = 1 AND {PREDICTED_CLASS} = 1",
+        "fp": f"{LABEL} = 0 AND {PREDICTED_CLASS} = 1",
+        "tn": f"{LABEL} = 0 AND {PREDICTED_CLASS} != 1",
+        "fn": f"{LABEL} = 1 AND {PREDICTED_CLASS} != 1",
+        "correct": f"{LABEL} = {PREDICTED_CLASS}",
+    }
+    return [count_where(condition, name, copies) for name, condition in conditions.items()]
+
+
+def probability_from(log_odds: Column) -> Column:
+    return 1.0 / (1.0 + F.exp(-log_odds))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.models.examples import Examples
-from pairsift.operators.evaluation import PREDICTION, PROBABILITY
+from pairsift.spec import PREDICTION, PROBABILITY
 
 DECISION_THRESHOLD = 0.5
 
@@ -21,21 +21,23 @@ def predicted_class() -> Column:
     return (F.col(PROBABILITY) > DECISION_THRESHOLD).cast("int").alias(PREDICTION)
 
 
-class Model(ABC):
-    """A fitted classifier."""
-
+class Scorer(ABC):
     @abstractmethod
     def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add ``output``, the probability of label 1, to rows with complete feature vectors."""
 
-    @abstractmethod
+
+class Model(Scorer):
+    """A fitted classifier that can be saved. Subclasses are dataclasses, by default of JSON values."""
+
     def store(self, folder: str) -> dict[str, Any]:
         """Write what needs files to ``folder`` and return the rest as JSON values."""
+        return asdict(self)
 
     @classmethod
-    @abstractmethod
     def restore(cls, folder: str, details: dict[str, Any]) -> Model:
         """The model that ``store`` described."""
+        return cls(**details)
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,6 @@ class Untrained(Model):
     def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
         return frame.withColumn(output, F.lit(None).cast("double"))
 
-    def store(self, folder: str) -> dict[str, Any]:
-        return {}
-
-    @classmethod
-    def restore(cls, folder: str, details: dict[str, Any]) -> Untrained:
-        return cls()
-
 
 class Classifier(ABC):
     """One setting of a kind of model. Subclasses are frozen dataclasses of their hyperparameters."""
@@ -67,6 +62,6 @@ class Classifier(ABC):
         """The one of ``settings`` whose model contains this one's, so that a grid need not fit both."""
         return self
 
-    def taken_from(self, model: Model) -> Model:
-        """This setting's model, given that of the setting it is covered by."""
+    def taken_from(self, model: Model) -> Scorer:
+        """This setting's part of the model of the setting that it is covered by."""
         return model

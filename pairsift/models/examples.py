@@ -1,26 +1,35 @@
-"""Labelled vectors held ready for the many passes that fitting makes over them."""
+"""Labelled vectors stored for the many passes that fitting makes over them.
+
+Equal rows are stored once, with their number of ``COPIES``. The source is read a single time for that, and
+from then on fitting and testing cost what the distinct rows cost, however many rows they stand for.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pairsift.functions.draws import DEFAULT_SEED, random_bits, random_fraction
-from pairsift.operators.balance import ClassCounts, count_classes, exact_sample
+from pairsift.functions.draws import DEFAULT_SEED, random_fraction
+from pairsift.operators.balance import ClassCounts, count_classes, undersample
+from pairsift.operators.copies import COPIES, count_copies, one_row_per_copy, spread_in_runs
 from pairsift.operators.features import FEATURES, FeatureLayout
-from pairsift.operators.ordering import RowOrder
+from pairsift.operators.selection import RowOrder
 from pairsift.operators.split import TEST, TRAIN_SHARE, random_side
-from pairsift.runtime import cached
+from pairsift.runtime import partitions_for
+from pairsift.sources.store import scratch_table
 from pairsift.spec import LABEL
 
-# Feature values per partition: enough to be worth a task, and at most 128 MB of doubles.
-MIN_PARTITION_VALUES = 200_000
-MAX_PARTITION_VALUES = 16_000_000
+# A light pass over fewer rows than this takes less time than starting its task.
+MIN_PARTITION_ROWS = 30_000
+# A fit caches its input as objects of a few hundred bytes per row, which limits the feature values of a partition.
+MAX_PARTITION_VALUES = 6_000_000
+# Vectors up to this long are grouped entry by entry, which Spark compiles, and longer ones as an array.
+MAX_GROUPED_ENTRIES = 32
 
 _ROLE = "_role"
 _FITTING, _VALIDATION = "fitting", "validation"
@@ -28,20 +37,43 @@ _FITTING, _VALIDATION = "fitting", "validation"
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """``rows`` with ``FEATURES`` and a label of 0 or 1, and how many there are of each."""
+    """``distinct_rows`` stored ``rows`` of ``FEATURES``, label and ``COPIES``, which stand for ``counts`` rows."""
 
     rows: DataFrame
     counts: ClassCounts
+    distinct_rows: int
+    squared_copies: float
 
-    @property
+    @classmethod
+    def of(cls, labelled: DataFrame) -> Examples:
+        """All of ``labelled``, with nothing held out."""
+        return _store(labelled, F.lit(_FITTING)).train
+
+    @cached_property
     def layout(self) -> FeatureLayout:
         return FeatureLayout.of(self.rows)
 
-    @classmethod
-    def balanced(cls, labelled: DataFrame, order: RowOrder) -> Examples:
-        """The first rows of each class in ``order``, as many as the smaller class has."""
-        sample = exact_sample(labelled, order)
-        return cls(labelled.where(sample.kept), ClassCounts(sample.counts.minority_size, sample.counts.minority_size))
+    def partitions(self, min_rows: int) -> int:
+        """The number of partitions for a row per copy, if each is to hold at least ``min_rows``."""
+        return self._partitions(self.counts.total, min_rows)
+
+    def unweighted(self, n_partitions: int) -> DataFrame:
+        """A row per copy, in a fixed order. The copies are made after the shuffle that spreads them."""
+        return one_row_per_copy(spread_in_runs(self.rows, self.counts.total // (64 * n_partitions) + 1, n_partitions))
+
+    def evenly_weighted(self) -> DataFrame:
+        """The rows in a fixed order, with the heaviest cut up so that a sample of rows represents the copies."""
+        run_length = 16 * math.ceil(self.counts.total / self.distinct_rows)
+        return spread_in_runs(self.rows, run_length, self._partitions(self.distinct_rows, MIN_PARTITION_ROWS))
+
+    def concurrent_fits(self) -> int:
+        """How many fits to run side by side: enough to keep the cores busy, and fewer once each fills them."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(9, math.ceil(5 * cores / self._partitions(self.distinct_rows, MIN_PARTITION_ROWS)))
+
+    def _partitions(self, n_rows: int, min_rows: int) -> int:
+        max_rows = MAX_PARTITION_VALUES // len(self.layout.names)
+        return partitions_for(self.rows.sparkSession, n_rows, min_rows, max_rows)
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,84 +81,59 @@ class Split:
     """Examples divided into ``train`` and ``test``, and ``train`` again into ``fitting`` and ``validation``."""
 
     rows: DataFrame
-    sizes: Mapping[str, ClassCounts]
+    tallies: Sequence[Row]
 
-    def _part(self, *roles: str) -> Examples:
-        counts = sum((self.sizes.get(role, ClassCounts()) for role in roles), ClassCounts())
-        return Examples(self.rows.where(F.col(_ROLE).isin(*roles)).drop(_ROLE), counts)
+    @classmethod
+    def of(cls, labelled: DataFrame, key: Sequence[str], side: Column, seed: int = DEFAULT_SEED) -> Split:
+        """Divide by ``side``, and hold out a random fifth of the train side for validation."""
+        for_fitting = random_fraction(key, "validate", seed) < TRAIN_SHARE
+        return _store(labelled, F.when(side == TEST, TEST).when(for_fitting, _FITTING).otherwise(_VALIDATION))
 
-    @property
+    @classmethod
+    def balanced(cls, labelled: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> Split:
+        """Undersample and split 80/20, both at random but fixed by ``seed``."""
+        return cls.of(undersample(labelled, RowOrder.shuffled(key, seed)), key, random_side(key, seed), seed)
+
+    @cached_property
     def train(self) -> Examples:
         return self._part(_FITTING, _VALIDATION)
 
-    @property
+    @cached_property
     def fitting(self) -> Examples:
         return self._part(_FITTING)
 
-    @property
+    @cached_property
     def validation(self) -> Examples:
         return self._part(_VALIDATION)
 
-    @property
+    @cached_property
     def test(self) -> Examples:
         return self._part(TEST)
 
     @property
     def n_rows(self) -> int:
-        return sum(counts.total for counts in self.sizes.values())
-
-
-def partition_count(labelled: DataFrame, n_rows: int) -> int:
-    values = n_rows * len(FeatureLayout.of(labelled).names)
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(values / MIN_PARTITION_VALUES)), math.ceil(values / MAX_PARTITION_VALUES))
-
-
-def concurrent_fits(labelled: DataFrame, n_rows: int) -> int:
-    """How many fits to run side by side: enough to keep the cores busy, and no more, since each caches its input."""
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    return min(9, math.ceil(5 * cores / partition_count(labelled, n_rows)))
-
-
-@contextmanager
-def pinned(labelled: DataFrame, key: Sequence[str], n_rows: int, keep: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Cache ``keep``, the features and the label of about ``n_rows`` rows, evenly spread and in a fixed order.
-
-    Forests draw their bootstrap samples by a row's place in its partition. Here the place follows from the
-    key, so a seed gives the same model whatever the input's layout, also after an executor is lost.
-    """
-    placed = labelled.select(random_bits(key, "place", 0).alias("_place"), *keep, FEATURES, LABEL)
-    arranged = placed.repartition(partition_count(labelled, n_rows), "_place").sortWithinPartitions("_place")
-    with cached(arranged.drop("_place")) as rows:
-        yield rows
-
-
-@contextmanager
-def pinned_examples(examples: Examples, key: Sequence[str]) -> Iterator[Examples]:
-    with pinned(examples.rows, key, examples.counts.total) as rows:
-        yield Examples(rows, ClassCounts(*rows.agg(*count_classes()).first()))
-
-
-@contextmanager
-def pinned_split(
-    labelled: DataFrame,
-    key: Sequence[str],
-    n_rows: int,
-    side: Column,
-    seed: int = DEFAULT_SEED,
-    keep: Sequence[str] = (),
-) -> Iterator[Split]:
-    """Pin the rows, divided by ``side``, with a random fifth of the train side held out for validation."""
-    for_fitting = random_fraction(key, "validate", seed) < TRAIN_SHARE
-    role = F.when(side == TEST, TEST).when(for_fitting, _FITTING).otherwise(_VALIDATION)
-    with pinned(labelled.withColumn(_ROLE, role), key, n_rows, [*keep, _ROLE]) as rows:
-        sizes = rows.groupBy(_ROLE).agg(*count_classes()).collect()
-        yield Split(rows, {role: ClassCounts(*counts) for role, *counts in sizes})
-
-
-@contextmanager
-def balanced_split(labelled: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> Iterator[Split]:
-    """Undersample and split 80/20, both at random but fixed by ``seed``."""
-    balanced = Examples.balanced(labelled, RowOrder.shuffled(key, seed))
-    with pinned_split(balanced.rows, key, balanced.counts.total, random_side(key, seed), seed) as split:
-        yield split
+        return sum(tally.negatives + tally.positives for tally in self.tallies)
+
+    def _part(self, *roles: str) -> Examples:
+        def total(amount: str) -> int:
+            return sum(tally[amount] for tally in self.tallies if tally[_ROLE] in roles)
+
+        rows = self.rows.where(f"{_ROLE} IN ({', '.join(map(repr, roles))})").drop(_ROLE)
+        return Examples(rows, ClassCounts(total("negatives"), total("positives")), total("n_rows"), total("squares"))
+
+
+def _store(labelled: DataFrame, role: Column) -> Split:
+    counted = _count_vectors(labelled.select(role.alias(_ROLE), LABEL, FEATURES))
+    rows = scratch_table(counted.sortWithinPartitions(F.xxhash64(*counted.columns)), "examples")
+    squares = F.sum(F.pow(COPIES, 2)).alias("squares")
+    tallies = rows.groupBy(_ROLE).agg(*count_classes(copies=COPIES), F.count("*").alias("n_rows"), squares)
+    return Split(rows, tallies.collect())
+
+
+def _count_vectors(rows: DataFrame) -> DataFrame:
+    layout = FeatureLayout.of(rows)
+    if len(layout.names) > MAX_GROUPED_ENTRIES:
+        return count_copies(rows)
+    entries = {f"_entry_{slot}": F.expr(f"{FEATURES}[{slot}]") for slot in range(len(layout.names))}
+    counted = count_copies(rows.withColumns(entries).drop(FEATURES))
+    return counted.select("*", layout.describe(F.array(*entries))).drop(*entries)

@@ -9,26 +9,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Any
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairsift.functions.columns import double, sum_of
+from pairsift.functions.metrics import probability_from
 from pairsift.models.base import Classifier, Model
 from pairsift.models.examples import Examples
-from pairsift.operators.evaluation import PROBABILITY
+from pairsift.operators.copies import COPIES
 from pairsift.operators.features import FEATURES, FeatureLayout
-from pairsift.spec import LABEL
+from pairsift.spec import LABEL, PROBABILITY
 
 
-def _scaled(lows: Sequence[float | None], highs: Sequence[float | None]) -> list[Column]:
+def _scaled(lows: Sequence[float | None], highs: Sequence[float | None]) -> list[str]:
     """Every feature mapped from its range to [0, 1] and clipped; 0.5 if the range is a single value."""
-    entries = []
-    for slot, (low, high) in enumerate(zip(lows, highs)):
-        share = F.lit(0.5) if low == high else (F.col(FEATURES)[slot] - low) / (high - low)
-        entries.append(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
-    return entries
+    shares = (
+        "0.5D" if low == high else f"({FEATURES}[{slot}] - {double(low)}) / {double(high - low)}"
+        for slot, (low, high) in enumerate(zip(lows, highs))
+    )
+    return [f"least(greatest({share}, 0D), 1D)" for share in shares]
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,13 @@ class NaiveBayesModel(Model):
     smoothing: float = 1.0
 
     @classmethod
-    def fit(cls, labelled: DataFrame, smoothing: float = 1.0) -> NaiveBayesModel:
-        """Fit on labelled vectors. A class may be absent; its counts are then 0."""
-        entries = [F.col(FEATURES)[slot] for slot in range(len(FeatureLayout.of(labelled).names))]
+    def fit(cls, labelled: DataFrame, smoothing: float = 1.0, copies: str | None = None) -> NaiveBayesModel:
+        """Fit on labelled vectors, each counting once or ``copies`` times. An absent class has counts of 0."""
+        entries = [F.expr(f"{FEATURES}[{slot}]") for slot in range(len(FeatureLayout.of(labelled).names))]
         lows, highs = labelled.agg(F.array(*map(F.min, entries)), F.array(*map(F.max, entries))).first()
         class_rows, class_sums = [0, 0], [[0.0] * len(entries), [0.0] * len(entries)]
-        totals = labelled.groupBy(LABEL).agg(F.count("*"), F.array(*map(F.sum, _scaled(lows, highs))))
-        for label, n_rows, sums in totals.collect():
+        totals = (F.expr(f"sum({amount} * {copies or 1})") for amount in ["1L", *_scaled(lows, highs)])
+        for label, n_rows, *sums in labelled.groupBy(LABEL).agg(*totals).collect():
             class_rows[label], class_sums[label] = n_rows, sums
         return cls(lows, highs, class_rows, class_sums, smoothing)
 
@@ -71,38 +72,24 @@ class NaiveBayesModel(Model):
     def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
         if not self.labels:
             return frame.withColumn(output, F.lit(None).cast("double"))
-        terms = [F.lit(self.log_prior(1) - self.log_prior(0))]
+        terms = [double(self.log_prior(1) - self.log_prior(0))]
         for entry, for_0, for_1 in zip(_scaled(self.lows, self.highs), self.log_weights(0), self.log_weights(1)):
             if for_0 != for_1:
                 # Without smoothing a weight can be 0, and 0 to the power of 0 is 1.
-                terms.append(F.nanvl(entry * (for_1 - for_0), F.lit(0.0)))
-        log_odds = F.nanvl(_balanced_sum(terms), F.lit(0.0))
-        return frame.withColumn(output, 1.0 / (1.0 + F.exp(-log_odds)))
-
-    def store(self, folder: str) -> dict[str, Any]:
-        return asdict(self)
-
-    @classmethod
-    def restore(cls, folder: str, details: dict[str, Any]) -> NaiveBayesModel:
-        return cls(**details)
+                terms.append(f"nanvl({entry} * {double(for_1 - for_0)}, 0D)")
+        return frame.withColumn(output, probability_from(F.expr(f"nanvl({sum_of(terms)}, 0D)")))
 
 
 def _log_share(part: float, total: float, n_parts: int, smoothing: float) -> float:
     return math.log((part + smoothing) / (total + n_parts * smoothing)) if part + smoothing else -math.inf
 
 
-def _balanced_sum(terms: Sequence[Column]) -> Column:
-    """A sum whose expression stays shallow enough for Spark to analyse with hundreds of terms."""
-    half = len(terms) // 2
-    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
-
-
 @dataclass(frozen=True)
 class NaiveBayes(Classifier):
     smoothing: float = 1.0
 
     def _fit(self, examples: Examples) -> Model:
-        return NaiveBayesModel.fit(examples.rows, self.smoothing)
+        return NaiveBayesModel.fit(examples.rows, self.smoothing, COPIES)
 
     def covered_by(self, settings: Sequence[Classifier]) -> Classifier:
         """The sums do not depend on the smoothing."""

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from pairsift.functions.columns import all_of
 from pairsift.models.base import Model, Untrained, predicted_class
-from pairsift.models.classifiers import BoostedModel, ForestModel, LogisticModel, MllibModel
+from pairsift.models.logistic import LogisticModel
+from pairsift.models.mllib import MllibModel
 from pairsift.models.naive_bayes import NaiveBayesModel
+from pairsift.models.trees import BoostedModel, ForestModel
 from pairsift.operators.category_index import CategoryIndex
-from pairsift.operators.evaluation import PROBABILITY
 from pairsift.operators.features import FEATURES, FeatureLayout, has_all_features, with_features
 from pairsift.sources.files import read_json, write_json
-from pairsift.spec import FeatureSpec
+from pairsift.spec import PROBABILITY, FeatureSpec
 
 _MODEL_KINDS = {
     kind.__name__: kind for kind in (BoostedModel, ForestModel, LogisticModel, MllibModel, NaiveBayesModel, Untrained)
@@ -36,12 +37,13 @@ class Predictor:
         Both are null for a row with a null, NaN or infinite feature, or with a category the index lacks.
         """
         vectors = with_features(frame, self.spec, self.index)
-        known = (F.col(FEATURES)[slot].isNotNull() for slot in FeatureLayout.of(vectors).arities)
-        flagged = vectors.withColumn("_complete", all_of([has_all_features(self.spec), *known]))
+        known = all_of(f"{FEATURES}[{slot}] IS NOT NULL" for slot in FeatureLayout.of(vectors).arities)
+        flagged = vectors.withColumn("_complete", has_all_features(self.spec) & known)
+        is_complete = F.col("_complete")
         # Incomplete rows go through the model as zeros, which saves a second scan to set them apart.
         zeros = F.array_repeat(F.lit(0.0), len(self.spec.attributes))
-        scored = self.model.score(flagged.withColumn(FEATURES, F.when(F.col("_complete"), F.col(FEATURES)).otherwise(zeros)))
-        masked = scored.select(*frame.columns, F.when(F.col("_complete"), F.col(PROBABILITY)).alias(PROBABILITY))
+        scored = self.model.score(flagged.withColumn(FEATURES, F.when(is_complete, F.col(FEATURES)).otherwise(zeros)))
+        masked = scored.select(*frame.columns, F.when(is_complete, F.col(PROBABILITY)).alias(PROBABILITY))
         return masked.select("*", predicted_class())
 
     def save(self, folder: str) -> None:

@@ -8,8 +8,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pairsift.models.base import Classifier
-from pairsift.models.classifiers import Boosted, Forest, Logistic, Perceptron
+from pairsift.models.logistic import Logistic
 from pairsift.models.naive_bayes import NaiveBayes
+from pairsift.models.perceptron import Perceptron
+from pairsift.models.trees import Boosted, Forest
 
 
 @dataclass(frozen=True, eq=False)

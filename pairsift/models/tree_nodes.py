@@ -1,0 +1,93 @@
+"""Scoring with only some of the trees, or some of the levels, of a fitted MLlib ensemble.
+
+MLlib applies an ensemble only as a whole. Its saved form is a Parquet table of nodes, from which the parts
+are read here, so that one large fit can stand in for all the smaller settings of a grid.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.util import MLWritable
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from pairsift.runtime import scratch_folder
+
+# An array per node property. Node 0 is the root, and a leaf is its own left and right child.
+Tree = dict[str, np.ndarray]
+
+_NODE_PROPERTIES = {
+    "left": "if(leftChild < 0, id, leftChild)",
+    "right": "if(rightChild < 0, id, rightChild)",
+    "feature": "greatest(split.featureIndex, 0)",
+    "threshold": "if(leftChild >= 0 AND split.numCategories < 0, split.leftCategoriesOrThreshold[0], double('NaN'))",
+    "prediction": "prediction",
+    "positive_share": "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D)",
+}
+
+
+def read_trees(spark: SparkSession, ensemble: MLWritable) -> list[Tree]:
+    """The trees of a fitted ensemble, in order. Their size is bounded by its number of trees and its depth."""
+    folder = scratch_folder(spark, "trees")
+    ensemble.save(folder)
+    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    described = stored.selectExpr(
+        "treeID",
+        "id",
+        "if(split.numCategories > 0, split.leftCategoriesOrThreshold, array()) AS categories",
+        *(f"{expression} AS `{name}`" for name, expression in _NODE_PROPERTIES.items()),
+    )
+    table = described.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    nodes = {name: table[name].to_numpy() for name in _NODE_PROPERTIES}
+    nodes["left_categories"] = _as_bit_sets(table["categories"].combine_chunks())
+    roots = [*np.flatnonzero(table["id"].to_numpy() == 0), table.num_rows]
+    return [{name: values[root:end] for name, values in nodes.items()} for root, end in zip(roots, roots[1:])]
+
+
+def _as_bit_sets(lists: pa.ListArray) -> np.ndarray:
+    members = lists.flatten().to_numpy().astype(int)
+    bits = np.zeros((len(lists), members.max(initial=0) // 8 + 2), np.uint8)
+    np.bitwise_or.at(bits, (lists.value_parent_indices().to_numpy(), members // 8), np.uint8(1 << members % 8))
+    return bits
+
+
+def cut(tree: Tree, max_depth: int) -> Tree:
+    """A classification tree as MLlib would have grown it with a lower ``max_depth``.
+
+    Trees grow greedily, so the upper levels are the same. MLlib then merges sibling leaves of one class.
+    """
+    left, right, prediction = tree["left"].copy(), tree["right"].copy(), tree["prediction"]
+    levels = [np.array([0])]
+    for _ in range(max_depth):
+        inner = levels[-1][left[levels[-1]] != levels[-1]]
+        levels.append(np.concatenate([left[inner], right[inner]]))
+    leaves = levels.pop()
+    left[leaves] = right[leaves] = leaves
+    for level in reversed(levels):
+        lefts, rights = left[level], right[level]
+        leaves = level[(left[lefts] == lefts) & (left[rights] == rights) & (prediction[lefts] == prediction[rights])]
+        left[leaves] = right[leaves] = leaves
+    return tree | {"left": left, "right": right}
+
+
+def leaf_sum(features: Column, trees: Sequence[Tree], amount: str, weights: Sequence[float]) -> Column:
+    """The weighted sum, over ``trees``, of the node property ``amount`` at the leaf that a row reaches."""
+
+    @F.arrow_udf("double")
+    def walk_trees(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        rows, total = np.arange(len(matrix)), np.zeros(len(matrix))
+        for tree, weight in zip(trees, weights):
+            bits, node = tree["left_categories"], np.zeros(len(matrix), int)
+            while ((left := tree["left"][node]) != node).any():
+                value = matrix[rows, tree["feature"][node]]
+                category = value.clip(0, 8 * bits.shape[1] - 1).astype(int)
+                goes_left = (value <= tree["threshold"][node]) | (bits[node, category >> 3] >> (category & 7) & 1 > 0)
+                node = np.where(goes_left, left, tree["right"][node])
+            total += weight * tree[amount][node]
+        return pa.array(total)
+
+    return walk_trees(features)

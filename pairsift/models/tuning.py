@@ -5,19 +5,21 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.models.base import Classifier, Model, predicted_class
-from pairsift.models.examples import Examples, Split, concurrent_fits
+from pairsift.models.base import Classifier, Model, Scorer, predicted_class
+from pairsift.models.examples import Examples, Split
 from pairsift.models.searches import Search
-from pairsift.operators.evaluation import PREDICTION, PROBABILITY, scorecard
+from pairsift.operators.copies import COPIES
+from pairsift.operators.evaluation import scorecard
 from pairsift.runtime import concurrently, durable
-from pairsift.spec import LABEL
+from pairsift.spec import LABEL, PREDICTION, PROBABILITY
 
 log = logging.getLogger(__name__)
 
@@ -70,45 +72,73 @@ class SearchResult:
         ]
 
 
-def fit_all(settings: Sequence[Classifier], examples: Examples) -> list[Model]:
-    """The model of every setting. Settings that another one covers are not fitted themselves."""
-    covers = [setting.covered_by(settings) for setting in settings]
+def fit_grid(settings: Sequence[Classifier], examples: Examples) -> list[Scorer]:
+    """A scorer for every setting. Settings that another one covers are not fitted but taken from its model."""
+    families: dict[Classifier, list[Classifier]] = {}
     # Grids list their costliest settings last; starting those first shortens the wait for the slowest.
-    needed = list(dict.fromkeys(reversed(covers)))
-    threads = concurrent_fits(examples.rows, examples.counts.total)
-    fitted = dict(zip(needed, concurrently(examples.rows.sparkSession, lambda s: s.fit(examples), needed, threads)))
-    return [setting.taken_from(fitted[cover]) for setting, cover in zip(settings, covers)]
+    for setting in reversed(settings):
+        families.setdefault(setting.covered_by(settings), []).append(setting)
 
+    def fit_family(cover: Classifier) -> dict[Classifier, Scorer]:
+        model, members = cover.fit(examples), families[cover]
+        return {cover: model} if members == [cover] else {member: member.taken_from(model) for member in members}
 
-def score_all(models: Sequence[Model], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep``, ``MODEL_NO`` (the place in ``models``) and the probability, per row and model, in one pass.
+    scorers = ChainMap(*concurrently(examples.rows.sparkSession, fit_family, families, examples.concurrent_fits()))
+    return [scorers[setting] for setting in settings]
+
+
+def fit_each(classifier: Classifier, sets: Sequence[Examples]) -> list[Model]:
+    """The model of one setting on each of several sets of examples."""
+    threads = min(examples.concurrent_fits() for examples in sets)
+    return concurrently(sets[0].rows.sparkSession, classifier.fit, sets, threads)
+
+
+def fit_and_test(classifier: Classifier, splits: Sequence[Split]) -> list[Quality]:
+    """The test quality of one setting on each of several splits."""
+    models = fit_each(classifier, [split.train for split in splits])
+    cases = zip(models, (split.test for split in splits))
+    return concurrently(splits[0].rows.sparkSession, lambda case: evaluate(*case), cases)
+
+
+def score_all(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``MODEL_NO`` (the place in ``scorers``) and the probability, per row and scorer, in one pass.
 
     The scores are stored at once. Otherwise every later stage would ship the models to its tasks again.
     """
-    outputs = [f"_probability_{model_no}" for model_no in range(len(models))]
-    for model, output in zip(models, outputs):
-        rows = model.score(rows, output)
+    outputs = [f"_probability_{model_no}" for model_no in range(len(scorers))]
+    for scorer, output in zip(scorers, outputs):
+        rows = scorer.score(rows, output)
     scores = durable(rows.select(*keep, F.array(*outputs).alias("_scores")))
     return scores.select(*keep, F.posexplode("_scores").alias(MODEL_NO, PROBABILITY))
 
 
-def evaluate_all(models: Sequence[Model], examples: Examples) -> list[Quality]:
-    """The quality of every model on the same examples. An untrained model predicts 0 and has no ROC area."""
-    scores = score_all(models, examples.rows, [LABEL]).withColumn(PREDICTION, F.coalesce(predicted_class(), F.lit(0)))
-    cards = scorecard(scores, [MODEL_NO], PROBABILITY).select(MODEL_NO, *(field.name for field in fields(Quality)))
+def evaluate_all(scorers: Sequence[Scorer], examples: Examples) -> list[Quality]:
+    """The quality of every scorer on the same examples. An untrained model predicts 0 and has no ROC area."""
+    scores = score_all(scorers, examples.rows, [LABEL, COPIES])
+    predicted = scores.withColumn(PREDICTION, F.coalesce(predicted_class(), F.lit(0)))
+    cards = scorecard(predicted, [MODEL_NO], PROBABILITY, COPIES).select(MODEL_NO, *asdict(Quality()))
     found = {model_no: Quality(*values) for model_no, *values in cards.collect()}
-    return [found.get(model_no, Quality()) for model_no in range(len(models))]
+    return [found.get(model_no, Quality()) for model_no in range(len(scorers))]
+
+
+def evaluate(scorer: Scorer, examples: Examples) -> Quality:
+    return evaluate_all([scorer], examples)[0]
 
 
-def evaluate(model: Model, examples: Examples) -> Quality:
-    return evaluate_all([model], examples)[0]
+def log_losses(scorers: Sequence[Scorer], examples: Examples) -> list[float | None]:
+    """The mean natural-log loss of every scorer on the same examples; None if there are none."""
+    likelihood = F.expr(f"if({LABEL} = 1, {PROBABILITY}, 1 - {PROBABILITY})")
+    loss = F.when(likelihood == 0, math.inf).otherwise(-F.log(likelihood))
+    scores = score_all(scorers, examples.rows, [LABEL, COPIES])
+    found = dict(scores.groupBy(MODEL_NO).agg(F.sum(loss * F.col(COPIES)) / F.sum(COPIES)).collect())
+    return [found.get(model_no) for model_no in range(len(scorers))]
 
 
 def run_search(search: Search, split: Split) -> SearchResult:
     """Choose the setting with the highest validation ROC area, the first on a tie, then refit and test it."""
     started = time.perf_counter()
     settings = search.settings
-    validated = evaluate_all(fit_all(settings, split.fitting), split.validation)
+    validated = evaluate_all(fit_grid(settings, split.fitting), split.validation)
     areas = {setting: quality.auc for setting, quality in zip(settings, validated)}
     best = max(settings, key=lambda setting: -math.inf if areas[setting] is None else areas[setting])
     model = best.fit(split.train)

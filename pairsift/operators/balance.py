@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.draws import DEFAULT_SEED, random_fraction
-from pairsift.operators.ordering import Bucket, RowOrder, bucket_counts, nth_row
+from pairsift.functions.metrics import count_where
+from pairsift.operators.selection import Bucket, RowOrder, bucket_counts, nth_place
 from pairsift.spec import LABEL
 
-COPY_NO = "copy_no"
-COPIES_PER_TASK = 1 << 16
+IS_LABELLED = f"{LABEL} IN (0, 1)"
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,6 @@ class ClassCounts:
     negatives: int = 0
     positives: int = 0
 
-    def __add__(self, other: ClassCounts) -> ClassCounts:
-        return ClassCounts(self.negatives + other.negatives, self.positives + other.positives)
-
     @property
     def total(self) -> int:
         return self.negatives + self.positives
@@ -49,14 +46,12 @@ class Sample:
     kept: Column
 
 
-def is_labelled() -> Column:
-    return F.col(LABEL).isin(0, 1)
-
-
-def count_classes(where: Column | None = None, prefix: str = "") -> list[Column]:
+def count_classes(where: str = "true", prefix: str = "", copies: str | None = None) -> list[Column]:
     """The aggregates ``<prefix>negatives`` and ``<prefix>positives`` over the rows that meet ``where``."""
-    label = F.col(LABEL) if where is None else F.when(where, F.col(LABEL))
-    return [F.count_if(label == 0).alias(f"{prefix}negatives"), F.count_if(label == 1).alias(f"{prefix}positives")]
+    return [
+        count_where(f"{LABEL} = 0 AND ({where})", f"{prefix}negatives", copies),
+        count_where(f"{LABEL} = 1 AND ({where})", f"{prefix}positives", copies),
+    ]
 
 
 def label_shares(frame: DataFrame) -> DataFrame:
@@ -79,17 +74,17 @@ def describe_balance(counts: DataFrame) -> DataFrame:
 def exact_sample(frame: DataFrame, order: RowOrder) -> Sample:
     """Keep the whole minority class and exactly as many majority rows, the first in ``order``."""
     buckets: dict[int, list[Bucket]] = {0: [], 1: []}
-    for label, *bucket in bucket_counts(frame.where(is_labelled()), order, [LABEL]).collect():
+    for label, *bucket in bucket_counts(frame.where(IS_LABELLED), order, [LABEL]).collect():
         buckets[label].append(Bucket(*bucket))
     counts = ClassCounts(*(sum(bucket.n_rows for bucket in buckets[label]) for label in (0, 1)))
     if counts.minority_size == 0:
         return Sample(counts, F.lit(False))
     if counts.negatives == counts.positives:
-        return Sample(counts, is_labelled())
+        return Sample(counts, F.expr(IS_LABELLED))
 
     majority_label = 1 - counts.minority_label
     in_majority = F.col(LABEL) == majority_label
-    last_kept = nth_row(frame.where(in_majority), order, counts.minority_size, buckets[majority_label])
+    last_kept = nth_place(frame.where(in_majority), order, counts.minority_size, buckets[majority_label])
     return Sample(counts, (F.col(LABEL) == counts.minority_label) | (in_majority & order.up_to(last_kept)))
 
 
@@ -102,27 +97,9 @@ def thinned_sample(frame: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEE
     if counts.minority_size == 0:
         return Sample(counts, F.lit(False))
     lucky = random_fraction(key, "thin", seed) < counts.minority_size / (counts.total - counts.minority_size)
-    return Sample(counts, (F.col(LABEL) == counts.minority_label) | (is_labelled() & lucky))
+    return Sample(counts, (F.col(LABEL) == counts.minority_label) | (F.expr(IS_LABELLED) & lucky))
 
 
 def undersample(frame: DataFrame, order: RowOrder) -> DataFrame:
     """The rows of the ``exact_sample``: equally many of both classes, and none if a class is absent."""
     return frame.where(exact_sample(frame, order).kept)
-
-
-def number_copies(frame: DataFrame) -> DataFrame:
-    """Give rows without a key one: with the added ``COPY_NO``, all columns together are unique.
-
-    The result depends only on which rows there are, not on files or partitions, and earlier rows keep
-    their key when more arrive. Equal rows are counted before the shuffle, and a row with very many
-    copies is numbered by many tasks.
-    """
-    counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(F.col("_copies") <= COPIES_PER_TASK).withColumn("_first", F.lit(1).cast("bigint"))
-    many = (
-        counted.where(F.col("_copies") > COPIES_PER_TASK)
-        .withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L))"))
-        .repartition(frame.sparkSession.sparkContext.defaultParallelism, "_first", *frame.columns)
-    )
-    copy_numbers = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_TASK - 1}, _copies)))")
-    return few.unionByName(many).select(*frame.columns, copy_numbers.alias(COPY_NO))

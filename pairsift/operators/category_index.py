@@ -6,76 +6,105 @@ of categories, and a null or unseen category gives a null number instead of stop
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsift.functions.columns import constant
 from pairsift.operators.ordering import number_rows
 from pairsift.runtime import small_frame
+from pairsift.sources.files import read_json, write_json
+from pairsift.sources.store import scratch_table
 
 # An attribute with this few and this short categories is looked up in a literal list, without a join.
 MAX_LISTED = 64
 MAX_LISTED_BYTES = 1024
 # Otherwise this many of its most frequent categories are broadcast, under keys of at most 65 bytes.
 MAX_BROADCAST = 1 << 18
+# Up to this many short categories, over all attributes, are fetched in order instead of ranked by a shuffle.
+MAX_FETCHED = 4096
 
-_COUNTS_SCHEMA = "attribute string, category string, n_rows bigint"
+_SCHEMA = "attribute string, category string, n_rows bigint, category_index int"
+_SUMMARY_FILE = "_summary.json"
+_IS_SHORT = f"octet_length(category) <= {MAX_LISTED_BYTES} AND is_valid_utf8(category)"
 
 
+@dataclass(frozen=True, eq=False)
 class CategoryIndex:
-    """``table`` has one row per ``attribute`` and ``category``, with ``n_rows`` and ``category_index``."""
+    """``table`` has one row per ``attribute`` and ``category``, with ``n_rows`` and ``category_index``.
 
-    def __init__(self, table: DataFrame) -> None:
-        self.table = table
+    ``sizes`` holds each attribute's number of categories, and ``leading`` the short ones among its first few.
+    """
+
+    table: DataFrame
+    sizes: Mapping[str, int]
+    leading: Mapping[str, Sequence[str]]
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> CategoryIndex:
-        """Index the non-null values of each of ``columns``, in one pass. Text is compared as it is."""
+        """Index the non-null values of each of ``columns``, all counted together. Text is compared as it is."""
         if not columns:
-            return cls.from_counts(small_frame(frame.sparkSession, [], _COUNTS_SCHEMA))
-        values = frame.unpivot([], list(columns), "attribute", "category").where(F.col("category").isNotNull())
+            return cls(small_frame(frame.sparkSession, [], _SCHEMA), {}, {})
+        values = frame.unpivot([], list(columns), "attribute", "category").where("category IS NOT NULL")
         return cls.from_counts(values.groupBy("attribute", "category").agg(F.count("*").alias("n_rows")))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> CategoryIndex:
-        ranked = number_rows(counts, ["attribute"], [F.desc("n_rows"), F.asc("category")], "place")
-        number = (F.col("place") - 1).cast("int").alias("category_index")
-        return cls(ranked.select("attribute", "category", "n_rows", number))
+        """The index for the ``n_rows`` of every ``attribute`` and non-null ``category``."""
+        order = [F.desc("n_rows"), F.asc("category")]
+        in_order = counts.orderBy(*order).selectExpr("attribute", f"if({_IS_SHORT}, category, NULL) category", "n_rows")
+        rows = in_order.take(MAX_FETCHED + 1)
+        if len(rows) > MAX_FETCHED or any(row.category is None for row in rows):
+            return cls._from_ranked(number_rows(counts, ["attribute"], order, "place"))
+
+        lists: dict[str, list[str]] = {}
+        entries = []
+        for row in rows:
+            earlier = lists.setdefault(row.attribute, [])
+            entries.append(row.asDict() | {"category_index": len(earlier)})
+            earlier.append(row.category)
+        return cls(
+            small_frame(counts.sparkSession, entries, _SCHEMA),
+            sizes={attribute: len(categories) for attribute, categories in lists.items()},
+            leading={attribute: categories[:MAX_LISTED] for attribute, categories in lists.items()},
+        )
+
+    @classmethod
+    def _from_ranked(cls, ranked: DataFrame) -> CategoryIndex:
+        entries = ranked.selectExpr("attribute", "category", "n_rows", "int(place - 1) AS category_index")
+        table = scratch_table(entries, "category-index")
+        if_leading = F.expr(f"if(category_index < {MAX_LISTED} AND {_IS_SHORT}, (category_index, category), NULL)")
+        leading = F.sort_array(F.collect_list(if_leading))["category"]
+        summary = table.groupBy("attribute").agg(F.count("*").alias("size"), leading.alias("leading")).collect()
+        return cls(table, {row.attribute: row.size for row in summary}, {row.attribute: row.leading for row in summary})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryIndex:
-        return cls(spark.read.schema(f"{_COUNTS_SCHEMA}, category_index int").parquet(path))
+        return cls(spark.read.schema(_SCHEMA).parquet(path), **read_json(spark, f"{path}/{_SUMMARY_FILE}"))
 
     def save(self, path: str) -> None:
-        self.table.write.parquet(path)
-
-    @cached_property
-    def _summary(self) -> dict[str, Row]:
-        listable = F.expr(
-            f"category_index < {MAX_LISTED} AND octet_length(category) <= {MAX_LISTED_BYTES} "
-            "AND is_valid_utf8(category)"
-        )
-        first = F.sort_array(F.collect_list(F.when(listable, F.struct("category_index", "category"))))
-        summary = self.table.groupBy("attribute").agg(F.count("*").alias("size"), first["category"].alias("listed"))
-        return {row.attribute: row for row in summary.collect()}
+        """Write the index to a new folder, which also reads as a plain Parquet table."""
+        is_small = sum(self.sizes.values()) <= MAX_FETCHED
+        (self.table.coalesce(1) if is_small else self.table).write.parquet(path)
+        write_json(self.table.sparkSession, f"{path}/{_SUMMARY_FILE}", {"sizes": self.sizes, "leading": self.leading})
 
     def size(self, attribute: str) -> int:
         """The number of categories of an attribute."""
-        return self._summary[attribute].size if attribute in self._summary else 0
+        return self.sizes.get(attribute, 0)
 
     def listed(self, attribute: str) -> list[str] | None:
         """All categories of an attribute in index order, or None if they are too many or too long to list."""
-        listed = self._summary[attribute].listed if attribute in self._summary else []
-        return listed if len(listed) == self.size(attribute) else None
+        leading = list(self.leading.get(attribute, ()))
+        return leading if len(leading) == self.size(attribute) else None
 
     def attach(self, frame: DataFrame, attribute: str, category: Column, output: str) -> DataFrame:
         """Add the int column ``output``: the number of ``category``, null if it is null or was never seen."""
         listed = self.listed(attribute)
         if listed is None:
             return self._attach_by_join(frame, attribute, category, output)
-        place = F.array_position(F.lit(listed).cast("array<string>"), category)
+        place = F.array_position(constant(listed, "array<string>"), category)
         return frame.withColumn(output, F.when(place > 0, place - 1).cast("int"))
 
     def replace(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,11 +123,9 @@ class CategoryIndex:
         if self.size(attribute) <= MAX_BROADCAST:
             return found.select(*frame.columns, output)
 
-        # Rows that need nothing more get keys that match no category and spread over the tasks.
-        settled = F.col(output).isNotNull() | F.col("_key").isNull()
-        waiting = found.withColumn("_key", F.when(settled, F.spark_partition_id().cast("string")).otherwise(F.col("_key")))
-        rare = entries.where(F.col(output) >= MAX_BROADCAST).withColumnRenamed(output, "_rare")
-        return waiting.join(rare, "_key", "left").select(*frame.columns, F.coalesce(output, "_rare").alias(output))
+        is_settled = F.col(output).isNotNull() | F.col("_key").isNull()
+        rare = found.where(~is_settled).drop(output).join(entries.where(F.col(output) >= MAX_BROADCAST), "_key", "left")
+        return found.where(is_settled).unionByName(rare).select(*frame.columns, output)
 
 
 def _join_key(category: Column) -> Column:

@@ -8,50 +8,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsift.functions import metrics
-from pairsift.functions.columns import all_of, is_finite
+from pairsift.functions.columns import finite
 from pairsift.operators import roc
-from pairsift.operators.balance import count_classes, is_labelled
-from pairsift.spec import LABEL
-
-PREDICTION = "prediction"
-PROBABILITY = "probability"
+from pairsift.operators.balance import IS_LABELLED, count_classes
+from pairsift.spec import LABEL, PREDICTION, PROBABILITY
 
 
 def judgeable(scored: DataFrame, *numbers: str) -> DataFrame:
     """The rows whose label is 0 or 1 and whose ``numbers`` are all finite."""
-    return scored.where(all_of([is_labelled(), *map(is_finite, numbers)]))
+    return scored.where(" AND ".join([IS_LABELLED, *map(finite, numbers)]))
 
 
 def as_whole_floats(scored: DataFrame) -> DataFrame:
     """The prediction and the label as whole-number floats. Nulls, NaN and stray classes stay."""
-    return scored.withColumns(
-        {PREDICTION: metrics.whole_class(PREDICTION).cast("float"), LABEL: F.col(LABEL).cast("float")}
-    )
+    floats = {PREDICTION: metrics.PREDICTED_CLASS, LABEL: LABEL}
+    return scored.withColumns({name: F.expr(f"float({value})") for name, value in floats.items()})
 
 
 def confusion_cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``n_rows`` per group, label and predicted class. Values other than 0 and 1 are classes of their own."""
-    known = scored.where(F.col(LABEL).isNotNull() & is_finite(PREDICTION))
-    cells = known.groupBy(*groups, LABEL, metrics.whole_class(PREDICTION).alias(PREDICTION))
-    return cells.agg(F.count("*").alias("n_rows"))
+    known = scored.where(f"{LABEL} IS NOT NULL AND {finite(PREDICTION)}")
+    cells = known.withColumn(PREDICTION, F.expr(metrics.PREDICTED_CLASS)).groupBy(*groups, LABEL, PREDICTION)
+    return cells.agg(F.expr("count(*) AS n_rows"))
 
 
 def outcomes(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The confusion counts, ``n_rows``, ``accuracy_pct``, ``f1`` and ``recall`` per group, batch or streaming."""
-    counts = metrics.outcome_counts(F.col(LABEL), metrics.whole_class(PREDICTION))
-    return _with_ratios(scored.groupBy(*groups).agg(*counts))
+    return _with_ratios(scored.groupBy(*groups).agg(*metrics.outcome_counts()))
 
 
-def scorecard(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
-    """``outcomes`` together with the exact ``auc`` of ``score``, from the same single pass over the rows."""
-    counts = metrics.outcome_counts(F.col(LABEL), metrics.whole_class(PREDICTION))
-    totals = roc.area_from_counts(roc.score_counts(scored, groups, score, also=counts), groups)
-    return _with_ratios(totals.drop("negatives", "positives"))
+def scorecard(scored: DataFrame, groups: Sequence[str], score: str, copies: str | None = None) -> DataFrame:
+    """``outcomes`` together with the exact ``auc`` of ``score``, from the same single pass over the rows.
+
+    If ``copies`` names a column, each row counts that many times.
+    """
+    counts = roc.score_counts(scored, groups, score, metrics.outcome_counts(copies), copies)
+    return _with_ratios(roc.area_from_counts(counts, groups).drop("negatives", "positives"))
 
 
 def _with_ratios(counts: DataFrame) -> DataFrame:
-    ratios = (metrics.scored_rows().alias("n_rows"), metrics.accuracy_pct(), metrics.f1(), metrics.recall())
-    return counts.select("*", *ratios).drop("correct")
+    return counts.selectExpr("* EXCEPT (correct)", metrics.N_ROWS, metrics.ACCURACY_PCT, metrics.F1, metrics.RECALL)
 
 
 def keep_greatest(frame: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -67,19 +63,20 @@ def sweep_thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """
     # Multiplying by 100 can cross a threshold, so the nearest one is settled by a direct comparison.
     nearest = f"int(least(greatest({PROBABILITY}, 0D), 1D) * 100 + 0.5D)"
-    highest_exceeded = F.expr(f"{nearest} - if({PROBABILITY} > {nearest} / 100D, 0, 1)")
-    counts = scored.groupBy(*groups, highest_exceeded.alias("pct")).agg(*count_classes())
-    by_pct = F.map_from_entries(F.collect_list(F.struct("pct", F.struct("negatives", "positives"))))
-    steps = (
-        counts.groupBy(*groups)
-        .agg(by_pct.alias("by_pct"), F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives"))
-        .withColumn("threshold_pct", F.expr("explode(sequence(0, 100))"))
-        .withColumn("here", F.try_element_at("by_pct", "threshold_pct"))
+    highest_exceeded = F.expr(f"{nearest} - if({PROBABILITY} > {nearest} / 100D, 0, 1) AS pct")
+    counts = scored.groupBy(*groups, highest_exceeded).agg(*count_classes())
+    totals = counts.groupBy(*groups).agg(
+        F.expr("map_from_entries(collect_list((pct, (negatives, positives)))) AS by_pct"),
+        F.expr("sum(negatives) AS negatives"),
+        F.expr("sum(positives) AS positives"),
     )
+    steps = totals.selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct")
     from_the_top = Window.partitionBy(*groups).orderBy(F.desc("threshold_pct"))
-    tp, fp = (F.coalesce(F.sum(f"here.{name}").over(from_the_top), F.lit(0)) for name in ("positives", "negatives"))
-    cells = steps.withColumns({"tp": tp, "fp": fp}).withColumns(
-        {"tn": F.expr("negatives - fp"), "fn": F.expr("positives - tp")}
+    flagged = steps.selectExpr("* EXCEPT (by_pct)", "try_element_at(by_pct, threshold_pct) AS here").withColumns(
+        {
+            "tp": F.expr("sum(coalesce(here.positives, 0))").over(from_the_top),
+            "fp": F.expr("sum(coalesce(here.negatives, 0))").over(from_the_top),
+        }
     )
-    accuracy = (F.expr("tp + tn") / metrics.scored_rows()).alias("accuracy")
-    return cells.select(*groups, "threshold_pct", *metrics.CONFUSION, accuracy, metrics.f1(), metrics.recall())
+    cells = flagged.selectExpr(*groups, "threshold_pct", "tp", "fp", "negatives - fp AS tn", "positives - tp AS fn")
+    return cells.selectExpr("*", "(tp + tn) / (tp + fp + tn + fn) AS accuracy", metrics.F1, metrics.RECALL)

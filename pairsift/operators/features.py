@@ -9,8 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import all_of, is_finite
-from pairsift.operators.balance import is_labelled
+from pairsift.functions.columns import all_of, finite, quoted
+from pairsift.operators.balance import IS_LABELLED
 from pairsift.operators.category_index import CategoryIndex
 from pairsift.spec import LABEL, FeatureSpec
 
@@ -51,26 +51,23 @@ class FeatureLayout:
 
 def has_all_features(spec: FeatureSpec) -> Column:
     """True if no feature is null, NaN or infinite. Never null."""
-    filled = [F.col(column).isNotNull() for column in spec.columns]
-    return all_of([*filled, *(is_finite(F.col(column).cast("double")) for column in spec.numeric_columns)])
+    return all_of([*(f"{quoted(column)} IS NOT NULL" for column in spec.columns), *map(finite, spec.numeric_columns)])
 
 
 def is_usable(spec: FeatureSpec) -> Column:
     """True for the rows that a model can be trained on. Never null."""
-    return F.col(LABEL).isNotNull() & is_labelled() & has_all_features(spec)
+    return F.expr(f"{LABEL} IS NOT NULL AND {IS_LABELLED}") & has_all_features(spec)
 
 
 def faults(spec: FeatureSpec) -> Column:
     """Why a row is not usable: an array of ``column_name`` and ``problem`` (missing, not_finite, not_binary)."""
-    checks = []
-    for name in [*spec.columns, LABEL]:
-        problem = F.when(F.col(name).isNull(), "missing")
-        if name == LABEL:
-            problem = problem.when(~is_labelled(), "not_binary")
-        elif name in spec.numeric_columns:
-            problem = problem.when(~is_finite(F.col(name).cast("double")), "not_finite")
-        checks.append(F.struct(F.lit(name).alias("column_name"), problem.alias("problem")))
-    return F.filter(F.array(*checks), lambda check: check["problem"].isNotNull())
+    if_present = {name: f"if({finite(name)}, NULL, 'not_finite')" for name in spec.numeric_columns}
+    if_present[LABEL] = f"if({IS_LABELLED}, NULL, 'not_binary')"
+    checks = (
+        f"('{name}' AS column_name, nvl2({quoted(name)}, {if_present.get(name, 'NULL')}, 'missing') AS problem)"
+        for name in spec.schema.names
+    )
+    return F.expr(f"filter(array({', '.join(checks)}), fault -> fault.problem IS NOT NULL)")
 
 
 def with_features(frame: DataFrame, spec: FeatureSpec, index: CategoryIndex) -> DataFrame:
@@ -84,8 +81,9 @@ def with_features(frame: DataFrame, spec: FeatureSpec, index: CategoryIndex) ->
         if column in spec.categorical_columns:
             source, arities[slot] = f"_number_{slot}", index.size(column)
             indexed = index.attach(indexed, column, F.col(column), source)
-        entries.append(F.col(source).cast("double"))
-    return indexed.select(*frame.columns, FeatureLayout(spec.attributes, arities).describe(F.array(*entries)))
+        entries.append(f"double({quoted(source)})")
+    vector = FeatureLayout(spec.attributes, arities).describe(F.expr(f"array({', '.join(entries)})"))
+    return indexed.select("*", vector).drop(*(f"_number_{slot}" for slot in arities))
 
 
 def labelled_vectors(frame: DataFrame, spec: FeatureSpec, index: CategoryIndex, keep: Sequence[str]) -> DataFrame:

@@ -11,26 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import all_of, once_per_row
+from pairsift.functions.columns import all_of, once_per_row, quoted
 from pairsift.functions.fields import (
     as_binary_label,
     as_decimal,
     as_text,
     as_whole,
     count_fields,
+    field_at,
+    has_fields,
     split_fields,
 )
-from pairsift.sources.header import Attribute, Header
+from pairsift.sources.header import Header
 from pairsift.spec import CLASS_ATTRIBUTE, LABEL, FeatureSpec
 
-FIELDS = "fields"
-ACCEPTED = "accepted"
-HAS_CLASS = "has_class"
-
-
-def field_of(attribute: Attribute) -> Column:
-    """The attribute's entry in ``FIELDS``."""
-    return F.get(FIELDS, attribute.pos - 1)
+FIELDS = "_fields"
+ACCEPTED = "_accepted"
+HAS_CLASS = "_has_class"
 
 
 def accepted_fields(lines: DataFrame, header: Header, keep: Sequence[str] = ()) -> DataFrame:
@@ -39,9 +36,15 @@ def accepted_fields(lines: DataFrame, header: Header, keep: Sequence[str] = ())
     return split.where(F.array_size(FIELDS) == len(header))
 
 
+def labelled_fields(lines: DataFrame, header: Header, keep: Sequence[str] = ()) -> DataFrame:
+    """``accepted_fields`` with the label, for the lines whose class is exactly 0 or 1."""
+    label = as_binary_label(F.get(FIELDS, header[CLASS_ATTRIBUTE].slot))
+    return accepted_fields(lines, header, keep).withColumn(LABEL, label).where(F.col(LABEL).isNotNull())
+
+
 def rejected_lines(lines: DataFrame, header: Header) -> DataFrame:
     """The lines that are not accepted, null ones included, with their ``n_fields``."""
-    return lines.withColumn("n_fields", count_fields("line")).where(F.col("n_fields") != len(header))
+    return lines.where(~has_fields("line", len(header))).withColumn("n_fields", count_fields("line"))
 
 
 def parse_features(lines: DataFrame, header: Header, spec: FeatureSpec, keep_text: bool = False) -> DataFrame:
@@ -50,17 +53,24 @@ def parse_features(lines: DataFrame, header: Header, spec: FeatureSpec, keep_tex
     Categories stay text, other features are doubles and the label is an int. A value is null if its field
     is unknown or not of that type, or if the line is not accepted. ``HAS_CLASS`` says that the class is
     exactly 0 or 1. With ``keep_text`` a valid number is returned the way it was written.
+
+    Only the wanted fields are cut out of a line, so the hundreds of others cost no more than passing over them.
     """
-    accepted = F.col(FIELDS).isNotNull() & (F.array_size(FIELDS) == len(header))
-    values = []
-    for name, column in zip(spec.file_header, [*spec.columns, LABEL]):
-        field = field_of(header[name])
-        read = as_whole if column == LABEL else as_text if name in spec.categorical else as_decimal
-        value = F.when(read(field).isNotNull(), F.trim(field)) if keep_text else read(field)
-        values.append(F.when(accepted, value).alias(column))
-    has_class = accepted & as_binary_label(field_of(header[CLASS_ATTRIBUTE])).isNotNull()
-    split = lines.select("*", once_per_row(split_fields("line")).alias(FIELDS))
-    return split.select(*lines.columns, accepted.alias(ACCEPTED), has_class.alias(HAS_CLASS), *values)
+    wanted = F.array(*(field_at("line", header[name].pos, len(header)) for name in spec.file_header))
+    picked = lines.select("*", once_per_row(F.when(has_fields("line", len(header)), wanted)).alias(FIELDS))
+    fields = {column: F.col(FIELDS)[slot] for slot, column in enumerate(spec.schema.names)}
+
+    def value(column: str) -> Column:
+        read = as_whole if column == LABEL else as_text if column in spec.categorical_columns else as_decimal
+        typed = read(fields[column])
+        return (F.when(typed.isNotNull(), F.trim(fields[column])) if keep_text else typed).alias(column)
+
+    return picked.select(
+        *lines.columns,
+        F.col(FIELDS).isNotNull().alias(ACCEPTED),
+        as_binary_label(fields[LABEL]).isNotNull().alias(HAS_CLASS),
+        *map(value, fields),
+    )
 
 
 def parse_curated(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -70,7 +80,7 @@ def parse_curated(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def is_trainable(spec: FeatureSpec) -> Column:
     """For parsed lines: true if the class is 0 or 1 and every feature has a value. Never null."""
-    return all_of([F.col(HAS_CLASS), *(F.col(column).isNotNull() for column in spec.columns)])
+    return all_of([HAS_CLASS, *(f"{quoted(column)} IS NOT NULL" for column in spec.columns)])
 
 
 def faulty_lines(lines: DataFrame, header: Header) -> DataFrame:
@@ -78,13 +88,12 @@ def faulty_lines(lines: DataFrame, header: Header) -> DataFrame:
 
     The reason is the first of blank, too_few_fields, too_many_fields and bad_class that applies.
     """
-    n_fields = F.coalesce(F.array_size(FIELDS), F.lit(0))
+    label = as_binary_label(field_at("line", header[CLASS_ATTRIBUTE].pos, len(header)))
+    faulty = lines.where(~has_fields("line", len(header)) | label.isNull())
     reason = (
         F.when(F.col("line").isNull() | (F.trim("line") == ""), "blank")
-        .when(n_fields < len(header), "too_few_fields")
-        .when(n_fields > len(header), "too_many_fields")
-        .when(as_binary_label(field_of(header[CLASS_ATTRIBUTE])).isNull(), "bad_class")
+        .when(F.col("n_fields") < len(header), "too_few_fields")
+        .when(F.col("n_fields") > len(header), "too_many_fields")
+        .otherwise("bad_class")
     )
-    split = lines.select("*", once_per_row(split_fields("line")).alias(FIELDS))
-    judged = split.select(*lines.columns, n_fields.alias("n_fields"), reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    return faulty.withColumn("n_fields", count_fields("line")).withColumn("reason", reason)

@@ -1,27 +1,21 @@
-"""Order-based steps that never bring a whole group into one task.
+"""Running totals and row numbers that never bring a whole group into one task.
 
-A window over ``PARTITION BY group`` sorts each group in a single task, and ``limit(n)`` moves n rows to
-one. With two classes or a dozen models, that task would hold a large share of the table.
+A window over ``PARTITION BY group`` sorts each group in a single task. With two classes or a dozen models,
+that task would hold a large share of the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import same_keys
-from pairsift.functions.draws import key_digest, random_bits
 from pairsift.runtime import durable
 
 SLICE = "_slice"
 
-# A search for the n-th row counts into at most 2**12 + 1 buckets per pass, until few enough rows are left to sort.
-BUCKET_BITS = 12
-MAX_SORTED_ROWS = 1 << 16
-
 
 def ordered_slices(frame: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Cut the rows, sorted by group and ``order``, into similar-sized slices numbered in ``SLICE``.
@@ -80,83 +74,3 @@ def _carries(sliced: DataFrame, groups: Sequence[str], names: Iterable[str]) ->
 def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Add the bigint column ``name`` that numbers the rows of each group from 1."""
     return running_totals(frame, groups, order, {name: F.lit(1)}).drop(f"{name}_total")
-
-
-@dataclass(frozen=True, eq=False)
-class RowOrder:
-    """An order of rows without ties or nulls.
-
-    ``coarse`` is a bigint that never falls along the order and that few rows share. Counting rows by
-    its leading bits finds any place in the order without sorting.
-    """
-
-    columns: tuple[Column, ...]
-    coarse: Column
-
-    @classmethod
-    def by_id(cls, key: str) -> RowOrder:
-        """Lowest ``key`` first; the key is a unique bigint."""
-        return cls((F.col(key),), F.col(key).cast("bigint"))
-
-    @classmethod
-    def by_digest(cls, key: str) -> RowOrder:
-        """Lowest MD5 of the unique ``key`` first."""
-        digest = key_digest(key)
-        first_60_bits = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-        return cls((digest, F.col(key)), F.shiftleft(first_60_bits, 3))
-
-    @classmethod
-    def shuffled(cls, key: Sequence[str], seed: int) -> RowOrder:
-        """A random order, fixed by ``seed``, of rows that the ``key`` columns tell apart."""
-        bits = random_bits(key, "sample", seed)
-        return cls((bits, *map(F.col, key)), bits)
-
-    def up_to(self, last: Sequence[object]) -> Column:
-        """True for the row whose order columns hold ``last``, and for all rows before it."""
-        if len(self.columns) == 1:
-            return self.columns[0] <= last[0]
-        return _tuple(self.columns) <= _tuple(map(F.lit, last))
-
-
-def _tuple(columns: Iterable[Column]) -> Column:
-    return F.struct(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
-
-
-@dataclass(frozen=True, order=True)
-class Bucket:
-    """The ``n_rows`` rows whose coarse order value lies from ``low`` to ``high``."""
-
-    low: int
-    high: int
-    n_rows: int
-
-
-def bucket_counts(frame: DataFrame, order: RowOrder, groups: Sequence[str] = (), span_bits: int = 64) -> DataFrame:
-    """``low``, ``high`` and ``n_rows`` per group and bucket, for coarse values less than ``2**span_bits`` apart."""
-    values = frame.select(*groups, order.coarse.alias("coarse"))
-    buckets = values.groupBy(*groups, F.shiftright("coarse", max(span_bits - BUCKET_BITS, 0)).alias("bucket"))
-    counts = buckets.agg(F.min("coarse").alias("low"), F.max("coarse").alias("high"), F.count("*").alias("n_rows"))
-    return counts.drop("bucket")
-
-
-def nth_row(frame: DataFrame, order: RowOrder, n: int, buckets: Iterable[Bucket]) -> tuple[object, ...]:
-    """The order columns of the n-th row (from 1), given the ``bucket_counts`` of ``frame``.
-
-    The bucket that holds the row is split again until it is small. Only counts are shuffled, and a
-    trillion rows take three counting passes.
-    """
-    while True:
-        for bucket in sorted(buckets):
-            if n <= bucket.n_rows:
-                break
-            n -= bucket.n_rows
-        else:
-            raise ValueError("There are fewer rows than the place asked for")
-        inside = frame.where(order.coarse.between(bucket.low, bucket.high))
-        if bucket.n_rows <= MAX_SORTED_ROWS:
-            places = inside.select(_tuple(order.columns).alias("place"))
-            return tuple(places.orderBy("place").offset(n - 1).first().place)
-        if bucket.low == bucket.high:
-            raise ValueError(f"{bucket.n_rows} rows share one place in the order; the key must be unique")
-        finer = bucket_counts(inside, order, span_bits=(bucket.high - bucket.low).bit_length())
-        buckets = [Bucket(*row) for row in finer.collect()]

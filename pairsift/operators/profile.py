@@ -7,20 +7,19 @@ often it occurs. Attributes with very many values are spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import once_per_row, quoted
-from pairsift.functions.fields import as_binary_label, as_decimal, as_text, as_whole, is_digits
+from pairsift.functions.fields import as_decimal, as_text, as_whole, is_digits
 from pairsift.operators import roc
 from pairsift.operators.balance import count_classes
-from pairsift.operators.lines import accepted_fields, field_of
+from pairsift.operators.lines import accepted_fields, labelled_fields
 from pairsift.operators.ordering import running_totals
 from pairsift.operators.wide import one_row_per_field
 from pairsift.sources.header import Attribute, Header
-from pairsift.spec import CLASS_ATTRIBUTE, LABEL
 
 # Narrowest first.
 COLUMN_TYPES = ("int", "bigint", "double", "string")
@@ -29,19 +28,15 @@ COLUMN_TYPES = ("int", "bigint", "double", "string")
 REGISTER_BITS = 15
 
 
-def _text_counts(lines: DataFrame, header: Header, attributes: Iterable[Attribute] | None = None) -> DataFrame:
-    fields = one_row_per_field(accepted_fields(lines, header), header, attributes)
+def _text_counts(lines: DataFrame, header: Header, attributes: Sequence[Attribute] | None = None) -> DataFrame:
+    fields = one_row_per_field(accepted_fields(lines, header), attributes)
     return fields.groupBy("pos", "field").agg(F.count("*").alias("n_rows"))
 
 
-def _numeric(header: Header) -> Header:
-    return Header(tuple(attribute for attribute in header if not attribute.nominal))
-
-
-def _for_each(header: Header, findings: DataFrame) -> DataFrame:
-    """A row per attribute of ``header`` with its findings, of which there is at most one row per ``pos``."""
-    attributes = header.to_frame(findings.sparkSession).select("pos", "attr_name")
-    return attributes.join(F.broadcast(findings), "pos", "left")
+def _for_each(attributes: Iterable[Attribute], findings: DataFrame) -> DataFrame:
+    """A row per attribute with its findings. Those have at most one row per ``pos``, which bounds the broadcast."""
+    names = Header(tuple(attributes)).to_frame(findings.sparkSession).select("pos", "attr_name")
+    return names.join(F.broadcast(findings), "pos", "left")
 
 
 def infer_types(lines: DataFrame, header: Header) -> DataFrame:
@@ -89,9 +84,8 @@ def estimate_distinct(lines: DataFrame, header: Header) -> DataFrame:
     hash aggregate, which runs several times faster over hundreds of attributes.
     """
     registers = 1 << REGISTER_BITS
-    text = as_text(F.col("field"))
-    fields = one_row_per_field(accepted_fields(lines, header), header)
-    hashed = fields.select("pos", text.alias("text")).selectExpr("pos", "if(text IS NULL, NULL, xxhash64(text)) AS bits")
+    texts = one_row_per_field(accepted_fields(lines, header)).select("pos", as_text(F.col("field")).alias("text"))
+    hashed = texts.selectExpr("pos", "if(text IS NULL, NULL, xxhash64(text)) AS bits")
     minima = hashed.groupBy("pos", F.expr(f"bits & {registers - 1} AS register")).agg(
         F.count("bits").alias("n_rows"), F.expr("min(shiftrightunsigned(bits, 16)) / pow(2, 48) AS lowest")
     )
@@ -104,11 +98,9 @@ def estimate_distinct(lines: DataFrame, header: Header) -> DataFrame:
 
 def single_attribute_areas(lines: DataFrame, header: Header) -> DataFrame:
     """Per numeric attribute, the ROC area ``auc`` of its value alone, and the class counts behind it."""
-    label = as_binary_label(field_of(header[CLASS_ATTRIBUTE]))
-    labelled = accepted_fields(lines, header).withColumn(LABEL, label).where(F.col(LABEL).isNotNull())
-    by_text = one_row_per_field(labelled, header, _numeric(header)).groupBy("pos", "field").agg(*count_classes())
-    by_value = _by_value(by_text, roc.SCORE, ["negatives", "positives"])
-    return _for_each(_numeric(header), roc.area_from_counts(by_value, ["pos"])).fillna(0, ["negatives", "positives"])
+    fields = one_row_per_field(labelled_fields(lines, header), header.numeric)
+    by_value = _by_value(fields.groupBy("pos", "field").agg(*count_classes()), roc.SCORE, ["negatives", "positives"])
+    return _for_each(header.numeric, roc.area_from_counts(by_value, ["pos"])).fillna(0, ["negatives", "positives"])
 
 
 def bin_edges(lines: DataFrame, header: Header, bins: int = 32) -> DataFrame:
@@ -117,7 +109,7 @@ def bin_edges(lines: DataFrame, header: Header, bins: int = 32) -> DataFrame:
     An edge is the lowest value with at least ``edge_no / bins`` of the values at or below it. Taken from
     the counts per value, the edges are exact and cost less than feeding every field to a sketch.
     """
-    by_value = _by_value(_text_counts(lines, header, _numeric(header)), "edge", ["n_rows"])
+    by_value = _by_value(_text_counts(lines, header, header.numeric), "edge", ["n_rows"])
     ranked = running_totals(by_value, ["pos"], [F.col("edge")], {"reached": F.col("n_rows")})
     spans = ranked.selectExpr(
         "pos",
@@ -139,7 +131,7 @@ def _by_value(by_text: DataFrame, value: str, counts: list[str]) -> DataFrame:
 
 
 def summarise_columns(table: DataFrame, header: Header) -> DataFrame:
-    """Per attribute of a typed wide table: ``n_filled`` and, if numeric, ``min_value``, ``max_value``, ``abs_total``."""
+    """Per column of a typed wide table: ``n_filled`` and, if numeric, ``min_value``, ``max_value``, ``abs_total``."""
     cells = (f"if({quoted(a.name)} IS NULL, NULL, 0D)" if a.nominal else quoted(a.name) for a in header)
     values = table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (slot, value)")
     findings = values.groupBy((F.col("slot") + 1).alias("pos")).agg(
@@ -149,5 +141,5 @@ def summarise_columns(table: DataFrame, header: Header) -> DataFrame:
         F.sum(F.abs("value")).alias("abs_total"),
     )
     described = header.to_frame(table.sparkSession).join(F.broadcast(findings), "pos", "left").fillna(0, ["n_filled"])
-    if_numeric = (F.when(~F.col("nominal"), F.col(name)).alias(name) for name in ("min_value", "max_value", "abs_total"))
-    return described.select("pos", "attr_name", "n_filled", *if_numeric)
+    if_numeric = (f"if(nominal, NULL, {name}) AS {name}" for name in ("min_value", "max_value", "abs_total"))
+    return described.selectExpr("pos", "attr_name", "n_filled", *if_numeric)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsift.functions.columns import quoted
 from pairsift.operators.balance import count_classes
 from pairsift.operators.ordering import SLICE, ordered_slices, running_totals
 from pairsift.spec import LABEL
@@ -23,13 +24,15 @@ SKETCHES_PER_MERGE = 256
 SKETCH_ACCURACY = 4000
 
 
-def score_counts(frame: DataFrame, groups: Sequence[str], score: str, also: Sequence[Column] = ()) -> DataFrame:
+def score_counts(
+    frame: DataFrame, groups: Sequence[str], score: str, also: Sequence[Column] = (), copies: str | None = None
+) -> DataFrame:
     """``negatives``, ``positives`` and the aggregates in ``also``, per group and distinct ``SCORE``.
 
     Rows without a score cannot be ranked, so they are counted in neither class.
     """
-    by_score = frame.groupBy(*groups, F.col(score).alias(SCORE))
-    return by_score.agg(*count_classes(where=F.col(score).isNotNull()), *also)
+    by_score = frame.groupBy(*groups, F.expr(f"{quoted(score)} AS {SCORE}"))
+    return by_score.agg(*count_classes(f"{quoted(score)} IS NOT NULL", copies=copies), *also)
 
 
 def area_from_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -53,11 +56,11 @@ def _with_ties(counts: DataFrame) -> DataFrame:
 
 def _merge(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge consecutive score ranges. The positives of a range beat the negatives of all lower ones."""
-    lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.coalesce(F.sum("negatives").over(lower), F.lit(0)).cast("double")
-    credited = ranges.withColumn("_wins", F.col("_wins") + F.col("positives") * beaten)
+    per_key = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
+    beaten = f"sum(negatives) OVER ({per_key} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - negatives"
+    credited = ranges.withColumn("_wins", F.expr(f"_wins + positives * double({beaten})"))
     amounts = [column for column in ranges.columns if column not in (*keys, order)]
-    return credited.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in amounts))
+    return credited.groupBy(*keys).agg(*(F.expr(f"sum({column}) AS {column}") for column in amounts))
 
 
 def _with_area(totals: DataFrame) -> DataFrame:

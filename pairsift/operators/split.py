@@ -17,6 +17,7 @@ from pairsift.spec import LABEL
 
 SIDE = "side"
 TRAIN, TEST = "train", "test"
+IS_TRAIN, IS_TEST = f"{SIDE} = '{TRAIN}'", f"{SIDE} = '{TEST}'"
 TRAIN_SHARE = 0.8
 
 
@@ -60,12 +61,7 @@ def group_fold(frame: DataFrame, group: str, n_folds: int, seed: int = DEFAULT_S
 def stage_sizes(frame: DataFrame, kept: Column, side: Column) -> DataFrame:
     """The class counts of the input, of its ``kept`` rows, and of their two sides, from a single pass."""
     placed = frame.select(LABEL, F.when(kept, side).alias(SIDE))
-    stages = {
-        "input": F.lit(True),
-        "balanced": F.col(SIDE).isNotNull(),
-        TRAIN: F.col(SIDE) == TRAIN,
-        TEST: F.col(SIDE) == TEST,
-    }
+    stages = {"input": "true", "balanced": f"{SIDE} IS NOT NULL", TRAIN: IS_TRAIN, TEST: IS_TEST}
     rows = (F.struct(F.lit(stage).alias("stage"), *count_classes(where)) for stage, where in stages.items())
     sizes = placed.agg(F.array(*rows).alias("stages")).select(F.inline("stages"))
-    return sizes.withColumn("n_rows", F.col("negatives") + F.col("positives"))
+    return sizes.selectExpr("*", "negatives + positives AS n_rows")

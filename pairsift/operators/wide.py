@@ -1,29 +1,28 @@
 """Using all attributes of wide lines: as columns, as a SQL view, or as one feature vector.
 
 With hundreds of attributes, one expression per attribute makes plans slow to build and too large to
-compile. So the fields are converted in one loop over the array, and columns only pick entries from it.
+compile. So the fields of one kind are converted as one array, and columns only pick entries from it.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pairsift.functions.columns import once_per_row, quoted
-from pairsift.functions.fields import UNKNOWN, as_binary_label, as_decimal, as_text
+from pairsift.functions.columns import constant, entries_at, once_per_row, quoted
+from pairsift.functions.fields import UNKNOWN, as_decimals, as_text
 from pairsift.operators.category_index import CategoryIndex
-from pairsift.operators.features import FEATURES, FeatureLayout
-from pairsift.operators.lines import FIELDS, accepted_fields, field_of
+from pairsift.operators.features import FeatureLayout
+from pairsift.operators.lines import FIELDS, accepted_fields, labelled_fields
 from pairsift.sources.header import Attribute, Header, HeaderError
-from pairsift.spec import CLASS_ATTRIBUTE, LABEL
+from pairsift.spec import LABEL
 
 
-def _constant(values: list, data_type: str) -> Column:
-    """A long literal array, handed to Spark in one call."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+def _fields_of(attributes: Sequence[Attribute]) -> Column:
+    return entries_at(FIELDS, (attribute.slot for attribute in attributes))
 
 
 def _require_column_names(spark: SparkSession, header: Header, keep: Sequence[str]) -> None:
@@ -34,29 +33,39 @@ def _require_column_names(spark: SparkSession, header: Header, keep: Sequence[st
     Header.of_names([*keep, *(attribute.name for attribute in header)]).require_unique_names(ignore_case)
 
 
+def text_columns(lines: DataFrame, header: Header, keep: Sequence[str] = ()) -> DataFrame:
+    """The accepted lines with a text column per attribute, under its exact name. Unknown fields are null."""
+    _require_column_names(lines.sparkSession, header, keep)
+    unknown = ", ".join(f"'{text}'" for text in UNKNOWN)
+    trimmed = {attribute.name: f"trim({FIELDS}[{attribute.slot}])" for attribute in header}
+    picks = (f"if({field} IN ({unknown}), NULL, {field}) AS {quoted(name)}" for name, field in trimmed.items())
+    return accepted_fields(lines, header, keep).selectExpr(*map(quoted, keep), *picks)
+
+
 def typed_columns(lines: DataFrame, header: Header, keep: Sequence[str] = ()) -> DataFrame:
-    """The accepted lines with a column per attribute, under its exact name: text if nominal, else double."""
+    """``text_columns`` with the attributes that are not nominal as doubles, null unless they are finite decimals."""
     _require_column_names(lines.sparkSession, header, keep)
-    nominal = _constant([attribute.nominal for attribute in header], "array<boolean>")
-    converted = accepted_fields(lines, header, keep).select(
+    by_kind = accepted_fields(lines, header, keep).withColumn("_numeric", _fields_of(header.numeric))
+    converted = by_kind.select(
         *keep,
-        F.transform(FIELDS, lambda field, slot: F.when(nominal[slot], as_text(field))).alias("_texts"),
-        F.transform(FIELDS, lambda field, slot: F.when(~nominal[slot], as_decimal(field))).alias("_numbers"),
+        F.transform(_fields_of(header.nominal), as_text).alias("_texts"),
+        as_decimals(F.col("_numeric")).alias("_numbers"),
     )
-    picks = (f"{'_texts' if a.nominal else '_numbers'}[{a.pos - 1}] AS {quoted(a.name)}" for a in header)
-    return converted.selectExpr(*map(quoted, keep), *picks)
+    picks = {attribute: f"_texts[{slot}]" for slot, attribute in enumerate(header.nominal)}
+    picks |= {attribute: f"_numbers[{slot}]" for slot, attribute in enumerate(header.numeric)}
+    return converted.selectExpr(*map(quoted, keep), *(f"{picks[each]} AS {quoted(each.name)}" for each in header))
 
 
-def create_view(lines: DataFrame, header: Header, view: str, keep: Sequence[str] = ()) -> None:
-    """Offer the accepted lines to SQL as a session view with one text column per attribute.
+def columns_by_schema(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The accepted lines under the names and types of a stored schema. A value that does not fit is an error."""
+    texts = text_columns(lines, Header.of_names(schema.names), keep)
+    types = {quoted(field.name): field.dataType.simpleString() for field in schema}
+    return texts.selectExpr(*map(quoted, keep), *(f"CAST({name} AS {types[name]}) AS {name}" for name in types))
 
-    Unknown fields are null. Spark prunes the columns that a query does not name, so they cost nothing.
-    """
-    _require_column_names(lines.sparkSession, header, keep)
-    unknown = ", ".join(f"'{text}'" for text in UNKNOWN)
-    trimmed = {attribute.name: f"trim({FIELDS}[{attribute.pos - 1}])" for attribute in header}
-    picks = (f"if({field} IN ({unknown}), NULL, {field}) AS {quoted(name)}" for name, field in trimmed.items())
-    accepted_fields(lines, header, keep).selectExpr(*map(quoted, keep), *picks).createOrReplaceTempView(view)
+
+def create_view(lines: DataFrame, header: Header, view: str, keep: Sequence[str] = ()) -> None:
+    """Offer ``text_columns`` to SQL as a session view. Spark prunes the columns that a query does not name."""
+    text_columns(lines, header, keep).createOrReplaceTempView(view)
 
 
 def select_from_view(spark: SparkSession, view: str, names: Sequence[str]) -> DataFrame:
@@ -68,25 +77,19 @@ def select_from_view(spark: SparkSession, view: str, names: Sequence[str]) -> Da
     return spark.sql(f"SELECT {', '.join(map(quoted, names))} FROM {quoted(view)}")
 
 
-def one_row_per_field(rows: DataFrame, header: Header, attributes: Iterable[Attribute] | None = None) -> DataFrame:
+def one_row_per_field(rows: DataFrame, attributes: Sequence[Attribute] | None = None) -> DataFrame:
     """Replace ``FIELDS`` by a row with ``pos`` and ``field`` for each of ``attributes``, by default for all."""
+    if attributes is None:
+        fields, pos = F.col(FIELDS), F.col("slot") + 1
+    else:
+        fields, pos = _fields_of(attributes), constant([each.pos for each in attributes], "array<int>")[F.col("slot")]
     others = [column for column in rows.columns if column != FIELDS]
-    fields = rows.select(*others, F.posexplode(FIELDS).alias("slot", "field"))
-    if attributes is not None:
-        wanted = {attribute.pos for attribute in attributes}
-        fields = fields.where(_constant([a.pos in wanted for a in header], "array<boolean>")[F.col("slot")])
-    return fields.select(*others, (F.col("slot") + 1).alias("pos"), "field")
-
-
-def feature_attributes(header: Header) -> list[Attribute]:
-    """Every attribute but the class."""
-    return [attribute for attribute in header if attribute.name != CLASS_ATTRIBUTE]
+    return rows.select(*others, F.posexplode(fields).alias("slot", "field")).select(*others, pos.alias("pos"), "field")
 
 
 def fit_nominal_index(lines: DataFrame, header: Header) -> CategoryIndex:
     """Index all nominal attributes but the class in one pass. The index knows each by the text of its ``pos``."""
-    nominal = [attribute for attribute in feature_attributes(header) if attribute.nominal]
-    fields = one_row_per_field(accepted_fields(lines, header), header, nominal)
+    fields = one_row_per_field(accepted_fields(lines, header), header.features.nominal)
     counts = fields.groupBy("pos", F.trim("field").alias("category")).agg(F.count("*").alias("n_rows"))
     known = counts.where(~F.col("category").isin(*UNKNOWN))
     return CategoryIndex.from_counts(known.select(F.col("pos").cast("string").alias("attribute"), "category", "n_rows"))
@@ -98,28 +101,28 @@ def wide_vectors(lines: DataFrame, header: Header, index: CategoryIndex, keep: S
     A line is complete if it is accepted, its class is 0 or 1, every numeric field is a number, and
     ``index`` knows every nominal one.
     """
-    attributes = feature_attributes(header)
-    label = as_binary_label(field_of(header[CLASS_ATTRIBUTE]))
-    rows = accepted_fields(lines, header, keep).withColumn(LABEL, label).where(F.col(LABEL).isNotNull())
-
-    lists = [index.listed(str(attribute.pos)) if attribute.nominal else None for attribute in header]
-    unlisted = [attribute for attribute in attributes if attribute.nominal and lists[attribute.pos - 1] is None]
-    for attribute in unlisted:
-        rows = index.attach(rows, str(attribute.pos), F.trim(field_of(attribute)), f"_number_{attribute.pos}")
-    categories = _constant(lists, "array<array<string>>")
-
-    def encode(slot: Column) -> Column:
-        field = F.col(FIELDS)[slot]
-        listed_number = F.nullif(F.array_position(categories[slot], F.trim(field)), F.lit(0)) - 1
-        entry = F.when(categories[slot].isNotNull(), listed_number.cast("double"))
-        for attribute in unlisted:
-            entry = entry.when(slot == attribute.pos - 1, F.col(f"_number_{attribute.pos}").cast("double"))
-        return entry.otherwise(as_decimal(field))
-
-    slots = _constant([attribute.pos - 1 for attribute in attributes], "array<int>")
-    vectors = rows.select(*keep, LABEL, once_per_row(F.transform(slots, encode)).alias(FEATURES))
+    attributes = header.features
+    lists = {attribute: index.listed(str(attribute.pos)) for attribute in attributes.nominal}
+    listed = [attribute for attribute in lists if lists[attribute] is not None]
+    joined = [attribute for attribute in lists if lists[attribute] is None]
+
+    rows = labelled_fields(lines, header, keep)
+    for attribute in joined:
+        rows = index.attach(rows, str(attribute.pos), F.trim(F.get(FIELDS, attribute.slot)), f"_rank_{attribute.pos}")
+    listed_ranks = F.zip_with(
+        _fields_of(listed),
+        constant([lists[attribute] for attribute in listed], "array<array<string>>"),
+        lambda field, categories: F.nullifzero(F.array_position(categories, F.trim(field))) - 1.0,
+    )
+    joined_ranks = F.array(*(f"_rank_{attribute.pos}" for attribute in joined)).cast("array<double>")
+    by_kind = F.concat(as_decimals(F.col("_numeric")), listed_ranks, joined_ranks)
+    entries = rows.withColumn("_numeric", _fields_of(attributes.numeric)).withColumn("_entries", once_per_row(by_kind))
+
+    place = {attribute: slot for slot, attribute in enumerate([*attributes.numeric, *listed, *joined])}
     layout = FeatureLayout(
         names=tuple(attribute.name or "" for attribute in attributes),
-        arities={slot: index.size(str(a.pos)) for slot, a in enumerate(attributes) if a.nominal},
+        arities={slot: index.size(str(each.pos)) for slot, each in enumerate(attributes) if each.nominal},
     )
-    return vectors.where(~F.exists(FEATURES, F.isnull)).select(*keep, layout.describe(F.col(FEATURES)), LABEL)
+    # No entry is infinite, so looking for one gives null exactly if an entry is null.
+    complete = entries.where(F.array_contains("_entries", float("inf")).isNotNull())
+    return complete.select(*keep, layout.describe(entries_at("_entries", map(place.get, attributes))), LABEL)

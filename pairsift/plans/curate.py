@@ -14,7 +14,7 @@ from pairsift.operators.lines import ACCEPTED, parse_features
 from pairsift.runtime import cached
 from pairsift.sources.files import claim_outputs
 from pairsift.sources.header import Header
-from pairsift.sources.text_files import QUOTED, UNQUOTED, read_csv_folder, read_lines, write_csv_folder
+from pairsift.sources.text_files import QUOTED, UNQUOTED, named_lines, read_csv_folder, read_text, write_csv_folder
 from pairsift.spec import CONTACT_FEATURES, LABEL, FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -47,15 +47,18 @@ def curate_files(
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}.rejected"
     header = Header.from_file(spark, header_path)
     header.require_unique_names()
-    parsed = parse_features(read_lines(spark, data_path, line_end), header, spec, keep_text=True)
+    parsed = parse_features(named_lines(read_text(spark, data_path, line_end)), header, spec, keep_text=True)
     claim_outputs(spark, output_path, quarantine_path, overwrite=overwrite)
 
     accepted = F.col(ACCEPTED)
     if_rejected = {column: F.when(~accepted, F.col(column)) for column in ("file_name", "line")}
     with cached(parsed.withColumns(if_rejected)) as narrow:
         counts = narrow.agg(F.count_if(accepted), F.count_if(~accepted)).first()
-        narrow.where(~accepted).select(*if_rejected).write.parquet(quarantine_path)
-        rows = narrow.where(accepted).select(*spec.columns, LABEL)
+        # A file per input partition would be tiny, so there are fewer in proportion to the fields dropped.
+        n_files = narrow.rdd.getNumPartitions() * len(spec.file_header) // len(header)
+        merged = narrow.coalesce(max(n_files, spark.sparkContext.defaultParallelism))
+        merged.where(~accepted).select(*if_rejected).write.parquet(quarantine_path)
+        rows = merged.where(accepted).select(*spec.columns, LABEL)
         write_csv_folder(rows.toDF(*spec.file_header), output_path, UNQUOTED)
 
     report = CurationReport(*counts, elapsed_seconds=time.perf_counter() - started)

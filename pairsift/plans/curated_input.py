@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.functions.fields import SEPARATOR
-from pairsift.operators.lines import ACCEPTED, parse_curated
+from pairsift.functions.metrics import count_where
+from pairsift.operators.copies import COPIES, count_copies, keyed_by_content
+from pairsift.operators.lines import ACCEPTED, is_trainable, parse_curated
 from pairsift.sources.files import claim_outputs
-from pairsift.sources.store import write_table
-from pairsift.sources.text_files import headed_lines
+from pairsift.sources.store import scratch_table, write_partitioned
+from pairsift.sources.text_files import IS_FIRST, headed_lines, read_text
 from pairsift.spec import CONTACT_FEATURES, FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -28,36 +29,69 @@ class CuratedImport:
     odd_headers: DataFrame
 
 
-def parsed_files(
-    spark: SparkSession, path: str, spec: FeatureSpec, line_end: str | None = None
-) -> AbstractContextManager[DataFrame]:
-    """Every line of one headed file or a folder of them, parsed by position, with ``is_first`` marking headers."""
-    return headed_lines(spark, path, lambda lines: parse_curated(lines, spec), line_end)
+@dataclass(frozen=True, eq=False)
+class TrainableRows:
+    """Typed ``rows`` whose columns together are a key, and the number of data lines that gave no row."""
+
+    rows: DataFrame
+    unusable_lines: int
+
+
+def _without_origin(lines: DataFrame, condition: str) -> DataFrame:
+    """Drop the file and text of the lines that meet ``condition``; only those set aside need them."""
+    return lines.withColumns({name: F.expr(f"if({condition}, NULL, {name})") for name in ("file_name", "line")})
 
 
 def import_curated_files(
     spark: SparkSession,
     input_path: str,
-    output_folder: str,
+    output_path: str,
     spec: FeatureSpec = CONTACT_FEATURES,
     overwrite: bool = False,
     line_end: str | None = None,
 ) -> CuratedImport:
-    """Convert headed CSV files to a typed Parquet table.
+    """Convert headed CSV files, in one pass, to the Parquet tables ``kind=row``, ``rejected`` and ``odd_header``.
 
     A file's first line is its header, and so is a later line that starts like one, as in concatenated
     files. A file whose first line is not the expected header is reported, but still read by position.
     """
-    claim_outputs(spark, output_folder, overwrite=overwrite)
-    line = F.col("line")
-    with parsed_files(spark, input_path, spec, line_end) as lines:
-        odd_headers = lines.where(F.col("is_first") & (line != SEPARATOR.join(spec.file_header)))
-        body = lines.where(~F.col("is_first") & ~line.startswith(spec.attributes[0] + SEPARATOR))
-        imported = CuratedImport(
-            rows=write_table(body.where(ACCEPTED).select(*spec.schema.names), f"{output_folder}/rows"),
-            rejected=write_table(body.where(~F.col(ACCEPTED)).select("file_name", line), f"{output_folder}/rejected"),
-            odd_headers=write_table(odd_headers.select("file_name", line), f"{output_folder}/odd_headers"),
-        )
+    lines, line = parse_curated(headed_lines(read_text(spark, input_path, line_end)), spec), F.col("line")
+    kind = (
+        F.when(F.col(IS_FIRST) & (line != SEPARATOR.join(spec.file_header)), "odd_header")
+        .when(F.col(IS_FIRST) | line.startswith(spec.attributes[0] + SEPARATOR), "header")
+        .when(F.col(ACCEPTED), "row")
+        .otherwise("rejected")
+    )
+    kept = _without_origin(lines.withColumn("kind", kind).where("kind != 'header'"), "kind = 'row'")
+    claim_outputs(spark, output_path, overwrite=overwrite)
+    stored = write_partitioned(kept.select("kind", "file_name", "line", *spec.schema.names), output_path, "kind")
+
+    imported = CuratedImport(
+        rows=stored.where("kind = 'row'").select(*spec.schema.names),
+        rejected=stored.where("kind = 'rejected'").select("file_name", "line"),
+        odd_headers=stored.where("kind = 'odd_header'").select("file_name", "line"),
+    )
     if n_files := imported.odd_headers.count():
-        log.warning("%d files do not start with the expected header; see %s/odd_headers", n_files, output_folder)
+        log.warning("%d files do not start with the expected header; see %s/kind=odd_header", n_files, output_path)
     return imported
+
+
+def read_trainable_rows(
+    spark: SparkSession,
+    input_path: str,
+    quarantine_path: str,
+    spec: FeatureSpec = CONTACT_FEATURES,
+    line_end: str | None = None,
+) -> TrainableRows:
+    """The rows of headed CSV files that a model can be trained on, from one pass over the files.
+
+    All other data lines are set aside at ``quarantine_path``, equal lines of a file as one row with ``COPIES``.
+    """
+    body = parse_curated(headed_lines(read_text(spark, input_path, line_end)).where(~F.col(IS_FIRST)), spec)
+    judged = _without_origin(body.withColumn("usable", is_trainable(spec)), "usable")
+    counted = scratch_table(count_copies(judged.select("usable", "file_name", "line", *spec.schema.names)), "lines")
+
+    counted.where("NOT usable").select("file_name", "line", COPIES).write.parquet(quarantine_path)
+    totals = counted.agg(count_where("usable", "rows", COPIES), count_where("NOT usable", "others", COPIES)).first()
+    rows = keyed_by_content(counted.where("usable").select(*spec.schema.names, COPIES), totals.rows)
+    return TrainableRows(rows, totals.others)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsift.operators.evaluation import PREDICTION, judgeable, keep_greatest, scorecard
+from pairsift.operators.evaluation import judgeable, keep_greatest, scorecard
 from pairsift.operators.ordering import number_rows
 from pairsift.sources.store import KeyedTable
-from pairsift.spec import LABEL
+from pairsift.spec import LABEL, PREDICTION
 
 _SCHEMA = "model_name string, n_pairs bigint, accuracy_pct double, f1 double, recall double, auc double, place int"
 

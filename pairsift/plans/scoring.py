@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.models.base import Classifier, predicted_class
-from pairsift.models.classifiers import Logistic
-from pairsift.models.examples import Examples, pinned_examples, pinned_split
+from pairsift.models.examples import Examples
+from pairsift.models.logistic import Logistic
 from pairsift.models.predictor import Predictor
-from pairsift.models.tuning import MODEL_NO, fit_all, score_all
+from pairsift.models.tuning import MODEL_NO, fit_grid, score_all
+from pairsift.operators.balance import undersample
 from pairsift.operators.category_index import CategoryIndex
-from pairsift.operators.evaluation import PROBABILITY
 from pairsift.operators.features import labelled_vectors
-from pairsift.operators.ordering import RowOrder
-from pairsift.operators.split import keyed_side
+from pairsift.operators.selection import RowOrder
+from pairsift.operators.split import TEST, TRAIN, keyed_side
 from pairsift.sources.store import write_table
-from pairsift.spec import CONTACT_FEATURES, LABEL, FeatureSpec
+from pairsift.spec import CONTACT_FEATURES, LABEL, PROBABILITY, FeatureSpec
 
 SERVING_CLASSIFIER = Logistic().converged()
 
@@ -28,9 +28,8 @@ def fit_predictor(
 ) -> Predictor:
     """Fit on all the usable pairs that first-rows undersampling keeps, holding nothing out."""
     index = CategoryIndex.fit(pairs, spec.categorical_columns)
-    balanced = Examples.balanced(labelled_vectors(pairs, spec, index, [key]), RowOrder.by_id(key))
-    with pinned_examples(balanced, [key]) as examples:
-        return Predictor(spec, index, classifier.fit(examples))
+    balanced = undersample(labelled_vectors(pairs, spec, index, [key]), RowOrder.by_id(key))
+    return Predictor(spec, index, classifier.fit(Examples.of(balanced)))
 
 
 def store_candidate_scores(candidates: DataFrame, model_folder: str, path: str) -> DataFrame:
@@ -41,8 +40,8 @@ def store_candidate_scores(candidates: DataFrame, model_folder: str, path: str)
 
 def store_test_scores(labelled: DataFrame, key: str, classifiers: Mapping[str, Classifier], path: str) -> DataFrame:
     """Store what each named classifier predicts for every test row of the first-rows sample, split by key."""
-    balanced = Examples.balanced(labelled, RowOrder.by_id(key))
-    with pinned_split(balanced.rows, [key], balanced.counts.total, keyed_side(key), keep=[key]) as split:
-        scores = score_all(fit_all(list(classifiers.values()), split.train), split.test.rows, [key, LABEL])
+    balanced, side = undersample(labelled, RowOrder.by_id(key)), keyed_side(key)
+    models = fit_grid(list(classifiers.values()), Examples.of(balanced.where(side == TRAIN)))
+    scores = score_all(models, balanced.where(side == TEST), [key, LABEL])
     name = F.lit(list(classifiers))[F.col(MODEL_NO)].alias("model_name")
     return write_table(scores.select(name, key, LABEL, PROBABILITY, predicted_class()), path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsift.functions.draws import DEFAULT_SEED
 from pairsift.operators import balance, split
-from pairsift.operators.ordering import RowOrder
+from pairsift.operators.selection import RowOrder
 from pairsift.plans.labelled_sets import store_by_class
 from pairsift.queries import shared_sql as sql
 from pairsift.runtime import scratch_folder
@@ -42,9 +42,9 @@ FROM (SELECT {sql.CLASS_COUNTS} FROM residue_pairs)"""
 
 def protein_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Each protein's class counts before and after first-rows undersampling, which starves late proteins."""
-    pairs = _pairs(spark, folder).where(balance.is_labelled())
-    kept = balance.exact_sample(pairs, RowOrder.by_id("pair_id")).kept
-    return pairs.groupBy("protein_id").agg(*balance.count_classes(), *balance.count_classes(kept, prefix="kept_"))
+    pairs = _pairs(spark, folder).where(balance.IS_LABELLED)
+    marked = pairs.withColumn("kept", balance.exact_sample(pairs, RowOrder.by_id("pair_id")).kept)
+    return marked.groupBy("protein_id").agg(*balance.count_classes(), *balance.count_classes("kept", prefix="kept_"))
 
 
 PROTEIN_CLASS_BALANCE_SQL = f"""
@@ -88,7 +88,7 @@ SELECT pair_id, protein_id, label FROM ranked WHERE kept"""
 
 def undersample_by_rate(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every labelled pair, and whether it is ``kept`` when the majority is thinned at random."""
-    pairs = _pairs(spark, folder).where(balance.is_labelled())
+    pairs = _pairs(spark, folder).where(balance.IS_LABELLED)
     return pairs.select("pair_id", LABEL, balance.thinned_sample(pairs, ["pair_id"], seed).kept.alias("kept"))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsift.functions.metrics import CONFUSION
 from pairsift.operators import evaluation, roc
-from pairsift.operators.evaluation import PREDICTION, PROBABILITY, judgeable
+from pairsift.operators.evaluation import judgeable
 from pairsift.plans.leaderboard import Leaderboard
 from pairsift.queries import shared_sql as sql
 from pairsift.runtime import scratch_folder
 from pairsift.sources.tables import read_table
-from pairsift.spec import LABEL
+from pairsift.spec import LABEL, PREDICTION, PROBABILITY
 
 MODEL = "model_name"
 RAW_SCORE = "raw_score"

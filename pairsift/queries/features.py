@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsift.operators.category_index import CategoryIndex, flag_categories
 from pairsift.operators.features import labelled_vectors
-from pairsift.operators.ordering import RowOrder
+from pairsift.operators.selection import RowOrder
 from pairsift.operators.split import keyed_side
 from pairsift.plans import labelled_sets
 from pairsift.plans.curate import export_csv

@@ -7,21 +7,23 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsift.models.classifiers import Boosted, Forest, Logistic, Perceptron
+from pairsift.models.logistic import Logistic
 from pairsift.models.naive_bayes import NaiveBayesModel
+from pairsift.models.perceptron import Perceptron
 from pairsift.models.searches import SEARCHES
+from pairsift.models.trees import Boosted, Forest
 from pairsift.operators import wide
 from pairsift.operators.balance import undersample
-from pairsift.operators.evaluation import PROBABILITY
-from pairsift.operators.ordering import RowOrder
+from pairsift.operators.selection import RowOrder
 from pairsift.operators.split import TEST, TRAIN, keyed_side
 from pairsift.plans import scoring, studies
 from pairsift.queries import shared_sql as sql
 from pairsift.queries.features import assemble_features
-from pairsift.runtime import cached, scratch_folder, small_frame, spread
+from pairsift.runtime import scratch_folder, small_frame, spread
 from pairsift.sources.header import Header
+from pairsift.sources.store import scratch_table
 from pairsift.sources.tables import read_header, read_table
-from pairsift.spec import CONTACT_FEATURES, LABEL
+from pairsift.spec import CONTACT_FEATURES, LABEL, PROBABILITY
 
 # One middling setting of each kind.
 TYPICAL_CLASSIFIERS = {
@@ -69,7 +71,8 @@ def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
         for label in model.labels
         for pos, weight in enumerate(model.log_weights(label), start=1)
     )
-    return small_frame(spark, lines, "smoothing double, label int, feature_pos int, log_prior double, log_weight double")
+    schema = "smoothing double, label int, feature_pos int, log_prior double, log_weight double"
+    return small_frame(spark, lines, schema)
 
 
 NAIVE_BAYES_PARAMETERS_SQL = f"""
@@ -139,17 +142,18 @@ def unseen_protein_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def _wide_vectors(spark: SparkSession, folder: str, header: Header) -> DataFrame:
     lines = spread(read_table(spark, folder, "raw_lines"))
-    return wide.wide_vectors(lines, header, wide.fit_nominal_index(lines, header), ["line_id"])
+    index = wide.fit_nominal_index(lines, header)
+    return scratch_table(wide.wide_vectors(lines, header, index, ["line_id"]), "wide-vectors")
 
 
 def forest_attribute_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The importance of every raw attribute in a forest fitted on all of them, to find better columns than the six."""
     header = read_header(spark, folder)
-    with cached(_wide_vectors(spark, folder, header)) as vectors:
-        found = studies.forest_importances(vectors, ["line_id"], Forest(num_trees=60, max_depth=6, seed=2021))
+    forest = Forest(num_trees=60, max_depth=6, seed=2021)
+    found = studies.forest_importances(_wide_vectors(spark, folder, header), ["line_id"], forest)
     lines = (
         {"pos": attribute.pos, "attr_name": attribute.name, "balanced_rows": found.balanced_rows, "importance": share}
-        for attribute, share in zip(wide.feature_attributes(header), found.by_slot)
+        for attribute, share in zip(header.features, found.by_slot)
     )
     return small_frame(spark, lines, "pos int, attr_name string, balanced_rows bigint, importance double")
 
@@ -157,5 +161,5 @@ def forest_attribute_importance(spark: SparkSession, folder: str) -> DataFrame:
 def all_attributes_versus_six(spark: SparkSession, folder: str) -> DataFrame:
     """What keeping only six columns costs: the same model and split, with the six and with all raw attributes."""
     feature_sets = {"six": CONTACT_FEATURES.attributes, "all": None}
-    with cached(_wide_vectors(spark, folder, read_header(spark, folder))) as vectors:
-        return studies.compare_feature_sets(vectors, ["line_id"], feature_sets, TYPICAL_LOGISTIC)
+    vectors = _wide_vectors(spark, folder, read_header(spark, folder))
+    return studies.compare_feature_sets(vectors, ["line_id"], feature_sets, TYPICAL_LOGISTIC)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -25,6 +26,7 @@ def build_session(app_name: str) -> SparkSession:
     """The session for a command-line run. Master, memory and shuffle width come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
@@ -66,6 +68,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def partitions_for(spark: SparkSession, amount: int, at_least: int, at_most: int) -> int:
+    """A partition per core for ``amount`` of work, unless each would hold too little or too much of it."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, amount // at_least), math.ceil(amount / at_most))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of an input that has fewer partitions than there are cores.
 

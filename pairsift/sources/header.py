@@ -1,7 +1,7 @@
 """Header files, which name the fields of headerless CSV data.
 
 A header has one line ``@attribute NAME DOMAIN`` per field, in field order, among lines of other kinds.
-It describes a schema, so it is small and is held in Python; both limits below are checked.
+It describes a schema, so it is small and jobs hold it in Python; both limits below are checked.
 """
 
 from __future__ import annotations
@@ -9,19 +9,23 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.functions.fields import DECIMAL_PATTERN
 from pairsift.runtime import small_frame
 from pairsift.sources.files import size_in_bytes
+from pairsift.spec import CLASS_ATTRIBUTE
 
 ATTRIBUTE_KEYWORD = "@attribute"
 MAX_ATTRIBUTES = 100_000
 MAX_HEADER_BYTES = 64 << 20
 
+# White space of every kind: ASCII, the Unicode spaces, the four separator controls and next-line.
+_SPACE = r"\s\p{Z}\x1c-\x1f\x85"
+_NAME_AND_REST = rf"(?s)\A[{_SPACE}]*+[^{_SPACE}]*+[{_SPACE}]*+([^{_SPACE}]*+)(.*)"
 _MEMBERS = re.compile(r"\{(.*)\}")
 _RANGE = re.compile(rf"(real|integer)\s*\[\s*({DECIMAL_PATTERN})\s*,\s*({DECIMAL_PATTERN})\s*\]")
 
@@ -30,6 +34,36 @@ class HeaderError(ValueError):
     """The header cannot name the data in the way a job needs."""
 
 
+def _declares_attribute(line: Column) -> Column:
+    return line.contains(ATTRIBUTE_KEYWORD)
+
+
+def _parts_of_line() -> list[Column]:
+    name, declaration = (F.regexp_extract("line", _NAME_AND_REST, group) for group in (1, 2))
+    return [
+        F.nullif(name, F.lit("")).alias("attr_name"),
+        F.col("line").contains("{").alias("nominal"),
+        declaration.alias("declaration"),
+    ]
+
+
+def read_attributes(spark: SparkSession, path: str) -> DataFrame:
+    """``pos``, ``line_no``, ``attr_name``, ``nominal`` and ``declaration`` of every attribute in a header file.
+
+    Any line that contains the keyword, in lower case, declares one. Its name is the line's second word, or
+    null without one. The file is read in one piece because the order of its lines matters.
+    """
+    text = spark.read.text(path, wholetext=True)
+    if len(text.inputFiles()) > 1 or size_in_bytes(spark, path) > MAX_HEADER_BYTES:
+        raise HeaderError(f"{path} is not a header: expected one file of at most {MAX_HEADER_BYTES} bytes")
+    numbered = F.transform(
+        F.split("value", r"\r?\n"), lambda line, before: F.struct((before + 1).alias("line_no"), line.alias("line"))
+    )
+    declaring = F.filter(numbered, lambda entry: _declares_attribute(entry["line"]))
+    lines = text.select(F.posexplode(declaring).alias("slot", "entry")).selectExpr("slot + 1 AS pos", "entry.*")
+    return lines.select("pos", F.col("line_no").cast("bigint"), *_parts_of_line())
+
+
 @dataclass(frozen=True)
 class Domain:
     """The values that a header allows for an attribute. ``kind`` is members, real, integer or any."""
@@ -54,19 +88,18 @@ class Attribute:
 
     pos: int
     name: str | None
-    line_no: int | None = None
     nominal: bool = False
     domain: Domain = Domain("any")
 
-    @classmethod
-    def declared_in(cls, line: str, line_no: int, pos: int) -> Attribute:
-        _, name, declaration = (line.split(maxsplit=2) + ["", ""])[:3]
-        return cls(pos, name or None, line_no, "{" in line, Domain.declared_as(declaration))
+    @property
+    def slot(self) -> int:
+        """The field's place in an array, from 0."""
+        return self.pos - 1
 
 
 @dataclass(frozen=True)
 class Header:
-    """The attributes of a CSV layout, in field order."""
+    """The attributes of a CSV layout, or some of them, in field order."""
 
     attributes: tuple[Attribute, ...]
 
@@ -74,23 +107,27 @@ class Header:
     def of_names(cls, names: Iterable[str]) -> Header:
         return cls(tuple(Attribute(pos, name) for pos, name in enumerate(names, start=1)))
 
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> Header:
+        return cls._from_declarations(read_attributes(spark, path))
+
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Header:
         """The header held in a table of ``line_no`` and ``line``, in whatever order its rows are stored."""
-        declaring = lines.where(F.col("line").contains(ATTRIBUTE_KEYWORD)).select("line_no", "line")
-        rows = declaring.orderBy("line_no").take(MAX_ATTRIBUTES + 1)
-        if len(rows) > MAX_ATTRIBUTES:
-            raise HeaderError(f"The header declares more than {MAX_ATTRIBUTES} attributes")
-        return cls(tuple(Attribute.declared_in(row.line, row.line_no, pos) for pos, row in enumerate(rows, start=1)))
+        declaring = lines.where(_declares_attribute(F.col("line")))
+        return cls._from_declarations(declaring.select("line_no", *_parts_of_line()))
 
     @classmethod
-    def from_file(cls, spark: SparkSession, path: str) -> Header:
-        """The header in a text file. It is read in one piece because the order of its lines matters."""
-        text = spark.read.text(path, wholetext=True)
-        if len(text.inputFiles()) > 1 or size_in_bytes(spark, path) > MAX_HEADER_BYTES:
-            raise HeaderError(f"{path} is not a header: expected one file of at most {MAX_HEADER_BYTES} bytes")
-        lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("lines_before", "line"))
-        return cls.from_lines(lines.withColumn("line_no", F.col("lines_before") + 1))
+    def _from_declarations(cls, declarations: DataFrame) -> Header:
+        rows = declarations.orderBy("line_no").take(MAX_ATTRIBUTES + 1)
+        if len(rows) > MAX_ATTRIBUTES:
+            raise HeaderError(f"The header declares more than {MAX_ATTRIBUTES} attributes")
+        return cls(
+            tuple(
+                Attribute(pos, row.attr_name, row.nominal, Domain.declared_as(row.declaration))
+                for pos, row in enumerate(rows, start=1)
+            )
+        )
 
     def __len__(self) -> int:
         return len(self.attributes)
@@ -105,6 +142,19 @@ class Header:
                 return attribute
         raise HeaderError(f"The header has no attribute named {name!r}")
 
+    @property
+    def features(self) -> Header:
+        """Every attribute but the class."""
+        return Header(tuple(attribute for attribute in self if attribute.name != CLASS_ATTRIBUTE))
+
+    @property
+    def nominal(self) -> tuple[Attribute, ...]:
+        return tuple(attribute for attribute in self if attribute.nominal)
+
+    @property
+    def numeric(self) -> tuple[Attribute, ...]:
+        return tuple(attribute for attribute in self if not attribute.nominal)
+
     def names_starting_with(self, prefix: str) -> list[str]:
         return [attribute.name for attribute in self if attribute.name and attribute.name.startswith(prefix)]
 
@@ -117,13 +167,7 @@ class Header:
             raise HeaderError(f"The header repeats attribute names: {', '.join(repeated)}{advice}")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per attribute with its place, name and domain."""
-        rows = (
-            {"pos": a.pos, "line_no": a.line_no, "attr_name": a.name, "nominal": a.nominal, **vars(a.domain)}
-            for a in self
-        )
-        schema = (
-            "pos int, line_no bigint, attr_name string, nominal boolean, "
-            "kind string, members array<string>, low double, high double"
-        )
-        return small_frame(spark, rows, schema)
+        """One row per attribute with its place, name and domain: at most ``MAX_ATTRIBUTES``, so fit to broadcast."""
+        rows = ({"pos": a.pos, "attr_name": a.name, "nominal": a.nominal, **asdict(a.domain)} for a in self)
+        domain = "kind string, members array<string>, low double, high double"
+        return small_frame(spark, rows, f"pos int, attr_name string, nominal boolean, {domain}")

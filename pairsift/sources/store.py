@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from pairsift.functions.columns import same_keys
-from pairsift.runtime import small_frame
+from pairsift.runtime import scratch_folder, small_frame
 from pairsift.sources.files import Steps, read_json, write_json
 
 _SCHEMA_FILE = "_schema.json"
@@ -26,10 +26,16 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def write_partitioned(frame: DataFrame, path: str, column: str) -> None:
-    """Write one table per value of ``column`` in a single pass; ``<path>/<column>=<value>`` reads alone."""
+def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a table in the shared folder, for steps that read it many times."""
+    return write_table(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+def write_partitioned(frame: DataFrame, path: str, column: str) -> DataFrame:
+    """Write a table ``<path>/<column>=<value>`` per value of ``column``, in one pass, and return all as stored."""
     frame.write.partitionBy(column).parquet(path)
     write_json(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.jsonValue())
+    return read_partitioned(frame.sparkSession, path)
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:

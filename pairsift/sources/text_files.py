@@ -6,17 +6,16 @@ lines and pads or cuts lines of the wrong width, whereas the jobs account for ev
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairsift.runtime import cached
-
-# With more files than this, their first lines (a bigint each) are joined by a shuffle, not a broadcast.
-MAX_BROADCAST_FILES = 1_000_000
+IS_FIRST = "is_first"
 
 # A quoted file may hold line breaks, so one task reads all of it. This keeps such files small.
 MAX_ROWS_PER_CSV_FILE = 4_000_000
@@ -34,51 +33,49 @@ UNQUOTED = {**_HEADED, "quote": "", "escape": "", "escapeQuotes": "false"}
 QUOTED = {**_HEADED, "quote": '"', "escape": '"', "multiLine": "true"}
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``file_name`` and ``line`` for every line of a file or folder. Large files are read in parallel.
+def _file_and_line() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")]
 
-    Lines end in LF, CR LF or CR unless ``line_end`` names the one ending to go by.
+
+def named_lines(text: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` for the rows of a text source, batch or streaming."""
+    return text.select(*_file_and_line())
+
+
+def headed_lines(text: DataFrame) -> DataFrame:
+    """``named_lines`` with ``IS_FIRST``, which marks the first line of every file.
+
+    A text source does not number its lines, and a window that did would shuffle them all. But a task reads
+    its blocks in order, so a first line is where the file name changes to that of a file's first block.
     """
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        started = set()
+        for batch in batches:
+            runs = pc.run_end_encode(pc.if_else(batch["in_first_block"], batch["file_name"], None))
+            is_first = np.zeros(batch.num_rows, bool)
+            for file_name, start in zip(runs.values.to_pylist(), [0, *runs.run_ends.to_pylist()]):
+                is_first[start] = file_name is not None and file_name not in started
+                started.add(file_name)
+            yield batch.select(["file_name", "line"]).append_column(IS_FIRST, pa.array(is_first))
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """``read_lines`` for a folder in which files keep arriving."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    text = reader.text(path, recursiveFileLookup=True)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    lines = text.select(*_file_and_line(), F.expr("_metadata.file_block_start = 0 AS in_first_block"))
+    return lines.mapInArrow(mark, f"file_name string, line string, {IS_FIRST} boolean")
 
 
-@contextmanager
-def headed_lines(
-    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame], line_end: str | None = None
-) -> Iterator[DataFrame]:
-    """``read_lines`` with the columns that ``parse`` adds, and ``is_first`` to mark the first line of every file.
+def read_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The text source for a file or a folder tree. Large files are read in parallel.
 
-    A text scan does not number its lines. But ids rise within a task, so a file's first line has the
-    lowest id of its first block. The lines stay cached inside the ``with`` statement, which reads and
-    parses the files once and fixes the partitions that the ids depend on.
+    Lines end in LF, CR LF or CR unless ``line_end`` names the one ending to go by.
     """
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    numbered = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("line"),
-    )
-    with cached(parse(numbered)) as lines:
-        starts = lines.where("in_first_block").groupBy("file_name").agg(F.min("scan_id").alias("first_id"))
-        strategy = "broadcast" if len(text.inputFiles()) <= MAX_BROADCAST_FILES else "shuffle_hash"
-        marked = lines.join(starts.select("first_id").hint(strategy), F.expr("scan_id = first_id"), "left")
-        yield marked.withColumn("is_first", F.col("first_id").isNotNull()).drop("in_first_block", "scan_id", "first_id")
-
-
-def write_csv_folder(frame: DataFrame, path: str, dialect: dict[str, str]) -> None:
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+
+
+def write_csv_folder(frame: DataFrame, path: str, dialect: Mapping[str, str]) -> None:
     """Write a new CSV folder in which every file starts with the column names."""
     frame.write.options(**dialect, maxRecordsPerFile=MAX_ROWS_PER_CSV_FILE).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, path: str, schema: StructType, dialect: dict[str, str]) -> DataFrame:
+def read_csv_folder(spark: SparkSession, path: str, schema: StructType, dialect: Mapping[str, str]) -> DataFrame:
     """Read back what ``write_csv_folder`` wrote. A value that does not fit ``schema`` is an error."""
     return spark.read.options(**dialect, mode="FAILFAST").schema(schema).csv(path)

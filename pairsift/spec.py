@@ -7,8 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-LABEL = "label"
+# The true class is called CLASS_ATTRIBUTE in files and LABEL in tables.
 CLASS_ATTRIBUTE = "class"
+LABEL = "label"
+PREDICTION = "prediction"
+PROBABILITY = "probability"
 
 
 def column_name(attribute: str) -> str:

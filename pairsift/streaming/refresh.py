@@ -15,15 +15,14 @@ from pairsift.models.base import DECISION_THRESHOLD
 from pairsift.models.predictor import Predictor
 from pairsift.models.searches import DEFAULT_SEARCH, Search
 from pairsift.operators import roc
-from pairsift.operators.balance import number_copies
-from pairsift.operators.evaluation import PROBABILITY
+from pairsift.operators.copies import count_copies, keyed_by_content
 from pairsift.operators.lines import is_trainable, parse_curated
 from pairsift.operators.split import TEST, random_side
 from pairsift.plans.training import train_on_rows
-from pairsift.runtime import durable, small_frame
+from pairsift.runtime import small_frame
 from pairsift.sources.files import Steps, read_json, write_json
 from pairsift.sources.store import AppendTable
-from pairsift.spec import CONTACT_FEATURES, LABEL, FeatureSpec
+from pairsift.spec import CONTACT_FEATURES, PROBABILITY, FeatureSpec
 from pairsift.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -105,7 +104,7 @@ class ModelRefresh(StreamJob):
         self._decisions.once(f"{batch_no:010d}", decide)
 
     def _challenge(self, decision: Decision, model_folder: str) -> Decision:
-        rows = durable(number_copies(self._rows.read()))
+        rows = keyed_by_content(count_copies(self._rows.read()), decision.usable_rows)
         training = train_on_rows(rows, rows.columns, [self.search], self.seed, self.spec)
         [result] = training.results
         rivals = {"candidate": training.predictor(result)} if training.train.minority_size else {}
@@ -132,6 +131,6 @@ def _test_areas(rivals: dict[str, Predictor], test: DataFrame) -> dict[str, floa
     """Each rival's ROC area over all test rows. A row whose category it has never seen counts as undecided."""
     if not rivals:
         return {}
-    scores = (rival.predict(test).select(F.lit(name).alias("rival"), LABEL, PROBABILITY) for name, rival in rivals.items())
+    scores = (rival.predict(test).withColumn("rival", F.lit(name)) for name, rival in rivals.items())
     every_score = reduce(DataFrame.unionByName, scores).fillna(DECISION_THRESHOLD, [PROBABILITY])
     return {row.rival: row.auc for row in roc.exact_area(every_score, ["rival"], PROBABILITY).collect()}

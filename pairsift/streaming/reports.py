@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pairsift.functions.fields import SEPARATOR, as_binary_label, count_fields
+from pairsift.functions.fields import SEPARATOR, as_binary_label, has_fields
 from pairsift.operators import roc
-from pairsift.operators.balance import count_classes, describe_balance, is_labelled
-from pairsift.operators.evaluation import PREDICTION, PROBABILITY, judgeable, outcomes
+from pairsift.operators.balance import IS_LABELLED, count_classes, describe_balance
+from pairsift.operators.evaluation import judgeable, outcomes
 from pairsift.sources.store import KeyedTable
-from pairsift.spec import CONTACT_FEATURES, LABEL, FeatureSpec
+from pairsift.spec import CONTACT_FEATURES, LABEL, PREDICTION, PROBABILITY, FeatureSpec
 from pairsift.streaming.job import StreamJob, drain
 
 # A power of two, so that multiplying a probability by it is exact.
@@ -57,7 +57,7 @@ class ClassBalanceReport(_ReportJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         last_field = F.substring_index("line", SEPARATOR, -1)
-        label = F.when(count_fields("line") == len(self.spec.file_header), as_binary_label(last_field))
+        label = F.when(has_fields("line", len(self.spec.file_header)), as_binary_label(last_field))
         others = F.count_if(F.col(LABEL).isNull()).alias("other_lines")
         return self._to_report(stream.select(label.alias(LABEL)).agg(*count_classes(), others), "complete")
 
@@ -102,9 +102,10 @@ class RunningRocAreas(_ReportJob):
         super().__init__(spark, folder, schema, keys=["model_name"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        usable = stream.where(is_labelled() & F.col(PROBABILITY).between(0, 1))
+        usable = stream.where(f"{IS_LABELLED} AND {PROBABILITY} BETWEEN 0 AND 1")
         binned = usable.withColumn("bin", F.floor(F.col(PROBABILITY) * PROBABILITY_BINS))
         return self._to_report(roc.score_counts(binned, ["model_name"], "bin"), "complete")
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.replace(roc.area_from_bins(batch, ["model_name"]).withColumnRenamed("auc", "auc_estimate"), batch_no)
+        areas = roc.area_from_bins(batch, ["model_name"])
+        self._table.replace(areas.withColumnRenamed("auc", "auc_estimate"), batch_no)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pairsift.functions.columns import same_keys
 from pairsift.models.predictor import Predictor
-from pairsift.operators.evaluation import PROBABILITY
 from pairsift.sources.store import AppendTable, KeyedTable
+from pairsift.spec import PROBABILITY
 from pairsift.streaming.job import StreamJob, drain
 
 _PREDICTIONS = "pair_id bigint, protein_id bigint, probability double, prediction int"

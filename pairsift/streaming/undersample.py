@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pairsift.functions.draws import DEFAULT_SEED
-from pairsift.operators.balance import count_classes, is_labelled
-from pairsift.operators.ordering import RowOrder, number_rows
+from pairsift.operators.balance import IS_LABELLED, count_classes
+from pairsift.operators.ordering import number_rows
+from pairsift.operators.selection import RowOrder
 from pairsift.runtime import cached
 from pairsift.sources.files import Steps, read_json, write_json
 from pairsift.spec import LABEL
@@ -66,12 +67,12 @@ class GrowingSample(StreamJob):
             name = f"{batch_no:010d}"
             self._batches.once(name, lambda folder: self._store(batch, name, folder))
 
-        return stream.where(is_labelled()).writeStream.foreachBatch(store_once)
+        return stream.where(IS_LABELLED).writeStream.foreachBatch(store_once)
 
     def _store(self, batch: DataFrame, name: str, folder: str) -> None:
         before, folders, place = self._queue(), self._batches.finished(), F.col(PLACE)
         arrived_before = F.when(F.col(LABEL) == 0, before.negatives).otherwise(before.positives)
-        numbered = number_rows(batch, [LABEL], self._order.columns, PLACE).withColumn(PLACE, place + arrived_before)
+        numbered = number_rows(batch, [LABEL], [self._order.coarse, self._order.place], PLACE).withColumn(PLACE, place + arrived_before)
         with cached(numbered) as rows:
             new_negatives, new_positives = rows.agg(*count_classes()).first()
             after = _Queue(before.negatives + new_negatives, before.positives + new_positives)
