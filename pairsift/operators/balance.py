@@ -85,7 +85,7 @@ def exact_sample(frame: DataFrame, order: RowOrder) -> Sample:
     majority_label = 1 - counts.minority_label
     in_majority = F.col(LABEL) == majority_label
     last_kept = nth_place(frame.where(in_majority), order, counts.minority_size, buckets[majority_label])
-    return Sample(counts, (F.col(LABEL) == counts.minority_label) | (in_majority & order.up_to(last_kept)))
+    return Sample(counts, (F.col(LABEL) == counts.minority_label) | (in_majority & (order.place <= last_kept)))
 
 
 def thinned_sample(frame: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> Sample:

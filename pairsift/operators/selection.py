@@ -48,10 +48,6 @@ class RowOrder:
         bits = random_bits(key, "sample", seed)
         return cls(F.struct(bits, *key), bits)
 
-    def up_to(self, last: int | Row) -> Column:
-        """True for the row whose place is ``last``, and for all rows before it."""
-        return self.place <= (F.struct(*map(F.lit, last)) if isinstance(last, Row) else last)
-
 
 @dataclass(frozen=True, order=True)
 class Bucket:
@@ -69,8 +65,8 @@ def bucket_counts(frame: DataFrame, order: RowOrder, groups: Sequence[str] = (),
     return buckets.agg(*map(F.expr, ["min(coarse) low", "max(coarse) high", "count(*) n_rows"])).drop("bucket")
 
 
-def nth_place(frame: DataFrame, order: RowOrder, n: int, buckets: Iterable[Bucket]) -> int | Row:
-    """The place of the n-th row (from 1), given the ``bucket_counts`` of ``frame``.
+def nth_place(frame: DataFrame, order: RowOrder, n: int, buckets: Iterable[Bucket]) -> Column:
+    """The place of the n-th row (from 1) as a literal, given the ``bucket_counts`` of ``frame``.
 
     The bucket that holds the row is split again until it is small. Only counts are shuffled, and a
     trillion rows take two or three counting passes.
@@ -84,7 +80,10 @@ def nth_place(frame: DataFrame, order: RowOrder, n: int, buckets: Iterable[Bucke
             raise ValueError("There are fewer rows than the place asked for")
         inside = frame.where(order.coarse.between(bucket.low, bucket.high))
         if bucket.n_rows <= MAX_SORTED_ROWS:
-            return inside.select(order.place.alias("place")).orderBy("place").offset(n - 1).first().place
+            places = inside.select(order.place.alias("place"))
+            place = places.orderBy("place").offset(n - 1).first().place
+            literal = F.struct(*map(F.lit, place)) if isinstance(place, Row) else F.lit(place)
+            return literal.cast(places.schema["place"].dataType)
         if bucket.low == bucket.high:
             raise ValueError(f"{bucket.n_rows} rows share one place in the order; the key must be unique")
         finer = bucket_counts(inside, order, span_bits=(bucket.high - bucket.low).bit_length())
