@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import math
 from collections.abc import Iterable, Sequence
@@ -47,12 +46,6 @@ def constant(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
-def entries_at(array: str, slots: Iterable[int]) -> Column:
-    """The entries of an array column at ``slots`` (from 0), in that order. Neighbours are copied together."""
-    runs = ([slot for _, slot in run] for _, run in itertools.groupby(enumerate(slots), lambda at: at[1] - at[0]))
-    return F.concat(F.slice(array, 1, 0), *(F.slice(array, run[0] + 1, len(run)) for run in runs))
-
-
 def once_per_row(value: Column) -> Column:
     """``value``, computed a single time however often later filters use it.
 

@@ -19,8 +19,6 @@ DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _ANY_DECIMAL = rf"\A *{DECIMAL_PATTERN} *\z"
 # Nearly all numbers look like this. They cannot overflow, which saves parsing them twice.
 _PLAIN_DECIMAL = r"\A-?+[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
-# Text made of these characters is either a decimal or refused by the cast.
-_HARMLESS = r"\A[-+0-9.eE ?]*+\z"
 _DIGITS = r"\A *[+-]?[0-9]+ *\z"
 
 
@@ -59,26 +57,10 @@ def as_text(field: Column) -> Column:
     return F.when(~trimmed.isin(*UNKNOWN), trimmed)
 
 
-def _is_finite(number: Column) -> Column:
-    return F.abs(number) < math.inf
-
-
 def as_decimal(field: Column) -> Column:
     """The field as a double; null unless it is a finite decimal, with or without sign and exponent."""
     number = field.try_cast("double")
-    return F.when(field.rlike(_PLAIN_DECIMAL) | (field.rlike(_ANY_DECIMAL) & _is_finite(number)), number)
-
-
-def as_decimals(fields: Column) -> Column:
-    """``as_decimal`` for an array of fields. Clean arrays are checked and cast whole, five times as fast."""
-
-    def checked(numbers: Column) -> Column:
-        is_clean = F.concat_ws("", fields).rlike(_HARMLESS)
-        none_overflows = _is_finite(F.array_min(numbers)) & _is_finite(F.array_max(numbers))
-        return F.when(is_clean & none_overflows, numbers).otherwise(F.transform(fields, as_decimal))
-
-    # Passing the cast as an argument has it computed once, not once per mention.
-    return F.transform(F.array(fields.try_cast("array<double>")), checked)[0]
+    return F.when(field.rlike(_PLAIN_DECIMAL) | (field.rlike(_ANY_DECIMAL) & (F.abs(number) < math.inf)), number)
 
 
 def is_digits(field: Column) -> Column:

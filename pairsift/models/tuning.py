@@ -116,8 +116,8 @@ def evaluate_all(scorers: Sequence[Scorer], examples: Examples) -> list[Quality]
     """The quality of every scorer on the same examples. An untrained model predicts 0 and has no ROC area."""
     scores = score_all(scorers, examples.rows, [LABEL, COPIES])
     predicted = scores.withColumn(PREDICTION, F.coalesce(predicted_class(), F.lit(0)))
-    cards = scorecard(predicted, [MODEL_NO], PROBABILITY, COPIES).select(MODEL_NO, *asdict(Quality()))
-    found = {model_no: Quality(*values) for model_no, *values in cards.collect()}
+    cards = scorecard(predicted, [MODEL_NO], PROBABILITY, COPIES, max_scores=examples.distinct_rows)
+    found = {model_no: Quality(*values) for model_no, *values in cards.select(MODEL_NO, *asdict(Quality())).collect()}
     return [found.get(model_no, Quality()) for model_no in range(len(scorers))]
 
 

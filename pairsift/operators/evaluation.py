@@ -37,13 +37,15 @@ def outcomes(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     return _with_ratios(scored.groupBy(*groups).agg(*metrics.outcome_counts()))
 
 
-def scorecard(scored: DataFrame, groups: Sequence[str], score: str, copies: str | None = None) -> DataFrame:
+def scorecard(
+    scored: DataFrame, groups: Sequence[str], score: str, copies: str | None = None, max_scores: int | None = None
+) -> DataFrame:
     """``outcomes`` together with the exact ``auc`` of ``score``, from the same single pass over the rows.
 
-    If ``copies`` names a column, each row counts that many times.
+    If ``copies`` names a column, each row counts that many times. For ``max_scores`` see ``roc.area_from_counts``.
     """
     counts = roc.score_counts(scored, groups, score, metrics.outcome_counts(copies), copies)
-    return _with_ratios(roc.area_from_counts(counts, groups).drop("negatives", "positives"))
+    return _with_ratios(roc.area_from_counts(counts, groups, max_scores).drop("negatives", "positives"))
 
 
 def _with_ratios(counts: DataFrame) -> DataFrame:

@@ -36,12 +36,6 @@ def accepted_fields(lines: DataFrame, header: Header, keep: Sequence[str] = ())
     return split.where(F.array_size(FIELDS) == len(header))
 
 
-def labelled_fields(lines: DataFrame, header: Header, keep: Sequence[str] = ()) -> DataFrame:
-    """``accepted_fields`` with the label, for the lines whose class is exactly 0 or 1."""
-    label = as_binary_label(F.get(FIELDS, header[CLASS_ATTRIBUTE].slot))
-    return accepted_fields(lines, header, keep).withColumn(LABEL, label).where(F.col(LABEL).isNotNull())
-
-
 def rejected_lines(lines: DataFrame, header: Header) -> DataFrame:
     """The lines that are not accepted, null ones included, with their ``n_fields``."""
     return lines.where(~has_fields("line", len(header))).withColumn("n_fields", count_fields("line"))

@@ -17,13 +17,19 @@ from pairsift.runtime import durable
 SLICE = "_slice"
 
 
+def _cut_into_slices(frame: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    return frame.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
+
+
 def ordered_slices(frame: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Cut the rows, sorted by group and ``order``, into similar-sized slices numbered in ``SLICE``.
 
-    A large group spans many slices. The borders are sampled anew by every execution, so a plan that
-    uses the result in two places must make it ``durable`` first.
+    A large group spans many slices. Each slice gets a task of its own in a later window or aggregate over
+    ``SLICE``, where hashing would give some tasks several. The borders are sampled anew by every
+    execution, so a plan must not use the result in two places.
     """
-    return frame.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
+    n_slices = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _cut_into_slices(frame, groups, order).repartitionById(n_slices, SLICE)
 
 
 def running_totals(
@@ -34,15 +40,16 @@ def running_totals(
     ``order`` must tell the rows of a group apart. Every slice is summed on its own and then shifted by
     the sums of the slices before it.
     """
-    sliced = durable(ordered_slices(frame.withColumns(dict(amounts)), groups, order))
+    sliced = durable(_cut_into_slices(frame.withColumns(dict(amounts)), groups, order))
+    n_slices = max(sliced.rdd.getNumPartitions(), 1)
     one_slice = Window.partitionBy(*groups, SLICE).orderBy(*order)
     so_far = one_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = one_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.withColumns(
+    local = sliced.repartitionById(n_slices, SLICE).withColumns(
         {name: F.sum(name).over(so_far) for name in amounts}
         | {f"{name}_total": F.sum(name).over(whole) for name in amounts}
     )
-    if sliced.rdd.getNumPartitions() <= 1:
+    if n_slices == 1:
         return local.drop(SLICE)
 
     # Each slice border cuts at most one group, so there are fewer than two carries per partition.

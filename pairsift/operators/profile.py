@@ -1,106 +1,88 @@
 """Describing every attribute of wide lines in one pass.
 
-Most profiles start by counting each attribute's distinct field texts. The counting happens before the
-shuffle, so a value that fills a whole column costs one row per task, and a text is parsed once however
-often it occurs. Attributes with very many values are spread over all tasks.
+Each profile starts from ``field_counts``, so equal fields are counted before anything is shuffled, and an
+attribute with very many values is spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import once_per_row, quoted
-from pairsift.functions.fields import as_decimal, as_text, as_whole, is_digits
+from pairsift.functions.columns import quoted
+from pairsift.functions.fields import as_whole, is_digits
+from pairsift.functions.metrics import count_where
 from pairsift.operators import roc
-from pairsift.operators.balance import count_classes
-from pairsift.operators.lines import accepted_fields, labelled_fields
+from pairsift.operators.balance import IS_LABELLED
 from pairsift.operators.ordering import running_totals
-from pairsift.operators.wide import one_row_per_field
+from pairsift.operators.wide import field_counts
 from pairsift.sources.header import Attribute, Header
 
 # Narrowest first.
 COLUMN_TYPES = ("int", "bigint", "double", "string")
 
-# Distinct counts have a relative standard error of 1 / sqrt(2**15), about 0.6%.
-REGISTER_BITS = 15
+# Sketches of 2**14 registers give distinct counts with a relative standard error of about 0.8%.
+REGISTER_BITS = 14
 
+# Spark reads Parquet in vectorised batches, and compiles the plan, only up to 100 columns.
+COLUMNS_PER_SCAN = 80
 
-def _text_counts(lines: DataFrame, header: Header, attributes: Sequence[Attribute] | None = None) -> DataFrame:
-    fields = one_row_per_field(accepted_fields(lines, header), attributes)
-    return fields.groupBy("pos", "field").agg(F.count("*").alias("n_rows"))
 
-
-def _for_each(attributes: Iterable[Attribute], findings: DataFrame) -> DataFrame:
+def _for_each(attributes: Iterable[Attribute], findings: DataFrame, *also: str) -> DataFrame:
     """A row per attribute with its findings. Those have at most one row per ``pos``, which bounds the broadcast."""
-    names = Header(tuple(attributes)).to_frame(findings.sparkSession).select("pos", "attr_name")
+    names = Header(tuple(attributes)).to_frame(findings.sparkSession).select("pos", "attr_name", *also)
     return names.join(F.broadcast(findings), "pos", "left")
 
 
 def infer_types(lines: DataFrame, header: Header) -> DataFrame:
     """Per attribute, ``n_null`` and ``inferred_type``: the narrowest of ``COLUMN_TYPES`` that fits all values."""
-    field = F.col("field")
-    is_null = as_text(field).isNull()
+    text = F.col("text")
     type_no = (
-        F.when(is_null, None)
-        .when(as_whole(field, "int").isNotNull(), 0)
-        .when(as_whole(field, "bigint").isNotNull(), 1)
-        .when(as_decimal(field).isNotNull(), 2)
-        .otherwise(3)
-    )
-    findings = _text_counts(lines, header).groupBy("pos").agg(
-        F.sum(F.when(is_null, F.col("n_rows"))).alias("n_null"),
-        F.get(F.lit(list(COLUMN_TYPES)), F.max(type_no)).alias("inferred_type"),
+        F.when(as_whole(text, "int").isNotNull(), 0)
+        .when(as_whole(text, "bigint").isNotNull(), 1)
+        .when(F.isnotnull("number"), 2)
+        .when(text.isNotNull(), 3)
     )
+    widest = F.get(F.lit(list(COLUMN_TYPES)), F.max(type_no)).alias("inferred_type")
+    findings = field_counts(lines, header).groupBy("pos").agg(count_where("text IS NULL", "n_null", "n_rows"), widest)
     return _for_each(header, findings).fillna({"n_null": 0, "inferred_type": "string"})
 
 
 def check_domains(lines: DataFrame, header: Header) -> DataFrame:
     """Per attribute, its fields that are unknown (``n_null``), in its domain (``n_valid``) or not (``n_invalid``)."""
-    field, kind = F.col("field"), F.col("kind")
-    in_range = as_decimal(field).between(F.col("low"), F.col("high"))
+    text, kind, in_range = F.col("text"), F.col("kind"), F.expr("number BETWEEN low AND high")
     allowed = (
-        F.when(kind == "members", F.array_contains("members", F.trim(field)))
-        .when(kind == "integer", is_digits(field) & in_range)
+        F.when(kind == "members", F.array_contains("members", text))
+        .when(kind == "integer", is_digits(text) & in_range)
         .when(kind == "real", in_range)
         .otherwise(True)
     )
-    verdict = F.when(as_text(field).isNull(), "n_null").when(allowed, "n_valid").otherwise("n_invalid")
     domains = F.broadcast(header.to_frame(lines.sparkSession))
-    judged = _text_counts(lines, header).join(domains, "pos").withColumn("verdict", verdict)
-    verdicts = ("n_null", "n_valid", "n_invalid")
-    findings = judged.groupBy("pos").agg(*(F.expr(f"sum(if(verdict = '{v}', n_rows, 0)) AS {v}") for v in verdicts))
-    return _for_each(header, findings).fillna(0, list(verdicts))
+    judged = field_counts(lines, header).join(domains, "pos").withColumn("allowed", allowed)
+    findings = judged.groupBy("pos").agg(
+        count_where("text IS NULL", "n_null", "n_rows"),
+        count_where("text IS NOT NULL AND allowed", "n_valid", "n_rows"),
+        count_where("text IS NOT NULL AND allowed IS NOT TRUE", "n_invalid", "n_rows"),
+    )
+    return _for_each(header, findings).fillna(0)
 
 
 def estimate_distinct(lines: DataFrame, header: Header) -> DataFrame:
-    """Per attribute, the exact ``n_filled`` and a ``distinct_estimate`` of its different texts.
-
-    Each text is hashed to one of a fixed number of registers, which keeps the lowest draw it has seen, so
-    the state per attribute is bounded. Low minima mean many texts: the estimate is the most likely rate
-    of draws, an empty register counting as a minimum of 1. Unlike Spark's own sketches this is a plain
-    hash aggregate, which runs several times faster over hundreds of attributes.
-    """
-    registers = 1 << REGISTER_BITS
-    texts = one_row_per_field(accepted_fields(lines, header)).select("pos", as_text(F.col("field")).alias("text"))
-    hashed = texts.selectExpr("pos", "if(text IS NULL, NULL, xxhash64(text)) AS bits")
-    minima = hashed.groupBy("pos", F.expr(f"bits & {registers - 1} AS register")).agg(
-        F.count("bits").alias("n_rows"), F.expr("min(shiftrightunsigned(bits, 16)) / pow(2, 48) AS lowest")
-    )
-    findings = minima.groupBy("pos").agg(
-        F.sum("n_rows").alias("n_filled"), F.count("lowest").alias("used"), F.sum("lowest").alias("lowest_sum")
-    )
-    estimate = f"bigint(round({registers} * used / (lowest_sum + {registers} - used))) AS distinct_estimate"
-    return _for_each(header, findings.selectExpr("pos", "n_filled", estimate)).fillna(0)
+    """Per attribute, the exact ``n_filled`` and a ``distinct_estimate`` of its texts. Only sketches are shuffled."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("text"), REGISTER_BITS))
+    by_attribute = field_counts(lines, header).where("text IS NOT NULL").groupBy("pos")
+    findings = by_attribute.agg(F.sum("n_rows").alias("n_filled"), estimate.alias("distinct_estimate"))
+    return _for_each(header, findings).fillna(0)
 
 
 def single_attribute_areas(lines: DataFrame, header: Header) -> DataFrame:
     """Per numeric attribute, the ROC area ``auc`` of its value alone, and the class counts behind it."""
-    fields = one_row_per_field(labelled_fields(lines, header), header.numeric)
-    by_value = _by_value(fields.groupBy("pos", "field").agg(*count_classes()), roc.SCORE, ["negatives", "positives"])
-    return _for_each(header.numeric, roc.area_from_counts(by_value, ["pos"])).fillna(0, ["negatives", "positives"])
+    numbers = field_counts(lines, header, header.numeric, by_class=True).where(f"number IS NOT NULL AND {IS_LABELLED}")
+    areas = roc.area_from_counts(roc.score_counts(numbers, ["pos"], "number", copies="n_rows"), ["pos"])
+    return _for_each(header.numeric, areas).fillna(0, ["negatives", "positives"])
 
 
 def bin_edges(lines: DataFrame, header: Header, bins: int = 32) -> DataFrame:
@@ -109,7 +91,8 @@ def bin_edges(lines: DataFrame, header: Header, bins: int = 32) -> DataFrame:
     An edge is the lowest value with at least ``edge_no / bins`` of the values at or below it. Taken from
     the counts per value, the edges are exact and cost less than feeding every field to a sketch.
     """
-    by_value = _by_value(_text_counts(lines, header, header.numeric), "edge", ["n_rows"])
+    numbers = field_counts(lines, header, header.numeric).where("number IS NOT NULL")
+    by_value = numbers.groupBy("pos", F.col("number").alias("edge")).agg(F.sum("n_rows").alias("n_rows"))
     ranked = running_totals(by_value, ["pos"], [F.col("edge")], {"reached": F.col("n_rows")})
     spans = ranked.selectExpr(
         "pos",
@@ -123,23 +106,20 @@ def bin_edges(lines: DataFrame, header: Header, bins: int = 32) -> DataFrame:
     return named.select("pos", "attr_name", "edge_no", "n_values", "edge")
 
 
-def _by_value(by_text: DataFrame, value: str, counts: list[str]) -> DataFrame:
-    """Add up the counts of texts that are the same number, such as 3 and +3, and drop those that are none."""
-    numbers = by_text.select("pos", *counts, once_per_row(as_decimal(F.col("field"))).alias(value))
-    by_number = numbers.where(F.col(value).isNotNull()).groupBy("pos", value)
-    return by_number.agg(*(F.sum(name).alias(name) for name in counts))
-
-
 def summarise_columns(table: DataFrame, header: Header) -> DataFrame:
     """Per column of a typed wide table: ``n_filled`` and, if numeric, ``min_value``, ``max_value``, ``abs_total``."""
-    cells = (f"if({quoted(a.name)} IS NULL, NULL, 0D)" if a.nominal else quoted(a.name) for a in header)
-    values = table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (slot, value)")
-    findings = values.groupBy((F.col("slot") + 1).alias("pos")).agg(
-        F.count("value").alias("n_filled"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.sum(F.abs("value")).alias("abs_total"),
+
+    def values_from(first_slot: int) -> DataFrame:
+        attributes = header.attributes[first_slot : first_slot + COLUMNS_PER_SCAN]
+        cells = (f"nvl2({quoted(each.name)}, 0D, NULL)" if each.nominal else quoted(each.name) for each in attributes)
+        values = table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (offset, value)")
+        return values.selectExpr(f"offset + {first_slot + 1} AS pos", "value")
+
+    values = reduce(DataFrame.union, map(values_from, range(0, len(header), COLUMNS_PER_SCAN)))
+    amounts = {"min_value": F.min("value"), "max_value": F.max("value"), "abs_total": F.sum(F.abs("value"))}
+    findings = values.groupBy("pos").agg(
+        F.count("value").alias("n_filled"), *(amount.alias(name) for name, amount in amounts.items())
     )
-    described = header.to_frame(table.sparkSession).join(F.broadcast(findings), "pos", "left").fillna(0, ["n_filled"])
-    if_numeric = (f"if(nominal, NULL, {name}) AS {name}" for name in ("min_value", "max_value", "abs_total"))
+    if_numeric = (f"if(nominal, NULL, {name}) AS {name}" for name in amounts)
+    described = _for_each(header, findings, "nominal").fillna(0, ["n_filled"])
     return described.selectExpr("pos", "attr_name", "n_filled", *if_numeric)

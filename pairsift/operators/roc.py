@@ -19,6 +19,7 @@ from pairsift.spec import LABEL
 
 SCORE = "score"
 
+MAX_SCORES_PER_TASK = 500_000
 # A task merges the quantile sketches of at most this many input partitions.
 SKETCHES_PER_MERGE = 256
 SKETCH_ACCURACY = 4000
@@ -35,20 +36,18 @@ def score_counts(
     return by_score.agg(*count_classes(f"{quoted(score)} IS NOT NULL", copies=copies), *also)
 
 
-def area_from_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+def area_from_counts(counts: DataFrame, groups: Sequence[str], max_scores: int | None = None) -> DataFrame:
     """One row per group of ``score_counts``: the sum of every count column, and the exact ``auc``.
 
-    Each slice of the score range is merged into one row, and then the slices of a group are.
+    Each slice of the score range is merged into one row, and then the slices of a group are. The slicing is
+    skipped if the caller knows that no group has more than ``max_scores`` distinct scores, and those are few.
     """
+    if max_scores is not None and max_scores <= MAX_SCORES_PER_TASK:
+        return _with_area(_merge(_with_ties(counts), groups, SCORE))
     slices = ordered_slices(counts, groups, [F.col(SCORE)])
     return _with_area(_merge(_merge(_with_ties(slices), [*groups, SLICE], SCORE), groups, SLICE))
 
 
-def area_from_bins(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``area_from_counts`` in one step, for scores that were cut into a fixed number of bins."""
-    return _with_area(_merge(_with_ties(counts), groups, SCORE))
-
-
 def _with_ties(counts: DataFrame) -> DataFrame:
     # Pairs are counted in doubles: a few billion rows of each class overflow a bigint.
     return counts.withColumn("_wins", F.expr("0.5D * negatives * positives"))

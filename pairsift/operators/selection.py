@@ -57,6 +57,12 @@ class Bucket:
     high: int
     n_rows: int
 
+    def holds(self, coarse: Column) -> Column:
+        """The range test can reach the file scan. The test before it spares most rows a second hashing."""
+        varying_bits = min((self.low ^ self.high).bit_length(), 63)
+        same_start = F.shiftright(coarse, varying_bits) == self.low >> varying_bits
+        return same_start & coarse.between(self.low, self.high)
+
 
 def bucket_counts(frame: DataFrame, order: RowOrder, groups: Sequence[str] = (), span_bits: int = 64) -> DataFrame:
     """``low``, ``high`` and ``n_rows`` per group and bucket, for coarse values less than ``2**span_bits`` apart."""
@@ -78,7 +84,7 @@ def nth_place(frame: DataFrame, order: RowOrder, n: int, buckets: Iterable[Bucke
             n -= bucket.n_rows
         else:
             raise ValueError("There are fewer rows than the place asked for")
-        inside = frame.where(order.coarse.between(bucket.low, bucket.high))
+        inside = frame.where(bucket.holds(order.coarse))
         if bucket.n_rows <= MAX_SORTED_ROWS:
             places = inside.select(order.place.alias("place"))
             place = places.orderBy("place").offset(n - 1).first().place

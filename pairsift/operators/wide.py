@@ -1,28 +1,24 @@
-"""Using all attributes of wide lines: as columns, as a SQL view, or as one feature vector.
-
-With hundreds of attributes, one expression per attribute makes plans slow to build and too large to
-compile. So the fields of one kind are converted as one array, and columns only pick entries from it.
-"""
+"""Using all attributes of wide lines: as columns, as a SQL view, as counts per value, or as one feature vector."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from pairsift.functions.columns import constant, entries_at, once_per_row, quoted
-from pairsift.functions.fields import UNKNOWN, as_decimals, as_text
+from pairsift.functions.columns import quoted
+from pairsift.functions.fields import UNKNOWN, field_at
 from pairsift.operators.category_index import CategoryIndex
-from pairsift.operators.features import FeatureLayout
-from pairsift.operators.lines import FIELDS, accepted_fields, labelled_fields
+from pairsift.operators.cells import NO_LABEL, Cells, map_cells
+from pairsift.operators.features import FEATURES, FeatureLayout
+from pairsift.operators.lines import FIELDS, accepted_fields
 from pairsift.sources.header import Attribute, Header, HeaderError
-from pairsift.spec import LABEL
-
-
-def _fields_of(attributes: Sequence[Attribute]) -> Column:
-    return entries_at(FIELDS, (attribute.slot for attribute in attributes))
+from pairsift.spec import CLASS_ATTRIBUTE, LABEL
 
 
 def _require_column_names(spark: SparkSession, header: Header, keep: Sequence[str]) -> None:
@@ -42,18 +38,18 @@ def text_columns(lines: DataFrame, header: Header, keep: Sequence[str] = ()) ->
     return accepted_fields(lines, header, keep).selectExpr(*map(quoted, keep), *picks)
 
 
-def typed_columns(lines: DataFrame, header: Header, keep: Sequence[str] = ()) -> DataFrame:
+def typed_columns(lines: DataFrame, header: Header) -> DataFrame:
     """``text_columns`` with the attributes that are not nominal as doubles, null unless they are finite decimals."""
-    _require_column_names(lines.sparkSession, header, keep)
-    by_kind = accepted_fields(lines, header, keep).withColumn("_numeric", _fields_of(header.numeric))
-    converted = by_kind.select(
-        *keep,
-        F.transform(_fields_of(header.nominal), as_text).alias("_texts"),
-        as_decimals(F.col("_numeric")).alias("_numbers"),
-    )
-    picks = {attribute: f"_texts[{slot}]" for slot, attribute in enumerate(header.nominal)}
-    picks |= {attribute: f"_numbers[{slot}]" for slot, attribute in enumerate(header.numeric)}
-    return converted.selectExpr(*map(quoted, keep), *(f"{picks[each]} AS {quoted(each.name)}" for each in header))
+    _require_column_names(lines.sparkSession, header, keep=())
+    is_nominal = [attribute.nominal for attribute in header]
+
+    def columns(cells: Cells) -> list[pa.Array]:
+        numbers = pa.array(cells.numbers(), from_pandas=True)
+        by_field = np.ascontiguousarray(cells.codes.T)
+        return [(cells.texts if nominal else numbers).take(codes) for nominal, codes in zip(is_nominal, by_field)]
+
+    fields = [StructField(each.name, StringType() if each.nominal else DoubleType()) for each in header]
+    return map_cells(lines.select("line"), len(header), columns, StructType(fields))
 
 
 def columns_by_schema(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,22 +73,40 @@ def select_from_view(spark: SparkSession, view: str, names: Sequence[str]) -> Da
     return spark.sql(f"SELECT {', '.join(map(quoted, names))} FROM {quoted(view)}")
 
 
-def one_row_per_field(rows: DataFrame, attributes: Sequence[Attribute] | None = None) -> DataFrame:
-    """Replace ``FIELDS`` by a row with ``pos`` and ``field`` for each of ``attributes``, by default for all."""
-    if attributes is None:
-        fields, pos = F.col(FIELDS), F.col("slot") + 1
-    else:
-        fields, pos = _fields_of(attributes), constant([each.pos for each in attributes], "array<int>")[F.col("slot")]
-    others = [column for column in rows.columns if column != FIELDS]
-    return rows.select(*others, F.posexplode(fields).alias("slot", "field")).select(*others, pos.alias("pos"), "field")
+def field_counts(
+    lines: DataFrame, header: Header, attributes: Iterable[Attribute] | None = None, by_class: bool = False
+) -> DataFrame:
+    """The fields of ``attributes``, by default of all, as ``pos``, ``text``, ``number``, label and ``n_rows``.
+
+    Equal fields are counted within each batch of lines, so a value that fills a whole column costs one
+    row per batch; callers add the counts up. ``text`` is null for an unknown field and ``number`` for any
+    that is not a finite decimal. The label is null unless ``by_class`` is set and the class is 0 or 1.
+    """
+    slots = np.array([attribute.slot for attribute in (header if attributes is None else attributes)], np.int64)
+    class_slot, n_labels = header[CLASS_ATTRIBUTE].slot if by_class else None, NO_LABEL + 1
+
+    def counts(cells: Cells) -> list[pa.Array]:
+        n_lines, n_fields = cells.codes.shape
+        labels = cells.labels(class_slot) if by_class else np.full(n_lines, NO_LABEL)
+        # Text, label and slot are packed into one number, so that a single hash count covers all fields.
+        keys = cells.codes.take(slots, axis=1) * np.int64(n_labels * n_fields)
+        keys += slots
+        keys += labels[:, None] * n_fields
+        found, n_rows = pc.value_counts(keys.ravel()).flatten()
+        code, label_and_slot = np.divmod(found.to_numpy(), n_labels * n_fields)
+        label, slot = np.divmod(label_and_slot, n_fields)
+        numbers = pa.array(cells.numbers()[code], from_pandas=True)
+        return [pa.array(slot + 1), cells.texts.take(code), numbers, pa.array(label, mask=label == NO_LABEL), n_rows]
+
+    schema = StructType.fromDDL(f"pos int, text string, number double, {LABEL} int, n_rows bigint")
+    return map_cells(lines.select("line"), len(header), counts, schema)
 
 
 def fit_nominal_index(lines: DataFrame, header: Header) -> CategoryIndex:
     """Index all nominal attributes but the class in one pass. The index knows each by the text of its ``pos``."""
-    fields = one_row_per_field(accepted_fields(lines, header), header.features.nominal)
-    counts = fields.groupBy("pos", F.trim("field").alias("category")).agg(F.count("*").alias("n_rows"))
-    known = counts.where(~F.col("category").isin(*UNKNOWN))
-    return CategoryIndex.from_counts(known.select(F.col("pos").cast("string").alias("attribute"), "category", "n_rows"))
+    known = field_counts(lines, header, header.features.nominal).where("text IS NOT NULL")
+    by_category = known.groupBy(F.expr("string(pos) AS attribute"), F.expr("text AS category"))
+    return CategoryIndex.from_counts(by_category.agg(F.expr("sum(n_rows) AS n_rows")))
 
 
 def wide_vectors(lines: DataFrame, header: Header, index: CategoryIndex, keep: Sequence[str]) -> DataFrame:
@@ -101,28 +115,29 @@ def wide_vectors(lines: DataFrame, header: Header, index: CategoryIndex, keep: S
     A line is complete if it is accepted, its class is 0 or 1, every numeric field is a number, and
     ``index`` knows every nominal one.
     """
-    attributes = header.features
-    lists = {attribute: index.listed(str(attribute.pos)) for attribute in attributes.nominal}
-    listed = [attribute for attribute in lists if lists[attribute] is not None]
-    joined = [attribute for attribute in lists if lists[attribute] is None]
-
-    rows = labelled_fields(lines, header, keep)
-    for attribute in joined:
-        rows = index.attach(rows, str(attribute.pos), F.trim(F.get(FIELDS, attribute.slot)), f"_rank_{attribute.pos}")
-    listed_ranks = F.zip_with(
-        _fields_of(listed),
-        constant([lists[attribute] for attribute in listed], "array<array<string>>"),
-        lambda field, categories: F.nullifzero(F.array_position(categories, F.trim(field))) - 1.0,
-    )
-    joined_ranks = F.array(*(f"_rank_{attribute.pos}" for attribute in joined)).cast("array<double>")
-    by_kind = F.concat(as_decimals(F.col("_numeric")), listed_ranks, joined_ranks)
-    entries = rows.withColumn("_numeric", _fields_of(attributes.numeric)).withColumn("_entries", once_per_row(by_kind))
-
-    place = {attribute: slot for slot, attribute in enumerate([*attributes.numeric, *listed, *joined])}
-    layout = FeatureLayout(
-        names=tuple(attribute.name or "" for attribute in attributes),
-        arities={slot: index.size(str(each.pos)) for slot, each in enumerate(attributes) if each.nominal},
-    )
-    # No entry is infinite, so looking for one gives null exactly if an entry is null.
-    complete = entries.where(F.array_contains("_entries", float("inf")).isNotNull())
-    return complete.select(*keep, layout.describe(entries_at("_entries", map(place.get, attributes))), LABEL)
+    attributes, class_slot = header.features, header[CLASS_ATTRIBUTE].slot
+    slots = [attribute.slot for attribute in attributes]
+    rows, arities, listed, joined = lines.select(*keep, "line"), {}, {}, {}
+    for entry, attribute in enumerate(attributes):
+        if attribute.nominal:
+            name = str(attribute.pos)
+            arities[entry] = index.size(name)
+            if (categories := index.listed(name)) is not None:
+                listed[entry] = categories
+            else:
+                joined[entry] = f"_number_{entry}"
+                rows = index.attach(rows, name, F.trim(field_at("line", attribute.pos, len(header))), joined[entry])
+
+    def vectors(cells: Cells) -> list[pa.Array]:
+        entries, labels = cells.numbers()[cells.codes.take(slots, axis=1)], cells.labels(class_slot)
+        for entry, categories in listed.items():
+            entries[:, entry] = cells.places(slots[entry], categories)
+        for entry, column in joined.items():
+            entries[:, entry] = cells.rows[column].to_numpy(zero_copy_only=False)
+        complete = (labels != NO_LABEL) & ~np.isnan(entries).any(axis=1)
+        features = pa.ListArray.from_arrays(np.arange(complete.sum() + 1) * len(slots), entries[complete].ravel())
+        return [*(cells.rows[column].filter(complete) for column in keep), features, pa.array(labels[complete])]
+
+    schema = StructType([*lines.select(*keep).schema, *StructType.fromDDL(f"{FEATURES} array<double>, {LABEL} int")])
+    layout = FeatureLayout(tuple(attribute.name or "" for attribute in attributes), arities)
+    return map_cells(rows, len(header), vectors, schema).select(*keep, layout.describe(F.col(FEATURES)), LABEL)

@@ -107,5 +107,5 @@ class RunningRocAreas(_ReportJob):
         return self._to_report(roc.score_counts(binned, ["model_name"], "bin"), "complete")
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        areas = roc.area_from_bins(batch, ["model_name"])
+        areas = roc.area_from_counts(batch, ["model_name"], max_scores=PROBABILITY_BINS + 1)
         self._table.replace(areas.withColumnRenamed("auc", "auc_estimate"), batch_no)
