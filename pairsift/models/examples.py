@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairsift.functions.draws import DEFAULT_SEED, random_fraction
 from pairsift.operators.balance import ClassCounts, count_classes, undersample
-from pairsift.operators.copies import COPIES, count_copies, one_row_per_copy, spread_in_runs
+from pairsift.operators.copies import COPIES, count_copies, even_run, one_row_per_copy, spread_in_runs
 from pairsift.operators.features import FEATURES, FeatureLayout
 from pairsift.operators.selection import RowOrder
 from pairsift.operators.split import TEST, TRAIN_SHARE, random_side
@@ -25,7 +25,7 @@ from pairsift.sources.store import scratch_table
 from pairsift.spec import LABEL
 
 # A light pass over fewer rows than this takes less time than starting its task.
-MIN_PARTITION_ROWS = 30_000
+MIN_PARTITION_ROWS = 20_000
 # A fit caches its input as objects of a few hundred bytes per row, which limits the feature values of a partition.
 MAX_PARTITION_VALUES = 6_000_000
 # Vectors up to this long are grouped entry by entry, which Spark compiles, and longer ones as an array.
@@ -53,13 +53,13 @@ class Examples:
     def layout(self) -> FeatureLayout:
         return FeatureLayout.of(self.rows)
 
-    def partitions(self, min_rows: int) -> int:
+    def partitions(self, min_rows: int = MIN_PARTITION_ROWS) -> int:
         """The number of partitions for a row per copy, if each is to hold at least ``min_rows``."""
         return self._partitions(self.counts.total, min_rows)
 
     def unweighted(self, n_partitions: int) -> DataFrame:
         """A row per copy, in a fixed order. The copies are made after the shuffle that spreads them."""
-        return one_row_per_copy(spread_in_runs(self.rows, self.counts.total // (64 * n_partitions) + 1, n_partitions))
+        return one_row_per_copy(spread_in_runs(self.rows, even_run(self.counts.total, n_partitions), n_partitions))
 
     def evenly_weighted(self) -> DataFrame:
         """The rows in a fixed order, with the heaviest cut up so that a sample of rows represents the copies."""

@@ -24,8 +24,14 @@ class Perceptron(Classifier):
         return [n_features, *self.hidden, 2]
 
     def _fit(self, examples: Examples) -> Model:
+        n_partitions = examples.partitions()
+        # Large blocks are faster, but MLlib weighs a partition's last, short block like a full one.
+        block_size = min(max(examples.counts.total // (64 * n_partitions), 128), 1024)
         estimator = MultilayerPerceptronClassifier(
-            layers=self.layers(len(examples.layout.names)), maxIter=self.max_iterations, seed=self.seed
+            layers=self.layers(len(examples.layout.names)),
+            maxIter=self.max_iterations,
+            seed=self.seed,
+            blockSize=block_size,
         )
         # MLlib's perceptron takes no row weights.
-        return MllibModel(fit_mllib(estimator, examples.unweighted(examples.partitions(min_rows=15_000))))
+        return MllibModel(fit_mllib(estimator, examples.unweighted(n_partitions)))

@@ -25,6 +25,10 @@ class ClassCounts:
     negatives: int = 0
     positives: int = 0
 
+    @classmethod
+    def of(cls, frame: DataFrame) -> ClassCounts:
+        return cls(*frame.agg(*count_classes()).first())
+
     @property
     def total(self) -> int:
         return self.negatives + self.positives
@@ -45,6 +49,11 @@ class Sample:
     counts: ClassCounts
     kept: Column
 
+    def natural_probability(self, probability: Column) -> Column:
+        """The ``probability`` from a model fitted on the sample, corrected to the class balance before sampling."""
+        positive, negative = probability * self.counts.positives, (1 - probability) * self.counts.negatives
+        return F.try_divide(positive, positive + negative)
+
 
 def count_classes(where: str = "true", prefix: str = "", copies: str | None = None) -> list[Column]:
     """The aggregates ``<prefix>negatives`` and ``<prefix>positives`` over the rows that meet ``where``."""
@@ -93,7 +102,7 @@ def thinned_sample(frame: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEE
 
     The classes end up only about equal, but one pass over the label column is all it takes.
     """
-    counts = ClassCounts(*frame.agg(*count_classes()).first())
+    counts = ClassCounts.of(frame)
     if counts.minority_size == 0:
         return Sample(counts, F.lit(False))
     lucky = random_fraction(key, "thin", seed) < counts.minority_size / (counts.total - counts.minority_size)

@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.runtime import partitions_for
-from pairsift.sources.store import scratch_table
+from pairsift.runtime import durable, partitions_for
 
 COPIES = "copies"
 COPY_NO = "copy_no"
 
 # The runs of one row are listed in one array, so their number is bounded.
 MAX_RUNS = 1 << 20
-KEYED_RUN_LENGTH = 1 << 12
+# A row with up to this many copies is multiplied by the task that reads it.
+MAX_COPIES_IN_PLACE = 64
 
 _FIRST_NO = "_first_copy_no"
 
@@ -27,8 +27,13 @@ def count_copies(frame: DataFrame) -> DataFrame:
     return frame.groupBy(*frame.columns).agg(F.count("*").alias(COPIES))
 
 
+def even_run(n_rows: int, n_partitions: int) -> int:
+    """A run length short enough for ``n_rows`` to fill the partitions about equally."""
+    return n_rows // (64 * n_partitions) + 1
+
+
 def spread_in_runs(counted: DataFrame, run_length: int, n_partitions: int) -> DataFrame:
-    """Cut the copies of each row into runs of about ``run_length``, a row each, and spread those evenly.
+    """Cut the copies of each row into runs of about ``run_length``, a row each, and store those evenly spread.
 
     The partition of a run and its place there follow from its content. They are the same for every layout
     of the input and in every task attempt, which a seeded fit needs in order to be repeatable.
@@ -37,7 +42,7 @@ def spread_in_runs(counted: DataFrame, run_length: int, n_partitions: int) -> Da
     runs = counted.withColumn(_FIRST_NO, F.expr(f"explode(sequence(1L, {COPIES}, {length}))"))
     sized = runs.withColumn(COPIES, F.expr(f"least({length}, {COPIES} - {_FIRST_NO} + 1)"))
     placed = sized.withColumn("_place", F.xxhash64(*sized.columns))
-    return placed.repartition(n_partitions, "_place").sortWithinPartitions("_place").drop("_place")
+    return durable(placed.repartition(n_partitions, "_place").sortWithinPartitions("_place").drop("_place"))
 
 
 def one_row_per_copy(runs: DataFrame) -> DataFrame:
@@ -46,11 +51,16 @@ def one_row_per_copy(runs: DataFrame) -> DataFrame:
     return runs.withColumn(COPY_NO, numbers).drop(_FIRST_NO, COPIES)
 
 
-def keyed_by_content(counted: DataFrame, n_rows: int) -> DataFrame:
-    """Store the ``n_rows`` rows behind ``counted`` with a ``COPY_NO``, so that all columns together are a key.
+def keyed_by_content(counted: DataFrame) -> DataFrame:
+    """The rows behind the stored table ``counted``, with a ``COPY_NO`` that makes all columns together a key.
 
     This is for rows that have no id. The key depends only on which rows there are, not on files or
     partitions, and earlier rows keep theirs when more arrive.
     """
-    n_partitions = partitions_for(counted.sparkSession, n_rows, at_least=50_000, at_most=8_000_000)
-    return scratch_table(one_row_per_copy(spread_in_runs(counted, KEYED_RUN_LENGTH, n_partitions)), "keyed-rows")
+    rare = counted.where(F.col(COPIES) <= MAX_COPIES_IN_PLACE).withColumn(_FIRST_NO, F.expr("1L"))
+    frequent = counted.where(F.col(COPIES) > MAX_COPIES_IN_PLACE)
+    [n_rows] = frequent.agg(F.sum(COPIES)).first()
+    if n_rows is None:
+        return one_row_per_copy(rare)
+    n_partitions = partitions_for(counted.sparkSession, n_rows, at_least=100_000, at_most=16_000_000)
+    return one_row_per_copy(rare.unionByName(spread_in_runs(frequent, even_run(n_rows, n_partitions), n_partitions)))

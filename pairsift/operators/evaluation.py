@@ -33,7 +33,7 @@ def confusion_cells(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def outcomes(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The confusion counts, ``n_rows``, ``accuracy_pct``, ``f1`` and ``recall`` per group, batch or streaming."""
+    """The confusion counts, ``n_rows``, ``accuracy_pct``, ``f1`` and ``recall`` per group."""
     return _with_ratios(scored.groupBy(*groups).agg(*metrics.outcome_counts()))
 
 

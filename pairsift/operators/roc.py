@@ -96,15 +96,39 @@ def estimated_area(frame: DataFrame, groups: Sequence[str], score: str, bins: in
     )
 
 
+def _thresholds(frame: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    """``score_counts`` with ``tp`` and ``fp``, the rows at or above that score, and ``tp_total`` and ``fp_total``."""
+    amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
+    return running_totals(score_counts(frame, groups, score), groups, [F.desc(SCORE)], amounts)
+
+
 def curve(frame: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """One point per group and distinct score: ``tp``, ``fp``, ``tpr`` and ``fpr`` at or above that ``threshold``."""
-    amounts = {"tp": F.col("positives"), "fp": F.col("negatives")}
-    totals = running_totals(score_counts(frame, groups, score), groups, [F.desc(SCORE)], amounts)
-    return totals.select(
-        *groups,
-        F.col(SCORE).alias("threshold"),
-        "tp",
-        "fp",
-        F.try_divide("tp", "tp_total").alias("tpr"),
-        F.try_divide("fp", "fp_total").alias("fpr"),
+    rates = "try_divide(tp, tp_total) AS tpr", "try_divide(fp, fp_total) AS fpr"
+    return _thresholds(frame, groups, score).selectExpr(*groups, f"{SCORE} AS threshold", "tp", "fp", *rates)
+
+
+def best_threshold(frame: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    """Per group with both classes, the ``threshold`` with the greatest product of ``tpr`` and ``tnr``.
+
+    Unlike accuracy, that product cannot be raised by favouring the larger class. A tie goes to the higher threshold.
+    """
+    points = _thresholds(frame, groups, score).where("tp_total > 0 AND fp_total > 0")
+    point = f"{SCORE} AS threshold, tp / tp_total AS tpr, (fp_total - fp) / fp_total AS tnr"
+    best = points.groupBy(*groups).agg(F.expr(f"max((double(tp) * (fp_total - fp), {point})) AS best"))
+    return best.select(*groups, "best.threshold", "best.tpr", "best.tnr")
+
+
+def average_precision(frame: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    """Per group, the area under the precision-recall curve, and the ``positive_share`` that guessing would score.
+
+    The area is the mean, over the positives, of the precision at their own score; null without positives.
+    """
+    return (
+        _thresholds(frame, groups, score)
+        .groupBy(*groups)
+        .agg(
+            F.expr("try_divide(sum(positives), sum(positives + negatives)) AS positive_share"),
+            F.expr("try_divide(sum(positives * try_divide(tp, tp + fp)), sum(positives)) AS average_precision"),
+        )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.draws import DEFAULT_SEED, key_digest, random_bits, random_fraction
+from pairsift.functions.metrics import count_where
 from pairsift.operators.balance import count_classes
 from pairsift.spec import LABEL
 
@@ -58,6 +59,14 @@ def group_fold(frame: DataFrame, group: str, n_folds: int, seed: int = DEFAULT_S
     return fold
 
 
+def twins_across_sides(frame: DataFrame, content: Sequence[str], side: Column) -> DataFrame:
+    """Per label, the ``test_rows``, and how many and what share of them equal a train row in all of ``content``."""
+    placed = frame.select(LABEL, *content, side.alias(SIDE))
+    alike = placed.groupBy(LABEL, *content).agg(count_where(IS_TRAIN, "in_train"), count_where(IS_TEST, "in_test"))
+    counts = count_where("true", "test_rows", "in_test"), count_where("in_train > 0", "seen_in_train", "in_test")
+    return alike.groupBy(LABEL).agg(*counts).withColumn("seen_share", F.try_divide("seen_in_train", "test_rows"))
+
+
 def stage_sizes(frame: DataFrame, kept: Column, side: Column) -> DataFrame:
     """The class counts of the input, of its ``kept`` rows, and of their two sides, from a single pass."""
     placed = frame.select(LABEL, F.when(kept, side).alias(SIDE))

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.functions.fields import SEPARATOR
-from pairsift.functions.metrics import count_where
 from pairsift.operators.copies import COPIES, count_copies, keyed_by_content
 from pairsift.operators.lines import ACCEPTED, is_trainable, parse_curated
 from pairsift.sources.files import claim_outputs
-from pairsift.sources.store import scratch_table, write_partitioned
+from pairsift.sources.store import scratch_table, write_partitioned, write_table
 from pairsift.sources.text_files import IS_FIRST, headed_lines, read_text
 from pairsift.spec import CONTACT_FEATURES, FeatureSpec
 
@@ -91,7 +90,6 @@ def read_trainable_rows(
     judged = _without_origin(body.withColumn("usable", is_trainable(spec)), "usable")
     counted = scratch_table(count_copies(judged.select("usable", "file_name", "line", *spec.schema.names)), "lines")
 
-    counted.where("NOT usable").select("file_name", "line", COPIES).write.parquet(quarantine_path)
-    totals = counted.agg(count_where("usable", "rows", COPIES), count_where("NOT usable", "others", COPIES)).first()
-    rows = keyed_by_content(counted.where("usable").select(*spec.schema.names, COPIES), totals.rows)
-    return TrainableRows(rows, totals.others)
+    unusable = write_table(counted.where("NOT usable").select("file_name", "line", COPIES), quarantine_path)
+    rows = keyed_by_content(counted.where("usable").select(*spec.schema.names, COPIES))
+    return TrainableRows(rows, unusable.agg(F.sum(COPIES)).first()[0] or 0)

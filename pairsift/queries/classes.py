@@ -108,6 +108,21 @@ def split_by_key(spark: SparkSession, folder: str) -> DataFrame:
 SPLIT_BY_KEY_SQL = f"SELECT pair_id, label, {sql.KEYED_SIDE} AS side FROM residue_pairs"
 
 
+def reloaded_test_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class, the test pairs that are also train pairs under another id, and so flatter a model that memorises."""
+    pairs = _pairs(spark, folder).where(balance.IS_LABELLED)
+    return split.twins_across_sides(pairs, ["protein_id", *CONTACT_FEATURES.columns], split.keyed_side("pair_id"))
+
+
+RELOADED_TEST_PAIRS_SQL = f"""
+SELECT label, count(*) FILTER (side = 'test') AS test_rows, count(*) FILTER (side = 'test' AND seen) AS seen_in_train,
+       seen_in_train / nullif(test_rows, 0) AS seen_share
+FROM (
+    SELECT *, bool_or(side = 'train') OVER (PARTITION BY label, protein_id, {sql.SIX_FEATURES}) AS seen
+    FROM (SELECT *, {sql.KEYED_SIDE} AS side FROM residue_pairs WHERE label IN (0, 1))
+) GROUP BY label"""
+
+
 def balanced_split_report(spark: SparkSession, folder: str) -> DataFrame:
     """The class counts before and after undersampling by key, and on each side of the split by key."""
     pairs = _pairs(spark, folder)

@@ -85,6 +85,29 @@ FROM {_WITH_SCORE}
 WINDOW model AS (PARTITION BY model_name), at_or_above AS (PARTITION BY model_name ORDER BY raw_score DESC)"""
 
 
+def best_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The score at or above which each model should predict a contact to do equally well by both classes."""
+    return roc.best_threshold(judgeable(_scored(spark, folder), RAW_SCORE), [MODEL], RAW_SCORE)
+
+
+BEST_THRESHOLDS_SQL = f"""
+SELECT model_name, threshold, tpr, tn / (tn + fp) AS tnr
+FROM (SELECT *, max(fp) OVER (PARTITION BY model_name) - fp AS tn FROM ({ROC_CURVE_SQL}))
+WHERE tpr IS NOT NULL AND fpr IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY tp * tn DESC, threshold DESC) = 1"""
+
+
+def precision_recall_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's average precision, which shows the false alarms that a ROC area hides when contacts are rare."""
+    return roc.average_precision(judgeable(_scored(spark, folder), RAW_SCORE), [MODEL], RAW_SCORE)
+
+
+PRECISION_RECALL_AREA_SQL = f"""
+SELECT model_name, avg(label) AS positive_share, avg(hit_rate) FILTER (label = 1) AS average_precision
+FROM (SELECT *, avg(label) OVER (PARTITION BY model_name ORDER BY raw_score DESC) AS hit_rate FROM {_WITH_SCORE})
+GROUP BY model_name"""
+
+
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's accuracy, F1 and recall at every decision threshold from 0% to 100%."""
     return evaluation.sweep_thresholds(judgeable(_scored(spark, folder), PROBABILITY), [MODEL])

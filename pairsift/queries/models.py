@@ -129,6 +129,11 @@ def undersampling_effect(spark: SparkSession, folder: str) -> DataFrame:
     return studies.compare_with_unbalanced(assemble_features(spark, folder), "pair_id", TYPICAL_LOGISTIC)
 
 
+def undersampling_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How far undersampling inflates the probabilities of contact, and how well correcting the odds repairs that."""
+    return studies.calibration(assemble_features(spark, folder), "pair_id", TYPICAL_LOGISTIC)
+
+
 def repeated_run_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Five runs that differ only in their seed, and the spread of their ROC areas."""
     return studies.repeat_with_seeds(assemble_features(spark, folder), ["pair_id"], TYPICAL_LOGISTIC, range(1, 6))

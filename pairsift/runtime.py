@@ -27,12 +27,25 @@ def build_session(app_name: str) -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, set those of ``values`` that the session leaves open."""
+    added = [name for name in values if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -88,6 +88,10 @@ class Steps:
         attempts = sorted(marker.getPath().getParent().getName() for marker in markers)
         return {attempt.rpartition(".")[0]: f"{self.folder}/{attempt}" for attempt in attempts}
 
+    def latest(self) -> str | None:
+        """The folder of the finished step whose name sorts last."""
+        return next(reversed(self.finished().values()), None)
+
     def require_settings(self, **settings: Any) -> None:
         """Record what the outputs are made from, and refuse to resume a run that was started with other settings."""
         folder = self.once("settings", lambda new: write_json(self.spark, f"{new}/settings.json", settings))

@@ -1,6 +1,6 @@
-"""Parquet tables that take numbered appends or upserts exactly once.
+"""Parquet tables: written once, or taking numbered appends or upserts exactly once.
 
-A write is a step of a ``Steps`` folder. Readers never see half of one, and a write whose number is
+A numbered write is a step of a ``Steps`` folder. Readers never see half of one, and a write whose number is
 already there is skipped, which is what a replayed micro-batch needs.
 """
 
@@ -13,17 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from pairsift.functions.columns import same_keys
-from pairsift.runtime import scratch_folder, small_frame
+from pairsift.runtime import default_settings, scratch_folder, small_frame
 from pairsift.sources.files import Steps, read_json, write_json
 
+# Lets a task keep a file open for each of a few partition values, instead of sorting its rows by them.
+UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _SCHEMA_FILE = "_schema.json"
 _WHOLE, _CHANGES = "whole", "changes"
 
 
+def write_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
+    write_json(spark, f"{folder}/{_SCHEMA_FILE}", schema.jsonValue())
+
+
+def read_schema(spark: SparkSession, folder: str) -> StructType:
+    return StructType.fromJson(read_json(spark, f"{folder}/{_SCHEMA_FILE}"))
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str | StructType) -> DataFrame:
+    """Any number of Parquet folders as one table."""
+    return spark.read.schema(schema).parquet(*folders) if folders else small_frame(spark, [], schema)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored."""
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return read_folders(frame.sparkSession, [path], frame.schema)
 
 
 def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
@@ -33,15 +49,16 @@ def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
 
 def write_partitioned(frame: DataFrame, path: str, column: str) -> DataFrame:
     """Write a table ``<path>/<column>=<value>`` per value of ``column``, in one pass, and return all as stored."""
-    frame.write.partitionBy(column).parquet(path)
-    write_json(frame.sparkSession, f"{path}/{_SCHEMA_FILE}", frame.schema.jsonValue())
+    with default_settings(frame.sparkSession, UNSORTED_PARTITIONS):
+        frame.write.partitionBy(column).parquet(path)
+    write_schema(frame.sparkSession, path, frame.schema)
     return read_partitioned(frame.sparkSession, path)
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """What ``write_partitioned`` wrote, with its column order and metadata, even if there were no rows."""
-    schema = StructType.fromJson(read_json(spark, f"{path}/{_SCHEMA_FILE}"))
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    schema = read_schema(spark, path)
+    return read_folders(spark, [path], schema).select(*schema.names)
 
 
 class _NumberedWrites:
@@ -58,9 +75,6 @@ class _NumberedWrites:
     def _write(self, frame: DataFrame, number: int, kind: str) -> None:
         self._steps.attempt(f"{number:010d}-{kind}", frame.write.parquet)
 
-    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
-
     def has(self, number: int) -> bool:
         """Whether the write with this number has finished."""
         return number in self._writes()
@@ -75,8 +89,8 @@ class AppendTable(_NumberedWrites):
 
     def read(self, numbers: Container[int] | None = None) -> DataFrame:
         """All rows, or only those of the appends with the given numbers."""
-        writes = self._writes().items()
-        return self._read([folder for n, (_, folder) in writes if numbers is None or n in numbers], self.schema)
+        folders = [folder for number, (_, folder) in self._writes().items() if numbers is None or number in numbers]
+        return read_folders(self.spark, folders, self.schema)
 
 
 class KeyedTable(_NumberedWrites):
@@ -98,8 +112,15 @@ class KeyedTable(_NumberedWrites):
 
     def read(self) -> DataFrame:
         whole, changes = self._live_folders(self._writes())
-        base = self._read(whole, self.schema)
-        return self._apply(base, self._read(changes, self._change_schema)) if changes else base
+        base = read_folders(self.spark, whole, self.schema)
+        return self._apply(base, read_folders(self.spark, changes, self._change_schema)) if changes else base
+
+    def plus(self, added: DataFrame) -> DataFrame:
+        """``added``, which holds keys and amounts, with the stored amounts of the same keys added on."""
+        joined = added.alias("added").join(self.read().alias("stored"), same_keys("added", "stored", self.keys), "left")
+        amounts = (name for name in added.columns if name not in self.keys)
+        sums = (f"added.{name} + zeroifnull(stored.{name}) AS {name}" for name in amounts)
+        return joined.selectExpr(*(f"added.{key}" for key in self.keys), *sums)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -122,8 +143,8 @@ class KeyedTable(_NumberedWrites):
         if not whole:
             self._write(change.where(~F.col("_deleted")).to(self.schema), number, _WHOLE)
         elif len(changes) + 1 >= self.compact_every:
-            every_change = self._read(changes, self._change_schema).unionByName(change)
-            self._write(self._apply(self._read(whole, self.schema), every_change), number, _WHOLE)
+            every_change = read_folders(self.spark, changes, self._change_schema).unionByName(change)
+            self._write(self._apply(read_folders(self.spark, whole, self.schema), every_change), number, _WHOLE)
         else:
             self._write(change, number, _CHANGES)
 

@@ -1,24 +1,36 @@
-"""Streams of Parquet files: those that arrive in a folder, and those of a stored table, for backfills."""
+"""Streams of files, from a folder where they arrive or from a stored table, and the first steps on them."""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from pairsift.runtime import scratch_folder
+from pairsift.runtime import partitions_for, scratch_folder
+from pairsift.sources.files import size_in_bytes
 from pairsift.sources.tables import read_table, table_path
 
 MAX_FILES_PER_BATCH = 4096
 
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark would skip files whose time stamp is a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def arriving_files(
     spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files in a folder, present and future, however old a file's time stamp is."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    """The rows of the Parquet files in a folder, present and future."""
+    return _reader(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def arriving_text(spark: SparkSession, path: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The text source for the files in a folder tree, present and future."""
+    return _reader(spark, files_per_batch).text(path, recursiveFileLookup=True)
 
 
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3) -> DataFrame:
@@ -30,7 +42,10 @@ def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3)
     n_files = len(table.inputFiles())
     if n_files < max(batches, 2):
         path = scratch_folder(spark, f"{name}-replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        batch_rows = math.ceil(table.count() / batches)
+        batch_bytes = size_in_bytes(spark, table_path(folder, name)) // batches
+        files_per_batch = partitions_for(spark, batch_bytes, at_least=1 << 19, at_most=1 << 27)
+        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(path)
         n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return arriving_files(spark, path, table.schema, min(math.ceil(n_files / batches), MAX_FILES_PER_BATCH))
 
@@ -38,3 +53,14 @@ def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 3)
 def without_headers(lines: DataFrame) -> DataFrame:
     """The data lines among numbered lines of headed files."""
     return lines.where("line_no != 1")
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """In update mode, every distinct row once, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them beforehand.
+    A copy may come at any later time, so the rows seen stay in the state for good.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    return seen.where("_is_new").drop("_is_new")

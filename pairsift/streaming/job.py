@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from pairsift.runtime import default_settings
+from pairsift.sources.files import Steps
+from pairsift.sources.store import UNSORTED_PARTITIONS, read_schema, write_schema
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The row count in the progress report costs a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,26 +43,25 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as "1 minute". Without one, stop when all present input is done."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        store_is_open = self.state_on_disk and self.spark.conf.get(_STATE_STORE, None) is None
-        with _settings(self.spark, _STATE_ON_DISK if store_is_open else {}):
+        # A query copies the session's settings when it starts.
+        with default_settings(self.spark, UNSORTED_PARTITIONS | (_STATE_ON_DISK if self.state_on_disk else {})):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return."""
         self.start(stream).awaitTermination()
 
+    def _store_schema(self, schema: StructType) -> None:
+        """Record the columns of the job's output, so that it can be read even while it has no rows."""
+        Steps(self.spark, self.folder).once("schema", lambda folder: write_schema(self.spark, folder, schema))
+
+    def _stored_schema(self) -> StructType:
+        return read_schema(self.spark, Steps(self.spark, self.folder).finished()["schema"])
+
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Set those of ``values`` that the session leaves open. A query copies the settings when it starts."""
-    added = [name for name in values if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, values[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+def batch_name(batch_no: int) -> str:
+    """A step name that sorts in the order of the batches."""
+    return f"{batch_no:010d}"
 
 
 def drain(batch: DataFrame) -> None:

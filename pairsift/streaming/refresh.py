@@ -21,9 +21,9 @@ from pairsift.operators.split import TEST, random_side
 from pairsift.plans.training import train_on_rows
 from pairsift.runtime import small_frame
 from pairsift.sources.files import Steps, read_json, write_json
-from pairsift.sources.store import AppendTable
+from pairsift.sources.store import AppendTable, scratch_table
 from pairsift.spec import CONTACT_FEATURES, PROBABILITY, FeatureSpec
-from pairsift.streaming.job import StreamJob
+from pairsift.streaming.job import StreamJob, batch_name
 
 log = logging.getLogger(__name__)
 
@@ -80,11 +80,11 @@ class ModelRefresh(StreamJob):
     def serving_folder(self) -> str | None:
         """Where the best model so far is saved; None until one could be trained and tested."""
         batch_no = self._last_decision().serving_batch_no
-        return None if batch_no is None else f"{self._decisions.finished()[f'{batch_no:010d}']}/model"
+        return None if batch_no is None else f"{self._decisions.finished()[batch_name(batch_no)]}/model"
 
     def _last_decision(self) -> Decision:
-        folders = list(self._decisions.finished().values())
-        return Decision(**read_json(self.spark, f"{folders[-1]}/decision.json")) if folders else Decision()
+        latest = self._decisions.latest()
+        return Decision(**read_json(self.spark, f"{latest}/decision.json")) if latest else Decision()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         # Another seed would move rows that the incumbent was trained on to the test side.
@@ -101,10 +101,10 @@ class ModelRefresh(StreamJob):
             write_json(self.spark, f"{folder}/decision.json", asdict(decision))
 
         self._rows.append(batch, batch_no)
-        self._decisions.once(f"{batch_no:010d}", decide)
+        self._decisions.once(batch_name(batch_no), decide)
 
     def _challenge(self, decision: Decision, model_folder: str) -> Decision:
-        rows = keyed_by_content(count_copies(self._rows.read()), decision.usable_rows)
+        rows = keyed_by_content(scratch_table(count_copies(self._rows.read()), "counted-rows"))
         training = train_on_rows(rows, rows.columns, [self.search], self.seed, self.spec)
         [result] = training.results
         rivals = {"candidate": training.predictor(result)} if training.train.minority_size else {}

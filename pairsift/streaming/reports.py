@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pairsift.functions import metrics
 from pairsift.functions.fields import SEPARATOR, as_binary_label, has_fields
 from pairsift.operators import roc
 from pairsift.operators.balance import IS_LABELLED, count_classes, describe_balance
-from pairsift.operators.evaluation import judgeable, outcomes
+from pairsift.operators.evaluation import judgeable
 from pairsift.sources.store import KeyedTable
 from pairsift.spec import CONTACT_FEATURES, LABEL, PREDICTION, PROBABILITY, FeatureSpec
+from pairsift.streaming.arrivals import first_copies
 from pairsift.streaming.job import StreamJob, drain
 
 # A power of two, so that multiplying a probability by it is exact.
@@ -80,15 +82,12 @@ class DailyModelReport(_ReportJob):
         super().__init__(spark, folder, schema, keys=["model_name", "scored_on"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # The state compares bytes, so the two zeros and the many NaNs each need one spelling.
-        doubles = [name for name, data_type in stream.dtypes if data_type == "double"]
-        spelled_alike = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in doubles}
-        first_copies = judgeable(stream, PREDICTION).withColumns(spelled_alike).dropDuplicates()
-        days = outcomes(first_copies.withColumn("scored_on", F.to_date("scored_at")), self._table.keys)
-        return self._to_report(days, "update")
+        return self._to_report(first_copies(judgeable(stream, PREDICTION)), "update")
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.upsert(batch, batch_no)
+        added = batch.groupBy("model_name", F.to_date("scored_at").alias("scored_on")).agg(*metrics.outcome_counts())
+        totals = self._table.plus(added.drop("correct"))
+        self._table.upsert(totals.selectExpr("*", metrics.F1, metrics.RECALL), batch_no)
 
 
 class RunningRocAreas(_ReportJob):

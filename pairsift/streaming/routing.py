@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from pairsift.operators.balance import count_classes
 from pairsift.operators.features import is_usable
 from pairsift.operators.lines import ACCEPTED, HAS_CLASS, parse_features
 from pairsift.operators.split import TEST, TRAIN, keyed_side
 from pairsift.runtime import small_frame
-from pairsift.sources.files import Steps, read_json, write_json
 from pairsift.sources.header import Header
+from pairsift.sources.store import read_folders
 from pairsift.spec import CONTACT_FEATURES, FeatureSpec
 from pairsift.streaming.job import StreamJob
 
@@ -27,15 +26,12 @@ CURATED, QUARANTINE = "curated", "quarantine"
 
 class _Routing(StreamJob):
     def _to_folders(self, routed: DataFrame) -> DataStreamWriter:
-        schema = routed.schema.jsonValue()
-        Steps(self.spark, self.folder).once("schema", lambda new: write_json(self.spark, f"{new}/schema.json", schema))
+        self._store_schema(routed.schema)
         return routed.writeStream.format("parquet").partitionBy(DESTINATION).option("path", f"{self.folder}/rows")
 
     def rows(self) -> DataFrame:
         """All rows of the finished batches with their ``DESTINATION``."""
-        described = Steps(self.spark, self.folder).finished()["schema"]
-        schema = StructType.fromJson(read_json(self.spark, f"{described}/schema.json"))
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
+        return read_folders(self.spark, [f"{self.folder}/rows"], self._stored_schema())
 
     def read(self, destination: str) -> DataFrame:
         """The rows of one folder; the others are not opened."""

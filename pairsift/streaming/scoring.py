@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pairsift.functions.columns import same_keys
 from pairsift.models.predictor import Predictor
 from pairsift.sources.store import AppendTable, KeyedTable
 from pairsift.spec import PROBABILITY
+from pairsift.streaming.arrivals import first_copies
 from pairsift.streaming.job import StreamJob, drain
 
 _PREDICTIONS = "pair_id bigint, protein_id bigint, probability double, prediction int"
@@ -17,10 +17,7 @@ _TOTALS = "protein_id bigint, n_pairs bigint, n_scored bigint, expected_contacts
 
 
 class CandidateScoring(StreamJob):
-    """Appends each pair once to ``predictions`` and keeps every protein's expected contacts in ``totals``.
-
-    A copy of a pair may come at any later time, so the ids seen stay in the state for good.
-    """
+    """Appends each pair once to ``predictions`` and keeps every protein's expected contacts in ``totals``."""
 
     state_on_disk = True
 
@@ -31,7 +28,8 @@ class CandidateScoring(StreamJob):
         self.totals = KeyedTable(spark, f"{self.folder}/totals", _TOTALS, ["protein_id"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.dropDuplicates(["pair_id"]).writeStream.foreachBatch(self._store)
+        pairs = first_copies(stream.select("pair_id", "protein_id", *self.predictor.spec.columns))
+        return pairs.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         if self.predictions.has(batch_no):
@@ -39,13 +37,10 @@ class CandidateScoring(StreamJob):
         else:
             self.predictions.append(self.predictor.predict(batch), batch_no)
 
-        amounts = {
-            "n_pairs": F.count("*"),
-            "n_scored": F.count(PROBABILITY),
-            "expected_contacts": F.coalesce(F.sum(PROBABILITY), F.lit(0.0)),
-        }
         by_protein = self.predictions.read([batch_no]).groupBy("protein_id")
-        added = by_protein.agg(*(amount.alias(name) for name, amount in amounts.items())).alias("added")
-        touched = added.join(self.totals.read().alias("earlier"), same_keys("added", "earlier", ["protein_id"]), "left")
-        sums = (f"added.{name} + coalesce(earlier.{name}, 0) AS {name}" for name in amounts)
-        self.totals.upsert(touched.selectExpr("added.protein_id", *sums), batch_no)
+        added = by_protein.agg(
+            F.count("*").alias("n_pairs"),
+            F.count(PROBABILITY).alias("n_scored"),
+            F.zeroifnull(F.sum(PROBABILITY)).alias("expected_contacts"),
+        )
+        self.totals.upsert(self.totals.plus(added), batch_no)

@@ -3,43 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pairsift.functions.draws import DEFAULT_SEED
-from pairsift.operators.balance import IS_LABELLED, count_classes
-from pairsift.operators.ordering import number_rows
+from pairsift.operators.balance import IS_LABELLED, ClassCounts, exact_sample
 from pairsift.operators.selection import RowOrder
-from pairsift.runtime import cached
 from pairsift.sources.files import Steps, read_json, write_json
-from pairsift.spec import LABEL
-from pairsift.streaming.job import StreamJob
-
-PLACE = "place_in_class"
-
-
-@dataclass(frozen=True)
-class _Queue:
-    """How many rows of each class have arrived, and which places each batch still holds back (first and last)."""
-
-    negatives: int = 0
-    positives: int = 0
-    held_by_batch: dict[str, Sequence[int]] = field(default_factory=dict)
-
-    @property
-    def sample_size(self) -> int:
-        return min(self.negatives, self.positives)
+from pairsift.sources.store import read_folders
+from pairsift.streaming.job import StreamJob, batch_name
 
 
 class GrowingSample(StreamJob):
     """After every batch the sample holds, of each class, as many rows as the rarer class has delivered.
 
-    The rows of a class queue up in order of arrival, at random within a batch, and a row enters the sample
-    when the other class reaches its place. Until then it is held in its batch's folder. A batch writes its
-    own rows once and opens only the folders from which it releases rows, however large the backlog is.
+    A batch is undersampled at random and its surplus is held back in its folder. When a batch is short of
+    the class that is held back, the latest folders join it until it no longer is. So a batch opens only
+    the folders that it needs, however large the backlog, and no row is shuffled or kept in state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], seed: int = DEFAULT_SEED) -> None:
@@ -49,46 +30,42 @@ class GrowingSample(StreamJob):
 
     def sample(self) -> DataFrame:
         """The balanced sample. Rows never leave it."""
-        return self._read("sample").drop(PLACE)
+        return self._read("sample", list(self._batches.finished()))
 
     def held_back(self) -> DataFrame:
         """The rows that wait for the other class to catch up."""
-        return self._read("held").where(F.col(PLACE) > self._queue().sample_size).drop(PLACE)
+        return self._read("held", list(self._backlog()))
 
-    def _read(self, part: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{folder}/{part}" for folder in self._batches.finished().values()))
+    def _read(self, part: str, batches: Sequence[str]) -> DataFrame:
+        folders = self._batches.finished()
+        return read_folders(self.spark, [f"{folders[name]}/{part}" for name in batches], self._stored_schema())
 
-    def _queue(self) -> _Queue:
-        folders = list(self._batches.finished().values())
-        return _Queue(**read_json(self.spark, f"{folders[-1]}/queue.json")) if folders else _Queue()
+    def _backlog(self) -> dict[str, int]:
+        """The batches that hold rows back, oldest first, each with its held positives less its held negatives."""
+        latest = self._batches.latest()
+        return read_json(self.spark, f"{latest}/backlog.json") if latest else {}
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def store_once(batch: DataFrame, batch_no: int) -> None:
-            name = f"{batch_no:010d}"
+            name = batch_name(batch_no)
             self._batches.once(name, lambda folder: self._store(batch, name, folder))
 
+        self._store_schema(stream.schema)
         return stream.where(IS_LABELLED).writeStream.foreachBatch(store_once)
 
     def _store(self, batch: DataFrame, name: str, folder: str) -> None:
-        before, folders, place = self._queue(), self._batches.finished(), F.col(PLACE)
-        arrived_before = F.when(F.col(LABEL) == 0, before.negatives).otherwise(before.positives)
-        numbered = number_rows(batch, [LABEL], [self._order.coarse, self._order.place], PLACE).withColumn(PLACE, place + arrived_before)
-        with cached(numbered) as rows:
-            new_negatives, new_positives = rows.agg(*count_classes()).first()
-            after = _Queue(before.negatives + new_negatives, before.positives + new_positives)
-            size = after.sample_size
-
-            entering = rows.where(place <= size)
-            due = [f"{folders[earlier]}/held" for earlier, (first, _) in before.held_by_batch.items() if first <= size]
-            if due:
-                waiting = self.spark.read.schema(rows.schema).parquet(*due)
-                entering = entering.unionByName(waiting.where(place.between(before.sample_size + 1, size)))
-            entering.write.parquet(f"{folder}/sample")
-            rows.where(place > size).write.parquet(f"{folder}/held")
-
-        new_places = max((after.negatives, before.negatives), (after.positives, before.positives))
-        spans = before.held_by_batch | {name: (new_places[1] + 1, new_places[0])}
-        after.held_by_batch.update(
-            (holder, (max(first, size + 1), last)) for holder, (first, last) in spans.items() if last >= max(first, size + 1)
-        )
-        write_json(self.spark, f"{folder}/queue.json", asdict(after))
+        arrived, backlog, released = ClassCounts.of(batch), self._backlog(), []
+        surplus = arrived.positives - arrived.negatives
+        for holder, held in reversed(backlog.copy().items()):
+            if surplus * held >= 0:
+                break
+            surplus += backlog.pop(holder)
+            released.append(holder)
+
+        pool = batch.unionByName(self._read("held", released)) if released else batch
+        kept = exact_sample(pool, self._order).kept
+        pool.where(kept).write.parquet(f"{folder}/sample")
+        if surplus:
+            pool.where(~kept).write.parquet(f"{folder}/held")
+            backlog[name] = surplus
+        write_json(self.spark, f"{folder}/backlog.json", backlog)
