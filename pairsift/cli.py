@@ -39,9 +39,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def _spec(args: argparse.Namespace) -> FeatureSpec:
-    if args.categorical is not None:
-        return FeatureSpec(tuple(args.features), tuple(args.categorical))
-    return FeatureSpec(tuple(args.features), tuple(name for name in args.features if name in CONTACT_FEATURES.categorical))
+    usual = [name for name in args.features if name in CONTACT_FEATURES.categorical]
+    return FeatureSpec(tuple(args.features), tuple(usual if args.categorical is None else args.categorical))
 
 
 def _searches(args: argparse.Namespace) -> list[Search]:
@@ -70,8 +69,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save_models:
         claim_outputs(spark, args.save_models)
     report = train_from_files(spark, args.input, _searches(args), args.seed, _spec(args), args.quarantine)
-    for result in report.results if args.save_models else []:
-        report.predictor(result).save(f"{args.save_models}/{result.search.name}")
+    if args.save_models:
+        report.save_models(args.save_models)
     _print(*report.lines())
 
 
@@ -102,8 +101,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _add_spec(parser: argparse.ArgumentParser) -> None:
-    default = CONTACT_FEATURES
-    parser.add_argument("--features", nargs="+", default=default.attributes, metavar="NAME", help="default: %(default)s")
+    usual = CONTACT_FEATURES.attributes
+    parser.add_argument("--features", nargs="+", default=usual, metavar="NAME", help="default: %(default)s")
     parser.add_argument("--categorical", nargs="*", metavar="NAME", help="the features that are categories")
 
 

@@ -1,14 +1,17 @@
-"""Labelled vectors stored for the many passes that fitting makes over them.
+"""Labelled vectors made ready for the many passes that fitting makes over them.
 
 Equal rows are stored once, with their number of ``COPIES``. The source is read a single time for that, and
 from then on fitting and testing cost what the distinct rows cost, however many rows they stand for.
+
+Long vectors hardly ever repeat and are dear to shuffle. They are used where they lie, each as one copy, so
+they should come from a stored table.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.draws import DEFAULT_SEED, random_fraction
 from pairsift.operators.balance import ClassCounts, count_classes, undersample
 from pairsift.operators.copies import COPIES, count_copies, even_run, one_row_per_copy, spread_in_runs
-from pairsift.operators.features import FEATURES, FeatureLayout
+from pairsift.operators.features import FEATURES, FeatureLayout, pick_features
 from pairsift.operators.selection import RowOrder
 from pairsift.operators.split import TEST, TRAIN_SHARE, random_side
 from pairsift.runtime import partitions_for
@@ -28,8 +31,8 @@ from pairsift.spec import LABEL
 MIN_PARTITION_ROWS = 20_000
 # A fit caches its input as objects of a few hundred bytes per row, which limits the feature values of a partition.
 MAX_PARTITION_VALUES = 6_000_000
-# Vectors up to this long are grouped entry by entry, which Spark compiles, and longer ones as an array.
-MAX_GROUPED_ENTRIES = 32
+# Vectors with more entries than this count as long.
+MAX_MERGED_ENTRIES = 32
 
 _ROLE = "_role"
 _FITTING, _VALIDATION = "fitting", "validation"
@@ -37,17 +40,18 @@ _FITTING, _VALIDATION = "fitting", "validation"
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """``distinct_rows`` stored ``rows`` of ``FEATURES``, label and ``COPIES``, which stand for ``counts`` rows."""
+    """``rows`` of ``FEATURES``, label and ``COPIES``: ``stored_rows`` of them, which stand for ``counts`` rows."""
 
     rows: DataFrame
+    merged: bool
     counts: ClassCounts
-    distinct_rows: int
+    stored_rows: int
     squared_copies: float
 
     @classmethod
     def of(cls, labelled: DataFrame) -> Examples:
         """All of ``labelled``, with nothing held out."""
-        return _store(labelled, F.lit(_FITTING)).train
+        return _divide(labelled, F.lit(_FITTING)).train
 
     @cached_property
     def layout(self) -> FeatureLayout:
@@ -58,18 +62,22 @@ class Examples:
         return self._partitions(self.counts.total, min_rows)
 
     def unweighted(self, n_partitions: int) -> DataFrame:
-        """A row per copy, in a fixed order. The copies are made after the shuffle that spreads them."""
+        """A row per copy, in at most ``n_partitions``. The copies are made after the shuffle that spreads them."""
+        if not self.merged:
+            return self.rows.coalesce(n_partitions)
         return one_row_per_copy(spread_in_runs(self.rows, even_run(self.counts.total, n_partitions), n_partitions))
 
     def evenly_weighted(self) -> DataFrame:
-        """The rows in a fixed order, with the heaviest cut up so that a sample of rows represents the copies."""
-        run_length = 16 * math.ceil(self.counts.total / self.distinct_rows)
-        return spread_in_runs(self.rows, run_length, self._partitions(self.distinct_rows, MIN_PARTITION_ROWS))
+        """The rows, with the heaviest cut up so that a sample of rows represents the copies."""
+        if not self.merged:
+            return self.rows
+        run_length = 16 * math.ceil(self.counts.total / self.stored_rows)
+        return spread_in_runs(self.rows, run_length, self._partitions(self.stored_rows, MIN_PARTITION_ROWS))
 
     def concurrent_fits(self) -> int:
         """How many fits to run side by side: enough to keep the cores busy, and fewer once each fills them."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(9, math.ceil(5 * cores / self._partitions(self.distinct_rows, MIN_PARTITION_ROWS)))
+        return min(9, math.ceil(5 * cores / self._partitions(self.stored_rows, MIN_PARTITION_ROWS)))
 
     def _partitions(self, n_rows: int, min_rows: int) -> int:
         max_rows = MAX_PARTITION_VALUES // len(self.layout.names)
@@ -81,13 +89,14 @@ class Split:
     """Examples divided into ``train`` and ``test``, and ``train`` again into ``fitting`` and ``validation``."""
 
     rows: DataFrame
+    merged: bool
     tallies: Sequence[Row]
 
     @classmethod
     def of(cls, labelled: DataFrame, key: Sequence[str], side: Column, seed: int = DEFAULT_SEED) -> Split:
         """Divide by ``side``, and hold out a random fifth of the train side for validation."""
         for_fitting = random_fraction(key, "validate", seed) < TRAIN_SHARE
-        return _store(labelled, F.when(side == TEST, TEST).when(for_fitting, _FITTING).otherwise(_VALIDATION))
+        return _divide(labelled, F.when(side == TEST, TEST).when(for_fitting, _FITTING).otherwise(_VALIDATION))
 
     @classmethod
     def balanced(cls, labelled: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> Split:
@@ -114,26 +123,30 @@ class Split:
     def n_rows(self) -> int:
         return sum(tally.negatives + tally.positives for tally in self.tallies)
 
+    def narrowed(self, names: Sequence[str]) -> Split:
+        """The same division of the same rows, with only the named features."""
+        return replace(self, rows=pick_features(self.rows, names))
+
     def _part(self, *roles: str) -> Examples:
         def total(amount: str) -> int:
             return sum(tally[amount] for tally in self.tallies if tally[_ROLE] in roles)
 
         rows = self.rows.where(f"{_ROLE} IN ({', '.join(map(repr, roles))})").drop(_ROLE)
-        return Examples(rows, ClassCounts(total("negatives"), total("positives")), total("n_rows"), total("squares"))
+        counts = ClassCounts(total("negatives"), total("positives"))
+        return Examples(rows, self.merged, counts, total("stored_rows"), total("squared_copies"))
 
 
-def _store(labelled: DataFrame, role: Column) -> Split:
-    counted = _count_vectors(labelled.select(role.alias(_ROLE), LABEL, FEATURES))
-    rows = scratch_table(counted.sortWithinPartitions(F.xxhash64(*counted.columns)), "examples")
-    squares = F.sum(F.pow(COPIES, 2)).alias("squares")
-    tallies = rows.groupBy(_ROLE).agg(*count_classes(copies=COPIES), F.count("*").alias("n_rows"), squares)
-    return Split(rows, tallies.collect())
+def _divide(labelled: DataFrame, role: Column) -> Split:
+    rows, layout = labelled.select(role.alias(_ROLE), LABEL, FEATURES), FeatureLayout.of(labelled)
+    merged = len(layout.names) <= MAX_MERGED_ENTRIES
+    rows = _store_merged(rows, layout) if merged else rows.withColumn(COPIES, F.expr("1L"))
+    sizes = F.count("*").alias("stored_rows"), F.sum(F.pow(COPIES, 2)).alias("squared_copies")
+    return Split(rows, merged, rows.groupBy(_ROLE).agg(*count_classes(copies=COPIES), *sizes).collect())
 
 
-def _count_vectors(rows: DataFrame) -> DataFrame:
-    layout = FeatureLayout.of(rows)
-    if len(layout.names) > MAX_GROUPED_ENTRIES:
-        return count_copies(rows)
+def _store_merged(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+    # Spark compiles a grouping by separate columns, but not one by an array of doubles.
     entries = {f"_entry_{slot}": F.expr(f"{FEATURES}[{slot}]") for slot in range(len(layout.names))}
     counted = count_copies(rows.withColumns(entries).drop(FEATURES))
-    return counted.select("*", layout.describe(F.array(*entries))).drop(*entries)
+    vectors = counted.select(_ROLE, LABEL, COPIES, layout.describe(F.array(*entries)))
+    return scratch_table(vectors.sortWithinPartitions(F.xxhash64(*vectors.columns)), "examples")

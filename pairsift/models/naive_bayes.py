@@ -86,6 +86,8 @@ def _log_share(part: float, total: float, n_parts: int, smoothing: float) -> flo
 
 @dataclass(frozen=True)
 class NaiveBayes(Classifier):
+    """Multinomial naive Bayes; ``smoothing`` is added to every count and sum."""
+
     smoothing: float = 1.0
 
     def _fit(self, examples: Examples) -> Model:

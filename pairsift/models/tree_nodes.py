@@ -48,6 +48,7 @@ def read_trees(spark: SparkSession, ensemble: MLWritable) -> list[Tree]:
 
 
 def _as_bit_sets(lists: pa.ListArray) -> np.ndarray:
+    """A row of bytes per list, with bit n set if n is in it. The last byte stays empty, for values beyond all lists."""
     members = lists.flatten().to_numpy().astype(int)
     bits = np.zeros((len(lists), members.max(initial=0) // 8 + 2), np.uint8)
     np.bitwise_or.at(bits, (lists.value_parent_indices().to_numpy(), members // 8), np.uint8(1 << members % 8))
@@ -73,21 +74,22 @@ def cut(tree: Tree, max_depth: int) -> Tree:
     return tree | {"left": left, "right": right}
 
 
-def leaf_sum(features: Column, trees: Sequence[Tree], amount: str, weights: Sequence[float]) -> Column:
-    """The weighted sum, over ``trees``, of the node property ``amount`` at the leaf that a row reaches."""
+def running_leaf_sums(features: Column, trees: Sequence[Tree], amount: str, weights: Sequence[float]) -> Column:
+    """An array whose entry n sums, over trees 0 to n, the weighted ``amount`` of the leaf that a row reaches."""
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("array<double>")
     def walk_trees(vectors: pa.Array) -> pa.Array:
         matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        rows, total = np.arange(len(matrix)), np.zeros(len(matrix))
+        rows, amounts = np.arange(len(matrix)), []
         for tree, weight in zip(trees, weights):
             bits, node = tree["left_categories"], np.zeros(len(matrix), int)
             while ((left := tree["left"][node]) != node).any():
                 value = matrix[rows, tree["feature"][node]]
                 category = value.clip(0, 8 * bits.shape[1] - 1).astype(int)
-                goes_left = (value <= tree["threshold"][node]) | (bits[node, category >> 3] >> (category & 7) & 1 > 0)
-                node = np.where(goes_left, left, tree["right"][node])
-            total += weight * tree[amount][node]
-        return pa.array(total)
+                is_listed = (bits[node, category >> 3] >> (category & 7)) & 1 == 1
+                node = np.where(is_listed | (value <= tree["threshold"][node]), left, tree["right"][node])
+            amounts.append(weight * tree[amount][node])
+        sums = np.cumsum(amounts, axis=0).T
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * len(trees), sums.ravel())
 
     return walk_trees(features)

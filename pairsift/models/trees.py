@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import chain
 from typing import Any
@@ -40,7 +40,7 @@ def _fit_ensemble(
     kind: type[MllibModel], estimator: RandomForestClassifier | GBTClassifier, examples: Examples, rows: DataFrame
 ) -> MllibModel:
     """MLlib needs a bin for every category, and at least as many rows as bins."""
-    limit = min(MAX_TREE_CATEGORIES, examples.distinct_rows)
+    limit = min(MAX_TREE_CATEGORIES, examples.stored_rows)
     arities = examples.layout.arities
     bins = max([TREE_BINS, *(min(arity, limit) for arity in arities.values())])
     pooled = {slot: limit for slot, arity in arities.items() if arity > limit}
@@ -60,6 +60,7 @@ class ForestModel(Model):
     """A forest whose trees were grown in one or more ``groves``, each an MLlib forest of its own."""
 
     groves: Sequence[MllibModel]
+    _votes_by_depth: dict[int, Column] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
     def _tree_shares(self) -> list[float]:
@@ -85,10 +86,12 @@ class ForestModel(Model):
         return frame.withColumn(output, F.expr(f"least({mean}, 1D)")).drop(*votes)
 
     def smaller(self, num_trees: int, max_depth: int) -> Scorer:
-        """The forest made of the first trees, each cut at ``max_depth``."""
-        trees = [tree_nodes.cut(tree, max_depth) for tree in self._trees[:num_trees]]
-        features = pooled_features(self.groves[0].pooled)
-        return _EnsemblePart(tree_nodes.leaf_sum(features, trees, "positive_share", [1.0] * num_trees) / num_trees)
+        """The forest made of the first trees, each cut at ``max_depth``. Forests of one depth are scored together."""
+        if max_depth not in self._votes_by_depth:
+            trees = [tree_nodes.cut(tree, max_depth) for tree in self._trees]
+            features, weights = pooled_features(self.groves[0].pooled), [1.0] * len(trees)
+            self._votes_by_depth[max_depth] = tree_nodes.running_leaf_sums(features, trees, "positive_share", weights)
+        return _EnsemblePart(self._votes_by_depth[max_depth][num_trees - 1] / num_trees)
 
     def store(self, folder: str) -> dict[str, Any]:
         return {"groves": [grove.store(f"{folder}/grove-{no}") for no, grove in enumerate(self.groves)]}
@@ -100,6 +103,8 @@ class ForestModel(Model):
 
 @dataclass(frozen=True)
 class Forest(Classifier):
+    """A random forest. Its probability is the mean share of label 1 in the leaves that a row reaches."""
+
     num_trees: int
     max_depth: int
     seed: int = DEFAULT_SEED
@@ -134,22 +139,22 @@ class Forest(Classifier):
 
 
 class BoostedModel(MllibModel):
-    @cached_property
-    def _trees(self) -> list[tree_nodes.Tree]:
-        return tree_nodes.read_trees(SparkSession.active(), self.fitted)
+    """Gradient-boosted trees, which can also score as they stood after fewer steps."""
 
     @cached_property
-    def _weights(self) -> list[float]:
-        return list(self.fitted.treeWeights)
+    def _margins(self) -> Column:
+        trees, weights = tree_nodes.read_trees(SparkSession.active(), self.fitted), list(self.fitted.treeWeights)
+        return tree_nodes.running_leaf_sums(pooled_features(self.pooled), trees, "prediction", weights)
 
     def first_trees(self, count: int) -> Scorer:
-        """The model as it stood after ``count`` boosting steps. MLlib's margin is half the log-odds."""
-        margin = tree_nodes.leaf_sum(pooled_features(self.pooled), self._trees[:count], "prediction", self._weights)
-        return _EnsemblePart(probability_from(2 * margin))
+        """The model after ``count`` boosting steps. MLlib's margin is half the log-odds."""
+        return _EnsemblePart(probability_from(2 * self._margins[count - 1]))
 
 
 @dataclass(frozen=True)
 class Boosted(Classifier):
+    """``num_rounds`` trees, each fitted to the errors of those before it and weighted with ``step``."""
+
     num_rounds: int
     max_depth: int
     seed: int = DEFAULT_SEED

@@ -27,6 +27,8 @@ MODEL_NO = "model_no"
 CONFUSION_SCHEMA = "tp bigint, fp bigint, tn bigint, fn bigint"
 QUALITY_SCHEMA = f"{CONFUSION_SCHEMA}, accuracy_pct double, f1 double, recall double, auc double"
 
+_SCORES = "_scores"
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -100,23 +102,30 @@ def fit_and_test(classifier: Classifier, splits: Sequence[Split]) -> list[Qualit
     return concurrently(splits[0].rows.sparkSession, lambda case: evaluate(*case), cases)
 
 
+def _side_by_side(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    outputs = [f"_probability_{model_no}" for model_no in range(len(scorers))]
+    for scorer, output in zip(scorers, outputs):
+        rows = scorer.score(rows, output)
+    return rows.select(*keep, F.array(*outputs).alias(_SCORES))
+
+
+def _row_per_scorer(scores: DataFrame) -> DataFrame:
+    return scores.select("*", F.posexplode(_SCORES).alias(MODEL_NO, PROBABILITY)).drop(_SCORES)
+
+
 def score_all(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``MODEL_NO`` (the place in ``scorers``) and the probability, per row and scorer, in one pass.
 
     The scores are stored at once. Otherwise every later stage would ship the models to its tasks again.
     """
-    outputs = [f"_probability_{model_no}" for model_no in range(len(scorers))]
-    for scorer, output in zip(scorers, outputs):
-        rows = scorer.score(rows, output)
-    scores = durable(rows.select(*keep, F.array(*outputs).alias("_scores")))
-    return scores.select(*keep, F.posexplode("_scores").alias(MODEL_NO, PROBABILITY))
+    return _row_per_scorer(durable(_side_by_side(scorers, rows, keep)))
 
 
 def evaluate_all(scorers: Sequence[Scorer], examples: Examples) -> list[Quality]:
     """The quality of every scorer on the same examples. An untrained model predicts 0 and has no ROC area."""
     scores = score_all(scorers, examples.rows, [LABEL, COPIES])
     predicted = scores.withColumn(PREDICTION, F.coalesce(predicted_class(), F.lit(0)))
-    cards = scorecard(predicted, [MODEL_NO], PROBABILITY, COPIES, max_scores=examples.distinct_rows)
+    cards = scorecard(predicted, [MODEL_NO], PROBABILITY, COPIES, max_scores=examples.stored_rows)
     found = {model_no: Quality(*values) for model_no, *values in cards.select(MODEL_NO, *asdict(Quality())).collect()}
     return [found.get(model_no, Quality()) for model_no in range(len(scorers))]
 
@@ -129,7 +138,7 @@ def log_losses(scorers: Sequence[Scorer], examples: Examples) -> list[float | No
     """The mean natural-log loss of every scorer on the same examples; None if there are none."""
     likelihood = F.expr(f"if({LABEL} = 1, {PROBABILITY}, 1 - {PROBABILITY})")
     loss = F.when(likelihood == 0, math.inf).otherwise(-F.log(likelihood))
-    scores = score_all(scorers, examples.rows, [LABEL, COPIES])
+    scores = _row_per_scorer(_side_by_side(scorers, examples.rows, [LABEL, COPIES]))
     found = dict(scores.groupBy(MODEL_NO).agg(F.sum(loss * F.col(COPIES)) / F.sum(COPIES)).collect())
     return [found.get(model_no) for model_no in range(len(scorers))]
 

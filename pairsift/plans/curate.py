@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from pairsift.operators.lines import ACCEPTED, parse_features
 from pairsift.runtime import cached
-from pairsift.sources.files import claim_outputs
+from pairsift.sources.files import claim_outputs, require_apart
 from pairsift.sources.header import Header
 from pairsift.sources.text_files import QUOTED, UNQUOTED, named_lines, read_csv_folder, read_text, write_csv_folder
 from pairsift.spec import CONTACT_FEATURES, LABEL, FeatureSpec
@@ -45,6 +45,7 @@ def curate_files(
     """
     started = time.perf_counter()
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}.rejected"
+    require_apart(spark, [header_path, data_path], [output_path, quarantine_path])
     header = Header.from_file(spark, header_path)
     header.require_unique_names()
     parsed = parse_features(named_lines(read_text(spark, data_path, line_end)), header, spec, keep_text=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.fields import SEPARATOR
 from pairsift.operators.copies import COPIES, count_copies, keyed_by_content
 from pairsift.operators.lines import ACCEPTED, is_trainable, parse_curated
-from pairsift.sources.files import claim_outputs
+from pairsift.sources.files import claim_outputs, require_apart
 from pairsift.sources.store import scratch_table, write_partitioned, write_table
 from pairsift.sources.text_files import IS_FIRST, headed_lines, read_text
 from pairsift.spec import CONTACT_FEATURES, FeatureSpec
@@ -62,6 +62,7 @@ def import_curated_files(
         .otherwise("rejected")
     )
     kept = _without_origin(lines.withColumn("kind", kind).where("kind != 'header'"), "kind = 'row'")
+    require_apart(spark, [input_path], [output_path])
     claim_outputs(spark, output_path, overwrite=overwrite)
     stored = write_partitioned(kept.select("kind", "file_name", "line", *spec.schema.names), output_path, "kind")
 

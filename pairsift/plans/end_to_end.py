@@ -41,7 +41,9 @@ def run_from_raw_files(
     def train(folder: str) -> None:
         curation = read_json(spark, f"{curated}/report.json")
         training = train_from_files(spark, f"{curated}/csv", searches, seed, spec, f"{folder}/unusable", line_end="\n")
+        training.save_models(f"{folder}/models")
         stages = {
+            "models_folder": f"{folder}/models",
             "curated_rows": curation["accepted_lines"],
             "rejected_lines": curation["rejected_lines"],
             "curate_seconds": curation["elapsed_seconds"],

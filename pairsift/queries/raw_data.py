@@ -147,8 +147,8 @@ INDEX_NOMINAL_ATTRIBUTES_SQL = f"WITH {_NOMINAL_INDEX} SELECT * FROM nominal_ind
 
 def assemble_wide_features(spark: SparkSession, folder: str) -> DataFrame:
     """The stored labelled vectors of all attributes, one per complete line."""
-    set_folder = scratch_folder(spark, "wide-vectors")
-    return raw_data.store_wide_vectors(_lines(spark, folder), read_header(spark, folder), set_folder, ["line_id"]).vectors
+    header, set_folder = read_header(spark, folder), scratch_folder(spark, "wide-vectors")
+    return raw_data.store_wide_vectors(_lines(spark, folder), header, set_folder, ["line_id"]).vectors
 
 
 ASSEMBLE_WIDE_FEATURES_SQL = f"""

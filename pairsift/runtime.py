@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -110,6 +111,11 @@ def concurrently(
         pool.shutdown(cancel_futures=True)
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent ``actions``, whose Spark jobs run side by side."""
+    return concurrently(spark, operator.call, actions)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few report rows. Fields that a row leaves out are null; others are ignored."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,10 +5,11 @@ Nothing here deletes: a replaced or half-written folder stays until its owner re
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Refuse an output that holds an input, which overwriting would move, or that a later run would read as input."""
+
+    def full_name(path: str) -> str:
+        file_system, location = _resolve(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    for source, target in itertools.product(map(full_name, inputs), map(full_name, outputs)):
+        if source.startswith(target) or target.startswith(source):
+            raise ValueError(f"The output {target} overlaps the input {source}")
+
+
 def claim_outputs(spark: SparkSession, *paths: str, overwrite: bool = False) -> None:
     """Make sure that a job can write to ``paths`` before it reads any data.
 

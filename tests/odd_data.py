@@ -39,7 +39,8 @@ HEADER = [
 ]
 CURATED_HEADER = ",".join(CONTACT_FEATURES.file_header)
 
-ODD_NUMBERS = ["", "?", " ? ", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", "\t1", " 2 ", "+3", "5.0E-4", ".5", "-0"]
+NO_NUMBERS = ["", "?", " ? ", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", "\t1"]
+ODD_NUMBERS = [*NO_NUMBERS, " 2 ", "+3", "5.0E-4", ".5", "-0"]
 ODD_TEXTS = ["", "?", "c", " H", '"C', 'E"', "\\", "#", "Ε", "Ａ", "\U0001f9ec", "\tC", "C\rH", "H" * 1100]
 ODD_CLASSES = ["", "?", "-1", "+1", "1.0", " 1 ", "pos", "2147483648"]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, -0.0]

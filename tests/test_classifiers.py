@@ -54,7 +54,7 @@ def probabilities(scorer, rows):
 
 def test_equal_rows_are_stored_once(arrays, examples):
     assert examples.counts.total == 900 == examples.unweighted(3).count()
-    assert examples.distinct_rows == len(np.unique(np.column_stack(arrays), axis=0))
+    assert examples.stored_rows == len(np.unique(np.column_stack(arrays), axis=0))
 
 
 @pytest.mark.parametrize(("penalty", "l1_share"), [(0.1, 0.9), (0.01, 0.6), (0.05, 0.0)])

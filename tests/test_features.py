@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import functions as F
 
 from pairsift.operators import category_index, profile, wide
 from pairsift.operators.category_index import CategoryIndex, flag_categories

@@ -39,8 +39,8 @@ def raw(tmp_path):
 
 def curated_lines(count):
     """Lines in which a contact has the higher first feature, many of them equal."""
-    rng = random.Random(2)
-    return [f"{rng.randint(0, 2) + 2 * (n % 3 == 0)},{rng.choice('CH')},1,.5,0,0,{int(n % 3 == 0)}" for n in range(count)]
+    rng, labels = random.Random(2), (int(line_no % 3 == 0) for line_no in range(count))
+    return [f"{rng.randint(0, 2) + 2 * label},{rng.choice('CH')},1,.5,0,0,{label}" for label in labels]
 
 
 def run_command(capsys, *words):
@@ -70,6 +70,13 @@ def test_a_bad_header_stops_curation_before_it_writes(spark, raw, tmp_path, head
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("output", ["", "data", "data/later/../out"])
+def test_an_output_that_overlaps_the_input_is_refused(spark, raw, tmp_path, output):
+    with pytest.raises(ValueError, match="overlaps the input"):
+        curate_files(spark, *raw, f"{tmp_path}/{output}", overwrite=True)
+    assert (tmp_path / "data/first.csv").exists()
+
+
 def test_the_curate_command_takes_columns_and_guards_its_output(spark, raw, tmp_path, capsys):
     command = "curate", *raw, tmp_path / "out", "--features", "serial", "PredSS_r2_-1", "--categorical", "PredSS_r2_-1"
     [report] = run_command(capsys, *command)

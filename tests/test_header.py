@@ -58,7 +58,8 @@ def test_table_columns_need_no_quoting():
 
 
 @pytest.mark.parametrize(
-    ("attributes", "categorical"), [((), ()), (("a",), ("b",)), (("a", "A"), ()), (("a", "class"), ()), (("Label",), ())]
+    ("attributes", "categorical"),
+    [((), ()), (("a",), ("b",)), (("a", "A"), ()), (("a", "class"), ()), (("Label",), ())],
 )
 def test_unusable_feature_lists_are_refused(attributes, categorical):
     with pytest.raises(ValueError):

@@ -114,7 +114,8 @@ def test_corrected_probabilities_match_the_natural_share_of_contacts(spark, medi
 
 def test_seeded_runs_differ_a_little_and_repeat_exactly(spark, medium_tables):
     runs = models.repeated_run_spread(spark, medium_tables).collect()
-    assert all(run.auc > 0.72 and run.train_rows + run.tp + run.fp + run.tn + run.fn == run.balanced_rows for run in runs)
+    assert all(run.auc > 0.72 for run in runs)
+    assert all(run.train_rows + run.tp + run.fp + run.tn + run.fn == run.balanced_rows for run in runs)
     assert 0 < runs[0].auc_stddev == statistics.stdev(run.auc for run in runs) < 0.04
     assert_rows(models.repeated_run_spread(spark, medium_tables), runs)
 

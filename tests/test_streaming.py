@@ -152,8 +152,8 @@ def test_a_model_is_replaced_only_by_a_better_one(spark, tmp_path):
         job.catch_up(inbox.stream)
         inbox.lose_commit(batch_no)
 
-    history = job.history().select("batch_no", "usable_rows", "outcome", "serving_batch_no")
-    assert_rows(history, [(0, 100, "replaced", 0), (1, 110, "waited", 0), (2, 211, "kept", 0), (3, 2211, "replaced", 3)])
+    expected = [(0, 100, "replaced", 0), (1, 110, "waited", 0), (2, 211, "kept", 0), (3, 2211, "replaced", 3)]
+    assert_rows(job.history().select("batch_no", "usable_rows", "outcome", "serving_batch_no"), expected)
     weights = Predictor.load(spark, job.serving_folder()).model.weights
     assert weights[2] > weights[0]
 
