@@ -33,6 +33,9 @@ MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_VALUES = 6_000_000
 # Vectors with more entries than this count as long.
 MAX_MERGED_ENTRIES = 32
+# A fit leaves the cores idle between its many short jobs, which other fits can fill.
+MAX_CONCURRENT_FITS = 9
+QUEUED_TASKS_PER_CORE = 5
 
 _ROLE = "_role"
 _FITTING, _VALIDATION = "fitting", "validation"
@@ -57,31 +60,29 @@ class Examples:
     def layout(self) -> FeatureLayout:
         return FeatureLayout.of(self.rows)
 
-    def partitions(self, min_rows: int = MIN_PARTITION_ROWS) -> int:
-        """The number of partitions for a row per copy, if each is to hold at least ``min_rows``."""
-        return self._partitions(self.counts.total, min_rows)
+    @property
+    def mean_copies(self) -> int:
+        """The mean number of copies of a stored row, rounded down."""
+        return self.counts.total // self.stored_rows
+
+    def partitions(self, n_rows: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
+        """The number of partitions in which to fit ``n_rows`` of these vectors."""
+        max_rows = MAX_PARTITION_VALUES // len(self.layout.names)
+        return partitions_for(self.rows.sparkSession, n_rows, min_rows, max_rows)
+
+    def weighted(self, run_length: int, n_partitions: int) -> DataFrame:
+        """The rows in at most ``n_partitions``, those with more than ``run_length`` copies cut into several."""
+        return spread_in_runs(self.rows, run_length, n_partitions) if self.merged else self.rows.coalesce(n_partitions)
 
     def unweighted(self, n_partitions: int) -> DataFrame:
-        """A row per copy, in at most ``n_partitions``. The copies are made after the shuffle that spreads them."""
-        if not self.merged:
-            return self.rows.coalesce(n_partitions)
-        return one_row_per_copy(spread_in_runs(self.rows, even_run(self.counts.total, n_partitions), n_partitions))
-
-    def evenly_weighted(self) -> DataFrame:
-        """The rows, with the heaviest cut up so that a sample of rows represents the copies."""
-        if not self.merged:
-            return self.rows
-        run_length = 16 * math.ceil(self.counts.total / self.stored_rows)
-        return spread_in_runs(self.rows, run_length, self._partitions(self.stored_rows, MIN_PARTITION_ROWS))
+        """A row per copy. The copies are made after the shuffle that spreads them."""
+        runs = self.weighted(even_run(self.counts.total, n_partitions), n_partitions)
+        return one_row_per_copy(runs) if self.merged else runs
 
     def concurrent_fits(self) -> int:
         """How many fits to run side by side: enough to keep the cores busy, and fewer once each fills them."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(9, math.ceil(5 * cores / self._partitions(self.stored_rows, MIN_PARTITION_ROWS)))
-
-    def _partitions(self, n_rows: int, min_rows: int) -> int:
-        max_rows = MAX_PARTITION_VALUES // len(self.layout.names)
-        return partitions_for(self.rows.sparkSession, n_rows, min_rows, max_rows)
+        return min(MAX_CONCURRENT_FITS, math.ceil(QUEUED_TASKS_PER_CORE * cores / self.partitions(self.stored_rows)))
 
 
 @dataclass(frozen=True, eq=False)

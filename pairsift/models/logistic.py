@@ -43,7 +43,7 @@ class LogisticModel(Model):
 
 @dataclass(frozen=True)
 class Logistic(Classifier):
-    """Multinomial logistic regression on standardised features; ``elastic_net`` is the penalty's L1 share."""
+    """Two-class multinomial logistic regression on standardised features; ``elastic_net`` is the L1 share."""
 
     reg_param: float = 0.01
     elastic_net: float = 0.6
@@ -63,11 +63,16 @@ class Logistic(Classifier):
         return self.reg_param * sum(self.elastic_net * size + (1 - self.elastic_net) * size**2 / 4 for size in scaled)
 
     def _fit(self, examples: Examples) -> Model:
+        """Fit the binomial model that has the same optimum: that with half the squared penalty.
+
+        It is cheaper, and MLlib's multinomial solver can start from an infinite loss when the classes are
+        exactly balanced and some rows are heavy. It then returns weights of zero without an error.
+        """
         stretch = _deviation_stretch(examples)
         l1 = self.reg_param * self.elastic_net / stretch
-        l2 = self.reg_param * (1 - self.elastic_net) / stretch**2
+        l2 = self.reg_param * (1 - self.elastic_net) / 2 / stretch**2
         estimator = LogisticRegression(
-            family="multinomial",
+            family="binomial",
             weightCol=COPIES,
             regParam=l1 + l2,
             elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
@@ -75,8 +80,7 @@ class Logistic(Classifier):
             tol=self.tolerance,
         )
         fitted = fit_mllib(estimator, examples.rows)
-        intercepts, weights = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-        return LogisticModel(float(intercepts[1] - intercepts[0]), (weights[1] - weights[0]).tolist())
+        return LogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
 def _deviation_stretch(examples: Examples) -> float:

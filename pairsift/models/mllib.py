@@ -26,8 +26,11 @@ def pooled_features(pooled: Mapping[int, int]) -> Column:
     """``FEATURES`` with each slot in ``pooled`` cut to that many categories, the rarest counting as the last."""
     if not pooled:
         return F.col(FEATURES)
-    highest = F.create_map(*(F.lit(part) for slot, arity in pooled.items() for part in (slot, arity - 1)))
-    return F.transform(FEATURES, lambda entry, slot: F.least(entry, F.try_element_at(highest, slot)))
+    pieces, start = [], 0
+    for slot, arity in sorted(pooled.items()):
+        pieces += [f"slice({FEATURES}, {start + 1}, {slot - start})", f"array(least({FEATURES}[{slot}], {arity - 1}))"]
+        start = slot + 1
+    return F.expr(f"concat({', '.join(pieces)}, slice({FEATURES}, {start + 1}, size({FEATURES})))")
 
 
 def fit_mllib(

@@ -24,7 +24,7 @@ class Perceptron(Classifier):
         return [n_features, *self.hidden, 2]
 
     def _fit(self, examples: Examples) -> Model:
-        n_partitions = examples.partitions()
+        n_partitions = examples.partitions(examples.counts.total)
         # Large blocks are faster, but MLlib weighs a partition's last, short block like a full one.
         block_size = min(max(examples.counts.total // (64 * n_partitions), 128), 1024)
         estimator = MultilayerPerceptronClassifier(

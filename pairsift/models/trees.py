@@ -32,6 +32,8 @@ DEEP = 9
 # A task pays for every node of every tree, so it needs this many rows per leaf to be worth starting.
 MIN_ROWS_PER_LEAF = 10
 MIN_GROVE_TREES = 5
+# In boosting, a row weighs at most this many times the mean.
+MAX_WEIGHT_RATIO = 32
 # MLlib seeds a partition with the seed plus its number, so the seeds of groves lie further apart than that.
 _GROVE_SEED_STEP = 1 << 32
 
@@ -103,7 +105,11 @@ class ForestModel(Model):
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """A random forest. Its probability is the mean share of label 1 in the leaves that a row reaches."""
+    """A random forest. Its probability is the mean share of label 1 in the leaves that a row reaches.
+
+    Its bootstrap samples draw runs of equal rows as long as the mean number of copies. While that is below
+    two, they draw single rows as usual; above it, the cost follows the distinct rows and not all of them.
+    """
 
     num_trees: int
     max_depth: int
@@ -112,16 +118,16 @@ class Forest(Classifier):
     def _fit(self, examples: Examples) -> Model:
         """Share the rows among the cores, and the trees as well where the rows are too few for that."""
         spark = examples.rows.sparkSession
-        n_partitions = examples.partitions(min_rows=MIN_ROWS_PER_LEAF << self.max_depth)
+        n_partitions = examples.partitions(examples.stored_rows, min_rows=MIN_ROWS_PER_LEAF << self.max_depth)
         n_groves = max(min(spark.sparkContext.defaultParallelism // n_partitions, self.num_trees // MIN_GROVE_TREES), 1)
-        # A bootstrap sample draws every copy of a row by itself, so weights cannot stand in for them.
-        rows = examples.unweighted(n_partitions)
+        rows = examples.weighted(examples.mean_copies, n_partitions)
 
         def grow(grove_no: int) -> MllibModel:
             estimator = RandomForestClassifier(
                 numTrees=len(range(grove_no, self.num_trees, n_groves)),
                 maxDepth=self.max_depth,
                 seed=self.seed + grove_no * _GROVE_SEED_STEP,
+                weightCol=COPIES,
                 cacheNodeIds=self.max_depth >= DEEP,
             )
             return _fit_ensemble(MllibModel, estimator, examples, rows)
@@ -169,7 +175,9 @@ class Boosted(Classifier):
             weightCol=COPIES,
             checkpointInterval=2 if self.max_depth >= DEEP else 10,
         )
-        return _fit_ensemble(BoostedModel, estimator, examples, examples.evenly_weighted())
+        # MLlib places its bins by a sample of the rows, which must not miss a very heavy one.
+        rows = examples.weighted(MAX_WEIGHT_RATIO * examples.mean_copies, examples.partitions(examples.stored_rows))
+        return _fit_ensemble(BoostedModel, estimator, examples, rows)
 
     def covered_by(self, settings: Sequence[Classifier]) -> Classifier:
         """Boosting only ever adds trees, so the longest run holds all shorter ones."""

@@ -65,6 +65,15 @@ def test_logistic_weights_are_those_of_the_rows_written_out(arrays, examples, pe
     assert model.weights[3] == 0
 
 
+def test_logistic_weights_hold_for_many_exactly_balanced_rows_with_heavy_ones_among_them(spark):
+    rng, labels = np.random.default_rng(4), np.arange(150_000) % 2
+    features = rng.normal(size=(len(labels), 8)) + 0.3 * labels[:, None]
+    features[:50_000] = np.tile(features[:10], (5000, 1))
+    intercept, weights = plain_logistic(features, labels, 0.01, 0.6)
+    model = Logistic().converged().fit(Examples.of(labelled_frame(spark, features, labels)))
+    assert [model.intercept, *model.weights] == pytest.approx([intercept, *weights], abs=1e-5)
+
+
 def test_long_weight_vectors_score_like_short_ones(arrays, rows, monkeypatch):
     model = LogisticModel(-1.0, [0.25, -0.5, 0.0, 2.0])
     for limit in (48, 1):
@@ -104,6 +113,15 @@ def test_a_forest_grown_in_groves_has_all_its_trees(rows, examples, one_partitio
     assert sum(forest.importances) == pytest.approx(1) and forest.importances[3] == 0
 
 
+@pytest.mark.parametrize("classifier", [Forest(20, 1), Boosted(20, 1, step=0.5)], ids=repr)
+def test_trees_weigh_a_row_by_its_copies(spark, classifier):
+    """Of every kind of row there are nine copies with the label of its first feature, and one with the other."""
+    kinds = np.repeat(np.arange(400), 10)
+    features, labels = np.column_stack([kinds % 2, kinds % 2 + kinds / 1000]), (kinds + (np.arange(4000) % 10 == 0)) % 2
+    rows = labelled_frame(spark, features, labels)
+    assert probabilities(classifier.fit(Examples.of(rows)), rows) == pytest.approx(0.1 + 0.8 * (kinds % 2), abs=0.03)
+
+
 @pytest.mark.parametrize("n_categories", [6, 1000])
 def test_one_split_separates_unordered_categories(spark, n_categories):
     categories = np.arange(60) % 6
