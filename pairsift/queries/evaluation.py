@@ -77,12 +77,11 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROC_CURVE_SQL = f"""
-SELECT DISTINCT model_name, raw_score + 0.0 AS threshold,
-       count(*) FILTER (label = 1) OVER at_or_above AS tp, count(*) FILTER (label = 0) OVER at_or_above AS fp,
-       tp / nullif(count(*) FILTER (label = 1) OVER model, 0) AS tpr,
-       fp / nullif(count(*) FILTER (label = 0) OVER model, 0) AS fpr
-FROM {_WITH_SCORE}
-WINDOW model AS (PARTITION BY model_name), at_or_above AS (PARTITION BY model_name ORDER BY raw_score DESC)"""
+SELECT model_name, threshold,
+       CAST(sum(positives) OVER at_or_above AS BIGINT) AS tp, CAST(sum(negatives) OVER at_or_above AS BIGINT) AS fp,
+       tp / nullif(sum(positives) OVER model, 0) AS tpr, fp / nullif(sum(negatives) OVER model, 0) AS fpr
+FROM (SELECT model_name, raw_score + 0.0 AS threshold, {sql.CLASS_COUNTS} FROM {_WITH_SCORE} GROUP BY 1, 2)
+WINDOW model AS (PARTITION BY model_name), at_or_above AS (PARTITION BY model_name ORDER BY threshold DESC)"""
 
 
 def best_thresholds(spark: SparkSession, folder: str) -> DataFrame:
