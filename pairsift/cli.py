@@ -21,7 +21,7 @@ from pairsift.plans.scoring import store_candidate_scores
 from pairsift.plans.training import train_from_files
 from pairsift.queries import classes, evaluation, features, models, raw_data, searches, streams
 from pairsift.runtime import build_session
-from pairsift.sources.files import claim_outputs
+from pairsift.sources.files import claim_outputs, require_apart
 from pairsift.sources.header import Header, HeaderError
 from pairsift.sources.text_files import named_lines
 from pairsift.spec import CONTACT_FEATURES, FeatureSpec
@@ -60,6 +60,7 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate raw files as they arrive in a folder, each line once, into a Parquet table."""
+    require_apart(spark, [args.data], [args.output])
     job = RawLineCuration(spark, args.output, Header.from_file(spark, args.header), _spec(args))
     job.start(named_lines(arriving_text(spark, args.data)), args.interval).awaitTermination()
 

@@ -22,6 +22,8 @@ def predicted_class() -> Column:
 
 
 class Scorer(ABC):
+    """Anything that gives probabilities: a fitted model, or a part of one."""
+
     @abstractmethod
     def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add ``output``, the probability of label 1, to rows with complete feature vectors."""

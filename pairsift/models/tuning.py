@@ -24,11 +24,10 @@ from pairsift.spec import LABEL, PREDICTION, PROBABILITY
 log = logging.getLogger(__name__)
 
 MODEL_NO = "model_no"
+SCORES = "scores"
 CONFUSION_SCHEMA = "tp bigint, fp bigint, tn bigint, fn bigint"
 QUALITY_SCHEMA = f"{CONFUSION_SCHEMA}, accuracy_pct double, f1 double, recall double, auc double"
 
-_SCORES = "_scores"
-
 
 @dataclass(frozen=True)
 class Quality:
@@ -102,15 +101,16 @@ def fit_and_test(classifier: Classifier, splits: Sequence[Split]) -> list[Qualit
     return concurrently(splits[0].rows.sparkSession, lambda case: evaluate(*case), cases)
 
 
-def _side_by_side(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def score_side_by_side(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``SCORES``, an array of every scorer's probability, from one pass over the rows."""
     outputs = [f"_probability_{model_no}" for model_no in range(len(scorers))]
     for scorer, output in zip(scorers, outputs):
         rows = scorer.score(rows, output)
-    return rows.select(*keep, F.array(*outputs).alias(_SCORES))
+    return rows.select(*keep, F.array(*outputs).alias(SCORES))
 
 
 def _row_per_scorer(scores: DataFrame) -> DataFrame:
-    return scores.select("*", F.posexplode(_SCORES).alias(MODEL_NO, PROBABILITY)).drop(_SCORES)
+    return scores.select("*", F.posexplode(SCORES).alias(MODEL_NO, PROBABILITY)).drop(SCORES)
 
 
 def score_all(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -118,7 +118,7 @@ def score_all(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -
 
     The scores are stored at once. Otherwise every later stage would ship the models to its tasks again.
     """
-    return _row_per_scorer(durable(_side_by_side(scorers, rows, keep)))
+    return _row_per_scorer(durable(score_side_by_side(scorers, rows, keep)))
 
 
 def evaluate_all(scorers: Sequence[Scorer], examples: Examples) -> list[Quality]:
@@ -138,7 +138,7 @@ def log_losses(scorers: Sequence[Scorer], examples: Examples) -> list[float | No
     """The mean natural-log loss of every scorer on the same examples; None if there are none."""
     likelihood = F.expr(f"if({LABEL} = 1, {PROBABILITY}, 1 - {PROBABILITY})")
     loss = F.when(likelihood == 0, math.inf).otherwise(-F.log(likelihood))
-    scores = _row_per_scorer(_side_by_side(scorers, examples.rows, [LABEL, COPIES]))
+    scores = _row_per_scorer(score_side_by_side(scorers, examples.rows, [LABEL, COPIES]))
     found = dict(scores.groupBy(MODEL_NO).agg(F.sum(loss * F.col(COPIES)) / F.sum(COPIES)).collect())
     return [found.get(model_no) for model_no in range(len(scorers))]
 

@@ -22,6 +22,8 @@ IS_LABELLED = f"{LABEL} IN (0, 1)"
 
 @dataclass(frozen=True)
 class ClassCounts:
+    """The numbers of rows with label 0 and with label 1."""
+
     negatives: int = 0
     positives: int = 0
 

@@ -14,6 +14,8 @@ _SCHEMA = "model_name string, n_pairs bigint, accuracy_pct double, f1 double, re
 
 
 class Leaderboard:
+    """A stored table with one row per model and its ``place`` by falling ROC area, ties by name."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, _SCHEMA, ["model_name"])
 

@@ -49,10 +49,10 @@ class CuratedTable:
 
     def _rows_of_files_in(self, arrived: DataFrame) -> DataFrame:
         """The stored rows that the load can affect. Passing on others too costs time but changes nothing."""
-        files = arrived.select(F.xxhash64("file_name").alias("file_hash")).distinct()
-        if files.count() > MAX_BROADCAST_FILES:
-            return self.read()
-        return self.read().join(F.broadcast(files), F.xxhash64("file_name") == F.col("file_hash"), "semi")
+        stored, files = self.read(), arrived.select(F.xxhash64("file_name").alias("file_hash")).distinct()
+        if not stored.inputFiles() or files.count() > MAX_BROADCAST_FILES:
+            return stored
+        return stored.join(F.broadcast(files), F.xxhash64("file_name") == F.col("file_hash"), "semi")
 
     def _changes(self, contenders: DataFrame) -> DataFrame:
         """The arrived rows that are now current, and the stored rows that are now ``superseded``."""

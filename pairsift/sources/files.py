@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
@@ -97,8 +98,10 @@ class Steps:
     def finished(self) -> dict[str, str]:
         """The folder of every finished step, by step name in ascending order."""
         file_system, pattern = _resolve(self.spark, f"{self.folder}/*/{FINISHED_MARKER}")
-        markers = file_system.globStatus(pattern) or []
-        attempts = sorted(marker.getPath().getParent().getName() for marker in markers)
+        markers = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+        # One call for all paths: a stream that has run for long has thousands of them.
+        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
+        attempts = sorted(re.findall(rf"([^/]+)/{FINISHED_MARKER}\b", listing))
         return {attempt.rpartition(".")[0]: f"{self.folder}/{attempt}" for attempt in attempts}
 
     def latest(self) -> str | None:

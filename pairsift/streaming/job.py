@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from pairsift.runtime import default_settings
+from pairsift.runtime import default_settings, is_local
 from pairsift.sources.files import Steps
 from pairsift.sources.store import UNSORTED_PARTITIONS, read_schema, write_schema
 
@@ -44,13 +44,20 @@ class StreamJob(ABC):
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A query copies the session's settings when it starts.
-        with default_settings(self.spark, UNSORTED_PARTITIONS | (_STATE_ON_DISK if self.state_on_disk else {})):
+        with default_settings(self.spark, self._settings()):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return."""
         self.start(stream).awaitTermination()
 
+    def _settings(self) -> dict[str, str]:
+        settings = UNSORTED_PARTITIONS | (_STATE_ON_DISK if self.state_on_disk else {})
+        if is_local(self.spark):
+            # Streams do not merge small partitions, so one machine would commit 200 state stores per batch.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
+
     def _store_schema(self, schema: StructType) -> None:
         """Record the columns of the job's output, so that it can be read even while it has no rows."""
         Steps(self.spark, self.folder).once("schema", lambda folder: write_schema(self.spark, folder, schema))
