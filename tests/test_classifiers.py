@@ -15,7 +15,7 @@ from pairsift.models.perceptron import Perceptron
 from pairsift.models.predictor import Predictor
 from pairsift.models.searches import SEARCHES, Search
 from pairsift.models.trees import Boosted, Forest
-from pairsift.models.tuning import Quality, evaluate, fit_grid, log_losses, run_search
+from pairsift.models.tuning import Quality, evaluate, evaluate_all, fit_grid, log_losses, run_search
 from pairsift.operators.split import TEST, random_side
 from pairsift.plans.scoring import fit_predictor
 from pairsift.sources.tables import read_table
@@ -130,6 +130,17 @@ def test_one_split_separates_unordered_categories(spark, n_categories):
     assert evaluate(Boosted(1, 1).fit(examples), examples).auc == 1
 
 
+@pytest.mark.parametrize("n_features", [2, 40], ids=["short vectors", "long vectors"])
+@pytest.mark.parametrize("values", [[0, 1], [1, 1, 1, 1]], ids=["a row per class", "constant features"])
+def test_every_classifier_copes_with_next_to_nothing(spark, n_features, values):
+    features, labels = np.repeat(np.array(values)[:, None], n_features, axis=1), np.arange(len(values)) % 2
+    examples = Examples.of(labelled_frame(spark, features, labels, x1=14))
+    settings = [Forest(2, 1), Forest(10, 2), Boosted(1, 2), Boosted(2, 2), Perceptron((3,)), Logistic(), NaiveBayes()]
+    for quality in evaluate_all(fit_grid(settings, examples), examples):
+        assert quality.tp + quality.fn == quality.tn + quality.fp == len(values) // 2
+        assert quality.auc == 0.5 if len(set(values)) == 1 else quality.auc >= 0.5
+
+
 def test_one_class_gives_no_model(spark):
     examples = Examples.of(labelled_frame(spark, np.arange(4).reshape(4, 1), np.ones(4)))
     assert Logistic().fit(examples) == Untrained()
