@@ -36,16 +36,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Store a small description, such as a schema, in a new file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it names the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store ``content`` in a new file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small description, such as a schema, in a new file."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
@@ -59,8 +70,7 @@ def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[
     """Refuse an output that holds an input, which overwriting would move, or that a later run would read as input."""
 
     def full_name(path: str) -> str:
-        file_system, location = _resolve(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+        return qualified(spark, path) + "/"
 
     for source, target in itertools.product(map(full_name, inputs), map(full_name, outputs)):
         if source.startswith(target) or target.startswith(source):
