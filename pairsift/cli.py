@@ -17,14 +17,15 @@ from pairsift.models.searches import DEFAULT_SEARCH, SEARCHES, Search
 from pairsift.plans.comparison import compare_searches
 from pairsift.plans.curate import curate_files
 from pairsift.plans.end_to_end import run_from_raw_files
+from pairsift.plans.raw_data import store_attribute_choice
 from pairsift.plans.scoring import store_candidate_scores
 from pairsift.plans.training import train_from_files
 from pairsift.queries import classes, evaluation, features, models, raw_data, searches, streams
 from pairsift.runtime import build_session
-from pairsift.sources.files import claim_outputs, require_apart
+from pairsift.sources.files import claim_outputs, read_json, require_apart
 from pairsift.sources.header import Header, HeaderError
-from pairsift.sources.text_files import named_lines
-from pairsift.spec import CONTACT_FEATURES, FeatureSpec
+from pairsift.sources.text_files import named_lines, read_text
+from pairsift.spec import CONTACT_FEATURES, Features, FeatureSpec, column_name
 from pairsift.streaming.arrivals import arriving_text
 from pairsift.streaming.routing import RawLineCuration
 
@@ -38,9 +39,12 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def _spec(args: argparse.Namespace) -> FeatureSpec:
-    usual = [name for name in args.features if name in CONTACT_FEATURES.categorical]
-    return FeatureSpec(tuple(args.features), tuple(usual if args.categorical is None else args.categorical))
+def _spec(spark: SparkSession, args: argparse.Namespace) -> Features:
+    """The features with their kinds if those are given or standard; else only their names."""
+    names = tuple(read_json(spark, args.features_from) if args.features_from else args.features)
+    if args.categorical is not None:
+        return FeatureSpec(names, tuple(args.categorical))
+    return CONTACT_FEATURES if names == CONTACT_FEATURES.attributes else names
 
 
 def _searches(args: argparse.Namespace) -> list[Search]:
@@ -52,16 +56,22 @@ def _print(*lines: dict[str, Any]) -> None:
         print(json.dumps(line))
 
 
+def _choose(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pick the attributes that tell most about the class and repeat each other least, for --features-from."""
+    lines, header = named_lines(read_text(spark, args.data)), Header.from_file(spark, args.header)
+    _print(*(row.asDict() for row in store_attribute_choice(lines, header, args.output, args.count).collect()))
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Name the fields of wide headerless CSV files, keep the features and the class, and write headed CSV."""
-    report = curate_files(spark, args.header, args.data, args.output, _spec(args), args.quarantine, args.overwrite)
-    _print(asdict(report))
+    spec = _spec(spark, args)
+    _print(asdict(curate_files(spark, args.header, args.data, args.output, spec, args.quarantine, args.overwrite)))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate raw files as they arrive in a folder, each line once, into a Parquet table."""
     require_apart(spark, [args.data], [args.output])
-    job = RawLineCuration(spark, args.output, Header.from_file(spark, args.header), _spec(args))
+    job = RawLineCuration(spark, args.output, Header.from_file(spark, args.header), _spec(spark, args))
     job.start(named_lines(arriving_text(spark, args.data)), args.interval).awaitTermination()
 
 
@@ -69,7 +79,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index, balance and split curated CSV files, then tune and test models."""
     if args.save_models:
         claim_outputs(spark, args.save_models)
-    report = train_from_files(spark, args.input, _searches(args), args.seed, _spec(args), args.quarantine)
+    report = train_from_files(spark, args.input, _searches(args), args.seed, _spec(spark, args), args.quarantine)
     if args.save_models:
         report.save_models(args.save_models)
     _print(*report.lines())
@@ -77,19 +87,22 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate and train in one run. Started again, it goes on after the last finished stage."""
-    _print(*run_from_raw_files(spark, args.header, args.data, args.run_folder, _searches(args), args.seed, _spec(args)))
+    spec = _spec(spark, args)
+    _print(*run_from_raw_files(spark, args.header, args.data, args.run_folder, _searches(args), args.seed, spec))
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run searches on one stored split of a Parquet table. Started again, it runs only the unfinished ones."""
-    pairs = spark.read.parquet(args.pairs)
-    report = compare_searches(pairs, args.run_folder, args.key, _searches(args), args.seed, _spec(args), args.at_once)
+    pairs, spec = spark.read.parquet(args.pairs), _spec(spark, args)
+    if not isinstance(spec, FeatureSpec):
+        spec = FeatureSpec(spec, tuple(name for name in spec if (column_name(name), "string") in pairs.dtypes))
+    report = compare_searches(pairs, args.run_folder, args.key, _searches(args), args.seed, spec, args.at_once)
     _print(*(row.asDict() for row in report.orderBy("search_name").collect()))
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a Parquet table of unlabelled rows with a saved model."""
-    store_candidate_scores(spark.read.parquet(args.candidates), args.model, args.output)
+    store_candidate_scores(spark.read.parquet(args.candidates), args.model, args.output, args.with_margin)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,7 +117,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _add_spec(parser: argparse.ArgumentParser) -> None:
     usual = CONTACT_FEATURES.attributes
     parser.add_argument("--features", nargs="+", default=usual, metavar="NAME", help="default: %(default)s")
-    parser.add_argument("--categorical", nargs="*", metavar="NAME", help="the features that are categories")
+    parser.add_argument("--features-from", metavar="FILE", help="a JSON list of names, as the choose job stores it")
+    parser.add_argument("--categorical", nargs="*", metavar="NAME", help="default: as the header or the values say")
 
 
 def _add_searches(parser: argparse.ArgumentParser, default: Sequence[str]) -> None:
@@ -124,6 +138,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
+    choose = add_job("choose", _choose, "header", "data", "output")
+    choose.add_argument("--count", type=int, default=len(CONTACT_FEATURES.attributes), help="default: %(default)s")
+
     curate = add_job("curate", _curate, "header", "data", "output")
     curate.add_argument("--quarantine", help="where lines of a wrong width go; default: <output>.rejected")
     curate.add_argument("--overwrite", action="store_true", help="move an existing output aside instead of refusing")
@@ -147,7 +164,8 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (curate, watch, train, run, compare):
         _add_spec(command)
 
-    add_job("score", _score, "model", "candidates", "output")
+    score = add_job("score", _score, "model", "candidates", "output")
+    score.add_argument("--with-margin", action="store_true", help="also write the model's raw margin as raw_score")
 
     query = add_job("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))

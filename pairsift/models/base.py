@@ -5,11 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsift.functions.metrics import probability_from
 from pairsift.models.examples import Examples
 from pairsift.spec import PREDICTION, PROBABILITY
 
@@ -21,12 +22,30 @@ def predicted_class() -> Column:
     return (F.col(PROBABILITY) > DECISION_THRESHOLD).cast("int").alias(PREDICTION)
 
 
+class Scores(NamedTuple):
+    """The ``probability`` of label 1 and its raw ``margin``, over a ``frame`` with the working columns they need."""
+
+    frame: DataFrame
+    probability: Column
+    margin: Column
+
+    @classmethod
+    def from_log_odds(cls, frame: DataFrame, log_odds: Column) -> Scores:
+        return cls(frame, probability_from(log_odds), log_odds)
+
+
 class Scorer(ABC):
     """Anything that gives probabilities: a fitted model, or a part of one."""
 
     @abstractmethod
-    def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
-        """Add ``output``, the probability of label 1, to rows with complete feature vectors."""
+    def scores(self, frame: DataFrame) -> Scores:
+        """The scores of rows with complete feature vectors. The margin is the log-odds, except for a forest."""
+
+    def score(self, frame: DataFrame, output: str = PROBABILITY, margin: str | None = None) -> DataFrame:
+        """Add ``output``, the probability of label 1, and the raw margin too if ``margin`` names a column for it."""
+        found = self.scores(frame)
+        added = {output: found.probability} | ({margin: found.margin} if margin else {})
+        return found.frame.withColumns(added).drop(*set(found.frame.columns) - set(frame.columns))
 
 
 class Model(Scorer):
@@ -46,8 +65,8 @@ class Model(Scorer):
 class Untrained(Model):
     """What a fit gives when its examples lack a class. Every probability is null."""
 
-    def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
-        return frame.withColumn(output, F.lit(None).cast("double"))
+    def scores(self, frame: DataFrame) -> Scores:
+        return Scores.from_log_odds(frame, F.lit(None).cast("double"))
 
 
 class Classifier(ABC):

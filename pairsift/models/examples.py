@@ -1,43 +1,42 @@
 """Labelled vectors made ready for the many passes that fitting makes over them.
 
-Equal rows are stored once, with their number of ``COPIES``. The source is read a single time for that, and
-from then on fitting and testing cost what the distinct rows cost, however many rows they stand for.
-
-Long vectors hardly ever repeat and are dear to shuffle. They are used where they lie, each as one copy, so
-they should come from a stored table.
+Equal rows are stored once, with their number of ``COPIES``. The source is read a single time for that. Logistic
+regression, naive Bayes and all metrics work on those counts, which is exact. Models that draw rows or take no
+weights get the examples one by one, in a layout that depends only on the rows.
 """
 
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairsift.functions.draws import DEFAULT_SEED, random_fraction
-from pairsift.operators.balance import ClassCounts, count_classes, undersample
-from pairsift.operators.copies import COPIES, count_copies, even_run, one_row_per_copy, spread_in_runs
-from pairsift.operators.features import FEATURES, FeatureLayout, pick_features
+from pairsift.operators.balance import ClassCounts, count_classes, undersample, undersample_each
+from pairsift.operators.copies import COPIES, COPY_NO, count_copies, even_run, one_row_per_copy, spread_in_runs
+from pairsift.operators.features import FEATURES, FeatureLayout, FeatureRanges, pick_features
 from pairsift.operators.selection import RowOrder
-from pairsift.operators.split import TEST, TRAIN_SHARE, random_side
-from pairsift.runtime import partitions_for
+from pairsift.operators.split import TEST, TRAIN, TRAIN_SHARE, random_side
 from pairsift.sources.store import scratch_table
 from pairsift.spec import LABEL
 
-# A light pass over fewer rows than this takes less time than starting its task.
-MIN_PARTITION_ROWS = 20_000
+# A fit runs hundreds of short jobs, in which starting a task costs as much as thousands of rows. So the
+# number of partitions and their size both grow with the rows: n partitions hold n times this many rows each.
+PARTITION_ROWS_STEP = 5_000
 # A fit caches its input as objects of a few hundred bytes per row, which limits the feature values of a partition.
 MAX_PARTITION_VALUES = 6_000_000
-# Vectors with more entries than this count as long.
-MAX_MERGED_ENTRIES = 32
+# Spark compiles a grouping by up to this many separate columns, but not one by an array of doubles.
+MAX_GROUPING_COLUMNS = 32
 # A fit leaves the cores idle between its many short jobs, which other fits can fill.
 MAX_CONCURRENT_FITS = 9
 QUEUED_TASKS_PER_CORE = 5
 
-_ROLE = "_role"
+_DRAW, _ROLE = "_draw", "_role"
 _FITTING, _VALIDATION = "fitting", "validation"
 
 
@@ -46,43 +45,60 @@ class Examples:
     """``rows`` of ``FEATURES``, label and ``COPIES``: ``stored_rows`` of them, which stand for ``counts`` rows."""
 
     rows: DataFrame
-    merged: bool
     counts: ClassCounts
     stored_rows: int
     squared_copies: float
+    split: Split
+    _laying_out: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @classmethod
     def of(cls, labelled: DataFrame) -> Examples:
         """All of ``labelled``, with nothing held out."""
-        return _divide(labelled, F.lit(_FITTING)).train
+        [whole] = _divide(labelled, F.lit(_FITTING))
+        return whole.train
 
     @cached_property
     def layout(self) -> FeatureLayout:
         return FeatureLayout.of(self.rows)
 
     @property
-    def mean_copies(self) -> int:
-        """The mean number of copies of a stored row, rounded down."""
-        return self.counts.total // self.stored_rows
-
-    def partitions(self, n_rows: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
-        """The number of partitions in which to fit ``n_rows`` of these vectors."""
-        max_rows = MAX_PARTITION_VALUES // len(self.layout.names)
-        return partitions_for(self.rows.sparkSession, n_rows, min_rows, max_rows)
+    def n_partitions(self) -> int:
+        """The partitions of ``one_by_one``. MLlib's draws follow them, so the cluster has no say in their number."""
+        for_memory = math.ceil(self.counts.total * len(self.layout.names) / MAX_PARTITION_VALUES)
+        return max(1, math.isqrt(self.counts.total // PARTITION_ROWS_STEP), for_memory)
 
-    def weighted(self, run_length: int, n_partitions: int) -> DataFrame:
-        """The rows in at most ``n_partitions``, those with more than ``run_length`` copies cut into several."""
-        return spread_in_runs(self.rows, run_length, n_partitions) if self.merged else self.rows.coalesce(n_partitions)
+    def one_by_one(self) -> DataFrame:
+        """``FEATURES`` and label of every single example. The layout is stored once for all fits."""
+        with self._laying_out:
+            return self._one_by_one
 
-    def unweighted(self, n_partitions: int) -> DataFrame:
-        """A row per copy. The copies are made after the shuffle that spreads them."""
-        runs = self.weighted(even_run(self.counts.total, n_partitions), n_partitions)
-        return one_row_per_copy(runs) if self.merged else runs
+    @cached_property
+    def _one_by_one(self) -> DataFrame:
+        runs = spread_in_runs(self.rows, even_run(self.counts.total, self.n_partitions), self.n_partitions)
+        return one_row_per_copy(runs).drop(COPY_NO)
 
     def concurrent_fits(self) -> int:
         """How many fits to run side by side: enough to keep the cores busy, and fewer once each fills them."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(MAX_CONCURRENT_FITS, math.ceil(QUEUED_TASKS_PER_CORE * cores / self.partitions(self.stored_rows)))
+        return min(MAX_CONCURRENT_FITS, math.ceil(QUEUED_TASKS_PER_CORE * cores / min(self.n_partitions, 2 * cores)))
+
+
+@dataclass(frozen=True, eq=False)
+class Draw:
+    """A way to get a balanced split: undersample the rows ``among`` with ``seed``, and divide them by ``side``."""
+
+    seed: int
+    among: Column
+    side: Column
+
+    @classmethod
+    def random(cls, key: Sequence[str], seed: int) -> Draw:
+        """What ``Split.balanced`` draws."""
+        return cls(seed, F.lit(True), random_side(key, seed))
+
+    @classmethod
+    def without_test(cls, among: Column, seed: int) -> Draw:
+        return cls(seed, among, F.lit(TRAIN))
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,20 +106,33 @@ class Split:
     """Examples divided into ``train`` and ``test``, and ``train`` again into ``fitting`` and ``validation``."""
 
     rows: DataFrame
-    merged: bool
     tallies: Sequence[Row]
 
     @classmethod
     def of(cls, labelled: DataFrame, key: Sequence[str], side: Column, seed: int = DEFAULT_SEED) -> Split:
         """Divide by ``side``, and hold out a random fifth of the train side for validation."""
-        for_fitting = random_fraction(key, "validate", seed) < TRAIN_SHARE
-        return _divide(labelled, F.when(side == TEST, TEST).when(for_fitting, _FITTING).otherwise(_VALIDATION))
+        [split] = _divide(labelled, _role(key, side, seed))
+        return split
 
     @classmethod
     def balanced(cls, labelled: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> Split:
         """Undersample and split 80/20, both at random but fixed by ``seed``."""
         return cls.of(undersample(labelled, RowOrder.shuffled(key, seed)), key, random_side(key, seed), seed)
 
+    @classmethod
+    def for_each(cls, labelled: DataFrame, key: Sequence[str], draws: Sequence[Draw]) -> list[Split]:
+        """A balanced split per draw, from as few passes over ``labelled`` as a single one takes."""
+
+        def described(number: int, draw: Draw) -> Column:
+            order = RowOrder.shuffled(key, draw.seed)
+            values = F.lit(number), draw.among, order.place, order.coarse, _role(key, draw.side, draw.seed)
+            return F.struct(*map(Column.alias, values, (_DRAW, "_among", "_place", "_coarse", _ROLE)))
+
+        every_draw = F.inline(F.array(*(described(number, draw) for number, draw in enumerate(draws))))
+        candidates = labelled.select(LABEL, FEATURES, every_draw).where("_among")
+        kept = undersample_each(candidates, RowOrder(F.col("_place"), F.col("_coarse")), _DRAW)
+        return _divide(kept, F.col(_ROLE), len(draws))
+
     @cached_property
     def train(self) -> Examples:
         return self._part(_FITTING, _VALIDATION)
@@ -120,6 +149,11 @@ class Split:
     def test(self) -> Examples:
         return self._part(TEST)
 
+    @cached_property
+    def train_ranges(self) -> FeatureRanges:
+        """What to scale the features by, for all parts alike."""
+        return FeatureRanges.of(self.train.rows)
+
     @property
     def n_rows(self) -> int:
         return sum(tally.negatives + tally.positives for tally in self.tallies)
@@ -134,20 +168,30 @@ class Split:
 
         rows = self.rows.where(f"{_ROLE} IN ({', '.join(map(repr, roles))})").drop(_ROLE)
         counts = ClassCounts(total("negatives"), total("positives"))
-        return Examples(rows, self.merged, counts, total("stored_rows"), total("squared_copies"))
+        return Examples(rows, counts, total("stored_rows"), total("squared_copies"), self)
 
 
-def _divide(labelled: DataFrame, role: Column) -> Split:
-    rows, layout = labelled.select(role.alias(_ROLE), LABEL, FEATURES), FeatureLayout.of(labelled)
-    merged = len(layout.names) <= MAX_MERGED_ENTRIES
-    rows = _store_merged(rows, layout) if merged else rows.withColumn(COPIES, F.expr("1L"))
-    sizes = F.count("*").alias("stored_rows"), F.sum(F.pow(COPIES, 2)).alias("squared_copies")
-    return Split(rows, merged, rows.groupBy(_ROLE).agg(*count_classes(copies=COPIES), *sizes).collect())
+def _role(key: Sequence[str], side: Column, seed: int) -> Column:
+    for_fitting = random_fraction(key, "validate", seed) < TRAIN_SHARE
+    return F.when(side == TEST, TEST).when(for_fitting, _FITTING).otherwise(_VALIDATION)
 
 
-def _store_merged(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
-    # Spark compiles a grouping by separate columns, but not one by an array of doubles.
-    entries = {f"_entry_{slot}": F.expr(f"{FEATURES}[{slot}]") for slot in range(len(layout.names))}
-    counted = count_copies(rows.withColumns(entries).drop(FEATURES))
-    vectors = counted.select(_ROLE, LABEL, COPIES, layout.describe(F.array(*entries)))
-    return scratch_table(vectors.sortWithinPartitions(F.xxhash64(*vectors.columns)), "examples")
+def _divide(labelled: DataFrame, role: Column, n_draws: int = 1) -> list[Split]:
+    """Store the merged rows of all draws together, and return a split for each."""
+    draw = F.col(_DRAW) if n_draws > 1 else F.lit(0)
+    rows = _store_merged(labelled.select(draw.alias(_DRAW), role.alias(_ROLE), LABEL, FEATURES))
+    sizes = F.count("*").alias("stored_rows"), F.sum(F.pow(COPIES, 2)).alias("squared_copies")
+    tallies = rows.groupBy(_DRAW, _ROLE).agg(*count_classes(copies=COPIES), *sizes).collect()
+    return [
+        Split(rows.where(F.col(_DRAW) == number).drop(_DRAW), [tally for tally in tallies if tally[_DRAW] == number])
+        for number in range(n_draws)
+    ]
+
+
+def _store_merged(rows: DataFrame) -> DataFrame:
+    layout, vector = FeatureLayout.of(rows), F.col(FEATURES)
+    if len(layout.names) <= MAX_GROUPING_COLUMNS:
+        entries = {f"_entry_{slot}": F.expr(f"{FEATURES}[{slot}]") for slot in range(len(layout.names))}
+        rows, vector = rows.withColumns(entries).drop(FEATURES), F.array(*entries)
+    vectors = count_copies(rows).select(_DRAW, _ROLE, LABEL, COPIES, layout.describe(vector))
+    return scratch_table(vectors.sortWithinPartitions(_DRAW, F.xxhash64(*vectors.columns)), "examples")

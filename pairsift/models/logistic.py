@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import constant, double, sum_of
-from pairsift.functions.metrics import probability_from
-from pairsift.models.base import Classifier, Model
+from pairsift.models.base import Classifier, Model, Scores
 from pairsift.models.examples import Examples
 from pairsift.models.mllib import fit_mllib
 from pairsift.operators.copies import COPIES
 from pairsift.operators.features import FEATURES
-from pairsift.spec import PROBABILITY
 
 # A longer sum is a loop, because written out it would be too large for the JVM to compile.
 MAX_WRITTEN_TERMS = 48
@@ -37,8 +35,8 @@ class LogisticModel(Model):
         terms = F.zip_with(FEATURES, constant(list(self.weights), "array<double>"), lambda value, by: value * by)
         return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
 
-    def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
-        return frame.withColumn(output, probability_from(self.log_odds()))
+    def scores(self, frame: DataFrame) -> Scores:
+        return Scores.from_log_odds(frame, self.log_odds())
 
 
 @dataclass(frozen=True)

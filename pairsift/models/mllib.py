@@ -2,69 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+import uuid
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import classification
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.models.base import Model
+from pairsift.models.base import Model, Scores
 from pairsift.operators.features import FEATURES, FeatureLayout
 from pairsift.runtime import shared_folder
-from pairsift.spec import LABEL, PROBABILITY
+from pairsift.spec import LABEL
 
-_VECTOR, _PROBABILITIES = "_vector", "_probabilities"
+VECTOR = "_vector"
 # Declaring the two classes saves MLlib a pass over the labels.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def pooled_features(pooled: Mapping[int, int]) -> Column:
-    """``FEATURES`` with each slot in ``pooled`` cut to that many categories, the rarest counting as the last."""
-    if not pooled:
-        return F.col(FEATURES)
-    pieces, start = [], 0
-    for slot, arity in sorted(pooled.items()):
-        pieces += [f"slice({FEATURES}, {start + 1}, {slot - start})", f"array(least({FEATURES}[{slot}], {arity - 1}))"]
-        start = slot + 1
-    return F.expr(f"concat({', '.join(pieces)}, slice({FEATURES}, {start + 1}, size({FEATURES})))")
-
-
-def fit_mllib(
-    estimator: ProbabilisticClassifier, rows: DataFrame, pooled: Mapping[int, int] | None = None
-) -> ProbabilisticClassificationModel:
-    """Fit on labelled vectors. The model is set to add nothing but its class probabilities."""
-    pooled, layout = pooled or {}, FeatureLayout.of(rows)
-    described = replace(layout, arities={**layout.arities, **pooled}).metadata()
+def fit_mllib(estimator: ProbabilisticClassifier, rows: DataFrame) -> ProbabilisticClassificationModel:
+    """Fit on labelled vectors. The model's output columns have names of their own, so many models can share a frame."""
     prepared = rows.select(
-        array_to_vector(pooled_features(pooled)).alias(_VECTOR, metadata=described),
+        array_to_vector(F.col(FEATURES)).alias(VECTOR, metadata=FeatureLayout.of(rows).metadata()),
         F.col(LABEL).cast("double").alias(LABEL, metadata=_BINARY),
         *rows.drop(FEATURES, LABEL).columns,
     )
     # MLlib cuts the lineage of long fits only if the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    fitted = estimator.setFeaturesCol(_VECTOR).setLabelCol(LABEL).fit(prepared)
-    return fitted.setProbabilityCol(_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
+    fitted, own = estimator.setFeaturesCol(VECTOR).setLabelCol(LABEL).fit(prepared), uuid.uuid4().hex[:12]
+    return fitted.setProbabilityCol(f"_probabilities_{own}").setRawPredictionCol(f"_raw_{own}").setPredictionCol("")
+
+
+def with_vector(frame: DataFrame) -> DataFrame:
+    """Add ``VECTOR``, the features in MLlib's form, unless another model has done so."""
+    return frame if VECTOR in frame.columns else frame.withColumn(VECTOR, array_to_vector(F.col(FEATURES)))
 
 
 @dataclass(frozen=True, eq=False)
 class MllibModel(Model):
-    """A model from ``fit_mllib``, and the categories that were ``pooled`` to fit it."""
+    """A model from ``fit_mllib``."""
 
     fitted: ProbabilisticClassificationModel
-    pooled: Mapping[int, int] = field(default_factory=dict)
 
-    def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
-        scored = self.fitted.transform(frame.withColumn(_VECTOR, array_to_vector(pooled_features(self.pooled))))
-        return scored.withColumn(output, vector_to_array(F.col(_PROBABILITIES))[1]).drop(_VECTOR, _PROBABILITIES)
+    def scores(self, frame: DataFrame) -> Scores:
+        names = self.fitted.getProbabilityCol(), self.fitted.getRawPredictionCol()
+        scored = frame if names[0] in frame.columns else self.fitted.transform(with_vector(frame))
+        probabilities, raw = (vector_to_array(F.col(name)) for name in names)
+        return Scores(scored, probabilities[1], raw[1] - raw[0])
 
     def store(self, folder: str) -> dict[str, Any]:
         self.fitted.save(f"{folder}/mllib")
-        return {"type": type(self.fitted).__name__, "pooled": list(self.pooled.items())}
+        return {"type": type(self.fitted).__name__}
 
     @classmethod
     def restore(cls, folder: str, details: dict[str, Any]) -> MllibModel:
-        return cls(getattr(classification, details["type"]).load(f"{folder}/mllib"), dict(details["pooled"]))
+        return cls(getattr(classification, details["type"]).load(f"{folder}/mllib"))

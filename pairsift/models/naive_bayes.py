@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import double, sum_of
-from pairsift.functions.metrics import probability_from
-from pairsift.models.base import Classifier, Model
+from pairsift.models.base import Classifier, Model, Scores, Untrained
 from pairsift.models.examples import Examples
 from pairsift.operators.copies import COPIES
-from pairsift.operators.features import FEATURES, FeatureLayout
-from pairsift.spec import LABEL, PROBABILITY
+from pairsift.operators.features import FEATURES, FeatureRanges
+from pairsift.spec import LABEL
 
 
 def _scaled(lows: Sequence[float | None], highs: Sequence[float | None]) -> list[str]:
@@ -43,11 +42,15 @@ class NaiveBayesModel(Model):
     smoothing: float = 1.0
 
     @classmethod
-    def fit(cls, labelled: DataFrame, smoothing: float = 1.0, copies: str | None = None) -> NaiveBayesModel:
-        """Fit on labelled vectors, each counting once or ``copies`` times. An absent class has counts of 0."""
-        entries = [F.expr(f"{FEATURES}[{slot}]") for slot in range(len(FeatureLayout.of(labelled).names))]
-        lows, highs = labelled.agg(F.array(*map(F.min, entries)), F.array(*map(F.max, entries))).first()
-        class_rows, class_sums = [0, 0], [[0.0] * len(entries), [0.0] * len(entries)]
+    def fit(
+        cls, labelled: DataFrame, smoothing: float = 1.0, copies: str | None = None, ranges: FeatureRanges | None = None
+    ) -> NaiveBayesModel:
+        """Fit on labelled vectors, each counting once or ``copies`` times, scaled by ``ranges`` or else their own.
+
+        An absent class has counts of 0.
+        """
+        lows, highs = ranges or FeatureRanges.of(labelled)
+        class_rows, class_sums = [0, 0], [[0.0] * len(lows), [0.0] * len(lows)]
         totals = (F.expr(f"sum({amount} * {copies or 1})") for amount in ["1L", *_scaled(lows, highs)])
         for label, n_rows, *sums in labelled.groupBy(LABEL).agg(*totals).collect():
             class_rows[label], class_sums[label] = n_rows, sums
@@ -69,15 +72,15 @@ class NaiveBayesModel(Model):
         sums = self.class_sums[label]
         return [_log_share(part, sum(sums), len(sums), self.smoothing) for part in sums]
 
-    def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
+    def scores(self, frame: DataFrame) -> Scores:
         if not self.labels:
-            return frame.withColumn(output, F.lit(None).cast("double"))
+            return Untrained().scores(frame)
         terms = [double(self.log_prior(1) - self.log_prior(0))]
         for entry, for_0, for_1 in zip(_scaled(self.lows, self.highs), self.log_weights(0), self.log_weights(1)):
             if for_0 != for_1:
                 # Without smoothing a weight can be 0, and 0 to the power of 0 is 1.
                 terms.append(f"nanvl({entry} * {double(for_1 - for_0)}, 0D)")
-        return frame.withColumn(output, probability_from(F.expr(f"nanvl({sum_of(terms)}, 0D)")))
+        return Scores.from_log_odds(frame, F.expr(f"nanvl({sum_of(terms)}, 0D)"))
 
 
 def _log_share(part: float, total: float, n_parts: int, smoothing: float) -> float:
@@ -86,12 +89,12 @@ def _log_share(part: float, total: float, n_parts: int, smoothing: float) -> flo
 
 @dataclass(frozen=True)
 class NaiveBayes(Classifier):
-    """Multinomial naive Bayes; ``smoothing`` is added to every count and sum."""
+    """Multinomial naive Bayes, scaled by the ranges of all train rows. ``smoothing`` is added to each count and sum."""
 
     smoothing: float = 1.0
 
     def _fit(self, examples: Examples) -> Model:
-        return NaiveBayesModel.fit(examples.rows, self.smoothing, COPIES)
+        return NaiveBayesModel.fit(examples.rows, self.smoothing, COPIES, examples.split.train_ranges)
 
     def covered_by(self, settings: Sequence[Classifier]) -> Classifier:
         """The sums do not depend on the smoothing."""

@@ -11,6 +11,9 @@ from pairsift.models.base import Classifier, Model
 from pairsift.models.examples import Examples
 from pairsift.models.mllib import MllibModel, fit_mllib
 
+# Rows are stacked into matrices of this many. MLlib weighs a partition's last, shorter block like a full one.
+BLOCK_ROWS = 256
+
 
 @dataclass(frozen=True)
 class Perceptron(Classifier):
@@ -24,14 +27,10 @@ class Perceptron(Classifier):
         return [n_features, *self.hidden, 2]
 
     def _fit(self, examples: Examples) -> Model:
-        n_partitions = examples.partitions(examples.counts.total)
-        # Large blocks are faster, but MLlib weighs a partition's last, short block like a full one.
-        block_size = min(max(examples.counts.total // (64 * n_partitions), 128), 1024)
         estimator = MultilayerPerceptronClassifier(
             layers=self.layers(len(examples.layout.names)),
             maxIter=self.max_iterations,
             seed=self.seed,
-            blockSize=block_size,
+            blockSize=BLOCK_ROWS,
         )
-        # MLlib's perceptron takes no row weights.
-        return MllibModel(fit_mllib(estimator, examples.unweighted(n_partitions)))
+        return MllibModel(fit_mllib(estimator, examples.one_by_one()))

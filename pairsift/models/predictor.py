@@ -7,16 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import all_of
 from pairsift.models.base import Model, Untrained, predicted_class
 from pairsift.models.logistic import LogisticModel
 from pairsift.models.mllib import MllibModel
 from pairsift.models.naive_bayes import NaiveBayesModel
 from pairsift.models.trees import BoostedModel, ForestModel
 from pairsift.operators.category_index import CategoryIndex
-from pairsift.operators.features import FEATURES, FeatureLayout, has_all_features, with_features
+from pairsift.operators.features import FEATURES, has_all_features, has_known_categories, with_features
 from pairsift.sources.files import read_json, write_json
-from pairsift.spec import PROBABILITY, FeatureSpec
+from pairsift.spec import PROBABILITY, RAW_SCORE, FeatureSpec
 
 _MODEL_KINDS = {
     kind.__name__: kind for kind in (BoostedModel, ForestModel, LogisticModel, MllibModel, NaiveBayesModel, Untrained)
@@ -31,20 +30,20 @@ class Predictor:
     index: CategoryIndex
     model: Model
 
-    def predict(self, frame: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction``.
+    def predict(self, frame: DataFrame, with_margin: bool = False) -> DataFrame:
+        """Add ``probability`` and ``prediction``, and ``with_margin`` also the model's ``raw_score``.
 
-        Both are null for a row with a null, NaN or infinite feature, or with a category the index lacks.
+        All are null for a row with a null, NaN or infinite feature, or with a category the index lacks.
         """
         vectors = with_features(frame, self.spec, self.index)
-        known = all_of(f"{FEATURES}[{slot}] IS NOT NULL" for slot in FeatureLayout.of(vectors).arities)
-        flagged = vectors.withColumn("_complete", has_all_features(self.spec) & known)
+        flagged = vectors.withColumn("_complete", has_all_features(self.spec) & has_known_categories(vectors))
         is_complete = F.col("_complete")
         # Incomplete rows go through the model as zeros, which saves a second scan to set them apart.
         zeros = F.array_repeat(F.lit(0.0), len(self.spec.attributes))
-        scored = self.model.score(flagged.withColumn(FEATURES, F.when(is_complete, F.col(FEATURES)).otherwise(zeros)))
-        masked = scored.select(*frame.columns, F.when(is_complete, F.col(PROBABILITY)).alias(PROBABILITY))
-        return masked.select("*", predicted_class())
+        found = self.model.scores(flagged.withColumn(FEATURES, F.when(is_complete, F.col(FEATURES)).otherwise(zeros)))
+        scores = ({RAW_SCORE: found.margin} if with_margin else {}) | {PROBABILITY: found.probability}
+        masked = (F.when(is_complete, score).alias(name) for name, score in scores.items())
+        return found.frame.select(*frame.columns, *masked).select("*", predicted_class())
 
     def save(self, folder: str) -> None:
         """Write to a new folder. The description comes last, so a half-written model cannot be loaded."""

@@ -1,160 +1,111 @@
-"""Random forests and gradient-boosted trees. Both treat a category as unordered."""
+"""MLlib's random forests and gradient-boosted trees. Both see every example and treat every category as its own."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import chain
-from typing import Any
 
-import numpy as np
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier, ProbabilisticClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import double, sum_of
 from pairsift.functions.draws import DEFAULT_SEED
-from pairsift.functions.metrics import probability_from
-from pairsift.models import tree_nodes
-from pairsift.models.base import Classifier, Model, Scorer
+from pairsift.models.base import Classifier, Model, Scorer, Scores
 from pairsift.models.examples import Examples
-from pairsift.models.mllib import MllibModel, fit_mllib, pooled_features
-from pairsift.operators.copies import COPIES
-from pairsift.runtime import concurrently
-from pairsift.spec import PROBABILITY
+from pairsift.models.mllib import VECTOR, MllibModel, fit_mllib, with_vector
+from pairsift.operators.features import FEATURES
+from pairsift.spec import LABEL
 
 TREE_BINS = 32
-# Trees keep statistics per node and category. Beyond this many, the rarest categories count as one.
-MAX_TREE_CATEGORIES = 256
+# MLlib has 256 MB for the statistics of the nodes that it splits together, and a node needs 32 bytes per category.
+MAX_CATEGORIES = (256 << 20) // 32
 # From this depth on, sending the trees grown so far to every task costs more than avoiding it.
 DEEP = 9
-# A task pays for every node of every tree, so it needs this many rows per leaf to be worth starting.
-MIN_ROWS_PER_LEAF = 10
-MIN_GROVE_TREES = 5
-# In boosting, a row weighs at most this many times the mean.
-MAX_WEIGHT_RATIO = 32
-# MLlib seeds a partition with the seed plus its number, so the seeds of groves lie further apart than that.
-_GROVE_SEED_STEP = 1 << 32
-
-
-def _fit_ensemble(
-    kind: type[MllibModel], estimator: RandomForestClassifier | GBTClassifier, examples: Examples, rows: DataFrame
-) -> MllibModel:
-    """MLlib needs a bin for every category, and at least as many rows as bins."""
-    limit = min(MAX_TREE_CATEGORIES, examples.stored_rows)
-    arities = examples.layout.arities
-    bins = max([TREE_BINS, *(min(arity, limit) for arity in arities.values())])
-    pooled = {slot: limit for slot, arity in arities.items() if arity > limit}
-    return kind(fit_mllib(estimator.setMaxBins(bins), rows, pooled), pooled)
 
-
-@dataclass(frozen=True, eq=False)
-class _EnsemblePart(Scorer):
-    probability: Column
-
-    def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
-        return frame.withColumn(output, self.probability)
+_WEIGHT = "_weight"
 
 
-@dataclass(frozen=True, eq=False)
-class ForestModel(Model):
-    """A forest whose trees were grown in one or more ``groves``, each an MLlib forest of its own."""
+def _fit_trees(
+    estimator: RandomForestClassifier | GBTClassifier, examples: Examples
+) -> ProbabilisticClassificationModel:
+    """Fit with a bin for every category."""
+    layout, rows = examples.layout, examples.one_by_one()
+    for slot, arity in layout.arities.items():
+        if arity > MAX_CATEGORIES:
+            raise ValueError(f"{layout.names[slot]} has {arity} categories; tree models take {MAX_CATEGORIES} at most")
+    most_categories = max(layout.arities.values(), default=0)
 
-    groves: Sequence[MllibModel]
-    _votes_by_depth: dict[int, Column] = field(default_factory=dict, init=False, repr=False)
+    if most_categories > examples.counts.total:
+        # MLlib insists on as many rows as categories. Rows without weight satisfy it, and cannot make up a node.
+        n_missing = most_categories - examples.counts.total
+        filler = rows.orderBy(FEATURES, LABEL).limit(1)
+        filler = filler.withColumn(_WEIGHT, F.explode(F.array_repeat(F.lit(0.0), n_missing)))
+        rows = rows.withColumn(_WEIGHT, F.lit(1.0)).union(filler)
+        estimator.setWeightCol(_WEIGHT).setMinWeightFractionPerNode(0.5 / most_categories)
+    return fit_mllib(estimator.setMaxBins(max(TREE_BINS, most_categories)), rows)
 
-    @cached_property
-    def _tree_shares(self) -> list[float]:
-        sizes = [grove.fitted.getNumTrees for grove in self.groves]
-        return [size / sum(sizes) for size in sizes]
 
-    @cached_property
-    def _trees(self) -> list[tree_nodes.Tree]:
-        spark = SparkSession.active()
-        return list(chain(*concurrently(spark, lambda grove: tree_nodes.read_trees(spark, grove.fitted), self.groves)))
+class ForestModel(MllibModel):
+    """A random forest. Its margin is its votes for label 1 less those for label 0."""
 
     @property
     def importances(self) -> list[float]:
         """Each feature's share of the impurity reduction; all 0 if no tree splits."""
-        shares = np.dot(self._tree_shares, [grove.fitted.featureImportances.toArray() for grove in self.groves])
-        return (shares / (shares.sum() or 1.0)).tolist()
-
-    def score(self, frame: DataFrame, output: str = PROBABILITY) -> DataFrame:
-        votes = [f"_grove_{grove_no}" for grove_no in range(len(self.groves))]
-        for grove, vote in zip(self.groves, votes):
-            frame = grove.score(frame, vote)
-        mean = sum_of([f"{vote} * {double(share)}" for vote, share in zip(votes, self._tree_shares)])
-        return frame.withColumn(output, F.expr(f"least({mean}, 1D)")).drop(*votes)
-
-    def smaller(self, num_trees: int, max_depth: int) -> Scorer:
-        """The forest made of the first trees, each cut at ``max_depth``. Forests of one depth are scored together."""
-        if max_depth not in self._votes_by_depth:
-            trees = [tree_nodes.cut(tree, max_depth) for tree in self._trees]
-            features, weights = pooled_features(self.groves[0].pooled), [1.0] * len(trees)
-            self._votes_by_depth[max_depth] = tree_nodes.running_leaf_sums(features, trees, "positive_share", weights)
-        return _EnsemblePart(self._votes_by_depth[max_depth][num_trees - 1] / num_trees)
-
-    def store(self, folder: str) -> dict[str, Any]:
-        return {"groves": [grove.store(f"{folder}/grove-{no}") for no, grove in enumerate(self.groves)]}
-
-    @classmethod
-    def restore(cls, folder: str, details: dict[str, Any]) -> ForestModel:
-        return cls([MllibModel.restore(f"{folder}/grove-{no}", grove) for no, grove in enumerate(details["groves"])])
+        return self.fitted.featureImportances.toArray().tolist()
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """A random forest. Its probability is the mean share of label 1 in the leaves that a row reaches.
-
-    Its bootstrap samples draw runs of equal rows as long as the mean number of copies. While that is below
-    two, they draw single rows as usual; above it, the cost follows the distinct rows and not all of them.
-    """
+    """A random forest. Its probability is the mean share of label 1 in the leaves that a row reaches."""
 
     num_trees: int
     max_depth: int
     seed: int = DEFAULT_SEED
 
     def _fit(self, examples: Examples) -> Model:
-        """Share the rows among the cores, and the trees as well where the rows are too few for that."""
-        spark = examples.rows.sparkSession
-        n_partitions = examples.partitions(examples.stored_rows, min_rows=MIN_ROWS_PER_LEAF << self.max_depth)
-        n_groves = max(min(spark.sparkContext.defaultParallelism // n_partitions, self.num_trees // MIN_GROVE_TREES), 1)
-        rows = examples.weighted(examples.mean_copies, n_partitions)
-
-        def grow(grove_no: int) -> MllibModel:
-            estimator = RandomForestClassifier(
-                numTrees=len(range(grove_no, self.num_trees, n_groves)),
-                maxDepth=self.max_depth,
-                seed=self.seed + grove_no * _GROVE_SEED_STEP,
-                weightCol=COPIES,
-                cacheNodeIds=self.max_depth >= DEEP,
-            )
-            return _fit_ensemble(MllibModel, estimator, examples, rows)
-
-        return ForestModel(concurrently(spark, grow, range(n_groves)))
-
-    def covered_by(self, settings: Sequence[Classifier]) -> Classifier:
-        """Trees grow independently and level by level, so the largest forest holds all smaller ones."""
-        alike = (other for other in settings if isinstance(other, Forest) and other.seed == self.seed)
-        larger = (other for other in alike if other.num_trees >= self.num_trees and other.max_depth >= self.max_depth)
-        return max([self, *larger], key=lambda forest: (forest.num_trees, forest.max_depth))
-
-    def taken_from(self, model: Model) -> Scorer:
-        return model.smaller(self.num_trees, self.max_depth) if isinstance(model, ForestModel) else model
+        estimator = RandomForestClassifier(
+            numTrees=self.num_trees, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=self.max_depth >= DEEP
+        )
+        return ForestModel(_fit_trees(estimator, examples))
 
 
+@dataclass(frozen=True, eq=False)
 class BoostedModel(MllibModel):
     """Gradient-boosted trees, which can also score as they stood after fewer steps."""
 
+    # Applying a tree writes its parameters to the JVM, which two threads must not do at once.
+    _applying: threading.Lock = field(default_factory=threading.Lock, repr=False)
+
     @cached_property
-    def _margins(self) -> Column:
-        trees, weights = tree_nodes.read_trees(SparkSession.active(), self.fitted), list(self.fitted.treeWeights)
-        return tree_nodes.running_leaf_sums(pooled_features(self.pooled), trees, "prediction", weights)
+    def _weighted_trees(self) -> list[tuple[DecisionTreeRegressionModel, float]]:
+        stem = self.fitted.getRawPredictionCol()
+        trees = (tree.setPredictionCol(f"{stem}_{step}") for step, tree in enumerate(self.fitted.trees))
+        return [(tree.setFeaturesCol(VECTOR), weight) for tree, weight in zip(trees, self.fitted.treeWeights)]
+
+    def scores_after(self, n_steps: int, frame: DataFrame) -> Scores:
+        """The scores of the first trees. Each tree is a column, which runs of all lengths share."""
+        steps, present = self._weighted_trees[:n_steps], set(frame.columns)
+        frame = with_vector(frame)
+        with self._applying:
+            for tree, _ in steps:
+                if tree.getPredictionCol() not in present:
+                    frame = tree.transform(frame)
+        # The weighted sum of the trees is half the log-odds.
+        half = sum_of([f"{tree.getPredictionCol()} * {double(weight)}" for tree, weight in steps])
+        return Scores.from_log_odds(frame, 2 * F.expr(half))
+
+
+@dataclass(frozen=True, eq=False)
+class _FirstTrees(Scorer):
+    model: BoostedModel
+    n_steps: int
 
-    def first_trees(self, count: int) -> Scorer:
-        """The model after ``count`` boosting steps. MLlib's margin is half the log-odds."""
-        return _EnsemblePart(probability_from(2 * self._margins[count - 1]))
+    def scores(self, frame: DataFrame) -> Scores:
+        return self.model.scores_after(self.n_steps, frame)
 
 
 @dataclass(frozen=True)
@@ -172,12 +123,9 @@ class Boosted(Classifier):
             maxDepth=self.max_depth,
             seed=self.seed,
             stepSize=self.step,
-            weightCol=COPIES,
             checkpointInterval=2 if self.max_depth >= DEEP else 10,
         )
-        # MLlib places its bins by a sample of the rows, which must not miss a very heavy one.
-        rows = examples.weighted(MAX_WEIGHT_RATIO * examples.mean_copies, examples.partitions(examples.stored_rows))
-        return _fit_ensemble(BoostedModel, estimator, examples, rows)
+        return BoostedModel(_fit_trees(estimator, examples))
 
     def covered_by(self, settings: Sequence[Classifier]) -> Classifier:
         """Boosting only ever adds trees, so the longest run holds all shorter ones."""
@@ -186,4 +134,4 @@ class Boosted(Classifier):
         return max([self, *alike], key=lambda setting: setting.num_rounds)
 
     def taken_from(self, model: Model) -> Scorer:
-        return model.first_trees(self.num_rounds) if isinstance(model, BoostedModel) else model
+        return _FirstTrees(model, self.num_rounds) if isinstance(model, BoostedModel) else model

@@ -19,7 +19,7 @@ from pairsift.models.searches import Search
 from pairsift.operators.copies import COPIES
 from pairsift.operators.evaluation import scorecard
 from pairsift.runtime import concurrently, durable
-from pairsift.spec import LABEL, PREDICTION, PROBABILITY
+from pairsift.spec import LABEL, PREDICTION, PROBABILITY, RAW_SCORE
 
 log = logging.getLogger(__name__)
 
@@ -101,24 +101,33 @@ def fit_and_test(classifier: Classifier, splits: Sequence[Split]) -> list[Qualit
     return concurrently(splits[0].rows.sparkSession, lambda case: evaluate(*case), cases)
 
 
-def score_side_by_side(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` and ``SCORES``, an array of every scorer's probability, from one pass over the rows."""
-    outputs = [f"_probability_{model_no}" for model_no in range(len(scorers))]
-    for scorer, output in zip(scorers, outputs):
-        rows = scorer.score(rows, output)
-    return rows.select(*keep, F.array(*outputs).alias(SCORES))
+def score_side_by_side(
+    scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str], with_margin: bool = False
+) -> DataFrame:
+    """``keep`` and ``SCORES``, an array of every scorer's probability, from one pass over the rows.
+
+    ``with_margin``, ``RAW_SCORE`` is an array of their margins.
+    """
+    probabilities, margins = [], []
+    for scorer in scorers:
+        rows, probability, margin = scorer.scores(rows)
+        probabilities.append(probability)
+        margins.append(margin)
+    arrays = {SCORES: probabilities} | ({RAW_SCORE: margins} if with_margin else {})
+    return rows.select(*keep, *(F.array(*values).alias(name) for name, values in arrays.items()))
 
 
 def _row_per_scorer(scores: DataFrame) -> DataFrame:
     return scores.select("*", F.posexplode(SCORES).alias(MODEL_NO, PROBABILITY)).drop(SCORES)
 
 
-def score_all(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep``, ``MODEL_NO`` (the place in ``scorers``) and the probability, per row and scorer, in one pass.
+def score_all(scorers: Sequence[Scorer], rows: DataFrame, keep: Sequence[str], with_margin: bool = False) -> DataFrame:
+    """``keep``, ``MODEL_NO`` (the place in ``scorers``) and the scores, per row and scorer, in one pass.
 
     The scores are stored at once. Otherwise every later stage would ship the models to its tasks again.
     """
-    return _row_per_scorer(durable(score_side_by_side(scorers, rows, keep)))
+    scores = _row_per_scorer(durable(score_side_by_side(scorers, rows, keep, with_margin)))
+    return scores.withColumn(RAW_SCORE, F.col(RAW_SCORE)[F.col(MODEL_NO)]) if with_margin else scores
 
 
 def evaluate_all(scorers: Sequence[Scorer], examples: Examples) -> list[Quality]:

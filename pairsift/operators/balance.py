@@ -6,6 +6,7 @@ label; applying it is a filter, so the rows themselves are never shuffled or sor
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairsift.functions.draws import DEFAULT_SEED, random_fraction
 from pairsift.functions.metrics import count_where
-from pairsift.operators.selection import Bucket, RowOrder, bucket_counts, nth_place
+from pairsift.operators.selection import Bucket, RowOrder, bucket_counts, nth_place, nth_places
 from pairsift.spec import LABEL
 
 IS_LABELLED = f"{LABEL} IN (0, 1)"
@@ -114,3 +115,23 @@ def thinned_sample(frame: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEE
 def undersample(frame: DataFrame, order: RowOrder) -> DataFrame:
     """The rows of the ``exact_sample``: equally many of both classes, and none if a class is absent."""
     return frame.where(exact_sample(frame, order).kept)
+
+
+def undersample_each(frame: DataFrame, order: RowOrder, group: str) -> DataFrame:
+    """``undersample`` within each of a few non-null values of ``group``, in the passes that one would take."""
+    buckets: dict[object, tuple[list[Bucket], list[Bucket]]] = defaultdict(lambda: ([], []))
+    for value, label, *bucket in bucket_counts(frame.where(IS_LABELLED), order, [group, LABEL]).collect():
+        buckets[value][label].append(Bucket(*bucket))
+
+    wanted, in_majority = {}, F.lit(False)
+    for value, by_label in buckets.items():
+        counts = ClassCounts(*(sum(bucket.n_rows for bucket in own) for own in by_label))
+        if counts.minority_size:
+            majority_label = 1 - counts.minority_label
+            wanted[value] = counts.minority_size, by_label[majority_label]
+            in_majority |= (F.col(group) == value) & (F.col(LABEL) == majority_label)
+
+    kept = F.lit(False)
+    for value, last_kept in nth_places(frame.where(in_majority), order, group, wanted).items():
+        kept |= (F.col(group) == value) & (~in_majority | (order.place <= last_kept))
+    return frame.where(F.expr(IS_LABELLED) & kept)

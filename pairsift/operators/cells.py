@@ -29,19 +29,21 @@ NO_LABEL = 2
 
 @dataclass(frozen=True)
 class Cells:
-    """A batch of accepted lines. Field ``slot`` of ``rows[i]`` is ``texts[codes[i, slot]]``, null if unknown."""
+    """A batch of lines. Field ``slot`` of the accepted ``rows[i]`` is ``texts[codes[i, slot]]``, null if unknown."""
 
     rows: pa.RecordBatch
     codes: np.ndarray
     texts: pa.Array
+    rejected: pa.RecordBatch
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, n_fields: int) -> Cells:
-        rows = batch.filter(pc.equal(pc.count_substring(batch["line"], SEPARATOR), n_fields - 1))
+        accepted = pc.equal(pc.count_substring(batch["line"], SEPARATOR), n_fields - 1).fill_null(False)
+        rows, rejected = batch.filter(accepted), batch.filter(pc.invert(accepted))
         fields = pc.split_pattern(rows["line"], SEPARATOR).flatten().dictionary_encode()
         trimmed = pc.ascii_trim(fields.dictionary, " ")
         texts = pc.if_else(pc.is_in(trimmed, pa.array(UNKNOWN)), None, trimmed)
-        return cls(rows, fields.indices.to_numpy().reshape(rows.num_rows, n_fields), texts)
+        return cls(rows, fields.indices.to_numpy().reshape(rows.num_rows, n_fields), texts, rejected)
 
     def numbers(self) -> np.ndarray:
         """Each of ``texts`` as a double; NaN unless it is a finite decimal."""
@@ -60,13 +62,24 @@ class Cells:
 
 
 def map_cells(
-    lines: DataFrame, n_fields: int, work: Callable[[Cells], Sequence[pa.Array]], schema: StructType
+    lines: DataFrame,
+    n_fields: int,
+    work: Callable[[Cells], Sequence[pa.Array]],
+    schema: str | StructType,
+    otherwise: Callable[[pa.RecordBatch], Sequence[pa.Array]] | None = None,
 ) -> DataFrame:
-    """The columns that ``work`` makes of every batch of the lines that have ``n_fields``. Nothing is shuffled."""
-    arrow_schema = to_arrow_schema(schema)
+    """The columns that ``work`` makes of every batch of the lines that have ``n_fields``. Nothing is shuffled.
+
+    The other lines are left out, unless ``otherwise`` makes the same columns of them.
+    """
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(struct)
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(work(Cells.of(batch, n_fields)), schema=arrow_schema)
+            cells = Cells.of(batch, n_fields)
+            yield pa.RecordBatch.from_arrays(work(cells), schema=arrow_schema)
+            if otherwise:
+                yield pa.RecordBatch.from_arrays(otherwise(cells.rejected), schema=arrow_schema)
 
-    return lines.mapInArrow(each_batch, schema)
+    return lines.mapInArrow(each_batch, struct)

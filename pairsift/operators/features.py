@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +49,28 @@ class FeatureLayout:
         return vector.alias(FEATURES, metadata=self.metadata())
 
 
+class FeatureRanges(NamedTuple):
+    """The least and the greatest value of each entry of the vectors; None if there are no rows."""
+
+    lows: Sequence[float | None]
+    highs: Sequence[float | None]
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> FeatureRanges:
+        entries = [F.expr(f"{FEATURES}[{slot}]") for slot in range(len(FeatureLayout.of(frame).names))]
+        return cls(*frame.agg(F.array(*map(F.min, entries)), F.array(*map(F.max, entries))).first())
+
+
 def has_all_features(spec: FeatureSpec) -> Column:
     """True if no feature is null, NaN or infinite. Never null."""
     return all_of([*(f"{quoted(column)} IS NOT NULL" for column in spec.columns), *map(finite, spec.numeric_columns)])
 
 
+def has_known_categories(vectors: DataFrame) -> Column:
+    """For the result of ``with_features``: true if the index knows all categories of the row. Never null."""
+    return all_of(f"{FEATURES}[{slot}] IS NOT NULL" for slot in FeatureLayout.of(vectors).arities)
+
+
 def is_usable(spec: FeatureSpec) -> Column:
     """True for the rows that a model can be trained on. Never null."""
     return F.expr(f"{LABEL} IS NOT NULL AND {IS_LABELLED}") & has_all_features(spec)

@@ -36,11 +36,6 @@ def accepted_fields(lines: DataFrame, header: Header, keep: Sequence[str] = ())
     return split.where(F.array_size(FIELDS) == len(header))
 
 
-def rejected_lines(lines: DataFrame, header: Header) -> DataFrame:
-    """The lines that are not accepted, null ones included, with their ``n_fields``."""
-    return lines.where(~has_fields("line", len(header))).withColumn("n_fields", count_fields("line"))
-
-
 def parse_features(lines: DataFrame, header: Header, spec: FeatureSpec, keep_text: bool = False) -> DataFrame:
     """Add to every line the columns of ``spec``, the label, and the flags ``ACCEPTED`` and ``HAS_CLASS``.
 

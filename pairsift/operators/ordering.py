@@ -81,3 +81,19 @@ def _carries(sliced: DataFrame, groups: Sequence[str], names: Iterable[str]) ->
 def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Add the bigint column ``name`` that numbers the rows of each group from 1."""
     return running_totals(frame, groups, order, {name: F.lit(1)}).drop(f"{name}_total")
+
+
+def quantile_edges(counts: DataFrame, groups: Sequence[str], bins: int, with_ends: bool = False) -> DataFrame:
+    """From ``n_rows`` per group and ``value``: each ``edge_no`` from 1 to ``bins - 1``, ``n_values`` and the ``edge``.
+
+    An edge is the lowest value with at least ``edge_no / bins`` of the values at or below it. ``with_ends``, the
+    least value is edge 0 and the greatest is edge ``bins``.
+    """
+    first_no = f"int((reached - n_rows) * {bins} DIV reached_total) + 1"
+    spans = running_totals(counts, groups, [F.col("value")], {"reached": F.col("n_rows")}).selectExpr(
+        "*",
+        f"if({with_ends} AND reached = n_rows, 0, {first_no}) AS first_no",
+        f"least(int(reached * {bins} DIV reached_total), {bins if with_ends else bins - 1}) AS last_no",
+    )
+    numbers = "explode(sequence(first_no, last_no)) AS edge_no"
+    return spans.where("first_no <= last_no").selectExpr(*groups, numbers, "reached_total AS n_values", "value AS edge")

@@ -6,18 +6,18 @@ attribute with very many values is spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import quoted
+from pairsift.functions.columns import constant, quoted
 from pairsift.functions.fields import as_whole, is_digits
 from pairsift.functions.metrics import count_where
 from pairsift.operators import roc
 from pairsift.operators.balance import IS_LABELLED
-from pairsift.operators.ordering import running_totals
+from pairsift.operators.ordering import quantile_edges
 from pairsift.operators.wide import field_counts
 from pairsift.sources.header import Attribute, Header
 
@@ -27,13 +27,13 @@ COLUMN_TYPES = ("int", "bigint", "double", "string")
 # Sketches of 2**14 registers give distinct counts with a relative standard error of about 0.8%.
 REGISTER_BITS = 14
 
-# Spark reads Parquet in vectorised batches, and compiles the plan, only up to 100 columns.
-COLUMNS_PER_SCAN = 80
+# Spark reads Parquet in vectorised batches, and compiles the plan, only up to 100 columns or aggregates.
+AGGREGATES_PER_SCAN = 96
 
 
-def _for_each(attributes: Iterable[Attribute], findings: DataFrame, *also: str) -> DataFrame:
+def _for_each(attributes: Iterable[Attribute], findings: DataFrame) -> DataFrame:
     """A row per attribute with its findings. Those have at most one row per ``pos``, which bounds the broadcast."""
-    names = Header(tuple(attributes)).to_frame(findings.sparkSession).select("pos", "attr_name", *also)
+    names = Header(tuple(attributes)).to_frame(findings.sparkSession).select("pos", "attr_name")
     return names.join(F.broadcast(findings), "pos", "left")
 
 
@@ -88,20 +88,12 @@ def single_attribute_areas(lines: DataFrame, header: Header) -> DataFrame:
 def bin_edges(lines: DataFrame, header: Header, bins: int = 32) -> DataFrame:
     """Per numeric attribute with values and ``edge_no`` from 1 to ``bins - 1``: ``n_values`` and the ``edge``.
 
-    An edge is the lowest value with at least ``edge_no / bins`` of the values at or below it. Taken from
-    the counts per value, the edges are exact and cost less than feeding every field to a sketch.
+    These are the ``quantile_edges`` of the counts per value, which are exact and cost less than feeding every
+    field to a sketch.
     """
     numbers = field_counts(lines, header, header.numeric).where("number IS NOT NULL")
-    by_value = numbers.groupBy("pos", F.col("number").alias("edge")).agg(F.sum("n_rows").alias("n_rows"))
-    ranked = running_totals(by_value, ["pos"], [F.col("edge")], {"reached": F.col("n_rows")})
-    spans = ranked.selectExpr(
-        "pos",
-        "edge",
-        "reached_total AS n_values",
-        f"int((reached - n_rows) * {bins} DIV reached_total) + 1 AS first_no",
-        f"least(int(reached * {bins} DIV reached_total), {bins - 1}) AS last_no",
-    )
-    edges = spans.where("first_no <= last_no").withColumn("edge_no", F.explode(F.sequence("first_no", "last_no")))
+    by_value = numbers.groupBy("pos", F.col("number").alias("value")).agg(F.sum("n_rows").alias("n_rows"))
+    edges = quantile_edges(by_value, ["pos"], bins)
     named = edges.join(F.broadcast(header.to_frame(lines.sparkSession)), "pos")
     return named.select("pos", "attr_name", "edge_no", "n_values", "edge")
 
@@ -109,17 +101,21 @@ def bin_edges(lines: DataFrame, header: Header, bins: int = 32) -> DataFrame:
 def summarise_columns(table: DataFrame, header: Header) -> DataFrame:
     """Per column of a typed wide table: ``n_filled`` and, if numeric, ``min_value``, ``max_value``, ``abs_total``."""
 
-    def values_from(first_slot: int) -> DataFrame:
-        attributes = header.attributes[first_slot : first_slot + COLUMNS_PER_SCAN]
-        cells = (f"nvl2({quoted(each.name)}, 0D, NULL)" if each.nominal else quoted(each.name) for each in attributes)
-        values = table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (offset, value)")
-        return values.selectExpr(f"offset + {first_slot + 1} AS pos", "value")
-
-    values = reduce(DataFrame.union, map(values_from, range(0, len(header), COLUMNS_PER_SCAN)))
-    amounts = {"min_value": F.min("value"), "max_value": F.max("value"), "abs_total": F.sum(F.abs("value"))}
-    findings = values.groupBy("pos").agg(
-        F.count("value").alias("n_filled"), *(amount.alias(name) for name, amount in amounts.items())
+    def summary(attribute: Attribute) -> str:
+        column = quoted(attribute.name)
+        amounts = {"min_value": f"min({column})", "max_value": f"max({column})", "abs_total": f"sum(abs({column}))"}
+        named = (f"{'double(NULL)' if attribute.nominal else amount} AS {name}" for name, amount in amounts.items())
+        return f"struct(count({column}) AS n_filled, {', '.join(named)})"
+
+    def summarise(attributes: Sequence[Attribute]) -> DataFrame:
+        """Each scan reads only its own columns."""
+        found = table.selectExpr(f"array({', '.join(map(summary, attributes))}) AS found")
+        return found.withColumn("pos", constant([attribute.pos for attribute in attributes], "array<int>"))
+
+    scans = (
+        summarise(attributes[first : first + step])
+        for attributes, step in ((header.numeric, AGGREGATES_PER_SCAN // 4), (header.nominal, AGGREGATES_PER_SCAN))
+        for first in range(0, len(attributes), step)
     )
-    if_numeric = (f"if(nominal, NULL, {name}) AS {name}" for name in amounts)
-    described = _for_each(header, findings, "nominal").fillna(0, ["n_filled"])
-    return described.selectExpr("pos", "attr_name", "n_filled", *if_numeric)
+    findings = reduce(DataFrame.union, scans).select(F.inline(F.arrays_zip("pos", "found")))
+    return _for_each(header, findings.select("pos", "found.*"))

@@ -5,11 +5,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from pairsift.functions.draws import key_digest, random_bits
 
@@ -57,6 +61,10 @@ class Bucket:
     high: int
     n_rows: int
 
+    @property
+    def span_bits(self) -> int:
+        return (self.high - self.low).bit_length()
+
     def holds(self, coarse: Column) -> Column:
         """The range test can reach the file scan. The test before it spares most rows a second hashing."""
         varying_bits = min((self.low ^ self.high).bit_length(), 63)
@@ -78,19 +86,48 @@ def nth_place(frame: DataFrame, order: RowOrder, n: int, buckets: Iterable[Bucke
     trillion rows take two or three counting passes.
     """
     while True:
-        for bucket in sorted(buckets):
-            if n <= bucket.n_rows:
-                break
-            n -= bucket.n_rows
-        else:
-            raise ValueError("There are fewer rows than the place asked for")
+        bucket, n = _bucket_of_nth(n, buckets)
         inside = frame.where(bucket.holds(order.coarse))
         if bucket.n_rows <= MAX_SORTED_ROWS:
             places = inside.select(order.place.alias("place"))
-            place = places.orderBy("place").offset(n - 1).first().place
-            literal = F.struct(*map(F.lit, place)) if isinstance(place, Row) else F.lit(place)
-            return literal.cast(places.schema["place"].dataType)
-        if bucket.low == bucket.high:
-            raise ValueError(f"{bucket.n_rows} rows share one place in the order; the key must be unique")
-        finer = bucket_counts(inside, order, span_bits=(bucket.high - bucket.low).bit_length())
+            return _literal(places.orderBy("place").offset(n - 1).first().place, places.schema["place"].dataType)
+        finer = bucket_counts(inside, order, span_bits=bucket.span_bits)
         buckets = [Bucket(*row) for row in finer.collect()]
+
+
+def nth_places(
+    frame: DataFrame, order: RowOrder, group: str, wanted: Mapping[Any, tuple[int, Iterable[Bucket]]]
+) -> dict[Any, Column]:
+    """``nth_place`` for each of a few values of ``group``, given its n and its buckets. They share every pass."""
+
+    def in_any(conditions: Mapping[Any, Column]) -> Column:
+        return reduce(operator.or_, ((F.col(group) == value) & condition for value, condition in conditions.items()))
+
+    while wanted:
+        found = {value: _bucket_of_nth(n, buckets) for value, (n, buckets) in wanted.items()}
+        inside = frame.where(in_any({value: bucket.holds(order.coarse) for value, (bucket, _) in found.items()}))
+        if all(bucket.n_rows <= MAX_SORTED_ROWS for bucket, _ in found.values()):
+            places = inside.select(group, order.place.alias("place"))
+            ranked = places.withColumn("n", F.row_number().over(Window.partitionBy(group).orderBy("place")))
+            rows = ranked.where(in_any({value: F.col("n") == n for value, (_, n) in found.items()})).collect()
+            return {row[group]: _literal(row.place, places.schema["place"].dataType) for row in rows}
+        finer = bucket_counts(inside, order, [group], max(bucket.span_bits for bucket, _ in found.values()))
+        wanted = {value: (n, []) for value, (_, n) in found.items()}
+        for value, *bucket in finer.collect():
+            wanted[value][1].append(Bucket(*bucket))
+    return {}
+
+
+def _bucket_of_nth(n: int, buckets: Iterable[Bucket]) -> tuple[Bucket, int]:
+    """The bucket that holds the n-th row, and the number of that row within it."""
+    for bucket in sorted(buckets):
+        if n <= bucket.n_rows:
+            if bucket.low == bucket.high and bucket.n_rows > MAX_SORTED_ROWS:
+                raise ValueError(f"{bucket.n_rows} rows share one place in the order; the key must be unique")
+            return bucket, n
+        n -= bucket.n_rows
+    raise ValueError("There are fewer rows than the place asked for")
+
+
+def _literal(place: Any, data_type: DataType) -> Column:
+    return (F.struct(*map(F.lit, place)) if isinstance(place, Row) else F.lit(place)).cast(data_type)

@@ -20,6 +20,8 @@ from pairsift.operators.lines import FIELDS, accepted_fields
 from pairsift.sources.header import Attribute, Header, HeaderError
 from pairsift.spec import CLASS_ATTRIBUTE, LABEL
 
+REJECTED_LINE = "_rejected_line"
+
 
 def _require_column_names(spark: SparkSession, header: Header, keep: Sequence[str]) -> None:
     unnamed = [attribute.pos for attribute in header if attribute.name is None]
@@ -39,17 +41,25 @@ def text_columns(lines: DataFrame, header: Header, keep: Sequence[str] = ()) ->
 
 
 def typed_columns(lines: DataFrame, header: Header) -> DataFrame:
-    """``text_columns`` with the attributes that are not nominal as doubles, null unless they are finite decimals."""
-    _require_column_names(lines.sparkSession, header, keep=())
+    """``text_columns`` with the attributes that are not nominal as doubles, null unless they are finite decimals.
+
+    A line that is not accepted has nulls there, and its whole row in the last column, ``REJECTED_LINE``.
+    """
+    _require_column_names(lines.sparkSession, header, keep=[REJECTED_LINE])
     is_nominal = [attribute.nominal for attribute in header]
 
     def columns(cells: Cells) -> list[pa.Array]:
         numbers = pa.array(cells.numbers(), from_pandas=True)
         by_field = np.ascontiguousarray(cells.codes.T)
-        return [(cells.texts if nominal else numbers).take(codes) for nominal, codes in zip(is_nominal, by_field)]
+        typed = ((cells.texts if nominal else numbers).take(codes) for nominal, codes in zip(is_nominal, by_field))
+        return [*typed, pa.nulls(cells.rows.num_rows, pa.struct(cells.rows.schema))]
+
+    def set_aside(rows: pa.RecordBatch) -> list[pa.Array]:
+        no_texts, no_numbers = (pa.nulls(rows.num_rows, kind) for kind in (pa.string(), pa.float64()))
+        return [*(no_texts if nominal else no_numbers for nominal in is_nominal), rows.to_struct_array()]
 
     fields = [StructField(each.name, StringType() if each.nominal else DoubleType()) for each in header]
-    return map_cells(lines.select("line"), len(header), columns, StructType(fields))
+    return map_cells(lines, len(header), columns, StructType(fields).add(REJECTED_LINE, lines.schema), set_aside)
 
 
 def columns_by_schema(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +108,7 @@ def field_counts(
         numbers = pa.array(cells.numbers()[code], from_pandas=True)
         return [pa.array(slot + 1), cells.texts.take(code), numbers, pa.array(label, mask=label == NO_LABEL), n_rows]
 
-    schema = StructType.fromDDL(f"pos int, text string, number double, {LABEL} int, n_rows bigint")
+    schema = f"pos int, text string, number double, {LABEL} int, n_rows bigint"
     return map_cells(lines.select("line"), len(header), counts, schema)
 
 

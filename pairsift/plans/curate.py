@@ -15,7 +15,7 @@ from pairsift.runtime import cached
 from pairsift.sources.files import claim_outputs, require_apart
 from pairsift.sources.header import Header
 from pairsift.sources.text_files import QUOTED, UNQUOTED, named_lines, read_csv_folder, read_text, write_csv_folder
-from pairsift.spec import CONTACT_FEATURES, LABEL, FeatureSpec
+from pairsift.spec import CONTACT_FEATURES, LABEL, Features, FeatureSpec
 
 log = logging.getLogger(__name__)
 
@@ -32,22 +32,24 @@ def curate_files(
     header_path: str,
     data_path: str,
     output_path: str,
-    spec: FeatureSpec = CONTACT_FEATURES,
+    spec: Features = CONTACT_FEATURES,
     quarantine_path: str | None = None,
     overwrite: bool = False,
     line_end: str | None = None,
 ) -> CurationReport:
     """Write the attributes of ``spec`` and the class of every line that has one field per attribute.
 
-    Valid values are copied as they were written and others are left empty. Lines of another width go,
-    whole, to a Parquet table at ``quarantine_path``, by default ``<output_path>.rejected``. The wide files
-    are read once: what is kept of them, a small fraction, is cached for the two writes.
+    ``spec`` may be just names: nominal attributes keep their text by what the header says of them. Valid values
+    are copied as they were written and others are left empty. Lines of another width go, whole, to a Parquet
+    table at ``quarantine_path``, by default ``<output_path>.rejected``. The wide files are read once: what is
+    kept of them, a small fraction, is cached for the two writes.
     """
     started = time.perf_counter()
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}.rejected"
     require_apart(spark, [header_path, data_path], [output_path, quarantine_path])
     header = Header.from_file(spark, header_path)
     header.require_unique_names()
+    spec = header.spec_for(spec)
     parsed = parse_features(named_lines(read_text(spark, data_path, line_end)), header, spec, keep_text=True)
     claim_outputs(spark, output_path, quarantine_path, overwrite=overwrite)
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsift.functions.fields import SEPARATOR
+from pairsift.functions.fields import SEPARATOR, as_decimal, as_text
 from pairsift.operators.copies import COPIES, count_copies, keyed_by_content
-from pairsift.operators.lines import ACCEPTED, is_trainable, parse_curated
+from pairsift.operators.lines import ACCEPTED, FIELDS, accepted_fields, is_trainable, parse_curated
 from pairsift.sources.files import claim_outputs, require_apart
+from pairsift.sources.header import Header
 from pairsift.sources.store import scratch_table, write_partitioned, write_table
 from pairsift.sources.text_files import IS_FIRST, headed_lines, read_text
 from pairsift.spec import CONTACT_FEATURES, FeatureSpec
@@ -36,6 +38,32 @@ class TrainableRows:
     unusable_lines: int
 
 
+@dataclass(frozen=True)
+class ColumnKind:
+    """What the values of a curated column show. ``n_categories`` is None for a column of numbers."""
+
+    attr_name: str
+    n_filled: int = 0
+    n_categories: int | None = None
+
+    @property
+    def kind(self) -> str:
+        return "number" if self.n_categories is None else "category"
+
+
+def find_column_kinds(
+    spark: SparkSession, input_path: str, names: Sequence[str], line_end: str | None = None
+) -> list[ColumnKind]:
+    """Look at all values of the feature columns ``names``. A column holds numbers if all are finite decimals."""
+    header = FeatureSpec(tuple(names)).file_header
+    lines = read_text(spark, input_path, line_end).toDF("line").where(F.col("line") != SEPARATOR.join(header))
+    fields = accepted_fields(lines, Header.of_names(header)).select(F.posexplode(FIELDS).alias("slot", "field"))
+    values = fields.groupBy("slot", as_text(F.col("field")).alias("text")).count().where("text IS NOT NULL")
+    n_categories = F.when(F.bool_or(as_decimal(F.col("text")).isNull()), F.count("*"))
+    found = {slot: counts for slot, *counts in values.groupBy("slot").agg(F.sum("count"), n_categories).collect()}
+    return [ColumnKind(name, *found.get(slot, ())) for slot, name in enumerate(names)]
+
+
 def _without_origin(lines: DataFrame, condition: str) -> DataFrame:
     """Drop the file and text of the lines that meet ``condition``; only those set aside need them."""
     return lines.withColumns({name: F.expr(f"if({condition}, NULL, {name})") for name in ("file_name", "line")})

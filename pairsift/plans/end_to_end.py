@@ -13,7 +13,8 @@ from pairsift.models.searches import DEFAULT_SEARCH, Search
 from pairsift.plans.curate import curate_files
 from pairsift.plans.training import train_from_files
 from pairsift.sources.files import Steps, read_json, write_json
-from pairsift.spec import CONTACT_FEATURES, FeatureSpec
+from pairsift.sources.header import Header
+from pairsift.spec import CONTACT_FEATURES, Features, FeatureSpec
 
 
 def run_from_raw_files(
@@ -23,7 +24,7 @@ def run_from_raw_files(
     run_folder: str,
     searches: Sequence[Search] = (DEFAULT_SEARCH,),
     seed: int = DEFAULT_SEED,
-    spec: FeatureSpec = CONTACT_FEATURES,
+    spec: Features = CONTACT_FEATURES,
     line_end: str | None = None,
 ) -> list[dict[str, Any]]:
     """Curate the raw files, train on the curated folder, and return the stored report: a line per search.
@@ -31,8 +32,11 @@ def run_from_raw_files(
     A second call with the same ``run_folder`` reuses the stages that finished and starts the others afresh.
     """
     steps = Steps(spark, run_folder)
-    search_names = [search.name for search in searches]
-    steps.require_settings(header=header_path, data=data_path, spec=asdict(spec), searches=search_names, seed=seed)
+    if isinstance(spec, FeatureSpec):
+        spec = Header.from_file(spark, header_path).spec_for(spec)
+    features = asdict(spec) if isinstance(spec, FeatureSpec) else list(spec)
+    grids = {search.name: list(map(repr, search.settings)) for search in searches}
+    steps.require_settings(header=header_path, data=data_path, spec=features, searches=grids, seed=seed)
 
     def curate(folder: str) -> None:
         curation = curate_files(spark, header_path, data_path, f"{folder}/csv", spec, line_end=line_end)

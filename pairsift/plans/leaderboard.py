@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairsift.operators.evaluation import judgeable, keep_greatest, scorecard
 from pairsift.operators.ordering import number_rows
 from pairsift.sources.store import KeyedTable
-from pairsift.spec import LABEL, PREDICTION
+from pairsift.spec import LABEL, PREDICTION, RAW_SCORE
 
 _SCHEMA = "model_name string, n_pairs bigint, accuracy_pct double, f1 double, recall double, auc double, place int"
 
@@ -28,11 +28,11 @@ class Leaderboard:
         Models that are only on the board keep their figures, but are ranked again with the others.
         """
         latest = keep_greatest(
-            judgeable(scored, PREDICTION, "raw_score"),
+            judgeable(scored, PREDICTION, RAW_SCORE),
             keys=["model_name", "pair_id"],
-            by=["scored_at", "raw_score", PREDICTION, LABEL],
+            by=["scored_at", RAW_SCORE, PREDICTION, LABEL],
         )
-        fresh = scorecard(latest, ["model_name"], "raw_score").withColumnRenamed("n_rows", "n_pairs")
+        fresh = scorecard(latest, ["model_name"], RAW_SCORE).withColumnRenamed("n_rows", "n_pairs")
         both = fresh.withColumn("is_fresh", F.lit(True)).unionByName(self.read(), allowMissingColumns=True)
         board = keep_greatest(both, ["model_name"], ["is_fresh", "n_pairs", "accuracy_pct", "f1", "recall", "auc"])
         self._table.upsert(number_rows(board, [], [F.desc_nulls_last("auc"), F.asc("model_name")], "place"))

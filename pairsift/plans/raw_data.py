@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairsift.functions.columns import quoted
+from pairsift.functions.fields import count_fields
 from pairsift.operators import profile, wide
 from pairsift.operators.features import FeatureLayout
-from pairsift.operators.lines import faulty_lines, rejected_lines
-from pairsift.runtime import spread
-from pairsift.sources.files import write_json
+from pairsift.operators.information import complementary_attributes
+from pairsift.operators.lines import faulty_lines
+from pairsift.runtime import small_frame, spread
+from pairsift.sources.files import claim_outputs, write_json
 from pairsift.sources.header import MAX_ATTRIBUTES, Header
-from pairsift.sources.store import write_table
+from pairsift.sources.store import read_partitioned, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
 
+_KIND = "_kind"
+
 
 @dataclass(frozen=True, eq=False)
 class LineFaults:
@@ -30,6 +34,14 @@ class LineFaults:
     counts: DataFrame
 
 
+@dataclass(frozen=True, eq=False)
+class WideTable:
+    """The stored ``table`` with a column per attribute, and the ``rejected`` lines with their ``n_fields``."""
+
+    table: DataFrame
+    rejected: DataFrame
+
+
 @dataclass(frozen=True, eq=False)
 class WideSet:
     """The stored labelled ``vectors``, and the number of lines that gave none."""
@@ -55,19 +67,41 @@ def load_inferred_schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromDDL(", ".join(f"{quoted(column.attr_name)} {column.inferred_type}" for column in columns))
 
 
-def store_wide_table(lines: DataFrame, header: Header, folder: str) -> DataFrame:
-    """Store the accepted lines as the typed Parquet ``table`` and the others as ``rejected``; return the former."""
-    table = write_table(wide.typed_columns(spread(lines), header), f"{folder}/table")
-    write_table(rejected_lines(lines, header), f"{folder}/rejected")
-    return table
+def store_wide_table(lines: DataFrame, header: Header, folder: str) -> WideTable:
+    """Store the accepted lines with types and quarantine the others, in one pass, as two partitions of ``folder``."""
+    typed = wide.typed_columns(spread(lines), header)
+    kind = F.when(F.col(wide.REJECTED_LINE).isNull(), "table").otherwise("rejected")
+    write_partitioned(typed.withColumn(_KIND, kind), folder, _KIND)
+    return read_wide_table(lines.sparkSession, folder)
+
+
+def read_wide_table(spark: SparkSession, folder: str) -> WideTable:
+    stored = read_partitioned(spark, folder)
+    rejected = stored.where(F.col(_KIND) == "rejected").select(f"{wide.REJECTED_LINE}.*")
+    table = stored.where(F.col(_KIND) == "table").drop(_KIND, wide.REJECTED_LINE)
+    return WideTable(table, rejected.withColumn("n_fields", count_fields("line")))
 
 
 def store_wide_vectors(lines: DataFrame, header: Header, folder: str, key: Sequence[str]) -> WideSet:
-    """Store a vector of all attributes per complete line, with the attribute names and the category index."""
+    """Store a vector of all attributes per complete line, with their names, the category index and a report."""
     index = wide.fit_nominal_index(spread(lines), header)
     index.save(f"{folder}/category_index")
     vectors = write_table(wide.wide_vectors(spread(lines), header, index, key), f"{folder}/vectors")
     write_json(lines.sparkSession, f"{folder}/attributes.json", FeatureLayout.of(vectors).names)
     stored = WideSet(vectors, lines.count() - vectors.count())
+    write_json(lines.sparkSession, f"{folder}/report.json", {"lines_left_out": stored.lines_left_out})
     log.info("Stored the labelled set in %s; %d lines were left out", folder, stored.lines_left_out)
     return stored
+
+
+def store_attribute_choice(lines: DataFrame, header: Header, path: str, count: int) -> DataFrame:
+    """Pick ``count`` complementary attributes, and store their names as a JSON list that curation accepts."""
+    claim_outputs(lines.sparkSession, path)
+    picks = complementary_attributes(spread(lines), header, count)
+    write_json(lines.sparkSession, path, [pick.attribute.name for pick in picks])
+    rows = (
+        {"pick_no": pick_no, "pos": pick.attribute.pos, "attr_name": pick.attribute.name} | asdict(pick)
+        for pick_no, pick in enumerate(picks, start=1)
+    )
+    schema = "pick_no int, pos int, attr_name string, relevance double, redundancy double"
+    return small_frame(lines.sparkSession, rows, schema)

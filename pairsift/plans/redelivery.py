@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from pairsift.operators.lines import ACCEPTED, parse_features
 from pairsift.runtime import cached, durable
+from pairsift.sources.files import Steps
 from pairsift.sources.header import Header
-from pairsift.sources.store import KeyedTable
+from pairsift.sources.store import PartedTable
 from pairsift.spec import CONTACT_FEATURES, FeatureSpec
 
 KEY = ("file_name", "line_no")
@@ -26,21 +27,42 @@ KEY = ("file_name", "line_no")
 BLOCK_LINES = 1 << 18
 # The files of a load are broadcast, as one bigint each, only up to this number.
 MAX_BROADCAST_FILES = 1_000_000
+# Up to this number they are named to the scan, which then skips the stored rows of other files.
+MAX_NAMED_FILES = 10
+DEFAULT_BUCKETS = 256
 
 
 class CuratedTable:
-    """A stored table with one row per file and line number."""
-
-    def __init__(self, spark: SparkSession, path: str, spec: FeatureSpec = CONTACT_FEATURES) -> None:
+    """A stored table with one row per file and line number.
+
+    Its parts are the blocks of lines within each of ``n_buckets`` hash buckets of the file name. A load reads only
+    the buckets of its own files, and writes and compacts only the parts that it changes. The number of buckets is
+    fixed by the first load; a gigabyte of curated rows per bucket is a good size.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: FeatureSpec = CONTACT_FEATURES,
+        n_buckets: int = DEFAULT_BUCKETS,
+        compact_every: int = 16,
+    ) -> None:
         origin = StructType.fromDDL("file_name string, line_no bigint, line_id bigint, written_at timestamp_ntz")
         self.spec = spec
-        self._table = KeyedTable(spark, path, StructType([*origin, *spec.schema]), KEY)
+        self.n_buckets = n_buckets
+        self._steps = Steps(spark, path)
+        self._bucket = F.pmod(F.xxhash64("file_name"), F.lit(n_buckets)).cast("string")
+        self._block = F.expr(f"line_no DIV {BLOCK_LINES}")
+        part = F.concat_ws("_", self._bucket, self._block)
+        self._table = PartedTable(spark, f"{path}/rows", StructType([*origin, *spec.schema]), KEY, part, compact_every)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def apply(self, load: DataFrame, header: Header) -> None:
         """Merge a load of raw lines. Only the rows that change are written, and they appear all at once."""
+        self._steps.require_settings(n_buckets=self.n_buckets, block_lines=BLOCK_LINES)
         accepted = parse_features(load, header, self.spec).where(ACCEPTED)
         with cached(accepted.select(*self._table.schema.names)) as arrived:
             stored = self._rows_of_files_in(arrived).withColumn("stored", F.lit(True))
@@ -49,18 +71,22 @@ class CuratedTable:
 
     def _rows_of_files_in(self, arrived: DataFrame) -> DataFrame:
         """The stored rows that the load can affect. Passing on others too costs time but changes nothing."""
-        stored, files = self.read(), arrived.select(F.xxhash64("file_name").alias("file_hash")).distinct()
-        if not stored.inputFiles() or files.count() > MAX_BROADCAST_FILES:
+        files = arrived.select("file_name").distinct()
+        buckets = {bucket for [bucket] in arrived.select(self._bucket).distinct().collect()}
+        stored = self._table.read(lambda part: part.partition("_")[0] in buckets)
+        if not stored.inputFiles() or (n_files := files.count()) > MAX_BROADCAST_FILES:
             return stored
-        return stored.join(F.broadcast(files), F.xxhash64("file_name") == F.col("file_hash"), "semi")
+        if n_files <= MAX_NAMED_FILES:
+            return stored.where(F.col("file_name").isin([name for [name] in files.collect()]))
+        hashes = F.broadcast(files.select(F.xxhash64("file_name").alias("file_hash")))
+        return stored.join(hashes, F.xxhash64("file_name") == F.col("file_hash"), "semi")
 
     def _changes(self, contenders: DataFrame) -> DataFrame:
         """The arrived rows that are now current, and the stored rows that are now ``superseded``."""
         # A stored row beats an equal arrived one, so repeating a load writes nothing.
         best = F.max(F.struct("written_at", "line_id", "stored", *self.spec.schema.names))
         per_line = contenders.groupBy(*KEY).agg(best.alias("best"), F.bool_or("stored").alias("key_is_stored"))
-        block = F.expr(f"line_no DIV {BLOCK_LINES} AS block")
-        winners = durable(per_line.select(*KEY, block, "key_is_stored", "best.*"))
+        winners = durable(per_line.select(*KEY, self._block.alias("block"), "key_is_stored", "best.*"))
 
         blocks = winners.groupBy("file_name", "block").agg(F.max("written_at").alias("newest"))
         versions = blocks.withColumn("newest", F.max("newest").over(Window.partitionBy("file_name")))

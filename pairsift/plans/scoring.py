@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pairsift.models.base import Classifier, predicted_class
 from pairsift.models.examples import Examples
@@ -18,7 +20,8 @@ from pairsift.operators.features import labelled_vectors
 from pairsift.operators.selection import RowOrder
 from pairsift.operators.split import TEST, TRAIN, keyed_side
 from pairsift.sources.store import write_table
-from pairsift.spec import CONTACT_FEATURES, LABEL, PROBABILITY, FeatureSpec
+from pairsift.sources.tables import SCHEMAS
+from pairsift.spec import CONTACT_FEATURES, LABEL, PREDICTION, PROBABILITY, RAW_SCORE, FeatureSpec
 
 SERVING_CLASSIFIER = Logistic().converged()
 
@@ -32,16 +35,31 @@ def fit_predictor(
     return Predictor(spec, index, classifier.fit(Examples.of(balanced)))
 
 
-def store_candidate_scores(candidates: DataFrame, model_folder: str, path: str) -> DataFrame:
+def store_candidate_scores(candidates: DataFrame, model_folder: str, path: str, with_margin: bool = False) -> DataFrame:
     """Score every candidate with a saved model, exact copies once, and store it without its features."""
     predictor = Predictor.load(candidates.sparkSession, model_folder)
-    return write_table(predictor.predict(candidates.distinct()).drop(*predictor.spec.columns), path)
+    return write_table(predictor.predict(candidates.distinct(), with_margin).drop(*predictor.spec.columns), path)
 
 
 def store_test_scores(labelled: DataFrame, key: str, classifiers: Mapping[str, Classifier], path: str) -> DataFrame:
     """Store what each named classifier predicts for every test row of the first-rows sample, split by key."""
+    scores = _test_scores(labelled, key, classifiers, keep=[], with_margin=False)
+    return write_table(scores.select("model_name", key, LABEL, PROBABILITY, predicted_class()), path)
+
+
+def store_score_log(labelled: DataFrame, classifiers: Mapping[str, Classifier], path: str) -> DataFrame:
+    """The same predictions with their raw margins, in the layout of ``scored_pairs``, which a leaderboard takes."""
+    scores = _test_scores(labelled, "pair_id", classifiers, keep=["protein_id"], with_margin=True)
+    now = F.lit(datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    prediction = F.when(F.col(RAW_SCORE) > 0, 1.0).otherwise(0.0)
+    logged = scores.withColumns({"scored_at": now, PREDICTION: prediction})
+    return write_table(logged.select(*StructType.fromDDL(SCHEMAS["scored_pairs"]).names), path)
+
+
+def _test_scores(
+    labelled: DataFrame, key: str, classifiers: Mapping[str, Classifier], keep: Sequence[str], with_margin: bool
+) -> DataFrame:
     balanced, side = undersample(labelled, RowOrder.by_id(key)), keyed_side(key)
     models = fit_grid(list(classifiers.values()), Examples.of(balanced.where(side == TRAIN)))
-    scores = score_all(models, balanced.where(side == TEST), [key, LABEL])
-    name = F.lit(list(classifiers))[F.col(MODEL_NO)].alias("model_name")
-    return write_table(scores.select(name, key, LABEL, PROBABILITY, predicted_class()), path)
+    scores = score_all(models, balanced.where(side == TEST), [key, *keep, LABEL], with_margin)
+    return scores.withColumn("model_name", F.lit(list(classifiers))[F.col(MODEL_NO)])

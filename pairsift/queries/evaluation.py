@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pairsift.functions.metrics import CONFUSION
 from pairsift.operators import evaluation, roc
 from pairsift.operators.evaluation import judgeable
+from pairsift.operators.paired_roc import paired_areas
 from pairsift.plans.leaderboard import Leaderboard
 from pairsift.queries import shared_sql as sql
 from pairsift.runtime import scratch_folder
 from pairsift.sources.tables import read_table
-from pairsift.spec import LABEL, PREDICTION, PROBABILITY
+from pairsift.spec import LABEL, PREDICTION, PROBABILITY, RAW_SCORE
 
 MODEL = "model_name"
-RAW_SCORE = "raw_score"
 
 _WITH_SCORE = "(SELECT * FROM scored_pairs WHERE label IN (0, 1) AND isfinite(raw_score))"
 _WITH_SCORE_AND_PREDICTION = f"(SELECT * FROM {_WITH_SCORE} WHERE isfinite(prediction))"
@@ -154,3 +154,33 @@ WITH latest AS (
 SELECT model_name, n_pairs, accuracy_pct, {sql.F1_AND_RECALL}, auc,
        CAST(row_number() OVER (ORDER BY auc DESC NULLS LAST, encode(model_name)) AS INTEGER) AS place
 FROM cards"""
+
+
+def paired_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two models: their ROC areas on the pairs that both scored, and the standard error of the difference."""
+    usable = judgeable(_scored(spark, folder), RAW_SCORE)
+    latest = evaluation.keep_greatest(usable, [MODEL, "pair_id"], ["scored_at", RAW_SCORE, LABEL])
+    return paired_areas(latest, MODEL, "pair_id", RAW_SCORE)
+
+
+def _share_below(score: str) -> str:
+    """The share of the other class with a lower score, ties counting half, from mid-ranks among all and in its own."""
+    mid_rank = "rank() OVER (PARTITION BY {0} ORDER BY {1}) + count(*) OVER (PARTITION BY {0}, {1}) / 2"
+    among_all, in_class = "model_a, model_b", "model_a, model_b, label"
+    others = f"count(*) OVER (PARTITION BY {among_all}) - count(*) OVER (PARTITION BY {in_class})"
+    return f"({mid_rank.format(among_all, score)} - ({mid_rank.format(in_class, score)})) / nullif({others}, 0)"
+
+
+PAIRED_MODEL_COMPARISON_SQL = f"""
+WITH latest AS (
+    SELECT * FROM {_WITH_SCORE}
+    QUALIFY row_number() OVER (PARTITION BY model_name, pair_id ORDER BY scored_at DESC, raw_score DESC, label DESC) = 1
+), shared AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, label, a.raw_score AS score_a, b.raw_score AS score_b
+    FROM latest a JOIN latest b USING (pair_id, label) WHERE encode(a.model_name) < encode(b.model_name)
+), placed AS (SELECT *, {_share_below("score_a")} AS by_a, {_share_below("score_b")} AS by_b FROM shared)
+SELECT model_a, model_b, {sql.CLASS_COUNTS},
+       avg(by_a) FILTER (label = 1) AS auc_a, avg(by_b) FILTER (label = 1) AS auc_b,
+       sqrt(var_samp(by_a - by_b) FILTER (label = 1) / positives + var_samp(by_a - by_b) FILTER (label = 0) / negatives)
+           AS std_error
+FROM placed GROUP BY model_a, model_b"""

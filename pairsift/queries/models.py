@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.models.logistic import Logistic
-from pairsift.models.naive_bayes import NaiveBayesModel
+from pairsift.models.naive_bayes import NaiveBayes, NaiveBayesModel
 from pairsift.models.perceptron import Perceptron
 from pairsift.models.searches import SEARCHES
 from pairsift.models.trees import Boosted, Forest
 from pairsift.operators import wide
-from pairsift.operators.balance import undersample
+from pairsift.operators.balance import IS_LABELLED, undersample
+from pairsift.operators.drift import feature_drift
 from pairsift.operators.selection import RowOrder
 from pairsift.operators.split import TEST, TRAIN, keyed_side
 from pairsift.plans import scoring, studies
+from pairsift.plans.leaderboard import Leaderboard
+from pairsift.plans.top_contacts import store_top_contacts
 from pairsift.queries import shared_sql as sql
 from pairsift.queries.features import assemble_features
 from pairsift.runtime import scratch_folder, small_frame, spread
 from pairsift.sources.header import Header
 from pairsift.sources.store import scratch_table
 from pairsift.sources.tables import read_header, read_table
-from pairsift.spec import CONTACT_FEATURES, LABEL, PROBABILITY
+from pairsift.spec import CONTACT_FEATURES, LABEL, PREDICTION, PROBABILITY, RAW_SCORE
 
 # One middling setting of each kind.
 TYPICAL_CLASSIFIERS = {
@@ -49,6 +52,73 @@ def score_test_rows(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.store_test_scores(assemble_features(spark, folder), "pair_id", TYPICAL_CLASSIFIERS, path)
 
 
+def models_to_leaderboard(spark: SparkSession, folder: str, board_path: str | None = None) -> DataFrame:
+    """The logged test predictions of all five kinds of model, with their areas and places on the leaderboard."""
+    classifiers = TYPICAL_CLASSIFIERS | {"naive_bayes": NaiveBayes()}
+    labelled = assemble_features(spark, folder, keep=["pair_id", "protein_id"])
+    logged = scoring.store_score_log(labelled, classifiers, scratch_folder(spark, "score-log"))
+    board = Leaderboard(spark, board_path or scratch_folder(spark, "leaderboard"))
+    board.update(logged)
+    own_rows = board.read().where(F.col("model_name").isin(*classifiers))
+    ranked = logged.join(F.broadcast(own_rows), "model_name", "left")
+    return ranked.select("model_name", "pair_id", LABEL, RAW_SCORE, PROBABILITY, PREDICTION, "auc", "place")
+
+
+def top_contact_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Per protein and band of separation: the share of true contacts among the raw lines that score highest."""
+    predictor = scoring.fit_predictor(read_table(spark, folder, "residue_pairs"), "pair_id")
+    lines, header = spread(read_table(spark, folder, "raw_lines")), read_header(spark, folder)
+    return store_top_contacts(lines, header, predictor, scratch_folder(spark, "top-contacts"))
+
+
+def candidate_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and feature: how unlike the labelled pairs that day's candidates are, each counted once."""
+    baseline = read_table(spark, folder, "residue_pairs").where(IS_LABELLED)
+    day = F.col("computed_at").cast("date").alias("computed_on")
+    candidates = read_table(spark, folder, "candidate_pairs").select("pair_id", day, *CONTACT_FEATURES.columns)
+    drift = feature_drift(baseline, candidates.distinct(), "computed_on", CONTACT_FEATURES)
+    return drift.withColumnRenamed("n_rows", "n_pairs")
+
+
+_FINITE = (f"CASE WHEN isfinite({name}) THEN {name} END" for name in CONTACT_FEATURES.numeric_columns)
+_FEATURE_VALUES = f"""
+    unnest({[*CONTACT_FEATURES.numeric_columns, "predss_r1_4"]}) AS feature_name,
+    unnest([{", ".join(_FINITE)}]) AS x,
+    unnest([NULL, NULL, NULL, NULL, NULL, predss_r1_4]) AS category"""
+
+CANDIDATE_FEATURE_DRIFT_SQL = f"""
+WITH entries AS (
+    SELECT true AS is_base, CAST(NULL AS DATE) AS computed_on, {_FEATURE_VALUES}
+    FROM residue_pairs WHERE label IN (0, 1)
+    UNION ALL SELECT false, CAST(computed_at AS DATE), {_FEATURE_VALUES} FROM (SELECT DISTINCT * FROM candidate_pairs)
+), ranked AS (
+    SELECT *, count(x) FILTER (is_base) OVER feature AS m,
+           count(x) FILTER (is_base) OVER (feature ORDER BY x) - count(x) FILTER (is_base) OVER same AS b,
+           CASE WHEN x IS NULL THEN category IS NOT NULL AND NOT bool_or(is_base) OVER same
+                ELSE b = m OR b = 0 AND NOT bool_or(is_base) OVER same END AS unseen
+    FROM entries WINDOW feature AS (PARTITION BY feature_name), same AS (PARTITION BY feature_name, x, category)
+), cells AS (
+    SELECT is_base, computed_on, feature_name, count(*) AS n, count(*) FILTER (unseen) AS n_unseen,
+           CASE WHEN x IS NOT NULL THEN 'bin ' || least(9, 10 * b // greatest(m, 1))
+                WHEN unseen THEN 'unseen' ELSE coalesce('=' || category, 'missing') END AS cell
+    FROM ranked GROUP BY ALL
+), shares AS (
+    SELECT *, greatest(n / sum(n) OVER (PARTITION BY is_base, computed_on, feature_name), 0.0001) AS share FROM cells
+), both_sides AS (
+    SELECT computed_on, feature_name, cell, n, n_unseen, share AS p, NULL AS q FROM shares WHERE NOT is_base
+    UNION ALL SELECT days.computed_on, feature_name, cell, 0, 0, NULL, share
+    FROM shares, (SELECT DISTINCT computed_on FROM cells WHERE NOT is_base) days WHERE is_base
+), terms AS (
+    SELECT computed_on, feature_name, cell, sum(n) AS n, sum(n_unseen) AS n_unseen,
+           coalesce(max(p), 0.0001) AS p, coalesce(max(q), 0.0001) AS q
+    FROM both_sides GROUP BY ALL
+)
+SELECT computed_on, feature_name, CAST(sum(n) AS BIGINT) AS n_pairs,
+       CAST(sum(if(cell = 'missing', n, 0)) AS BIGINT) AS n_missing, CAST(sum(n_unseen) AS BIGINT) AS n_unseen,
+       sum((p - q) * ln(p / q)) AS psi
+FROM terms WHERE EXISTS (FROM cells WHERE is_base) GROUP BY ALL"""
+
+
 def logistic_grid_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """The converged weights at every setting of both logistic grids, showing how the penalty shrinks them."""
     settings = list(dict.fromkeys([*SEARCHES["logistic_a"].settings, *SEARCHES["logistic_b"].settings]))
@@ -142,7 +212,8 @@ def repeated_run_spread(spark: SparkSession, folder: str) -> DataFrame:
 def unseen_protein_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable pair scored by a model that never saw its protein."""
     labelled = assemble_features(spark, folder, keep=["pair_id", "protein_id"])
-    return studies.score_out_of_group(labelled, ["pair_id"], "protein_id", TYPICAL_LOGISTIC).scores
+    output = scratch_folder(spark, "by-fold")
+    return studies.score_out_of_group(labelled, ["pair_id"], "protein_id", TYPICAL_LOGISTIC, output).scores
 
 
 def _wide_vectors(spark: SparkSession, folder: str, header: Header) -> DataFrame:

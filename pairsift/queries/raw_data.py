@@ -15,7 +15,12 @@ from pairsift.plans import raw_data
 from pairsift.plans.redelivery import CuratedTable, loads_in_receipt_order
 from pairsift.queries import shared_sql as sql
 from pairsift.runtime import scratch_folder, spread
-from pairsift.sources.tables import read_header, read_table
+from pairsift.sources.files import size_in_bytes
+from pairsift.sources.tables import read_header, read_table, table_path
+
+# Curation keeps about a thirtieth of the stored raw bytes.
+RAW_BYTES_PER_BUCKET = 32 << 30
+MIN_BUCKETS = 8
 
 _SHAPE_AND_CLASS = MappingProxyType({"PredSS_r2_-1": "shape", "class": "class_text"})
 
@@ -89,8 +94,8 @@ FROM judged GROUP BY pos, attr_name"""
 def load_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw lines as a typed table with every attribute, and summarise its columns as read back."""
     header = read_header(spark, folder)
-    table = raw_data.store_wide_table(_lines(spark, folder), header, scratch_folder(spark, "wide-table"))
-    return profile.summarise_columns(table, header)
+    stored = raw_data.store_wide_table(_lines(spark, folder), header, scratch_folder(spark, "wide-table"))
+    return profile.summarise_columns(stored.table, header)
 
 
 LOAD_WIDE_TABLE_SQL = f"""
@@ -194,9 +199,17 @@ def attribute_distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return profile.estimate_distinct(spread(_lines(spark, folder)), read_header(spark, folder))
 
 
+def choose_complementary_attributes(spark: SparkSession, folder: str, count: int = 6) -> DataFrame:
+    """The attributes that tell most about the class and repeat each other least, in the order of their choice."""
+    path = f"{scratch_folder(spark, 'attribute-choice')}.json"
+    return raw_data.store_attribute_choice(_lines(spark, folder), read_header(spark, folder), path, count)
+
+
 def merge_redelivered_files(spark: SparkSession, folder: str, n_loads: int = 2) -> DataFrame:
     """The curated table after all raw lines have been merged into it, load by load."""
-    header, table = read_header(spark, folder), CuratedTable(spark, scratch_folder(spark, "curated-table"))
+    n_buckets = max(MIN_BUCKETS, size_in_bytes(spark, table_path(folder, "raw_lines")) // RAW_BYTES_PER_BUCKET)
+    header = read_header(spark, folder)
+    table = CuratedTable(spark, scratch_folder(spark, "curated-table"), n_buckets=n_buckets)
     for load in loads_in_receipt_order(_lines(spark, folder), n_loads):
         table.apply(load, header)
     return table.read().drop("written_at")

@@ -10,7 +10,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,6 +30,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _listing(spark: SparkSession, pattern: str) -> str:
+    """The paths that fit a glob, as ``{first,second}``. One call brings them all, and there can be thousands."""
+    file_system, location = _resolve(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in ``folder`` that fit a glob, for names without commas or braces."""
+    return sorted(re.findall(r"/([^/,]+)(?:,\w[\w+.-]*:|}$)", _listing(spark, f"{folder}/{pattern}")))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, location = _resolve(spark, path)
@@ -105,18 +117,21 @@ class Steps:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def finished(self) -> dict[str, str]:
-        """The folder of every finished step, by step name in ascending order."""
-        file_system, pattern = _resolve(self.spark, f"{self.folder}/*/{FINISHED_MARKER}")
-        markers = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
-        # One call for all paths: a stream that has run for long has thousands of them.
-        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(markers)
-        attempts = sorted(re.findall(rf"([^/]+)/{FINISHED_MARKER}\b", listing))
-        return {attempt.rpartition(".")[0]: f"{self.folder}/{attempt}" for attempt in attempts}
+    def finished(self, names: str = "*") -> dict[str, str]:
+        """The folder of every finished step whose name fits the glob ``names``, by name in ascending order."""
+        markers = _listing(self.spark, f"{self.folder}/{names}.*/{FINISHED_MARKER}")
+        attempts = re.findall(rf"([^/]+)/{FINISHED_MARKER}\b", markers)
+        return {attempt.rpartition(".")[0]: f"{self.folder}/{attempt}" for attempt in sorted(attempts)}
+
+    def newest_first(self) -> Iterator[tuple[str, str]]:
+        """The name and folder of the finished steps in descending order. Older ones are not opened until asked for."""
+        for attempt in reversed(names_in(self.spark, self.folder, "*.*")):
+            if exists(self.spark, f"{self.folder}/{attempt}/{FINISHED_MARKER}"):
+                yield attempt.rpartition(".")[0], f"{self.folder}/{attempt}"
 
     def latest(self) -> str | None:
         """The folder of the finished step whose name sorts last."""
-        return next(reversed(self.finished().values()), None)
+        return next((folder for _, folder in self.newest_first()), None)
 
     def require_settings(self, **settings: Any) -> None:
         """Record what the outputs are made from, and refuse to resume a run that was started with other settings."""
@@ -127,7 +142,7 @@ class Steps:
 
     def once(self, step: str, write: Callable[[str], object]) -> str:
         """The folder of ``step``. ``write`` is called with a new one unless an earlier attempt finished."""
-        return self.finished().get(step) or self.attempt(step, write)
+        return self.finished(step).get(step) or self.attempt(step, write)
 
     def attempt(self, step: str, write: Callable[[str], object]) -> str:
         """Call ``write`` with a new folder and then mark it as the result of ``step``."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.fields import DECIMAL_PATTERN
 from pairsift.runtime import small_frame
 from pairsift.sources.files import size_in_bytes
-from pairsift.spec import CLASS_ATTRIBUTE
+from pairsift.spec import CLASS_ATTRIBUTE, Features, FeatureSpec
 
 ATTRIBUTE_KEYWORD = "@attribute"
 MAX_ATTRIBUTES = 100_000
@@ -81,6 +81,10 @@ class Domain:
             return cls(bounded[1], low=float(bounded[2]), high=float(bounded[3]))
         return cls("any")
 
+    @property
+    def is_text(self) -> bool:
+        return self.kind == "members" and not any(re.fullmatch(DECIMAL_PATTERN, member) for member in self.members)
+
 
 @dataclass(frozen=True)
 class Attribute:
@@ -155,6 +159,16 @@ class Header:
     def numeric(self) -> tuple[Attribute, ...]:
         return tuple(attribute for attribute in self if not attribute.nominal)
 
+    def spec_for(self, features: Features) -> FeatureSpec:
+        """The features with their kinds. Of mere names, the nominal attributes are categories.
+
+        Declared kinds hold, except that an attribute is never a number if none of its listed members is one.
+        """
+        if not isinstance(features, FeatureSpec):
+            return FeatureSpec(tuple(features), tuple(name for name in features if self[name].nominal))
+        texts = (name for name in features.attributes if name in features.categorical or self[name].domain.is_text)
+        return FeatureSpec(features.attributes, tuple(texts))
+
     def names_starting_with(self, prefix: str) -> list[str]:
         return [attribute.name for attribute in self if attribute.name and attribute.name.startswith(prefix)]
 

@@ -6,20 +6,20 @@ already there is skipped, which is what a replayed micro-batch needs.
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from pairsift.functions.columns import same_keys
+from pairsift.functions.columns import constant, quoted, same_keys
 from pairsift.runtime import default_settings, scratch_folder, small_frame
-from pairsift.sources.files import Steps, read_json, write_json
+from pairsift.sources.files import Steps, names_in, read_json, write_json
 
 # Lets a task keep a file open for each of a few partition values, instead of sorting its rows by them.
 UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
-_SCHEMA_FILE = "_schema.json"
+_SCHEMA_FILE, _PARTS_FILE = "_schema.json", "_parts.json"
 _WHOLE, _CHANGES = "whole", "changes"
 
 
@@ -58,7 +58,7 @@ def write_partitioned(frame: DataFrame, path: str, column: str) -> DataFrame:
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """What ``write_partitioned`` wrote, with its column order and metadata, even if there were no rows."""
     schema = read_schema(spark, path)
-    return read_folders(spark, [path], schema).select(*schema.names)
+    return read_folders(spark, [path], schema).selectExpr(*map(quoted, schema.names))
 
 
 class _NumberedWrites:
@@ -67,38 +67,37 @@ class _NumberedWrites:
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._steps = Steps(spark, path)
 
-    def _writes(self) -> dict[int, tuple[str, str]]:
-        """The kind and folder of every finished write, oldest first."""
-        parts = ((*step.split("-"), folder) for step, folder in self._steps.finished().items())
-        return {int(number): (kind, folder) for number, kind, folder in parts}
+    def _write(self, frame: DataFrame, number: int, kind: str) -> str:
+        return self._steps.attempt(_step_name(number, kind), frame.write.parquet)
 
-    def _write(self, frame: DataFrame, number: int, kind: str) -> None:
-        self._steps.attempt(f"{number:010d}-{kind}", frame.write.parquet)
 
-    def has(self, number: int) -> bool:
-        """Whether the write with this number has finished."""
-        return number in self._writes()
+def _step_name(number: int, kind: str) -> str:
+    return f"{number:010d}-{kind}"
+
+
+def _number_of(step: str) -> int:
+    return int(step.partition("-")[0])
 
 
 class AppendTable(_NumberedWrites):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        if not self.has(number):
-            self._write(rows.to(self.schema), number, "rows")
+    def append(self, rows: DataFrame, number: int, if_present: Callable[[], object] = lambda: None) -> DataFrame:
+        """Store ``rows``, or call ``if_present`` if this number is already there. Return the rows of that append."""
+        folders = list(self._steps.finished(_step_name(number, "rows")).values())
+        if folders:
+            if_present()
+        return read_folders(self.spark, folders or [self._write(rows.to(self.schema), number, "rows")], self.schema)
 
     def read(self, numbers: Container[int] | None = None) -> DataFrame:
         """All rows, or only those of the appends with the given numbers."""
-        folders = [folder for number, (_, folder) in self._writes().items() if numbers is None or number in numbers]
+        appends = self._steps.finished().items()
+        folders = [folder for step, folder in appends if numbers is None or _number_of(step) in numbers]
         return read_folders(self.spark, folders, self.schema)
 
 
-class KeyedTable(_NumberedWrites):
-    """A table with one row per key, in which a null key is a key like any other.
-
-    An upsert stores only the changed rows, so it costs what the change costs and not what the table
-    holds. Every ``compact_every``-th write stores the whole table, which bounds the work of a reader.
-    """
+class _Upserts(_NumberedWrites):
+    """A table with one row per key, in which a null key is a key like any other, stored as a base and changes."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], compact_every: int = 32
@@ -110,10 +109,37 @@ class KeyedTable(_NumberedWrites):
             [*self.schema, StructField("_number", LongType()), StructField("_deleted", BooleanType())]
         )
 
+    def _as_change(self, rows: DataFrame, number: int, delete_where: str | None) -> DataFrame:
+        deleted = F.col(delete_where) if delete_where else F.lit(False)
+        return rows.withColumns({"_number": F.lit(number), "_deleted": deleted}).to(self._change_schema)
+
+    def _current(self, bases: Sequence[str], changes: Sequence[str], also: DataFrame | None = None) -> DataFrame:
+        """The rows of the folders ``bases`` after the ``changes`` stored in other folders, and ``also`` one more."""
+        base = read_folders(self.spark, bases, self.schema)
+        if not changes and also is None:
+            return base
+        every = read_folders(self.spark, changes, self._change_schema)
+        every = every if also is None else every.unionByName(also)
+        untouched = base.alias("base").join(every.alias("change"), same_keys("base", "change", self.keys), "anti")
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_number")))
+        latest = every.withColumn("_age", age).where("_age = 1 AND NOT _deleted")
+        return untouched.unionByName(latest.select(*self.schema.names))
+
+
+class KeyedTable(_Upserts):
+    """A table with one row per key, for reports and totals.
+
+    An upsert stores only the changed rows, so it costs what the change costs and not what the table
+    holds. Every ``compact_every``-th write stores the whole table, which bounds the work of a reader.
+    """
+
     def read(self) -> DataFrame:
-        whole, changes = self._live_folders(self._writes())
-        base = read_folders(self.spark, whole, self.schema)
-        return self._apply(base, read_folders(self.spark, changes, self._change_schema)) if changes else base
+        _, whole, changes = self._state()
+        return self._current(whole, changes)
+
+    def has(self, number: int) -> bool:
+        """Whether the write with this number has finished."""
+        return bool(self._steps.finished(_step_name(number, "*")))
 
     def plus(self, added: DataFrame) -> DataFrame:
         """``added``, which holds keys and amounts, with the stored amounts of the same keys added on."""
@@ -124,50 +150,106 @@ class KeyedTable(_NumberedWrites):
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        writes = self._writes()
-        if number not in writes:
-            self._write(rows.to(self.schema), self._number_for(number, writes), _WHOLE)
+        following, _, _ = self._state()
+        if not self._is_stored(number, following):
+            self._write(rows.to(self.schema), following if number is None else number, _WHOLE)
 
     def upsert(self, rows: DataFrame, number: int | None = None, delete_where: str | None = None) -> None:
         """Insert or replace ``rows``, which hold a key at most once.
 
         The keys of rows whose boolean column ``delete_where`` is true are deleted instead.
         """
-        writes = self._writes()
-        if number in writes:
+        following, whole, changes = self._state()
+        if self._is_stored(number, following):
             return
-        number = self._number_for(number, writes)
-        deleted = F.col(delete_where) if delete_where else F.lit(False)
-        change = rows.withColumns({"_number": F.lit(number), "_deleted": deleted}).to(self._change_schema)
-        whole, changes = self._live_folders(writes)
+        number = following if number is None else number
+        change = self._as_change(rows, number, delete_where)
         if not whole:
             self._write(change.where(~F.col("_deleted")).to(self.schema), number, _WHOLE)
         elif len(changes) + 1 >= self.compact_every:
-            every_change = read_folders(self.spark, changes, self._change_schema).unionByName(change)
-            self._write(self._apply(read_folders(self.spark, whole, self.schema), every_change), number, _WHOLE)
+            self._write(self._current(whole, changes, change), number, _WHOLE)
         else:
             self._write(change, number, _CHANGES)
 
-    @staticmethod
-    def _number_for(number: int | None, writes: dict[int, tuple[str, str]]) -> int:
-        following = max(writes, default=-1) + 1
-        if number is not None and number < following:
+    def _state(self) -> tuple[int, list[str], list[str]]:
+        """The next free number, the latest whole table if any, and the changes since. Older writes are not opened."""
+        following, changes = 0, []
+        for step, folder in self._steps.newest_first():
+            following = max(following, _number_of(step) + 1)
+            if step.endswith(_WHOLE):
+                return following, [folder], changes
+            changes.append(folder)
+        return following, [], changes
+
+    def _is_stored(self, number: int | None, following: int) -> bool:
+        if number is None or number >= following:
+            return False
+        if not self.has(number):
             raise ValueError(f"Write {number} comes after write {following - 1}; numbers must rise")
-        return following if number is None else number
-
-    @staticmethod
-    def _live_folders(writes: dict[int, tuple[str, str]]) -> tuple[list[str], list[str]]:
-        """The latest whole table, if any, and the changes written since."""
-        whole, changes = [], []
-        for kind, folder in writes.values():
-            if kind == _WHOLE:
-                whole, changes = [folder], []
-            else:
-                changes.append(folder)
-        return whole, changes
-
-    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.alias("base").join(changes.alias("change"), same_keys("base", "change", self.keys), "anti")
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_number")))
-        latest = changes.withColumn("_age", age).where("_age = 1 AND NOT _deleted")
-        return untouched.unionByName(latest.select(*self.schema.names))
+        return True
+
+
+class PartedTable(_Upserts):
+    """A table with one row per key that is too large to read or to rewrite for each change.
+
+    It is stored in parts, which ``part``, an expression of the key, names in letters, digits, dashes and underscores.
+    A reader can choose parts. An upsert adds a folder to the parts that it changes, and merges those of them that
+    then have ``compact_every`` folders. Each write ends with a list of the folders of all parts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        part: Column,
+        compact_every: int = 16,
+    ) -> None:
+        super().__init__(spark, path, schema, keys, compact_every)
+        self._part = part
+
+    def read(self, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
+        """The rows of the parts whose names are ``wanted``. No file of another part is listed or opened."""
+        _, parts = self._state()
+        return self._merged(folders for part, folders in parts.items() if wanted(part))
+
+    def upsert(self, rows: DataFrame, delete_where: str | None = None) -> None:
+        """Insert or replace ``rows``, which hold a key at most once, or delete the keys where ``delete_where``."""
+        number, parts = self._state()
+
+        def write(folder: str) -> None:
+            # The first folder of a part is its base, in which there is nothing to delete.
+            has_base = F.array_contains(constant(list(parts), "array<string>"), self._part)
+            change = self._as_change(rows, number, delete_where).where(~F.col("_deleted") | has_base)
+            changed = self._write_parts(change, f"{folder}/changes")
+            grown = {part: [*parts.get(part, []), added] for part, added in changed.items()}
+            if due := {part: folders for part, folders in grown.items() if len(folders) >= self.compact_every}:
+                merged = self._write_parts(self._merged(due.values()), f"{folder}/merged")
+                grown |= {part: [merged[part]] if part in merged else [] for part in due}
+            listed = {part: folders for part, folders in (parts | grown).items() if folders}
+            write_json(self.spark, f"{folder}/{_PARTS_FILE}", listed)
+
+        self._steps.attempt(_step_name(number, _CHANGES), write)
+
+    def _state(self) -> tuple[int, dict[str, list[str]]]:
+        """The next free number, and the folders of each part below the table's own, its base first."""
+        for step, folder in self._steps.newest_first():
+            return _number_of(step) + 1, read_json(self.spark, f"{folder}/{_PARTS_FILE}")
+        return 0, {}
+
+    def _merged(self, parts: Iterable[Sequence[str]]) -> DataFrame:
+        """A part that has only its base is read as it is, without a join."""
+        settled, bases, changes = [], [], []
+        for folders in parts:
+            base, *later = (f"{self._steps.folder}/{folder}" for folder in folders)
+            (bases if later else settled).append(base)
+            changes += later
+        return self._current(settled, []).unionByName(self._current(bases, changes))
+
+    def _write_parts(self, rows: DataFrame, path: str) -> dict[str, str]:
+        """Write a sorted file per part, and return the folder of each part that has rows."""
+        placed = rows.withColumn("part", self._part).repartition("part").sortWithinPartitions("part", *self.keys)
+        placed.write.partitionBy("part").parquet(path)
+        below_table = path.removeprefix(f"{self._steps.folder}/")
+        return {name.removeprefix("part="): f"{below_table}/{name}" for name in names_in(self.spark, path, "part=*")}

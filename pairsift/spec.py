@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -12,6 +13,7 @@ CLASS_ATTRIBUTE = "class"
 LABEL = "label"
 PREDICTION = "prediction"
 PROBABILITY = "probability"
+RAW_SCORE = "raw_score"
 
 
 def column_name(attribute: str) -> str:
@@ -59,6 +61,9 @@ class FeatureSpec:
         return [*self.attributes, CLASS_ATTRIBUTE]
 
 
+# What a job is told about its features: their kinds too, or only their names, which leaves the kinds to the data.
+Features = FeatureSpec | Sequence[str]
+
 # The six attributes from which contacts between residues are predicted unless a job is given others.
 CONTACT_FEATURES = FeatureSpec(
     attributes=(

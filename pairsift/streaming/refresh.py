@@ -15,20 +15,22 @@ from pairsift.models.base import DECISION_THRESHOLD
 from pairsift.models.predictor import Predictor
 from pairsift.models.searches import DEFAULT_SEARCH, Search
 from pairsift.operators import roc
-from pairsift.operators.copies import count_copies, keyed_by_content
+from pairsift.operators.copies import COPIES, count_copies, keyed_by_content
 from pairsift.operators.lines import is_trainable, parse_curated
 from pairsift.operators.split import TEST, random_side
 from pairsift.plans.training import train_on_rows
-from pairsift.runtime import small_frame
+from pairsift.runtime import cached
 from pairsift.sources.files import Steps, read_json, write_json
-from pairsift.sources.store import AppendTable, scratch_table
+from pairsift.sources.store import AppendTable, read_folders, scratch_table
 from pairsift.spec import CONTACT_FEATURES, PROBABILITY, FeatureSpec
 from pairsift.streaming.job import StreamJob, batch_name
 
 log = logging.getLogger(__name__)
 
+# Ends the name of a second decision on the last batch, which sorts after the first.
+_CLOSING = "_closing"
 _HISTORY = (
-    "batch_no bigint, usable_rows bigint, outcome string, best_setting string, "
+    "batch_no bigint, usable_rows bigint, unusable_lines bigint, outcome string, best_setting string, "
     "candidate_auc double, incumbent_auc double, serving_batch_no bigint"
 )
 
@@ -39,8 +41,10 @@ class Decision:
 
     batch_no: int | None = None
     usable_rows: int = 0
+    unusable_lines: int = 0
     rows_at_last_training: int = 0
     serving_batch_no: int | None = None
+    serving_model: str | None = None
     outcome: str = "waited"
     best_setting: str | None = None
     candidate_auc: float | None = None
@@ -51,8 +55,10 @@ class ModelRefresh(StreamJob):
     """Trains a candidate on all usable lines so far, and serves it if it beats the incumbent's ROC area.
 
     Both are tested on the same rows. A row keeps its side as more arrive, so neither model has trained on
-    any of them. Training waits until the rows have grown by ``min_growth``, so all runs together cost a
-    fixed multiple of the last one.
+    any of them. Lines that cannot be trained on are counted and kept in ``quarantined``.
+
+    Every batch that brings usable rows is trained on. With ``min_growth`` above 0, a running stream waits until the
+    rows have grown by that share, and ``catch_up`` ends by training on whatever is still waiting.
     """
 
     def __init__(
@@ -60,7 +66,7 @@ class ModelRefresh(StreamJob):
         spark: SparkSession,
         folder: str,
         search: Search = DEFAULT_SEARCH,
-        min_growth: float = 0.25,
+        min_growth: float = 0.0,
         seed: int = DEFAULT_SEED,
         spec: FeatureSpec = CONTACT_FEATURES,
     ) -> None:
@@ -69,42 +75,71 @@ class ModelRefresh(StreamJob):
         self.min_growth = min_growth
         self.seed = seed
         self.spec = spec
-        self._rows = AppendTable(spark, f"{self.folder}/rows", spec.schema)
+        self._rows = AppendTable(spark, f"{self.folder}/rows", spec.schema.add(COPIES, "long"))
         self._decisions = Steps(spark, f"{self.folder}/decisions")
 
     def history(self) -> DataFrame:
-        """One row per batch."""
-        decisions = (read_json(self.spark, f"{folder}/decision.json") for folder in self._decisions.finished().values())
-        return small_frame(self.spark, decisions, _HISTORY)
+        """One row per batch, with the last decision on it. The counts are those of all batches so far."""
+        by_batch = {step.removesuffix(_CLOSING): folder for step, folder in self._decisions.finished().items()}
+        files = [f"{folder}/decision.json" for folder in by_batch.values()]
+        return self.spark.read.json(files, _HISTORY) if files else read_folders(self.spark, [], _HISTORY)
+
+    def quarantined(self) -> DataFrame:
+        """The lines that could not be trained on, as they arrived."""
+        return self._quarantine().read()
 
     def serving_folder(self) -> str | None:
         """Where the best model so far is saved; None until one could be trained and tested."""
-        batch_no = self._last_decision().serving_batch_no
-        return None if batch_no is None else f"{self._decisions.finished()[batch_name(batch_no)]}/model"
+        model = self._last_decision().serving_model
+        return model and f"{self._decisions.folder}/{model}"
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        last = self._last_decision()
+        if last.usable_rows > last.rows_at_last_training:
+            self._decisions.once(batch_name(last.batch_no) + _CLOSING, lambda folder: self._decide(last, folder, 0))
+
+    def _quarantine(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/quarantine", self._stored_schema())
 
     def _last_decision(self) -> Decision:
         latest = self._decisions.latest()
         return Decision(**read_json(self.spark, f"{latest}/decision.json")) if latest else Decision()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        def store_once(batch: DataFrame, batch_no: int) -> None:
+            self._decisions.once(batch_name(batch_no), lambda folder: self._store(batch, batch_no, folder))
+
         # Another seed would move rows that the incumbent was trained on to the test side.
         Steps(self.spark, self.folder).require_settings(seed=self.seed, spec=asdict(self.spec))
-        return parse_curated(stream, self.spec).where(is_trainable(self.spec)).writeStream.foreachBatch(self._store)
-
-    def _store(self, batch: DataFrame, batch_no: int) -> None:
-        def decide(folder: str) -> None:
-            last = self._last_decision()
-            decision = Decision(batch_no, self._rows.read().count(), last.rows_at_last_training, last.serving_batch_no)
-            if decision.usable_rows > last.rows_at_last_training * (1 + self.min_growth):
-                decision = self._challenge(decision, f"{folder}/model")
-            log.info("%s", decision)
-            write_json(self.spark, f"{folder}/decision.json", asdict(decision))
+        self._store_schema(stream.schema)
+        return parse_curated(stream, self.spec).writeStream.foreachBatch(store_once)
+
+    def _store(self, batch: DataFrame, batch_no: int, folder: str) -> None:
+        with cached(batch) as parsed:
+            usable = parsed.where(is_trainable(self.spec)).select(*self.spec.schema.names)
+            counted = self._rows.append(count_copies(usable), batch_no)
+            unusable = self._quarantine().append(parsed.where(~is_trainable(self.spec)), batch_no)
+        last = self._last_decision()
+        decision = Decision(
+            batch_no,
+            last.usable_rows + counted.agg(F.zeroifnull(F.sum(COPIES))).first()[0],
+            last.unusable_lines + unusable.count(),
+            last.rows_at_last_training,
+            last.serving_batch_no,
+            last.serving_model,
+        )
+        self._decide(decision, folder, self.min_growth)
 
-        self._rows.append(batch, batch_no)
-        self._decisions.once(batch_name(batch_no), decide)
+    def _decide(self, decision: Decision, folder: str, min_growth: float) -> None:
+        if decision.usable_rows > decision.rows_at_last_training * (1 + min_growth):
+            decision = self._challenge(decision, f"{folder}/model")
+        log.info("%s", decision)
+        write_json(self.spark, f"{folder}/decision.json", asdict(decision))
 
     def _challenge(self, decision: Decision, model_folder: str) -> Decision:
-        rows = keyed_by_content(scratch_table(count_copies(self._rows.read()), "counted-rows"))
+        counted = self._rows.read().groupBy(*self.spec.schema.names).agg(F.sum(COPIES).alias(COPIES))
+        rows = keyed_by_content(scratch_table(counted, "counted-rows"))
         training = train_on_rows(rows, rows.columns, [self.search], self.seed, self.spec)
         [result] = training.results
         rivals = {"candidate": training.predictor(result)} if training.train.minority_size else {}
@@ -116,10 +151,11 @@ class ModelRefresh(StreamJob):
         wins = candidate_auc is not None and (incumbent_auc is None or candidate_auc > incumbent_auc)
         if wins:
             rivals["candidate"].save(model_folder)
+            saved_as = model_folder.removeprefix(f"{self._decisions.folder}/")
+            decision = replace(decision, serving_batch_no=decision.batch_no, serving_model=saved_as)
         return replace(
             decision,
             rows_at_last_training=decision.usable_rows,
-            serving_batch_no=decision.batch_no if wins else decision.serving_batch_no,
             outcome="replaced" if wins else "kept",
             best_setting=self.search.describe(result.best),
             candidate_auc=candidate_auc,

@@ -17,7 +17,7 @@ from pairsift.operators.split import TEST, TRAIN, keyed_side
 from pairsift.runtime import small_frame
 from pairsift.sources.header import Header
 from pairsift.sources.store import read_folders
-from pairsift.spec import CONTACT_FEATURES, FeatureSpec
+from pairsift.spec import CONTACT_FEATURES, Features, FeatureSpec
 from pairsift.streaming.job import StreamJob
 
 DESTINATION = "destination"
@@ -44,10 +44,10 @@ class RawLineCuration(_Routing):
     The stream's other columns, such as a line's id and file, are kept with it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, header: Header, spec: FeatureSpec = CONTACT_FEATURES) -> None:
+    def __init__(self, spark: SparkSession, folder: str, header: Header, spec: Features = CONTACT_FEATURES) -> None:
         super().__init__(spark, folder)
         self.header = header
-        self.spec = spec
+        self.spec = header.spec_for(spec)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         accepted = F.col(ACCEPTED)

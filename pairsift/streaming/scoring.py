@@ -32,13 +32,8 @@ class CandidateScoring(StreamJob):
         return pairs.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        if self.predictions.has(batch_no):
-            drain(batch)
-        else:
-            self.predictions.append(self.predictor.predict(batch), batch_no)
-
-        by_protein = self.predictions.read([batch_no]).groupBy("protein_id")
-        added = by_protein.agg(
+        scored = self.predictions.append(self.predictor.predict(batch), batch_no, if_present=lambda: drain(batch))
+        added = scored.groupBy("protein_id").agg(
             F.count("*").alias("n_pairs"),
             F.count(PROBABILITY).alias("n_scored"),
             F.zeroifnull(F.sum(PROBABILITY)).alias("expected_contacts"),

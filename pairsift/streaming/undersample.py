@@ -2,70 +2,134 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pairsift.functions.draws import DEFAULT_SEED
+from pairsift.functions.draws import DEFAULT_SEED, random_bits
 from pairsift.operators.balance import IS_LABELLED, ClassCounts, exact_sample
 from pairsift.operators.selection import RowOrder
 from pairsift.sources.files import Steps, read_json, write_json
 from pairsift.sources.store import read_folders
 from pairsift.streaming.job import StreamJob, batch_name
 
+HELD_BUCKET_ROWS = 1 << 20
+
+_TURN = "_turn"
+
+
+@dataclass(frozen=True)
+class Holding:
+    """The rows of one ``label`` that a batch wrote to ``folder``, in buckets of ``sizes``, in random order.
+
+    The first ``released`` of them have since joined the sample.
+    """
+
+    folder: str
+    label: int
+    sizes: list[int]
+    released: int = 0
+
+    @property
+    def remaining(self) -> int:
+        return sum(self.sizes) - self.released
+
 
 class GrowingSample(StreamJob):
     """After every batch the sample holds, of each class, as many rows as the rarer class has delivered.
 
-    A batch is undersampled at random and its surplus is held back in its folder. When a batch is short of
-    the class that is held back, the latest folders join it until it no longer is. So a batch opens only
-    the folders that it needs, however large the backlog, and no row is shuffled or kept in state.
+    A batch is undersampled at random, and its surplus is written once and put on top of a stack of holdings. A batch
+    that is short of that class takes rows from the top. It opens only the buckets that hold them and moves a
+    cut-off, so its cost follows its own size, however large the backlog.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], seed: int = DEFAULT_SEED) -> None:
         super().__init__(spark, folder)
         self._order = RowOrder.shuffled(key, seed)
+        self._bucket_draw = random_bits(key, "hold", seed)
         self._batches = Steps(spark, f"{self.folder}/batches")
 
     def sample(self) -> DataFrame:
         """The balanced sample. Rows never leave it."""
-        return self._read("sample", list(self._batches.finished()))
+        folders = [f"{folder}/sample" for folder in self._batches.finished().values()]
+        return read_folders(self.spark, folders, self._stored_schema())
 
     def held_back(self) -> DataFrame:
         """The rows that wait for the other class to catch up."""
-        return self._read("held", list(self._backlog()))
-
-    def _read(self, part: str, batches: Sequence[str]) -> DataFrame:
-        folders = self._batches.finished()
-        return read_folders(self.spark, [f"{folders[name]}/{part}" for name in batches], self._stored_schema())
-
-    def _backlog(self) -> dict[str, int]:
-        """The batches that hold rows back, oldest first, each with its held positives less its held negatives."""
-        latest = self._batches.latest()
-        return read_json(self.spark, f"{latest}/backlog.json") if latest else {}
+        shares, _ = self._take(self._top(), math.inf)
+        return self._rows_of(shares)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def store_once(batch: DataFrame, batch_no: int) -> None:
-            name = batch_name(batch_no)
-            self._batches.once(name, lambda folder: self._store(batch, name, folder))
+            self._batches.once(batch_name(batch_no), lambda folder: self._store(batch, folder))
 
         self._store_schema(stream.schema)
         return stream.where(IS_LABELLED).writeStream.foreachBatch(store_once)
 
-    def _store(self, batch: DataFrame, name: str, folder: str) -> None:
-        arrived, backlog, released = ClassCounts.of(batch), self._backlog(), []
-        surplus = arrived.positives - arrived.negatives
-        for holder, held in reversed(backlog.copy().items()):
-            if surplus * held >= 0:
-                break
-            surplus += backlog.pop(holder)
-            released.append(holder)
-
-        pool = batch.unionByName(self._read("held", released)) if released else batch
-        kept = exact_sample(pool, self._order).kept
+    def _store(self, batch: DataFrame, folder: str) -> None:
+        arrived, top, pool = ClassCounts.of(batch), self._top(), batch
+        surplus = abs(arrived.positives - arrived.negatives)
+        if surplus and top and top.label == arrived.minority_label:
+            shares, top = self._take(top, surplus)
+            surplus -= sum(count for _, count in shares)
+            pool = batch.unionByName(self._rows_of(shares))
+
+        kept = exact_sample(pool, self._order).kept if surplus else F.lit(True)
         pool.where(kept).write.parquet(f"{folder}/sample")
         if surplus:
-            pool.where(~kept).write.parquet(f"{folder}/held")
-            backlog[name] = surplus
-        write_json(self.spark, f"{folder}/backlog.json", backlog)
+            self._write_holding(f"{folder}/below.json", top)
+            top = self._hold(batch.where(~kept), surplus, 1 - arrived.minority_label, folder)
+        self._write_holding(f"{folder}/top.json", top)
+
+    def _hold(self, rows: DataFrame, n_rows: int, label: int, folder: str) -> Holding:
+        n_buckets = math.ceil(n_rows / HELD_BUCKET_ROWS)
+        dealt = rows.withColumn("_bucket", F.pmod(self._bucket_draw, F.lit(n_buckets)))
+        turn = F.row_number().over(Window.partitionBy("_bucket").orderBy(self._order.place))
+        dealt.withColumn(_TURN, turn).write.partitionBy("_bucket").parquet(f"{folder}/held")
+        sizes = dict(self.spark.read.parquet(f"{folder}/held").groupBy("_bucket").count().collect())
+        return Holding(folder.rpartition("/")[2], label, [sizes.get(bucket, 0) for bucket in range(n_buckets)])
+
+    def _take(self, top: Holding | None, wanted: float) -> tuple[list[tuple[Holding, int]], Holding | None]:
+        """How many rows each holding gives towards those ``wanted``, and the top of the stack after that."""
+        shares = []
+        while top and wanted:
+            count = min(wanted, top.remaining)
+            shares.append((top, count))
+            wanted -= count
+            if count < top.remaining:
+                top = replace(top, released=top.released + count)
+            else:
+                top = self._read_holding(f"{self._batches.folder}/{top.folder}/below.json")
+        return shares, top
+
+    def _rows_of(self, shares: Iterable[tuple[Holding, int]]) -> DataFrame:
+        """The next rows of each holding."""
+        schema = self._stored_schema().add(_TURN, "integer")
+        whole_buckets, cut_buckets = [], []
+        for holding, count in shares:
+            first, last = holding.released + 1, holding.released + count
+            for bucket, size in enumerate(holding.sizes):
+                path = f"{self._batches.folder}/{holding.folder}/held/_bucket={bucket}"
+                if first <= 1 <= size <= last:
+                    whole_buckets.append(path)
+                elif max(first, 1) <= min(last, size):
+                    rows = read_folders(self.spark, [path], schema)
+                    cut_buckets.append(rows.where(F.col(_TURN).between(first, last)))
+                first, last = first - size, last - size
+        return reduce(DataFrame.union, cut_buckets, read_folders(self.spark, whole_buckets, schema)).drop(_TURN)
+
+    def _top(self) -> Holding | None:
+        latest = self._batches.latest()
+        return self._read_holding(f"{latest}/top.json") if latest else None
+
+    def _read_holding(self, path: str) -> Holding | None:
+        stored = read_json(self.spark, path)
+        return Holding(**stored) if stored else None
+
+    def _write_holding(self, path: str, holding: Holding | None) -> None:
+        write_json(self.spark, path, asdict(holding) if holding else None)

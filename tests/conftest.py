@@ -29,14 +29,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _supplied_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _supplied_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,13 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import classification
 from pyspark.ml.feature import MinMaxScaler
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from pairsift.functions.draws import DEFAULT_SEED, random_fraction
 from pairsift.models import logistic, trees
 from pairsift.models.base import Untrained
-from pairsift.models.examples import Examples, Split
+from pairsift.models.examples import Draw, Examples, Split
 from pairsift.models.logistic import Logistic, LogisticModel
 from pairsift.models.naive_bayes import NaiveBayes
 from pairsift.models.perceptron import Perceptron
@@ -16,7 +19,8 @@ from pairsift.models.predictor import Predictor
 from pairsift.models.searches import SEARCHES, Search
 from pairsift.models.trees import Boosted, Forest
 from pairsift.models.tuning import Quality, evaluate, evaluate_all, fit_grid, log_losses, run_search
-from pairsift.operators.split import TEST, random_side
+from pairsift.operators import selection
+from pairsift.operators.split import TEST, TRAIN, random_side
 from pairsift.plans.scoring import fit_predictor
 from pairsift.sources.tables import read_table
 from tests.support import assert_rows, labelled_frame, pairwise_area, plain_logistic, sigmoid
@@ -42,18 +46,12 @@ def examples(rows):
     return Examples.of(rows)
 
 
-@pytest.fixture
-def one_partition(monkeypatch):
-    """A bootstrap sample follows the partitioning, which for a forest otherwise depends on its depth."""
-    monkeypatch.setattr(trees, "MIN_ROWS_PER_LEAF", 1000)
-
-
 def probabilities(scorer, rows):
     return np.array([row.probability for row in sorted(scorer.score(rows).select("id", "probability").collect())])
 
 
 def test_equal_rows_are_stored_once(arrays, examples):
-    assert examples.counts.total == 900 == examples.unweighted(3).count()
+    assert examples.counts.total == 900 == examples.one_by_one().count()
     assert examples.stored_rows == len(np.unique(np.column_stack(arrays), axis=0))
 
 
@@ -97,20 +95,61 @@ def test_naive_bayes_agrees_with_mllib(rows, examples):
     assert probabilities(NaiveBayes(0.4).fit(examples), rows) == pytest.approx([row.probability[1] for row in by_mllib])
 
 
-@pytest.mark.parametrize(
-    ("small", "large"), [(Boosted(2, 3), Boosted(5, 3)), (Forest(1, 2), Forest(1, 5))], ids=["fewer trees", "less deep"]
-)
-def test_part_of_a_large_ensemble_equals_the_small_one_fitted_alone(rows, examples, one_partition, small, large):
-    assert small.covered_by([small, large]) == large
-    for setting, part in zip((small, large), fit_grid([small, large], examples)):
+def test_naive_bayes_is_validated_on_the_scale_of_all_train_rows(spark):
+    rng = np.random.default_rng(2)
+    features = rng.integers(0, 10, (300, 3)).astype(float)
+    labels = (rng.random(300) < sigmoid(features[:, 0] - features[:, 1])).astype(int)
+    draws = spark.range(300).select(random_fraction(["id"], "validate", DEFAULT_SEED)).collect()
+    fitting = np.ravel(draws) < 0.8
+    features[np.argmin(fitting), 0] = -40
+
+    scaled = (features - features.min(axis=0)) / np.ptp(features, axis=0)
+    sums = [scaled[fitting & (labels == label)].sum(axis=0) + 1 for label in (0, 1)]
+    margins = scaled @ np.log(sums[1] / sums[1].sum() / (sums[0] / sums[0].sum()))
+    split = Split.of(labelled_frame(spark, features, labels), ["id"], F.lit(TRAIN))
+    assert NaiveBayes().fit(split.fitting).lows[0] == -40
+    area = run_search(SEARCHES["naive_bayes"], split).validation_areas[NaiveBayes(1.0)]
+    assert area == pytest.approx(pairwise_area(margins[~fitting], labels[~fitting]))
+
+
+def test_every_forest_of_a_grid_is_the_one_that_mllib_fits_with_its_seed(rows):
+    def as_vectors(part):
+        return part.select(array_to_vector(part.features).alias("features", metadata=layout), "label")
+
+    split, layout = Split.balanced(rows, ["id"]), rows.schema["features"].metadata
+    fitting, validation = as_vectors(split.fitting.one_by_one()), as_vectors(split.validation.one_by_one())
+    for setting, area in run_search(SEARCHES["forest_small"], split).validation_areas.items():
+        sizes = {"numTrees": setting.num_trees, "maxDepth": setting.max_depth}
+        scored = classification.RandomForestClassifier(**sizes, seed=12345).fit(fitting).transform(validation).collect()
+        assert area == pytest.approx(pairwise_area(*zip(*((row.probability[1], row.label) for row in scored))))
+
+
+@pytest.mark.parametrize("n_features", [3, 40], ids=["short vectors", "long vectors"])
+def test_a_forest_depends_neither_on_the_cores_nor_on_the_layout_of_its_input(spark, monkeypatch, n_features):
+    rng = np.random.default_rng(3)
+    features = rng.integers(0, 20, (21_000, n_features))
+    rows = labelled_frame(spark, features, rng.random(len(features)) < features[:, 0] / 20)
+    scores = []
+    for cores, source in ((2, rows), (64, rows.repartition(7))):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(probabilities(Forest(10, 3).fit(Examples.of(source)), rows.where("id < 200")))
+    assert list(scores[0]) == list(scores[1])
+
+
+def test_deep_trees_recover_the_shares_of_heavily_repeated_rows(spark):
+    """The shares alternate, so a tree may need a level for each of the 20 values."""
+    values, copy_no = np.divmod(np.arange(20_000), 1000)
+    shares = 0.4 + 0.2 * (values % 2)
+    rows = labelled_frame(spark, values[:, None], copy_no < np.round(1000 * shares))
+    assert probabilities(Forest(5, 20).fit(Examples.of(rows)), rows) == pytest.approx(shares, abs=0.03)
+
+
+def test_the_first_trees_of_a_long_run_equal_the_short_run_fitted_alone(rows, examples):
+    settings = [setting for setting in SEARCHES["boosted_small"].settings if setting.max_depth == 3]
+    for setting, part in zip(settings, fit_grid(settings, examples)):
+        assert setting.covered_by(settings) == settings[-1]
         assert probabilities(part, rows) == pytest.approx(probabilities(setting.fit(examples), rows))
-
-
-def test_a_forest_grown_in_groves_has_all_its_trees(rows, examples, one_partition):
-    forest = Forest(11, 4).fit(examples)
-    assert len(forest.groves) > 1 and sum(grove.fitted.getNumTrees for grove in forest.groves) == 11
-    assert probabilities(forest.smaller(11, 4), rows) == pytest.approx(probabilities(forest, rows))
-    assert sum(forest.importances) == pytest.approx(1) and forest.importances[3] == 0
+        assert "Python" not in part.score(examples.rows)._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("classifier", [Forest(20, 1), Boosted(20, 1, step=0.5)], ids=repr)
@@ -130,6 +169,34 @@ def test_one_split_separates_unordered_categories(spark, n_categories):
     assert evaluate(Boosted(1, 1).fit(examples), examples).auc == 1
 
 
+@pytest.mark.parametrize("classifier", [Forest(5, 1), Boosted(1, 1)], ids=repr)
+def test_trees_tell_hundreds_of_categories_apart(spark, classifier):
+    categories = np.arange(12_000) % 600
+    examples = Examples.of(labelled_frame(spark, categories[:, None], categories % 2, x0=600))
+    assert evaluate(classifier.fit(examples), examples).auc == 1
+
+
+def test_more_categories_than_trees_can_take_are_refused(spark):
+    rows = labelled_frame(spark, np.arange(2)[:, None], np.arange(2), x0=trees.MAX_CATEGORIES + 1)
+    with pytest.raises(ValueError, match=f"x0 has {trees.MAX_CATEGORIES + 1} categories"):
+        Forest(1, 1).fit(Examples.of(rows))
+
+
+def test_importances_are_shares_even_with_fewer_rows_than_categories(spark):
+    rows = labelled_frame(spark, np.array([[0, 5], [1, 5], [2, 5], [3, 5]]), np.arange(4) % 2, x0=50)
+    assert Forest(60, 2).fit(Examples.of(rows)).importances == [1, 0]
+
+
+def test_splits_that_share_their_passes_equal_those_made_one_by_one(rows, monkeypatch):
+    monkeypatch.setattr(selection, "BUCKET_BITS", 3)
+    monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 20)
+    draws = [Draw.random(["id"], 1), Draw.random(["id"], 2), Draw.without_test(rows.label == 1, 3)]
+    *by_seed, one_class = Split.for_each(rows, ["id"], draws)
+    for seed, split in enumerate(by_seed, start=1):
+        assert_rows(split.rows, Split.balanced(rows, ["id"], seed).rows.collect())
+    assert one_class.n_rows == 0
+
+
 @pytest.mark.parametrize("n_features", [2, 40], ids=["short vectors", "long vectors"])
 @pytest.mark.parametrize("values", [[0, 1], [1, 1, 1, 1]], ids=["a row per class", "constant features"])
 def test_every_classifier_copes_with_next_to_nothing(spark, n_features, values):
@@ -162,14 +229,14 @@ def test_a_tie_goes_to_the_first_setting(rows):
     assert set(result.validation_areas.values()) == {0.5} and result.best == Logistic(20.0)
 
 
-def test_the_standard_grids_need_few_fits():
+def test_only_boosting_and_naive_bayes_share_fits_within_a_grid():
     sizes = {
         name: (len(search.settings), len({setting.covered_by(search.settings) for setting in search.settings}))
         for name, search in SEARCHES.items()
     }
     assert sizes == {
-        "forest_small": (9, 1),
-        "forest_large": (9, 1),
+        "forest_small": (9, 9),
+        "forest_large": (9, 9),
         "boosted_small": (9, 3),
         "boosted_large": (9, 3),
         "perceptron": (3, 3),
@@ -186,6 +253,6 @@ def test_a_loaded_predictor_scores_like_the_saved_one(spark, odd_tables, tmp_pat
     predictor = fit_predictor(read_table(spark, odd_tables, "residue_pairs"), "pair_id", classifier)
     predictor.save(f"{tmp_path}/model")
     candidates = read_table(spark, odd_tables, "candidate_pairs")
-    scored = predictor.predict(candidates).collect()
-    assert {row.probability is None for row in scored} == {True, False}
-    assert_rows(Predictor.load(spark, f"{tmp_path}/model").predict(candidates), scored)
+    scored = predictor.predict(candidates, with_margin=True).collect()
+    assert {(row.probability is None, row.raw_score is None) for row in scored} == {(True, True), (False, False)}
+    assert_rows(Predictor.load(spark, f"{tmp_path}/model").predict(candidates, with_margin=True), scored)

@@ -68,9 +68,11 @@ def test_wide_vectors_across_many_arrow_batches(spark, odd_tables, any_index_siz
 
 def test_the_wide_table_keeps_exact_names_and_accounts_for_every_line(spark, odd_tables, tmp_path):
     lines, header = read_table(spark, odd_tables, "raw_lines"), read_header(spark, odd_tables)
-    table = raw_data.store_wide_table(lines, header, str(tmp_path))
-    assert table.dtypes == [(each.name, "string" if each.nominal else "double") for each in header]
-    assert table.count() + spark.read.parquet(f"{tmp_path}/rejected").count() == lines.count()
+    stored = raw_data.store_wide_table(lines, header, f"{tmp_path}/wide")
+    assert stored.table.dtypes == [(each.name, "string" if each.nominal else "double") for each in header]
+    rejected = [row for row in lines.collect() if (row.line or "").count(",") != len(header) - 1]
+    assert_rows(stored.rejected.drop("n_fields"), rejected)
+    assert stored.table.count() + len(rejected) == lines.count()
 
 
 def test_a_stored_schema_types_later_reads(spark, tmp_path):

@@ -10,10 +10,11 @@ from pairsift import cli
 from pairsift.models.searches import SEARCHES
 from pairsift.plans import curate, end_to_end
 from pairsift.plans.curate import curate_files, read_curated_output
-from pairsift.plans.curated_input import import_curated_files
+from pairsift.plans.curated_input import ColumnKind, import_curated_files
 from pairsift.plans.training import train_from_files
 from pairsift.queries.streams import CURATED_RAW_LINES_SQL
 from pairsift.sources.header import HeaderError
+from pairsift.spec import FeatureSpec
 from tests import odd_data
 from tests.odd_data import CURATED_HEADER
 from tests.support import Stopped, assert_matches_sql, assert_rows, run_sql, stop
@@ -87,6 +88,33 @@ def test_the_curate_command_takes_columns_and_guards_its_output(spark, raw, tmp_
     assert run_command(capsys, *command, "--overwrite")[0]["accepted_lines"] == report["accepted_lines"]
 
 
+def test_curation_keeps_the_text_of_nominal_attributes_without_being_told(spark, raw, tmp_path, capsys):
+    run_command(capsys, "curate", *raw, tmp_path / "by-name", "--features", "PredSS_r2_-1")
+    curate_files(spark, *raw, f"{tmp_path}/by-spec", FeatureSpec(("PredSS_r2_-1",)))
+    for output in ("by-name", "by-spec"):
+        assert {"C", "H"} <= {row[0] for row in spark.read.csv(f"{tmp_path}/{output}", header=True).collect()}
+    with pytest.raises(HeaderError, match="no attribute named 'absent'"):
+        curate_files(spark, *raw, f"{tmp_path}/none", ["absent"])
+
+
+def test_the_model_job_finds_the_kind_of_each_column_from_all_its_values(spark, tmp_path):
+    lines = [f"{number},{number % 3},,{number % 2}" for number in range(200)]
+    curated = write_lines(tmp_path / "in.csv", ["a,b,c,class", *lines, "a,b,c,class", "x,x", " +1e3 ,n/a,?,1"])
+    report = train_from_files(spark, curated, searches=(), spec=["a", "b", "c"])
+    assert report.found_kinds == [ColumnKind("a", 201), ColumnKind("b", 201, 4), ColumnKind("c", 0)]
+    assert report.spec.categorical == ("b",)
+
+
+def test_chosen_attributes_go_through_both_jobs_by_name(spark, tmp_path, capsys):
+    header = ["@attribute noise real", "@attribute shape {C,H}", "@attribute class {0,1}"]
+    lines = [f"{number % 7},{'CH'[number % 2]},{number % 2}" for number in range(200)]
+    paths = write_lines(tmp_path / "own.header", header), write_lines(tmp_path / "own.csv", lines)
+    [pick] = run_command(capsys, "choose", *paths, tmp_path / "names.json", "--count", 1)
+    options = "--features-from", tmp_path / "names.json", "--searches", "logistic_a"
+    [line] = run_command(capsys, "run", *paths, tmp_path / "run", *options)
+    assert (pick["attr_name"], line["balanced_rows"], line["auc"]) == ("shape", 200, 1)
+
+
 def test_the_watch_command_takes_each_file_once(spark, raw, tmp_path, capsys):
     lines = [line for line in RAW_LINES if "\r" not in line]
     for name, part in (("first", lines[:100]), ("deeper/second", lines[100:])):

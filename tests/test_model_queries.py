@@ -1,13 +1,19 @@
 """The model queries, judged by held-out quality, by what their counts must add up to, and against NumPy."""
 
+import json
 import math
 import statistics
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from pairsift.models.searches import SEARCHES
+from pairsift.plans.leaderboard import Leaderboard
 from pairsift.queries import features, models, searches, streams
+from pairsift.queries import shared_sql as sql
 from pairsift.queries.raw_data import ASSEMBLE_WIDE_FEATURES_SQL, ATTRIBUTE_ROC_AREAS_SQL
+from pairsift.runtime import shared_folder
 from pairsift.spec import CONTACT_FEATURES
 from tests import odd_data
 from tests.support import assert_rows, pairwise_area, plain_logistic, run_sql, sigmoid
@@ -21,6 +27,11 @@ def minority_size(rows):
     return rows.label.value_counts().min()
 
 
+def latest_report(spark, pattern):
+    found = Path(shared_folder(spark).removeprefix("file:")).glob(pattern)
+    return json.loads(max(found, key=lambda path: path.stat().st_mtime_ns).read_text())
+
+
 def first_rows_sample(folder):
     usable = usable_pairs(folder)
     kept = usable.groupby("label").head(minority_size(usable))
@@ -51,6 +62,16 @@ def test_a_search_tests_its_best_setting_on_held_out_rows(spark, medium_tables,
     assert best.accuracy_pct == round(100 * (best.tp + best.tn) / test_rows, 3)
     assert best.f1 == pytest.approx(2 * best.tp / (2 * best.tp + best.fp + best.fn))
     assert least_area < best.auc < 0.88
+    report = latest_report(spark, "*-search-*/report.json")
+    assert report["auc"] == best.auc and report["elapsed_seconds"] > 0 and len(report["settings"]) == n_settings
+
+
+def test_all_eight_searches_are_compared_on_the_same_test_rows(spark, medium_tables):
+    lines = searches.compare_all_models(spark, medium_tables).collect()
+    assert sorted(line.search_name for line in lines) == sorted(SEARCHES)
+    assert len({(line.balanced_rows, line.tp + line.fn, line.tn + line.fp) for line in lines}) == 1
+    for line in lines:
+        assert line.auc > (0.63 if line.search_name == "naive_bayes" else 0.70) and line.elapsed_seconds > 0
 
 
 def test_grid_coefficients_minimise_their_objective(spark, odd_tables):
@@ -93,6 +114,43 @@ def test_four_models_score_the_same_held_out_pairs(spark, medium_tables):
         assert 0.70 < pairwise_area(scores.probability, scores.label) < 0.88
 
 
+def test_five_models_reach_the_leaderboard_by_their_margins(spark, medium_tables, tmp_path):
+    for _ in range(2):
+        by_model = models.models_to_leaderboard(spark, medium_tables, str(tmp_path)).toPandas().groupby("model_name")
+    for name, scores in by_model:
+        expected = (scores.raw_score / 20 + 1) / 2 if name == "forest" else sigmoid(scores.raw_score)
+        assert list(scores.probability) == pytest.approx(list(expected))
+        assert list(scores.prediction) == list(scores.raw_score > 0)
+        [area] = set(scores.auc)
+        assert area == pytest.approx(pairwise_area(scores.raw_score, scores.label))
+        assert area > (0.63 if name == "naive_bayes" else 0.70)
+    assert list(by_model.first().sort_values("auc").place) == [5, 4, 3, 2, 1]
+    assert Leaderboard(spark, str(tmp_path)).read().count() == 5
+
+
+def test_top_lists_hold_the_lines_that_the_optimal_model_scores_highest(spark, large_tables, many_slices):
+    gap, length, label = map(sql.field_named, ["pair_gap", "chain_length", "class"])
+    columns = f"line_id, protein_id, {sql.CURATED_COLUMNS}, {sql.decimal(gap)} AS gap, {sql.decimal(length)} AS chain"
+    statement = f"WITH {sql.ACCEPTED_LINES} SELECT {columns} FROM accepted WHERE trim({label}) IN ('0', '1')"
+    index = run_sql(large_tables, features.CATEGORY_INDEX_SQL).to_pandas().set_index("category").category_index
+    lines = run_sql(large_tables, statement).to_pandas()
+    lines = lines.assign(predss_r1_4=lines.predss_r1_4.map(index)).dropna()
+    _, weights = plain_logistic(*first_rows_sample(large_tables), 0.01, 0.6)
+    lines["score"] = (lines[CONTACT_FEATURES.columns].to_numpy(float) @ weights).round(9)
+    lines["band"] = np.select([lines.gap < 12, lines.gap < 24], ["short", "medium"], "long")
+    chains, expected = lines.groupby("protein_id").chain.max(), []
+    for (protein, band), own in lines.groupby(["protein_id", "band"]):
+        top = own.sort_values(["score", "line_id"], ascending=[False, True])[: max(1, math.ceil(chains[protein] / 10))]
+        expected.append((protein, band, len(own), own.label.sum(), len(top), top.label.sum(), top.label.mean()))
+
+    found = models.top_contact_precision(spark, large_tables)
+    assert_rows(found, expected)
+    cut = found.where("n_top < n_pairs").toPandas()
+    assert cut.top_contacts.sum() > 1.25 * (cut.n_top * cut.n_contacts / cut.n_pairs).sum()
+    left_out = latest_report(spark, "top-contacts-*/report.json")["lines_left_out"]
+    assert left_out + len(lines) == run_sql(large_tables, "SELECT line_id FROM raw_lines").num_rows
+
+
 def test_boosting_lowers_the_train_loss_with_every_tree(spark, medium_tables):
     steps = models.boosting_round_curve(spark, medium_tables).toPandas().set_index("round_no")
     assert list(steps.index) == list(range(1, 21)) and steps.train_loss.is_monotonic_decreasing
@@ -126,21 +184,23 @@ def test_every_protein_is_scored_in_a_single_fold(spark, medium_tables):
     assert sorted(scores.pair_id) == list(usable_pairs(medium_tables).merge(with_protein).pair_id)
     assert set(scores.fold) == {1, 2, 3, 4, 5} and scores.groupby("protein_id").fold.nunique().max() == 1
     assert 0.72 < pairwise_area(scores.probability, scores.label) < 0.85
+    areas = {str(fold): pairwise_area(own.probability, own.label) for fold, own in scores.groupby("fold")}
+    assert latest_report(spark, "by-fold-*/area_by_fold.json") == pytest.approx(areas)
 
 
-def test_the_most_important_attribute_also_separates_the_classes_alone(spark, medium_tables):
-    found = models.forest_attribute_importance(spark, medium_tables).toPandas()
+def test_the_five_most_important_attributes_also_separate_the_classes_alone(spark, large_tables):
+    found = models.forest_attribute_importance(spark, large_tables).toPandas()
     assert found.importance.min() >= 0 and found.importance.sum() == pytest.approx(1)
-    numeric = found.merge(run_sql(medium_tables, ATTRIBUTE_ROC_AREAS_SQL).to_pandas())
-    assert abs(numeric.nlargest(1, "importance").auc.item() - 0.5) > 0.08
+    numeric = found.merge(run_sql(large_tables, ATTRIBUTE_ROC_AREAS_SQL).to_pandas())
+    assert (numeric.nlargest(5, "importance").auc - 0.5).abs().min() > 0.08
 
 
-def test_all_attributes_and_the_six_are_tested_on_the_same_rows(spark, medium_tables):
-    every, six = models.all_attributes_versus_six(spark, medium_tables).orderBy("feature_set").collect()
-    n = minority_size(run_sql(medium_tables, ASSEMBLE_WIDE_FEATURES_SQL).to_pandas())
+def test_all_attributes_and_the_six_are_tested_on_the_same_rows(spark, large_tables):
+    every, six = models.all_attributes_versus_six(spark, large_tables).orderBy("feature_set").collect()
+    n = minority_size(run_sql(large_tables, f"SELECT label FROM ({ASSEMBLE_WIDE_FEATURES_SQL})").to_pandas())
     assert (every.n_features, six.n_features, every.balanced_rows, six.balanced_rows) == (601, 6, 2 * n, 2 * n)
     assert (every.tp + every.fn, every.tn + every.fp) == (six.tp + six.fn, six.tn + six.fp)
-    assert every.auc > six.auc > 0.65
+    assert every.auc > 0.84 and every.auc > six.auc > 0.70
 
 
 @pytest.fixture(scope="module")

@@ -35,6 +35,7 @@ CASES = [
     (classes.reloaded_test_pairs, classes.RELOADED_TEST_PAIRS_SQL),
     (models.naive_bayes_parameters, models.NAIVE_BAYES_PARAMETERS_SQL),
     (models.naive_bayes_predictions, models.NAIVE_BAYES_PREDICTIONS_SQL),
+    (models.candidate_feature_drift, models.CANDIDATE_FEATURE_DRIFT_SQL),
     (evaluation.round_predictions, evaluation.ROUND_PREDICTIONS_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
     (evaluation.protein_evaluation, evaluation.PROTEIN_EVALUATION_SQL),
     (evaluation.model_leaderboard, evaluation.MODEL_LEADERBOARD_SQL),
+    (evaluation.paired_model_comparison, evaluation.PAIRED_MODEL_COMPARISON_SQL),
     (streams.stream_curate_raw_files, streams.CURATED_RAW_LINES_SQL),
     (streams.stream_class_balance, streams.CURATED_CLASS_BALANCE_SQL),
     (streams.stream_split_routing, streams.SPLIT_DESTINATIONS_SQL),

@@ -1,5 +1,7 @@
 """Batch jobs that are run more than once on the same stored output."""
 
+from datetime import timedelta
+
 import pytest
 
 from pairsift.models.logistic import Logistic
@@ -8,8 +10,9 @@ from pairsift.plans import comparison, redelivery
 from pairsift.plans.redelivery import CuratedTable
 from pairsift.queries.raw_data import MERGE_REDELIVERED_FILES_SQL
 from pairsift.sources import files
-from pairsift.sources.tables import read_header, read_table
-from tests.support import Stopped, assert_matches_sql, stop
+from pairsift.sources.tables import SCHEMAS, read_header, read_table
+from tests import odd_data
+from tests.support import Stopped, assert_matches_sql, assert_rows, frame, stop
 
 
 @pytest.mark.parametrize(
@@ -22,10 +25,11 @@ from tests.support import Stopped, assert_matches_sql, stop
     ids=["corrections follow", "stale versions follow", "versions cut apart and repeated"],
 )
 def test_loads_can_come_in_any_order(spark, odd_tables, tmp_path, monkeypatch, loads):
-    monkeypatch.setattr(redelivery, "BLOCK_LINES", 3)
+    monkeypatch.setattr(redelivery, "BLOCK_LINES", 7)
+    monkeypatch.setattr(redelivery, "MAX_NAMED_FILES", 1)
     lines, header = read_table(spark, odd_tables, "raw_lines"), read_header(spark, odd_tables)
     for load in loads:
-        CuratedTable(spark, str(tmp_path)).apply(lines.where(load), header)
+        CuratedTable(spark, str(tmp_path), compact_every=3).apply(lines.where(load), header)
     merged = CuratedTable(spark, str(tmp_path)).read().drop("written_at")
     assert_matches_sql(merged, odd_tables, MERGE_REDELIVERED_FILES_SQL)
 
@@ -44,6 +48,46 @@ def test_a_stopped_load_changes_nothing_and_can_be_run_again(spark, odd_tables,
     assert_matches_sql(table.read().drop("written_at"), odd_tables, MERGE_REDELIVERED_FILES_SQL)
 
 
+def test_a_load_of_one_file_reads_and_compacts_only_its_own_bucket(spark, odd_tables, tmp_path):
+    def load(names, n_lines, version):
+        written_at, line = odd_data.START + timedelta(days=version), ",".join("1" * len(header))
+        rows = [(version, 1, name, line_no, written_at, line) for name in names for line_no in range(1, n_lines + 1)]
+        table.apply(frame(spark, rows, SCHEMAS["raw_lines"]), header)
+
+    header, names = read_header(spark, odd_tables), [f"{number}.csv" for number in range(40)]
+    table = CuratedTable(spark, str(tmp_path), n_buckets=8, compact_every=3)
+    load(names, 4, version=0)
+    load(names[:1], 3, version=1)
+    [own_part] = (part.name for part in tmp_path.glob("rows/0000000001-*/*/part=*"))
+
+    # The files of all other buckets are made unreadable for the length of a load.
+    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if path.parent.name != own_part}
+    assert len(others) == 7
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    load(names[:1], 2, version=2)
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    written = tmp_path.glob("rows/0000000002-*/*/part=*")
+    assert sorted((part.parent.name, part.name) for part in written) == [("changes", own_part), ("merged", own_part)]
+    expected = [(names[0], 1, 2), (names[0], 2, 2), *((name, n, 0) for name in names[1:] for n in range(1, 5))]
+    assert_rows(table.read().select("file_name", "line_no", "line_id"), expected)
+
+
+def test_a_comparison_refuses_a_folder_made_from_other_rows_or_grids(spark, small_tables, tmp_path):
+    def compare(rows, **penalties):
+        searches = [Search(name, Logistic, {"reg_param": (penalty,)}) for name, penalty in penalties.items()]
+        return comparison.compare_searches(rows, str(tmp_path), ["pair_id"], searches)
+
+    pairs = read_table(spark, small_tables, "residue_pairs")
+    compare(pairs, first=0.1, second=0.01)
+    assert [line.search_name for line in compare(pairs.repartition(3), second=0.01).collect()] == ["second"]
+    for rows, penalty in ((pairs.withColumn("label", 1 - pairs.label), 0.1), (pairs, 0.2)):
+        with pytest.raises(ValueError, match="other settings"):
+            compare(rows, first=penalty)
+
+
 def test_a_stopped_comparison_runs_only_the_unfinished_searches(spark, small_tables, tmp_path, monkeypatch):
     pairs, run_search = read_table(spark, small_tables, "residue_pairs"), comparison.run_search
     searches = [SEARCHES["naive_bayes"], Search("logistic", Logistic, {"reg_param": (0.01,)})]

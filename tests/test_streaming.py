@@ -13,6 +13,7 @@ from pairsift.queries import streams
 from pairsift.sources import files
 from pairsift.sources.tables import SCHEMAS, read_header, read_table
 from pairsift.spec import CONTACT_FEATURES
+from pairsift.streaming import undersample
 from pairsift.streaming.arrivals import arriving_files, replay_table, without_headers
 from pairsift.streaming.refresh import ModelRefresh
 from pairsift.streaming.reports import ClassBalanceReport, DailyModelReport, RunningRocAreas
@@ -116,6 +117,7 @@ def test_each_candidate_is_scored_once(spark, odd_tables, tmp_path):
 
 
 def test_the_sample_stays_balanced_while_the_rarer_class_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(undersample, "HELD_BUCKET_ROWS", 2)
     inbox, labels, earlier = Inbox(spark, tmp_path, "residue_pairs"), [], set()
     job = GrowingSample(spark, inbox.job_folder, ["pair_id"])
     for batch_no, (negatives, positives) in enumerate([(9, 0), (8, 3), (6, 2), (1, 8), (2, 30), (17, 0)]):
@@ -137,27 +139,65 @@ def test_the_sample_stays_balanced_while_the_rarer_class_changes(spark, tmp_path
         earlier = set(sample)
 
 
-def test_a_model_is_replaced_only_by_a_better_one(spark, tmp_path):
-    def lines(count, telling_field):
-        """Lines in which one field is the class and the other is noise."""
-        rng = random.Random(count)
-        for line_id in range(count):
-            fields = [rng.randint(0, 1), rng.randint(0, 1)]
-            yield line_id, "f.csv", 2, f"{fields[0]},C,{fields[1]},0,0,0,{fields[telling_field]}"
+def test_a_held_row_is_written_once_however_many_batches_draw_on_the_backlog(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(undersample, "HELD_BUCKET_ROWS", 1000)
+    inbox, opened = Inbox(spark, tmp_path, "residue_pairs"), []
+    read_folders = undersample.read_folders
+
+    def read_and_note(spark, folders, schema):
+        opened.extend(folders)
+        return read_folders(spark, folders, schema)
+
+    monkeypatch.setattr(undersample, "read_folders", read_and_note)
+    job = GrowingSample(spark, inbox.job_folder, ["pair_id"])
+    for pair_ids in [range(20_000), *([-number] for number in range(1, 7))]:
+        inbox.deliver([(pair_id, *[None] * 7, int(pair_id < 0)) for pair_id in pair_ids])
+        job.catch_up(inbox.stream)
+    assert len(opened) == 6 and all(folder.endswith("/held/_bucket=0") for folder in opened)
+    assert spark.read.parquet(f"{inbox.job_folder}/batches/*/held/*").count() == 20_000
+    assert (job.sample().count(), job.held_back().count()) == (12, 20_000 - 6)
+
+
+ONE_LOGISTIC = Search("one", Logistic, {"reg_param": (0.01,)})
 
+
+def telling_lines(count, telling_field):
+    """Lines in which one field is the class and the other is noise."""
+    rng = random.Random(count)
+    for line_id in range(count):
+        fields = [rng.randint(0, 1), rng.randint(0, 1)]
+        yield line_id, "f.csv", 2, f"{fields[0]},C,{fields[1]},0,0,0,{fields[telling_field]}"
+
+
+def test_a_model_is_replaced_only_by_a_better_one(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "curated_lines")
-    job = ModelRefresh(spark, inbox.job_folder, Search("one", Logistic, {"reg_param": (0.01,)}))
-    for batch_no, (count, telling_field) in enumerate([(100, 0), (10, 0), (101, 0), (2000, 1)]):
-        inbox.deliver(list(lines(count, telling_field)))
+    job = ModelRefresh(spark, inbox.job_folder, ONE_LOGISTIC)
+    unusable = [(-1, "f.csv", 3, None), (-2, "f.csv", 4, "1,C,?,0,0,0,1")]
+    for batch_no, (count, telling_field) in enumerate([(100, 0), (5, 0), (0, 0), (2000, 1)]):
+        inbox.deliver([*telling_lines(count, telling_field), *unusable])
         job.catch_up(inbox.stream)
         inbox.lose_commit(batch_no)
 
-    expected = [(0, 100, "replaced", 0), (1, 110, "waited", 0), (2, 211, "kept", 0), (3, 2211, "replaced", 3)]
-    assert_rows(job.history().select("batch_no", "usable_rows", "outcome", "serving_batch_no"), expected)
+    history = job.history().select("batch_no", "usable_rows", "unusable_lines", "outcome", "serving_batch_no")
+    expected = [(100, 2, "replaced", 0), (105, 4, "kept", 0), (105, 6, "waited", 0), (2105, 8, "replaced", 3)]
+    assert_rows(history, [(batch_no, *line) for batch_no, line in enumerate(expected)])
+    assert_rows(job.quarantined(), unusable * 4)
     weights = Predictor.load(spark, job.serving_folder()).model.weights
     assert weights[2] > weights[0]
 
 
+def test_rows_that_wait_for_growth_are_trained_on_when_a_backfill_ends(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "curated_lines")
+    job = ModelRefresh(spark, inbox.job_folder, ONE_LOGISTIC, min_growth=50)
+    for count, telling_field in [(100, 0), (2000, 1)]:
+        inbox.deliver(list(telling_lines(count, telling_field)))
+        job.start(inbox.stream).awaitTermination()
+    assert_rows(job.history().select("batch_no", "outcome"), [(0, "replaced"), (1, "waited")])
+    job.catch_up(inbox.stream)
+    assert_rows(job.history().select("batch_no", "outcome"), [(0, "replaced"), (1, "replaced")])
+    assert Predictor.load(spark, job.serving_folder()).model.weights[2] > 1
+
+
 def test_backfilling_the_sample_keeps_the_minority_and_as_many_others(spark, odd_tables):
     labels = Counter(row[-1] for row in ODD_ROWS["residue_pairs"])
     counts = streams.stream_undersample(spark, odd_tables).groupBy("label", "kept").count()
