@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pairsift.functions.columns import constant
 from pairsift.llm.frames import SALTS
-from pairsift.llm.tasks import ship_package
+from pairsift.llm.tasks import prepare_session
 
 # Frequent keys are looked for in a sample of the nodes. That decides where rows go, never which pairs are found.
 SAMPLE_ONE_IN = 32
@@ -148,7 +148,7 @@ def tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 def clusters(tiles: DataFrame, index: MultiIndex) -> DataFrame:
     """The members of each tile with a ``cluster`` that close pairs share. Clusters of one label are left out."""
-    ship_package(tiles.sparkSession)
+    prepare_session(tiles.sparkSession)
 
     def of_tile(tile: pa.Table) -> pa.Table:
         labels = tile["label"].to_numpy()

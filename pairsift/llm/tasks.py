@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import uuid
 import weakref
@@ -28,11 +29,21 @@ Tool = TypeVar("Tool")
 PACKAGE = Path(__file__).resolve().parents[1]
 SLICE_SIZE = 1 << 20
 
+# By default Spark hands Python up to 64 MB at a time, of which the JVM and the worker each hold several copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _latest_tool: dict[str, Any] = {}
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for tasks that run this package. Arrow batches are bounded unless the user has chosen."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, by way of an archive in the shared folder."""
     context = spark.sparkContext
     if context in _shipped or not PACKAGE.is_dir():
@@ -56,6 +67,8 @@ class PerWorker(Generic[Tool]):
     def get(self) -> Tool:
         if self.key not in _latest_tool:
             _latest_tool.clear()
+            # A memo refers back to its owner, so only the collector frees them.
+            gc.collect()
             _latest_tool[self.key] = self.build(*self.arguments)
         return _latest_tool[self.key]
 
@@ -110,7 +123,7 @@ def with_computed(
     ``compute`` gets about a megabyte of ``argument`` at a time and returns one sequence per column.
     No other column passes through Python.
     """
-    ship_package(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -128,7 +141,7 @@ def map_batches(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence[Any]]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields one sequence per column of ``schema``."""
-    ship_package(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = pa.schema(to_arrow_type(struct))
 
