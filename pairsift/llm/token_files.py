@@ -14,9 +14,9 @@ ids, so reading is parallel by block and can skip to the documents that are want
 from __future__ import annotations
 
 import itertools
+import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from os import PathLike
 from pathlib import Path
 from struct import Struct
 
@@ -37,6 +37,7 @@ BLOCK_TOKENS = 3 << 20
 BLOCKS_PER_TASK = 4
 INPUT_SLICE_SIZE = 8 << 20
 
+ID_LISTS = pa.list_(pa.int32())
 MAGIC = b"TOK1"
 FRAME = Struct("<4sQI")
 HEADER = Struct("<IIII")
@@ -50,25 +51,31 @@ class TextEncoder:
     """A tokenizer of the tokenizers library that ends every text with ``end_id``."""
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in decoded)
-        return pa.array([np.array([*each.ids, self.end_id], np.int32) for each in encodings], pa.list_(pa.int32()))
+        return pa.array([np.append(self._ids(text), np.int32(self.end_id)) for text in texts.to_pylist()], ID_LISTS)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        [encoding] = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 class WordEncoder(TextEncoder):
     """The same for a tokenizer that drops white space. It is asked only about words that it has not seen lately."""
 
     MAX_KNOWN_BYTES = 16 << 20
-    WORDS_PER_CALL = 256
+    WORDS_PER_CALL = 512
+    MARKER = b" ~ "
 
     def __init__(self, definition: str, end_id: int) -> None:
         super().__init__(definition, end_id)
-        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self.marker_ids = self._ids(self.MARKER)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         word_lists = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
@@ -89,18 +96,19 @@ class WordEncoder(TextEncoder):
         places[new] = len(self.known_words) + np.arange(len(new))
         new_words = words.take(new)
         self.known_words = pa.concat_arrays([self.known_words, new_words])
-        self.known_ids = pa.concat_arrays([self.known_ids, self._tokenize(new_words)])
+        calls = (new_words[at : at + self.WORDS_PER_CALL] for at in range(0, len(new), self.WORDS_PER_CALL))
+        self.known_ids = pa.concat_arrays([self.known_ids, *map(self._tokenize, calls)])
         return self.known_ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        decoded = [word.decode(errors="replace") for word in words.view(pa.binary()).to_numpy(zero_copy_only=False)]
-        ids, lengths = [], []
-        for at in range(0, len(decoded), self.WORDS_PER_CALL):
-            some = decoded[at : at + self.WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(offsets_of(lengths), pa.array(ids, pa.int32()))
+        """A call has a high fixed cost, so the words go in as one text, each followed by a marker word."""
+        raw = words.view(pa.binary()).to_numpy(zero_copy_only=False)
+        marked = self._ids(self.MARKER.join([*raw, b""]))
+        markers = np.flatnonzero(np.isin(marked, self.marker_ids))
+        if len(self.marker_ids) != 1 or len(markers) != len(raw):
+            return pa.array([self._ids(word) for word in raw], ID_LISTS)
+        borders = np.append(0, markers - np.arange(len(markers)))
+        return pa.ListArray.from_arrays(borders, np.delete(marked, markers))
 
 
 def pack_block(docs: pa.Table, vocabulary_size: int) -> bytes:
@@ -132,7 +140,7 @@ def unpack_block(block: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def write_texts(
     docs: DataFrame,
     folder: str,
-    tokenizer_path: str | PathLike,
+    tokenizer_path: str | os.PathLike,
     *,
     end_id: int,
     drops_white_space: bool = False,
