@@ -13,7 +13,8 @@ The join never lists the pairs of a bucket:
 3. A tile returns *clusters*: its nodes, grouped by the pairs within ``max_distance``.
 
 Nodes carry a ``label``, and pairs with the same label are known to belong together and are skipped. The tiles of
-single blocks come first. Labels learnt from them spare most of the tiles of two blocks.
+single blocks come first, and complete every neighbourhood that fits a block. In the other, *crowded* ones, the labels
+learnt from them spare most of the tiles of two blocks.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ SAMPLE_ONE_IN = 32
 FREQUENT_IN_SAMPLE = 4
 MAX_FREQUENT_KEYS = 200_000
 
+# Blocks of two neighbourhoods cut across each other, so labels spread through a whole crowd of near copies.
+CROWDS_LABELLED_PER_NODE = 2
+
 MEMBER_COLUMNS = ("node", "label", "signature")
 
 
@@ -85,13 +89,17 @@ class MultiIndex:
         return close
 
 
+def in_sample() -> Column:
+    return F.pmod(F.xxhash64("node"), F.lit(SAMPLE_ONE_IN)) == 0
+
+
 def neighbourhoods(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     """Distinct rows of ``pivot`` and ``node`` in which every two nodes within the distance share a pivot.
 
     A frequent key takes its pivot from the sample, so its bucket need not come together and is salted.
     """
-    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE_ONE_IN)) == 0)
-    counted = index.keys(sample).groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("given_pivot"))
+    by_key = index.keys(nodes.where(in_sample())).groupBy("key")
+    counted = by_key.agg(F.count("*").alias("n"), F.min("node").alias("given_pivot"))
     frequent = counted.where(F.col("n") >= FREQUENT_IN_SAMPLE).orderBy(F.desc("n"), "key").limit(MAX_FREQUENT_KEYS)
     is_frequent = F.col("given_pivot").isNotNull()
     salted = (
@@ -112,10 +120,19 @@ def crowded_pivots(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def tiles_within_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Every block as a ``tile``. The pivot joins all blocks of its neighbourhood, which ties its copies together."""
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    blocks = F.when(F.col("node") == F.col("pivot"), _below(n_blocks)).otherwise(F.array(_dealt_over(n_blocks)))
-    dealt = members.join(crowded, "pivot", "left").withColumn("block", F.explode(blocks))
+    """Every block as a ``tile``. The pivot joins all blocks of its neighbourhood, which ties its copies together.
+
+    Crowded neighbourhoods only get their labels here, for which a node's largest ones are enough.
+    """
+    is_pivot, n_blocks = F.col("node") == F.col("pivot"), F.col("n_blocks")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(n_blocks.desc(), "pivot"))
+    in_crowds = (
+        members.join(crowded, "pivot")
+        .withColumn("place", place)
+        .where(is_pivot | (F.col("place") <= CROWDS_LABELLED_PER_NODE))
+        .withColumn("block", F.explode(F.when(is_pivot, _below(n_blocks)).otherwise(F.array(_dealt_over(n_blocks)))))
+    )
+    dealt = in_crowds.unionByName(members.join(crowded, "pivot", "left_anti"), allowMissingColumns=True)
     return dealt.select(F.xxhash64("pivot", "block").alias("tile"), *MEMBER_COLUMNS)
 
 

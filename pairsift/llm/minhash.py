@@ -62,13 +62,17 @@ class Similarity:
         """Odd multipliers, each of which shuffles the 32-bit numbers in its own way."""
         return word_hashes([b"permutation %d" % index for index in range(self.n_hashes)]).astype(np.uint32) | 1
 
+    def shingles(self, words: Sequence[bytes]) -> np.ndarray:
+        """The distinct 64-bit hashes of the shingles of a text with these words."""
+        hashes = np.sort(window_hashes(word_hashes(words), min(self.shingle_words, max(len(words), 1))))
+        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
     def sketch(self, text: bytes) -> tuple[int, int, bytes | None, bytes | None]:
         """The fields of ``SKETCH_SCHEMA``. Texts with the same words in the same order share a fingerprint."""
         words = words_of(text)
         if not words:
             return 0, 0, None, None
-        shingles = np.sort(window_hashes(word_hashes(words), min(self.shingle_words, len(words))))
-        n_shingles = 1 + np.count_nonzero(shingles[1:] != shingles[:-1])
+        shingles = self.shingles(words)
         halves = ((shingles ^ shingles >> 32) * ODD_MULTIPLIER >> 32).astype(np.uint32)
         least = np.full(self.n_hashes, np.iinfo(np.uint32).max, np.uint32)
         for start in range(0, len(halves), SHINGLES_AT_ONCE):
@@ -76,7 +80,7 @@ class Similarity:
             np.minimum(least, permuted.min(axis=0), out=least)
         # A minimum is a small number, so it is mixed again before its top bits are kept.
         symbols = (least * ODD_MULTIPLIER >> (64 - self.bits)).astype(self.symbol_type)
-        return len(words), n_shingles, xxhash.xxh3_128_digest(b" ".join(words)), symbols.tobytes()
+        return len(words), len(shingles), xxhash.xxh3_128_digest(b" ".join(words)), symbols.tobytes()
 
 
 class ShingleSets:

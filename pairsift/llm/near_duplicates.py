@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.columns import quoted
 from pairsift.llm import hamming_join
 from pairsift.llm.components import component_roots
+from pairsift.llm.crowds import split_by_rare_shingles
 from pairsift.llm.frames import broadcast_if_few, salted_lookup, stored, utf8
 from pairsift.llm.hamming_join import MultiIndex
 from pairsift.llm.minhash import SKETCH_SCHEMA, ShingleSets, Similarity
@@ -26,8 +27,8 @@ def find_near_duplicates(
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the least ``doc_id`` that links reach from the document, and that document is ``kept``.
-    Every pair within ``similarity.max_distance`` is found, however large its buckets, and every link is confirmed
-    on the full sets of both whole texts, however long. ``chunk_errors`` and ``block_texts`` change only the work.
+    No link within ``similarity.max_distance`` is lost, however large its buckets, and every link is confirmed on
+    the full sets of both whole texts, however long. ``chunk_errors`` and ``block_texts`` change only the work.
 
     A text that is null or has no words has no shingles and is linked with nothing. So is a row without a ``doc_id``;
     it is kept and has no component. Rows that share a ``doc_id`` count as one document and get the same component.
@@ -84,8 +85,10 @@ def _roots(
     if not crowded.count():
         return roots
 
-    labelled = members.join(crowded, "pivot", "left_semi").join(roots, "node", "left")
-    tiles = hamming_join.tiles_across_blocks(labelled.withColumn("label", F.coalesce("label", "node")), block_weight)
+    in_crowds = stored(members.join(crowded, "pivot", "left_semi").select("node").distinct(), "crowds")
+    split = split_by_rare_shingles(_texts_of(in_crowds, texts), similarity)
+    labelled = split.join(weighed, "node").join(roots, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    tiles = hamming_join.tiles_across_blocks(stored(labelled, "neighbourhoods"), block_weight)
     further = _confirmed_links(tiles, texts, similarity, index)
     return component_roots(roots.unionByName(further)) if further.count() else roots
 
@@ -93,7 +96,6 @@ def _roots(
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity, index: MultiIndex) -> DataFrame:
     """Links between labels that span what is truly linked in each tile. Only texts with a close partner move."""
     clusters = stored(hamming_join.clusters(tiles, index), "clusters")
-    wanted = texts.join(broadcast_if_few(clusters.select("node")), "node", "left_semi").distinct()
 
     def confirm(cluster: pa.Table) -> pa.Table:
         close, sets = index.close_among(cluster["signature"]), ShingleSets(cluster["text"].to_pylist(), similarity)
@@ -103,5 +105,9 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity,
         nodes, first = np.unique(labels[changed], return_index=True)
         return pa.table({"node": nodes, "label": merged[changed][first]})
 
-    by_cluster = clusters.join(wanted, "node").groupBy("tile", "cluster")
+    by_cluster = clusters.join(_texts_of(clusters, texts), "node").groupBy("tile", "cluster")
     return stored(by_cluster.applyInArrow(confirm, "node bigint, label bigint"), "links")
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_few(nodes.select("node")), "node", "left_semi").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pairsift.llm import hamming_join, queries
 from pairsift.llm.components import component_roots
+from pairsift.llm.crowds import split_by_rare_shingles
 from pairsift.llm.minhash import Similarity
 from pairsift.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import assert_matches_sql, by_id, documents, edited, frame, prose
@@ -27,10 +28,9 @@ def least_reachable(nodes, links) -> list[int]:
     return [least[node] for node in nodes]
 
 
-def components_by_all_pairs(texts: list[str], similarity: Similarity) -> list[int]:
+def links_by_all_pairs(texts: list[str], similarity: Similarity) -> list[tuple[int, int]]:
     pairs = itertools.combinations(enumerate(shingles(text, similarity.shingle_words) for text in texts), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= similarity.percent * len(a | b)]
-    return least_reachable(range(len(texts)), links)
+    return [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= similarity.percent * len(a | b)]
 
 
 def test_the_query_matches_sql(spark, corpus):
@@ -47,7 +47,7 @@ def test_crowded_groups_chains_and_shared_passages_match_all_pairs(spark, simila
     texts += [base] * 50
     random.Random(0).shuffle(texts)
     found = find_near_duplicates(documents(spark, texts), similarity, chunk_errors=chunk_errors, block_texts=16)
-    assert by_id(found, "component_id") == components_by_all_pairs(texts, similarity)
+    assert by_id(found, "component_id") == least_reachable(range(len(texts)), links_by_all_pairs(texts, similarity))
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
@@ -99,6 +99,19 @@ def test_tiles_are_bounded_and_cover_all_pairs_of_different_labels(spark):
     assert len(tiles) == 2 * 15 + 1 and max(map(len, tiles.values())) < 70
 
 
+def test_a_crowd_is_split_so_that_linked_texts_meet_and_few_others_do(spark):
+    similarity, base, passage = Similarity(3, 85), prose(1, 150).split(), prose(2, 120)
+    texts = [edited(" ".join(base[: 150 - seed % 25]), seed % 100, seed % 7) for seed in range(300)]
+    texts += [f"{passage} {prose(100 + seed, 40)}" for seed in range(300)]
+    nodes = frame(spark, enumerate(text.encode() for text in texts), "node bigint, text binary")
+    pivots = defaultdict(set)
+    for row in split_by_rare_shingles(nodes, similarity).collect():
+        pivots[row.node].add(row.pivot)
+    # Texts with the passage meet only where the same word happens to follow it.
+    assert max(Counter(pivot for node in range(300, 600) for pivot in pivots[node]).values(), default=0) < 10
+    assert all(pivots[one] & pivots[other] for one, other in links_by_all_pairs(texts, similarity))
+
+
 def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     draw = random.Random(0)
     links = list(itertools.pairwise(draw.sample(range(200), 200))) + [(leaf, 399) for leaf in range(200, 399)]
