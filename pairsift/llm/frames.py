@@ -12,13 +12,24 @@ from pairsift.runtime import scratch_folder
 
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 4096
+MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def without_small_partitions(frame: DataFrame) -> DataFrame:
+    """Keep a narrow table from being written as hundreds of tiny files.
+
+    Adaptive execution sees to that. In a session that has it switched off, the table gets a partition per core.
+    """
+    spark = frame.sparkSession
+    is_merged = all(spark.conf.get(setting).lower() == "true" for setting in MERGING_SETTINGS)
+    return frame if is_merged else frame.repartition(spark.sparkContext.defaultParallelism)
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into Parquet in the shared folder: it outlives executors, and Spark knows its size."""
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
+    without_small_partitions(frame).write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

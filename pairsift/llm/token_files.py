@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pairsift.llm import range_coder, task_files
-from pairsift.llm.frames import stored, utf8
+from pairsift.llm.frames import stored, utf8, without_small_partitions
 from pairsift.llm.tasks import PerWorker, map_batches, offsets_of, runs_up_to, slices_of
 from pairsift.operators.ordering import running_totals
 from pairsift.sources.files import claim_outputs, qualified
@@ -233,7 +233,7 @@ def _write(
     blocks = stored(map_batches(in_order, write_file, BLOCK_SCHEMA), "token-blocks")
     totals = running_totals(blocks, [], [F.col("file"), F.col("offset")], {"through": F.col("n_tokens")})
     manifest = totals.select(*blocks.columns, (F.col("through") - F.col("n_tokens")).alias("start"))
-    manifest.write.parquet(f"{root}/{task_files.MANIFEST}")
+    without_small_partitions(manifest).write.parquet(f"{root}/{task_files.MANIFEST}")
 
 
 def _in_blocks(tables: Iterable[pa.Table], block_tokens: int) -> Iterator[pa.Table]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.llm import task_files, warc_format
-from pairsift.llm.frames import salted_lookup, stored, utf8
+from pairsift.llm.frames import salted_lookup, stored, utf8, without_small_partitions
 from pairsift.llm.tasks import map_batches, slices_of
 from pairsift.llm.warc_format import RecordWriter, base32, header_block
 from pairsift.sources.files import claim_outputs, exists, qualified
@@ -82,7 +82,8 @@ def write_archives(
         yield [[name], [n_records]]
 
     chunk_rows = _in_chunks(_with_originals(pages, min_revisit_bytes), chunk_bytes)
-    map_batches(chunk_rows, write_file, "file string, n_records bigint").write.parquet(f"{root}/{task_files.MANIFEST}")
+    manifest = map_batches(chunk_rows, write_file, "file string, n_records bigint")
+    without_small_partitions(manifest).write.parquet(f"{root}/{task_files.MANIFEST}")
 
 
 def read_chunks(spark: SparkSession, folder: str, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
