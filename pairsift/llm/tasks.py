@@ -81,7 +81,7 @@ class Memo(dict):
 
     LONGEST_KEY = 64
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 340_000) -> None:
+    def __init__(self, compute: Callable[[Any], Any], capacity: int = 170_000) -> None:
         self.compute, self.capacity = compute, capacity
 
     def __missing__(self, key: Sized) -> Any:
