@@ -116,11 +116,15 @@ def slices_of(values: pa.Array, limit: int = SLICE_SIZE) -> Iterator[slice]:
 
 
 def with_computed(
-    frame: DataFrame, argument: Column, compute: Callable[[pa.Array], Sequence[Any]], schema: str
+    frame: DataFrame,
+    argument: Column,
+    compute: Callable[[pa.Array], Sequence[Any]],
+    schema: str,
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, in place of any with the same names.
 
-    ``compute`` gets about a megabyte of ``argument`` at a time and returns one sequence per column.
+    ``compute`` gets about ``slice_size`` bytes or items of ``argument`` at a time and returns one sequence per column.
     No other column passes through Python.
     """
     prepare_session(frame.sparkSession)
@@ -130,7 +134,7 @@ def with_computed(
     @F.arrow_udf(struct)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in slices_of(batch):
+            for rows in slices_of(batch, slice_size):
                 columns = zip(compute(batch[rows]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
 

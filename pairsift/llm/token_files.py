@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 from pairsift.llm import range_coder, task_files
 from pairsift.llm.frames import stored, utf8, without_small_partitions
 from pairsift.llm.tasks import PerWorker, map_batches, offsets_of, runs_up_to, slices_of
+from pairsift.llm.word_table import WordTable, split_at_white_space
 from pairsift.operators.ordering import running_totals
 from pairsift.sources.files import claim_outputs, qualified
 
@@ -68,41 +69,23 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """The same for a tokenizer that drops white space. It is asked only about words that it has not seen lately."""
 
-    MAX_KNOWN_BYTES = 16 << 20
-    WORDS_PER_CALL = 512
     MARKER = b" ~ "
 
     def __init__(self, definition: str, end_id: int) -> None:
         super().__init__(definition, end_id)
-        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self.known = WordTable(self._tokenize, ID_LISTS)
         self.marker_ids = self._ids(self.MARKER)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        word_lists = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        words = word_lists.flatten().dictionary_encode()
-        id_lists = self._ids_of(words.dictionary).take(words.indices)
-        borders = id_lists.offsets.to_numpy()[word_lists.offsets.to_numpy()]
+        words, first_words = split_at_white_space(texts)
+        id_lists = self.known.lookup(words)
+        borders = id_lists.offsets.to_numpy()[first_words]
         ids = np.insert(id_lists.flatten().to_numpy(), borders[1:], self.end_id)
         return pa.ListArray.from_arrays(borders + np.arange(len(borders)), ids)
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self.known_words.nbytes > self.MAX_KNOWN_BYTES:
-            older_half = slice(len(self.known_words) // 2)
-            self.known_words, self.known_ids = self.known_words[older_half], self.known_ids[older_half]
-        asked = pc.index_in(self.known_words, words)
-        places = np.full(len(words), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.known_words) + np.arange(len(new))
-        new_words = words.take(new)
-        self.known_words = pa.concat_arrays([self.known_words, new_words])
-        calls = (new_words[at : at + self.WORDS_PER_CALL] for at in range(0, len(new), self.WORDS_PER_CALL))
-        self.known_ids = pa.concat_arrays([self.known_ids, *map(self._tokenize, calls)])
-        return self.known_ids.take(places)
-
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         """A call has a high fixed cost, so the words go in as one text, each followed by a marker word."""
-        raw = words.view(pa.binary()).to_numpy(zero_copy_only=False)
+        raw = words.to_numpy(zero_copy_only=False)
         marked = self._ids(self.MARKER.join([*raw, b""]))
         markers = np.flatnonzero(np.isin(marked, self.marker_ids))
         if len(self.marker_ids) != 1 or len(markers) != len(raw):

@@ -1,6 +1,8 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pairsift.llm.quality_rules import evaluate_rules
 from pairsift.llm.tables import tokenizer_file
 from pairsift.llm.tasks import Memo, map_batches, runs_up_to
 from pairsift.llm.token_counts import WordPieces, count_tokens
+from pairsift.llm.word_table import WordTable
 from tests.llm.support import frame, plan_of
 
 ROW_WISE = {
@@ -45,6 +48,19 @@ def test_a_memo_stays_bounded_and_keeps_what_came_first():
     assert len(memo) <= 10 and "w0" in memo and "x" * 100 not in memo
 
 
+def test_a_word_table_stays_bounded_and_computes_a_frequent_word_once():
+    computed = Counter()
+
+    def lengths(words):
+        computed.update(words.to_pylist())
+        return pc.binary_length(words)
+
+    table = WordTable(lengths, pa.int32(), max_bytes=300)
+    for length in range(60):
+        assert table.lookup(pa.array([b"the", b"x" * length, b"the"])).to_pylist() == [3, length, 3]
+    assert computed[b"the"] == 1 and table.words.nbytes < 400
+
+
 def test_runs_hold_all_rows_and_a_large_row_alone():
     runs = runs_up_to(np.array([4, 4, 4, 30, 0, 0, 10]), 10)
     assert [(run.start, run.stop) for run in runs] == [(0, 2), (2, 3), (3, 4), (4, 7)]

@@ -48,7 +48,7 @@ def test_the_query_reads_back_what_the_tokenizer_gives(spark, corpus):
 def test_neither_forgetting_words_nor_the_marker_in_a_text_changes_the_ids():
     definition = tokenizer_file(queries.WORD_TOKENIZER).read_text(encoding="utf-8")
     by_text, by_word = token_files.TextEncoder(definition, 2), token_files.WordEncoder(definition, 2)
-    by_word.MAX_KNOWN_BYTES = 500
+    by_word.known.max_bytes = 500
     for seed in range(5):
         texts = pa.array(["skipped", prose(seed, 200), "a~b ~ " * (seed % 2), prose(seed + 1, 100)], pa.binary())[1:]
         assert by_word.encode(texts).to_pylist() == by_text.encode(texts).to_pylist()
