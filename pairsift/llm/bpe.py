@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from pairsift.llm.frames import utf8
 from pairsift.llm.tasks import Memo, PerWorker, offsets_of, with_computed
@@ -29,6 +30,8 @@ from pairsift.llm.tasks import Memo, PerWorker, offsets_of, with_computed
 # Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+FIRST_UNASSIGNED = "\u0378"
+
 
 def read_ranks(path: str | PathLike) -> dict[str, int]:
     """The ranks of a ``.tiktoken`` file. Tokens are Latin-1 strings, one character per byte, as the automaton needs."""
@@ -60,7 +63,8 @@ class Codec(Decoder):
     def __init__(self, ranks: dict[str, int], pattern: str = SPLIT_PATTERN) -> None:
         super().__init__(ranks)
         self.ranks = ranks
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
+        self.mask_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), FIRST_UNASSIGNED).normalize_str
         self.automaton = ahocorasick.Automaton()
         for token in ranks:
             self.automaton.add_word(token, token)
@@ -76,6 +80,16 @@ class Codec(Decoder):
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(offsets_of(map(len, packed)) // ids.itemsize, ids)
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern.
+
+        The regex package may know letters and digits of a later Unicode than the tokenizer libraries do. To get
+        their pieces, whatever is unassigned for them is matched as an unassigned character.
+        """
+        if text.isascii() or max(text) < FIRST_UNASSIGNED:
+            return self.pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(self.mask_unassigned(text))]
+
     def tokens(self, piece: str) -> list[str]:
         """The tokens of one piece, given as a Latin-1 string. A piece that is itself a token stays whole."""
         if piece in self.ranks:
