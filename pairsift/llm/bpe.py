@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import math
-from array import array
 from functools import cache
 from os import PathLike
 from pathlib import Path
@@ -26,11 +25,15 @@ from tokenizers import Regex, normalizers
 
 from pairsift.llm.frames import utf8
 from pairsift.llm.tasks import Memo, PerWorker, offsets_of, with_computed
+from pairsift.llm.word_table import LOOKUP_BYTES, WordTable, joined_bytes
 
 # Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The first bytes of all white space in UTF-8, and of the control characters among it.
+WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 FIRST_UNASSIGNED = "\u0378"
+ID_LISTS = pa.list_(pa.int32())
 
 
 def read_ranks(path: str | PathLike) -> dict[str, int]:
@@ -42,6 +45,27 @@ def read_ranks(path: str | PathLike) -> dict[str, int]:
     return ranks
 
 
+def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of ``texts`` that ``SPLIT_PATTERN`` splits alike wherever they stand, and the first of each text.
+
+    The pattern always starts a piece at a space that comes before anything but white space.
+    """
+    data, offsets = joined_bytes(texts)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[spaces] = ~np.isin(data[spaces + 1], WHITE_SPACE_LEADS)
+    # What comes after the last byte of a text belongs to the next one.
+    is_border[offsets - 1] = False
+    is_border[offsets] = True
+    borders = np.flatnonzero(is_border).astype(np.int32)
+    runs = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
+    return runs, np.searchsorted(borders, offsets)
+
+
+def _uncut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return texts.cast(pa.binary()), np.arange(len(texts) + 1)
+
+
 class Decoder:
     """Turns lists of ids back into bytes."""
 
@@ -64,6 +88,7 @@ class Codec(Decoder):
         super().__init__(ranks)
         self.ranks = ranks
         self.pattern = regex.compile(pattern)
+        self.cut = cut_before_words if pattern == SPLIT_PATTERN else _uncut
         self.mask_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), FIRST_UNASSIGNED).normalize_str
         self.automaton = ahocorasick.Automaton()
         for token in ranks:
@@ -72,13 +97,13 @@ class Codec(Decoder):
         self.shorter = {token: self._longest_proper_prefix(token) for token in ranks}
         self.history = cache(self._merge_history)
         self.compatible = Memo(self._compatible)
-        self.packed_ids = Memo(self._packed_ids)
+        self.piece_ids = Memo(self._piece_ids, capacity=50_000)
+        self.run_ids = WordTable(self._run_ids, ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of = self.packed_ids.__getitem__
-        packed = [b"".join(map(ids_of, self.split(text.decode(errors="replace")))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets_of(map(len, packed)) // ids.itemsize, ids)
+        runs, first_runs = self.cut(texts)
+        id_lists = self.run_ids.lookup(runs)
+        return pa.ListArray.from_arrays(id_lists.offsets.take(first_runs), id_lists.values)
 
     def split(self, text: str) -> list[str]:
         """The matches of the pattern.
@@ -114,8 +139,13 @@ class Codec(Decoder):
                 position += len(token)
         return chosen
 
-    def _packed_ids(self, piece: str) -> bytes:
-        return array("i", map(self.ranks.__getitem__, self.tokens(piece.encode().decode("latin-1")))).tobytes()
+    def _run_ids(self, runs: pa.Array) -> pa.ListArray:
+        piece_lists = (self.split(run.decode(errors="replace")) for run in runs.to_numpy(zero_copy_only=False))
+        ids_of = self.piece_ids
+        return pa.array([[rank for piece in pieces for rank in ids_of[piece]] for pieces in piece_lists], ID_LISTS)
+
+    def _piece_ids(self, piece: str) -> tuple[int, ...]:
+        return tuple(map(self.ranks.__getitem__, self.tokens(piece.encode().decode("latin-1"))))
 
     def _longest_proper_prefix(self, token: str) -> str:
         prefix = token[:-1]
@@ -180,7 +210,8 @@ def encode_texts(
         ids = codec.get().encode(texts)
         return [ids, codec.get().decode(ids)] if decode_again else [ids]
 
-    return with_computed(docs, utf8(text), encode, "ids array<int>" + (", decoded binary" if decode_again else ""))
+    schema = "ids array<int>" + (", decoded binary" if decode_again else "")
+    return with_computed(docs, utf8(text), encode, schema, LOOKUP_BYTES)
 
 
 def decode_ids(frame: DataFrame, ranks_path: str | PathLike, *, ids: str = "ids") -> DataFrame:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import sys
 
 import pyarrow as pa
 import pytest
@@ -12,9 +13,9 @@ from pairsift.llm.tables import tokenizer_file
 from tests.llm.support import by_id, documents, frame, stored_rows
 
 
-def merging_encoder(ranks: dict[str, int]) -> tiktoken.Encoding:
+def merging_encoder(ranks: dict[str, int], pattern: str = bpe.SPLIT_PATTERN) -> tiktoken.Encoding:
     as_bytes = {token.encode("latin-1"): rank for token, rank in ranks.items()}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=as_bytes, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=as_bytes, special_tokens={})
 
 
 def encode(codec: bpe.Codec, text: str) -> list[int]:
@@ -37,6 +38,28 @@ def test_any_text_gets_the_ids_that_merging_gives(codec, merging, text):
     assert encode(codec, text) == merging.encode_ordinary(text)
 
 
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(st.lists(st.text("   \n\x1f\xa0\u1680\u2003\u3000'sя1."), min_size=2))
+def test_neighbours_in_a_batch_do_not_change_a_text(codec, merging, texts):
+    batch = pa.array([text.encode() for text in texts])[1:]
+    assert codec.encode(batch).to_pylist() == [merging.encode_ordinary(text) for text in texts[1:]]
+
+
+def test_every_code_point_is_a_letter_digit_or_space_exactly_if_it_is_for_tiktoken():
+    """With these ranks, the three probes merge with the next byte whenever it is in the same piece."""
+    singles = [chr(byte) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(singles + [probe + byte for probe in "a1!" for byte in singles])}
+    codec, merging = bpe.Codec(ranks), merging_encoder(ranks)
+    in_use = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
+    text = "".join(f" a{point}1{point}!{point}" for point in map(chr, in_use))
+    assert pa.array(encode(codec, text)).equals(pa.array(merging.encode_ordinary(text)))
+
+
+def test_a_pattern_whose_pieces_span_spaces(codec):
+    pattern, text = r"[^.]+|\.", "one  two \n three. four  "
+    assert encode(bpe.Codec(codec.ranks, pattern), text) == merging_encoder(codec.ranks, pattern).encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_shuffled_ranks_and_unreachable_tokens(seed):
     draw = random.Random(seed)
