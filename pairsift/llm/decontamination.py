@@ -1,10 +1,8 @@
 """Finds benchmark items in documents, also where their numbers, names and units have been changed.
 
 Items and documents are cut into windows of words. Each window has two keys: one for its words as they stand, and one
-for its template, in which slots are typed placeholders. The windows are joined on these keys. Matches of one item at
-one shift form an *alignment*, which pairs the slots of the item with those of the document. A question that was
-given new parameters is *consistent*: a value that the item repeats is repeated in the document, and different names
-stay different. A sentence that merely has the same shape usually is not, and only its verbatim windows count.
+for its template, in which slots are typed placeholders. The windows are joined on these keys. ``window_join`` does that
+without pairing all that share a passage, and ``alignments`` checks that the slots of a match are consistent.
 
 Texts are never shuffled: a Bloom filter of the benchmark's keys lets out only the windows that are likely to match.
 """
@@ -12,20 +10,23 @@ Texts are never shuffled: a Bloom filter of the benchmark's keys lets out only t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.llm.canonical_words import NAME, WORDING, Canonicaliser
+from pairsift.llm.alignments import Matching
+from pairsift.llm.canonical_words import WORDING, Canonicaliser
 from pairsift.llm.frames import broadcast_if_few, free_name, rows_where, stored, utf8
 from pairsift.llm.key_filter import KeyFilter
 from pairsift.llm.tasks import PerWorker, map_batches, slices_of
+from pairsift.llm.window_join import join_windows
+
+MAX_RARE_PLACES = 16
 
 WINDOW_SCHEMA = (
-    "id bigint, text_hash bigint, n_words int, position int, key bigint, verbatim boolean, "
+    "id bigint, text_hash bigint, n_words int, position int, key bigint, template bigint, verbatim boolean, "
     "kinds array<tinyint>, values array<bigint>"
 )
 
@@ -33,33 +34,14 @@ WINDOW_SCHEMA = (
 CLEAN = {"contaminated": False, "n_items": 0, "item_id": None, "matched_words": 0, "coverage": 0.0, "changed_slots": 0}
 
 
-@dataclass(frozen=True)
-class Matching:
-    """When a document holds an item.
-
-    Matching windows must cover ``enough_words`` of the item, or ``enough_share`` of a shorter one. An item of fewer
-    than ``window_words`` is one window; one of fewer than ``min_wording`` words cannot be told from ordinary text and
-    matches nothing, and neither does a template window with fewer words than that besides its slots. An alignment is
-    consistent if ``min_consistency`` of its slots agree with the others.
-    """
-
-    window_words: int = 8
-    min_wording: int = 4
-    enough_words: int = 13
-    enough_share: float = 0.5
-    min_consistency: float = 0.8
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.min_wording <= self.window_words:
-            raise ValueError("A window must have room for its wording")
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), *, max_rare_places: int = MAX_RARE_PLACES
+) -> DataFrame:
     """Add to ``docs`` what each whole ``text`` holds of the ``benchmark``, which has ``item_id`` and ``text``.
 
     ``contaminated`` says whether it holds an item, and ``n_items`` how many. The others describe the item of which it
     holds most, the least id among ties: ``item_id``, ``matched_words``, their ``coverage`` of the item, and the
-    ``changed_slots`` among them.
+    ``changed_slots`` among them. ``max_rare_places`` changes only the work.
 
     A null or empty text or item matches nothing, and both may be of any length. Items with the same text count as
     one, under their least id. Rows are judged by their own text, whether their ids are null, shared or repeated. An
@@ -74,7 +56,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     by_width = dict(item_windows.groupBy(F.size("kinds")).count().collect())
     known = KeyFilter.of(item_windows, sum(by_width.values()))
     doc_windows = _windows(docs, "doc_id", sorted(by_width), known.passing, matching, is_item=False)
-    findings = stored(_findings(_matched_words(doc_windows, item_windows), matching), "contamination")
+    findings = stored(_findings(doc_windows, item_windows, matching, max_rare_places), "contamination")
 
     key, found = free_name(docs, "row"), free_name(docs, "found")
     keyed = docs.withColumn(key, F.struct(*_identity("doc_id")))
@@ -101,7 +83,10 @@ def _windows(
     matching: Matching,
     is_item: bool,
 ) -> DataFrame:
-    """Rows of ``WINDOW_SCHEMA`` for the windows whose keys ``choose`` picks. An item has only its widest windows."""
+    """Rows of ``WINDOW_SCHEMA`` for the windows whose keys ``choose`` picks. An item has only its widest windows.
+
+    ``template`` is the key of the same words as a template, if they make one.
+    """
     canonicaliser = PerWorker(Canonicaliser)
 
     def of_texts(texts: pa.RecordBatch) -> Iterator[list]:
@@ -109,7 +94,8 @@ def _windows(
         lengths = np.diff(words.offsets)
         for width in widths:
             usable = np.minimum(lengths, matching.window_words) == width if is_item else lengths >= width
-            for verbatim, keys in words.window_keys(width):
+            both_keys = dict(words.window_keys(width))
+            for verbatim, keys in both_keys.items():
                 starts = choose(keys)
                 owners = np.searchsorted(words.offsets, starts, "right") - 1
                 spans = starts[:, None] + np.arange(width)
@@ -124,6 +110,7 @@ def _windows(
                     lengths[owners],
                     starts - words.offsets[owners],
                     keys[starts].view(np.int64),
+                    pa.array(both_keys[False][starts].view(np.int64), mask=~is_template[wanted]),
                     np.full(len(starts), verbatim),
                     pa.ListArray.from_arrays(borders, words.kinds[spans].view(np.int8)),
                     pa.ListArray.from_arrays(borders, words.values[spans].view(np.int64)),
@@ -137,56 +124,16 @@ def _windows(
     return map_batches(frame.select(*_identity(id_column), utf8("text").alias("text")), of_batches, WINDOW_SCHEMA)
 
 
-def _matched_words(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """One row for each word of an item that an alignment covers, with the word that stands for it in the document."""
-    docs = doc_windows.select(
+def _findings(doc_windows: DataFrame, item_windows: DataFrame, matching: Matching, max_rare_places: int) -> DataFrame:
+    """The result columns of each contaminated ``row``."""
+    hits = doc_windows.select(
         F.struct("id", "text_hash").alias("row"),
         "key",
-        "verbatim",
+        "template",
         F.col("position").alias("doc_position"),
         F.col("values").alias("doc_values"),
     )
-    items = item_windows.withColumn("item", F.struct("id", "text_hash", "n_words"))
-    # Everything that follows stays within one document, so this is the last shuffle.
-    matches = docs.join(items, ["key", "verbatim"]).repartition("row")
-    words = matches.select("*", F.posexplode("kinds").alias("offset", "kind"))
-    offset = F.col("offset")
-    return words.groupBy(
-        "row",
-        "item",
-        (F.col("doc_position") - F.col("position")).alias("shift"),
-        (F.col("position") + offset).alias("word"),
-        "kind",
-        F.col("values")[offset].alias("item_value"),
-        F.col("doc_values")[offset].alias("doc_value"),
-    ).agg(F.max("verbatim").alias("verbatim"))
-
-
-def _findings(words: DataFrame, matching: Matching) -> DataFrame:
-    """The result columns of each contaminated ``row``. No group here is larger than one item."""
-
-    def distinct(among: Column, value: Column) -> Column:
-        return F.size(F.collect_set(F.when(among, value)))
-
-    is_slot, is_name = F.col("kind") != WORDING, F.col("kind") == NAME
-    pair, changed = F.xxhash64("item_value", "doc_value"), F.col("item_value") != F.col("doc_value")
-    split_values = distinct(is_slot, pair) - distinct(is_slot, F.col("item_value"))
-    merged_names = distinct(is_name, pair) - distinct(is_name, F.col("doc_value"))
-    n_slots = F.count_if(is_slot)
-    alignments = words.groupBy("row", "item", "shift").agg(
-        (n_slots - split_values - merged_names >= matching.min_consistency * n_slots).alias("consistent"),
-        F.collect_list(F.struct("word", "verbatim", changed.alias("changed"))).alias("words"),
-    )
-
-    counted = alignments.select("row", "item", "consistent", F.inline("words")).where("consistent or verbatim")
-    covered = counted.groupBy("row", "item", "word").agg(F.min("changed").alias("changed"))
-    by_item = covered.groupBy("row", "item").agg(
-        F.count("*").alias("matched_words"),
-        (F.count("*") / F.col("item.n_words")).alias("coverage"),
-        F.count_if("changed").alias("changed_slots"),
-    )
-    matched = F.col("matched_words")
-    held = by_item.where((matched >= matching.enough_words) | (F.col("coverage") >= matching.enough_share))
-    rank = F.struct(-matched, F.col("item.id").alias("item_id"), matched, "coverage", "changed_slots")
-    best = held.groupBy("row").agg(F.count("*").alias("n_items"), F.min(rank).alias("best"))
-    return best.select("row", F.lit(True).alias("contaminated"), "n_items", "best.*").select("row", *CLEAN)
+    item = F.struct("id", "text_hash", "n_words").alias("item")
+    places = item_windows.select(item, "key", "template", "position", "verbatim", "kinds", "values")
+    found = join_windows(stored(hits, "hits"), places, matching, max_rare_places).select("row", "n_items", "best.*")
+    return found.withColumns({"contaminated": F.lit(True), "item_id": F.col("rank.item.id")}).select("row", *CLEAN)

@@ -39,7 +39,7 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table``, which has one row per ``key``, without bringing a frequent key into one task.
+    """Join ``rows`` to ``table``, which has few rows per ``key``, without bringing a frequent key into one task.
 
     A row of ``table`` is copied only for the salts that occur with its key, so rare keys cost nothing extra.
     """

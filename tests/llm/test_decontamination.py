@@ -1,5 +1,6 @@
 """The questions here are made up and come from no real benchmark."""
 
+import random
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift.llm import key_filter, queries
+from pairsift.llm import key_filter, queries, window_join
 from pairsift.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import by_id, documents, frame, prose, stored_rows
 
@@ -85,6 +86,55 @@ def test_rows_are_judged_by_their_own_text(spark, benchmark, odd_texts):
     assert Counter(map(tuple, drop_contaminated(docs, benchmark).collect())) == Counter(r + ("own",) * 4 for r in clean)
 
 
+def variant(draw: random.Random) -> str:
+    names = draw.sample("Ann Ben Cy Dee Ed Flo Gus Hal Ivy Jo".split(), 3)
+    return QUESTION.format(*names, *draw.sample(range(1000), 2), draw.choice(["pounds", "cups", "grams"]))
+
+
+def test_shared_passages_give_the_result_of_the_plain_join(spark, monkeypatch):
+    monkeypatch.setattr(window_join, "PLACES_PER_BLOCK", 2)
+    draw, instruction, opening = random.Random(0), prose(10, 16), prose(11, 14)
+    ending = "then {} met with {} and went to {} or came by {} but not near {} at all"
+    items = [f"{instruction} {prose(20 + n, 20)}" for n in range(5)] + [variant(draw) for _ in range(5)]
+    items += [f"{opening} {ending.format(*['Ann'] * 5)}", *(f"{opening} {prose(30 + n, 20)}" for n in range(3))]
+    spoiled = f"{opening} {ending.format('Ben', 'Cy', 'Dee', 'Ed', 'Flo')}"
+    items += [f"{variant(draw)} {ending.format(*['Ann'] * 5)} {ending.format(*['Ann'] * 5)}"]
+    names = iter(f"Name{letter}" for letter in "abcdefghij")
+    texts = [*items, instruction, instruction, spoiled, variant(draw), f"{instruction} gap {instruction}", None]
+    texts.append(re.sub("{}", lambda _: next(names), f"{variant(draw)} {ending} {ending}"))
+    for _ in range(40):
+        pieces = [draw.choice(items).split()[draw.randrange(12) :][: draw.randrange(8, 30)] for _ in range(2)]
+        texts.append(" ".join(word for piece in pieces for word in piece))
+    docs, tests = documents(spark, texts), frame(spark, [(-n, item) for n, item in enumerate(items)], ITEMS)
+    docs = docs.union(docs.where("doc_id = 0"))
+    split, plain = (sorted(find_contamination(docs, tests, max_rare_places=n).collect()) for n in (2, 1000))
+    assert split == plain and {row.n_items for row in plain} >= {0, 1, 4, 5, 6}
+
+
+def test_the_next_item_is_found_when_rare_windows_spoil_the_best_of_a_profile(spark):
+    draw, ending = random.Random(2), " ".join(f"{prose(40 + n, 2)} {{}}" for n in range(12))
+    items = [f"{variant(draw)} {ending.format(*['Kim'] * 12)}", variant(draw), variant(draw)]
+    question = QUESTION.format("Zoë", "Yusuf", "Xavier", "1250", "seven", "ounces")
+    names = [f"Name{letter}" for letter in "abcdefghijkl"]
+    docs = documents(spark, [f"{question} {ending.format(*names)}"])
+    [row] = find_contamination(docs, frame(spark, enumerate(items), ITEMS), max_rare_places=2).collect()
+    assert (row.contaminated, row.n_items, row.item_id) == (True, 2, 1)
+
+
+def test_texts_and_items_of_one_template_are_not_all_paired(spark, monkeypatch):
+    n_pairs, scored_items, draw = [], window_join.scored_items, random.Random(1)
+
+    def counting(matches, matching):
+        n_pairs.append(matches.select("row", "item").distinct().count())
+        return scored_items(matches, matching)
+
+    monkeypatch.setattr(window_join, "scored_items", counting)
+    tests = frame(spark, [(n, variant(draw)) for n in range(200)], ITEMS)
+    docs = documents(spark, [f"{prose(n, n % 7)} {variant(draw)}" for n in range(200)])
+    assert by_id(find_contamination(docs, tests, max_rare_places=4), "n_items") == [200] * 200
+    assert sum(n_pairs) < 200 * 200 / 20
+
+
 def test_an_overfull_filter_changes_nothing(spark, benchmark, monkeypatch):
     monkeypatch.setattr(key_filter, "MAX_CELLS", 1)
     docs = documents(spark, [prose(3, 200), f"{prose(4, 200)} {ORIGINAL}"])
