@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from struct import Struct
 
 import numpy as np
+import pyarrow as pa
 import regex
 from xxhash import xxh3_64_intdigest
 
 from pairsift.llm.hashing import window_hashes, word_hashes
-from pairsift.llm.tasks import Memo, offsets_of
+from pairsift.llm.word_table import WordRecords
 
 WORDING, NUMBER, NAME, UNIT = range(4)
 
@@ -79,12 +80,11 @@ class Canonicaliser:
     RECORD = np.dtype([("value", "<u8"), ("kind", "u1")])
 
     def __init__(self) -> None:
-        self.packed = Memo(self._packed)
+        self.records = WordRecords(self._packed, self.RECORD)
 
-    def words(self, texts: Sequence[bytes]) -> Words:
-        packed = [b"".join(map(self.packed.__getitem__, text.split())) for text in texts]
-        records = np.frombuffer(b"".join(packed), self.RECORD)
-        return Words(records["value"].copy(), records["kind"].copy(), offsets_of(map(len, packed)) // self.PACKED.size)
+    def words(self, texts: pa.Array) -> Words:
+        records, offsets = self.records.of_texts(texts)
+        return Words(records["value"].copy(), records["kind"].copy(), offsets)
 
     def _packed(self, run: bytes) -> bytes:
         tokens = TOKEN.findall(unicodedata.normalize("NFKC", run.decode(errors="replace")))

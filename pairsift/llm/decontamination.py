@@ -22,6 +22,7 @@ from pairsift.llm.frames import broadcast_if_few, free_name, rows_where, stored,
 from pairsift.llm.key_filter import KeyFilter
 from pairsift.llm.tasks import PerWorker, map_batches, slices_of
 from pairsift.llm.window_join import join_windows
+from pairsift.llm.word_table import LOOKUP_BYTES
 
 MAX_RARE_PLACES = 16
 
@@ -90,7 +91,7 @@ def _windows(
     canonicaliser = PerWorker(Canonicaliser)
 
     def of_texts(texts: pa.RecordBatch) -> Iterator[list]:
-        words = canonicaliser.get().words(texts["text"].to_pylist())
+        words = canonicaliser.get().words(texts["text"])
         lengths = np.diff(words.offsets)
         for width in widths:
             usable = np.minimum(lengths, matching.window_words) == width if is_item else lengths >= width
@@ -118,7 +119,7 @@ def _windows(
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for rows in slices_of(batch["text"]):
+            for rows in slices_of(batch["text"], LOOKUP_BYTES):
                 yield from of_texts(batch[rows])
 
     return map_batches(frame.select(*_identity(id_column), utf8("text").alias("text")), of_batches, WINDOW_SCHEMA)

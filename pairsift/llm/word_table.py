@@ -49,6 +49,22 @@ class WordTable:
         return places
 
 
+class WordRecords:
+    """Reads texts as NumPy records. ``pack`` gives the bytes of any number of them for a run between white space."""
+
+    def __init__(self, pack: Callable[[bytes], bytes], record_type: np.dtype) -> None:
+        def pack_all(runs: pa.Array) -> pa.Array:
+            return pa.array([*map(pack, runs.to_numpy(zero_copy_only=False))], pa.binary())
+
+        self.table, self.record_type = WordTable(pack_all, pa.binary()), record_type
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The records of ``texts`` end to end, and where those of each text start and the last ones end."""
+        runs, first_runs = split_at_white_space(texts)
+        packed, offsets = joined_bytes(self.table.lookup(runs))
+        return np.frombuffer(packed, self.record_type), offsets[first_runs] // self.record_type.itemsize
+
+
 def split_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space, some of them empty, and where those of each text start."""
     runs = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
