@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.llm.frames import utf8
-from pairsift.llm.tasks import Memo, PerWorker, with_computed
+from pairsift.llm.tasks import PerWorker, with_computed
+from pairsift.llm.word_table import LOOKUP_BYTES, WordRecords
 
 COUNTS = ("n_words", "n_tokens", "n_unknown")
 
@@ -81,6 +82,7 @@ class PieceCounter:
 
     START, CONTINUE, DEAD = 0, 1, -1
     PACKED = Struct(f"{len(COUNTS)}i")
+    RECORD = np.dtype([(name, np.int32) for name in COUNTS])
 
     def __init__(self, vocabulary: WordPieces) -> None:
         self.children: list[dict[str, int]] = [{}, {}]
@@ -89,7 +91,7 @@ class PieceCounter:
         self.failure = [self.DEAD] * len(self.children)
         self.popped = [0] * len(self.children)
         self._link(piece_ends)
-        self.packed_counts = Memo(self._packed_counts)
+        self.records = WordRecords(self._packed_counts, self.RECORD)
 
     def pieces_in(self, word: str) -> int | None:
         """How many pieces greedy longest-match cuts a non-empty word into. None if it gets stuck."""
@@ -107,8 +109,8 @@ class PieceCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """One row for each of ``COUNTS``, with one column per text."""
-        packed = (b"".join(map(self.packed_counts.__getitem__, text.split())) for text in texts.to_pylist())
-        return np.column_stack([np.frombuffer(runs, np.int32).reshape(-1, len(COUNTS)).sum(axis=0) for runs in packed])
+        records, offsets = self.records.of_texts(texts)
+        return np.diff([np.append(0, np.cumsum(records[name], dtype=np.int64))[offsets] for name in COUNTS])
 
     def _packed_counts(self, run: bytes) -> bytes:
         counts = [self.pieces_in(word) for word in WORD.findall(run.decode(errors="replace"))]
@@ -148,7 +150,7 @@ def count_tokens(docs: DataFrame, vocabulary: WordPieces, *, text: str = "text")
     """
     counter = PerWorker(PieceCounter, vocabulary)
     schema = ", ".join(f"{name} bigint" for name in COUNTS)
-    return with_computed(docs, utf8(text), lambda texts: counter.get().count(texts), schema)
+    return with_computed(docs, utf8(text), lambda texts: counter.get().count(texts), schema, LOOKUP_BYTES)
 
 
 def token_totals(counted: DataFrame, *by: str) -> DataFrame:
