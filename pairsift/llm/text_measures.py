@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pairsift.llm.frames import free_name, with_fields
 
 SPACE = r"\x20\x09-\x0D"
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
+START_BITS = 32
 
 MEASURES = {
     "n_words": "runs of characters between ASCII white space",
     "word_chars": "code points in words",
-    "n_symbols": "characters of SYMBOL",
+    "n_symbols": "characters of SYMBOLS",
     "n_dup_lines": "lines with a word that equal an earlier line",
     "n_repeat_words": "words in three-word windows that occur twice or more, the first time included",
     "n_lines": "lines with a word",
@@ -24,49 +25,99 @@ MEASURES = {
     "n_garbled": "replacement characters, and control characters other than white space",
 }
 
+# The measures that count characters, and those characters as they stand in a class of a regular expression.
+COUNTED = {
+    "n_symbols": SYMBOLS,
+    "n_capitals": "A-Z",
+    "n_digits": "0-9",
+    "n_exclamations": "!",
+    "n_garbled": r"\x00-\x08\x0E-\x1F�",
+}
+
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``MEASURES`` as bigint columns. A null text counts as empty."""
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    # The arrays are columns of their own, since Spark would compute an expression anew for each element that uses it.
-    words, lines, windows = (free_name(docs, stem) for stem in ("words", "lines", "windows"))
-    arrays = {
+    # Each step is a column of its own, since Spark would compute an expression anew for each element that uses it.
+    words, lines, marks, starts = (free_name(docs, stem) for stem in ("words", "lines", "marks", "starts"))
+    parts = {
         words: F.array_remove(F.split(content, f"[{SPACE}]"), ""),
         lines: F.filter(F.split(content, "\n"), lambda line: line.rlike(f"[^{SPACE}]")),
+        marks: _only(content, "".join(COUNTED.values())),
     }
-    prepared = docs.withColumns(arrays).withColumn(windows, _sorted_windows(F.col(words)))
+    prepared = _with_repeated_starts(docs.withColumns(parts), F.col(words), starts)
     values = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(content, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeated(F.col(windows)),
+        "n_repeat_words": _words_covered(F.col(starts)),
         "n_lines": F.size(lines),
-        "n_capitals": F.regexp_count(content, F.lit("[A-Z]")),
-        "n_digits": F.regexp_count(content, F.lit("[0-9]")),
-        "n_exclamations": F.regexp_count(content, F.lit("!")),
-        "n_garbled": F.regexp_count(content, F.lit(r"[\x00-\x08\x0E-\x1F�]")),
+        **{name: F.length(_only(F.col(marks), characters)) for name, characters in COUNTED.items()},
     }
     measures = F.struct(*(values[name].cast("bigint").alias(name) for name in MEASURES))
-    return with_fields(prepared, measures).drop(words, lines, windows)
+    return with_fields(prepared, measures).drop(words, lines, marks, starts)
+
+
+def _only(text: Column, characters: str) -> Column:
+    return F.regexp_replace(text, f"[^{characters}]+", "")
+
+
+def _with_repeated_starts(frame: DataFrame, words: Column, name: str) -> DataFrame:
+    """Add, as ``name``, the ascending starts of the windows that occur twice or more. A start may be listed again.
+
+    A window is one number, with its hash above its start, so a text of millions of words sorts in little memory.
+    Neighbours with one hash *tie*, and their words decide. Different windows with one hash can come between equal
+    ones; so the few windows that tie with a different one are sorted again, by their words.
+    """
+    working = [free_name(frame, stem) for stem in ("keys", "ties", "mixed")]
+    keys, ties, mixed = map(F.col, working)
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + offset] for offset in range(WINDOW_WORDS)]
+
+    def key(start: Column) -> Column:
+        return F.shiftleft(_window_hash(window(start)).cast("bigint"), START_BITS).bitwiseOR(start)
+
+    def start_at(index: Column) -> Column:
+        return keys[index].bitwiseAND((1 << START_BITS) - 1).cast("int")
+
+    def ties_with_next(index: Column) -> Column:
+        return F.shiftright(F.get(keys, index).bitwiseXOR(F.get(keys, index + 1)), START_BITS) == 0
+
+    def wording(start: Column) -> Column:
+        return F.concat_ws(" ", *window(start))
+
+    def starts_of_ties(equal: bool) -> Column:
+        chosen = F.filter(ties, lambda index: (wording(start_at(index)) == wording(start_at(index + 1))) == equal)
+        return F.flatten(F.transform(chosen, lambda index: F.array(start_at(index), start_at(index + 1))))
+
+    def spelled_out(start: Column) -> Column:
+        return F.struct(wording(start).alias("wording"), start.alias("start"))
+
+    def equals_a_neighbour(entry: Column, index: Column) -> Column:
+        return entry["wording"].isin(F.get(mixed, index - 1)["wording"], F.get(mixed, index + 1)["wording"])
+
+    steps = (
+        F.sort_array(F.transform(_below(F.size(words) - (WINDOW_WORDS - 1)), key)),
+        F.filter(_below(F.size(keys)), ties_with_next),
+        F.sort_array(F.transform(F.array_distinct(starts_of_ties(equal=False)), spelled_out)),
+    )
+    for column, step in zip(working, steps):
+        frame = frame.withColumn(column, step)
+    repeated = F.concat(starts_of_ties(equal=True), F.filter(mixed, equals_a_neighbour)["start"])
+    return frame.withColumn(name, F.sort_array(repeated)).drop(*working)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The words and the start of every window, sorted so that equal windows are neighbours."""
-    n_windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-    shifted = [F.slice(words, offset + 1, n_windows).alias(f"word_{offset}") for offset in range(WINDOW_WORDS)]
-    starts = F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows).alias("start")
-    return F.sort_array(F.arrays_zip(*shifted, starts))
+def _window_hash(words: list[Column]) -> Column:
+    return F.hash(*words)
 
 
-def _words_in_repeated(windows: Column) -> Column:
-    def same_as_next(index: Column) -> Column:
-        one, other = F.get(windows, index), F.get(windows, index + 1)
-        first, second, third = (one[f"word_{offset}"] == other[f"word_{offset}"] for offset in range(WINDOW_WORDS))
-        return third & second & first
+def _below(count: Column) -> Column:
+    """The numbers from 0 that are less than ``count``."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
-    def covered(index: Column) -> Column:
-        return F.array(*(windows[at]["start"] + offset for at in (index, index + 1) for offset in range(WINDOW_WORDS)))
 
-    repeated = F.filter(F.sequence(F.lit(0), F.size(windows)), same_as_next)
-    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
+def _words_covered(starts: Column) -> Column:
+    """Each window adds the words that the one before it does not reach."""
+    added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS)))
+    return F.aggregate(added, F.lit(0), lambda total, count: total + count)

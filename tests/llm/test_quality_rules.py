@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift.llm import queries
+from pairsift.llm import queries, text_measures
 from pairsift.llm.quality_rules import POLICIES, STANDARD_POLICY, Ledger, Policy, Rule, RuleSet, drop_rejected
 from tests.llm.support import assert_matches_sql, by_id, documents, junk, plan_of, prose, stored_rows, write_tables
 
@@ -38,7 +38,10 @@ def test_the_base_columns_match_sql(spark, corpus):
     assert_matches_sql(queries.quality_rule_verdicts(spark, corpus), queries.BASE_MEASURES_SQL, corpus)
 
 
-def test_texts_of_very_few_different_words_match_sql(spark, tmp_path):
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_texts_of_very_few_different_words_match_sql(spark, tmp_path, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(text_measures, "_window_hash", lambda words: F.hash(*words) % 2)
     draw = random.Random(0)
     texts = ["".join(draw.choices("ab#🙂  \n\r", k=draw.randint(0, 150))) for _ in range(400)]
     folder = write_tables(tmp_path, documents=enumerate(texts))
