@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.llm.frames import stored
+from pairsift.llm.frames import salted_if_many, stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     That least node has no row itself. In every pass, a node's *parent* is the least node that it links to. The link
     to the parent moves on to the grandparent, and every other link moves to the parents of both its ends
     (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019). Chains shrink by
-    halves, links never grow in number, and no task has to hold all links of a node.
+    halves, links never grow in number, and those that end at the root of a huge component are salted.
     """
     while True:
         parents = links.groupBy("node").agg(F.min("label").alias("parent"))
@@ -23,8 +23,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         upper = F.coalesce("above", "label")
         moved = (F.col("label") != F.col("parent")) | F.col("above").isNotNull()
         step = stored(
-            links.join(parents, "node")
-            .join(above_labels, "label", "left")
+            salted_if_many(links, above_labels, "label", "node")
+            .join(parents, "node")
             .groupBy(F.greatest(lower, upper).alias("node"), F.least(lower, upper).alias("label"))
             .agg(F.max(moved).alias("moved")),
             "links",

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsift.llm.frames import broadcast_if_few, salted_lookup, stored
+from pairsift.llm.frames import broadcast_or_salted, salted_lookup, stored
 from pairsift.llm.hamming_join import in_sample
 from pairsift.llm.minhash import Similarity, words_of
 from pairsift.llm.tasks import with_computed
@@ -47,6 +47,6 @@ def _early_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Any order gives the same links, so it is enough to know from a sample which shingles are common.
     common = stored(entries.where(in_sample()).groupBy("shingle").count().where("count > 1"), "common-shingles")
     from_the_end = Window.partitionBy("node").orderBy(F.desc_nulls_last("count"), "shingle")
-    ranked = entries.join(broadcast_if_few(common), "shingle", "left")
+    ranked = broadcast_or_salted(entries, common, "shingle", "node")
     ranked = ranked.withColumn("remaining", F.row_number().over(from_the_end)).drop("count")
     return ranked.where(f"100L * remaining >= {similarity.percent}L * size")

@@ -11,6 +11,7 @@ from pairsift.functions.columns import once_per_row
 from pairsift.runtime import scratch_folder
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_UNSALTED_ROWS = 1_000_000
 SALTS = 4096
 MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
@@ -49,6 +50,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, h
     return salted.join(copies, [key, salt], how).drop(salt)
 
 
+def broadcast_or_salted(rows: DataFrame, narrow: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """``salted_lookup`` in a stored table of a few fixed-width columns, by broadcast if a count shows it is small."""
+    if narrow.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(narrow), key, how)
+    return salted_lookup(rows, narrow, key, spread_by, how)
+
+
+def salted_if_many(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """``salted_lookup`` for stored, narrow ``rows``; a plain join if a count shows that one task could take all."""
+    if rows.count() <= MAX_UNSALTED_ROWS:
+        return rows.join(table, key, how)
+    return salted_lookup(rows, table, key, spread_by, how)
+
+
 def free_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that ``frame`` does not use."""
     taken = {name.lower() for name in frame.columns}

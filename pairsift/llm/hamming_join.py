@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import constant
-from pairsift.llm.frames import SALTS
+from pairsift.llm.frames import SALTS, broadcast_or_salted, salted_if_many
 from pairsift.llm.tasks import prepare_session
 
 # Frequent keys are looked for in a sample of the nodes. That decides where rows go, never which pairs are found.
@@ -127,12 +127,13 @@ def tiles_within_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
     is_pivot, n_blocks = F.col("node") == F.col("pivot"), F.col("n_blocks")
     place = F.row_number().over(Window.partitionBy("node").orderBy(n_blocks.desc(), "pivot"))
     in_crowds = (
-        members.join(crowded, "pivot")
+        broadcast_or_salted(members, crowded, "pivot", "node", "inner")
         .withColumn("place", place)
         .where(is_pivot | (F.col("place") <= CROWDS_LABELLED_PER_NODE))
         .withColumn("block", F.explode(F.when(is_pivot, _below(n_blocks)).otherwise(F.array(_dealt_over(n_blocks)))))
     )
-    dealt = in_crowds.unionByName(members.join(crowded, "pivot", "left_anti"), allowMissingColumns=True)
+    elsewhere = broadcast_or_salted(members, crowded, "pivot", "node", "left_anti")
+    dealt = in_crowds.unionByName(elsewhere, allowMissingColumns=True)
     return dealt.select(F.xxhash64("pivot", "block").alias("tile"), *MEMBER_COLUMNS)
 
 
@@ -153,7 +154,7 @@ def tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     )
     settled, n_open, n_settled = F.col("label") == F.col("settled_label"), F.col("n_open"), F.col("n_settled")
     paired = (
-        members.join(plan, "pivot")
+        salted_if_many(members, plan, "pivot", "node", "inner")
         .withColumn("block", F.when(settled, n_open + _dealt_over(n_settled)).otherwise(_dealt_over(n_open)))
         .repartition("pivot", "node")
         .withColumn("other", F.explode(_below(F.when(settled, n_open).otherwise(n_open + n_settled))))

@@ -11,7 +11,7 @@ from pairsift.functions.columns import quoted
 from pairsift.llm import hamming_join
 from pairsift.llm.components import component_roots
 from pairsift.llm.crowds import split_by_rare_shingles
-from pairsift.llm.frames import broadcast_if_few, salted_lookup, stored, utf8
+from pairsift.llm.frames import broadcast_if_few, broadcast_or_salted, salted_lookup, stored, utf8
 from pairsift.llm.hamming_join import MultiIndex
 from pairsift.llm.minhash import SKETCH_SCHEMA, ShingleSets, Similarity
 from pairsift.llm.tasks import with_computed
@@ -85,7 +85,8 @@ def _roots(
     if not crowded.count():
         return roots
 
-    in_crowds = stored(members.join(crowded, "pivot", "left_semi").select("node").distinct(), "crowds")
+    crowd_members = broadcast_or_salted(members, crowded, "pivot", "node", "left_semi")
+    in_crowds = stored(crowd_members.select("node").distinct(), "crowds")
     split = split_by_rare_shingles(_texts_of(in_crowds, texts), similarity)
     labelled = split.join(weighed, "node").join(roots, "node", "left").withColumn("label", F.coalesce("label", "node"))
     tiles = hamming_join.tiles_across_blocks(stored(labelled, "neighbourhoods"), block_weight)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsift.llm.alignments import Matching, item_rank, scored_items
-from pairsift.llm.frames import broadcast_if_few, salted_lookup, stored
+from pairsift.llm.frames import broadcast_or_salted, salted_lookup, stored
 
 PLACES_PER_BLOCK = 256
 
@@ -37,7 +37,7 @@ def join_windows(hits: DataFrame, places: DataFrame, matching: Matching, max_rar
     if not shared.count():
         return _by_row(scored_items(_lookup(hits, places, "key"), matching))
 
-    hits, places = (windows.join(broadcast_if_few(shared), "key", "left") for windows in (hits, places))
+    hits, places = broadcast_or_salted(hits, shared, "key", "row"), broadcast_or_salted(places, shared, "key", "item")
     rare = _lookup(hits.where(~is_shared), places.where(~is_shared), "key").drop("n_blocks", "only_template")
     return _join_shared(hits.where(is_shared), places.where(is_shared), stored(rare, "rare-matches"), matching)
 

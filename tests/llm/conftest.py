@@ -1,5 +1,6 @@
 import pytest
 
+from pairsift.llm import frames
 from tests.llm.support import ODD_TEXTS, edited, prose, write_tables
 
 
@@ -25,3 +26,10 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 @pytest.fixture(params=["small_tables", "odd_corpus", "empty_corpus"])
 def corpus(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def large_joins(monkeypatch) -> None:
+    """Give small tables the joins of large ones: nothing is marked for broadcast, and every lookup is salted."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_UNSALTED_ROWS", 0)

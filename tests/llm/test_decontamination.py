@@ -121,6 +121,15 @@ def test_the_next_item_is_found_when_rare_windows_spoil_the_best_of_a_profile(sp
     assert (row.contaminated, row.n_items, row.item_id) == (True, 2, 1)
 
 
+def test_shared_passages_are_found_by_the_salted_joins_of_large_tables(spark, large_joins):
+    instruction = prose(10, 16)
+    items = [f"{instruction} item{letter} {prose(20 + n, 20)}" for n, letter in enumerate("abcde")]
+    docs = documents(spark, [instruction, items[3], prose(3, 50), None])
+    found = sorted(find_contamination(docs, frame(spark, enumerate(items), ITEMS), max_rare_places=2).collect())
+    expected = [(5, 0, 16), (5, 3, 37), (0, None, 0), (0, None, 0)]
+    assert [(row.n_items, row.item_id, row.matched_words) for row in found] == expected
+
+
 def test_texts_and_items_of_one_template_are_not_all_paired(spark, monkeypatch):
     n_pairs, scored_items, draw = [], window_join.scored_items, random.Random(1)
 

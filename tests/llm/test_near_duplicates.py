@@ -50,6 +50,13 @@ def test_crowded_groups_chains_and_shared_passages_match_all_pairs(spark, simila
     assert by_id(found, "component_id") == least_reachable(range(len(texts)), links_by_all_pairs(texts, similarity))
 
 
+def test_the_salted_joins_of_large_tables_match_all_pairs(spark, large_joins):
+    texts = [edited(prose(1, 150), seed, 1 + seed % 4) for seed in range(120)]
+    texts += [edited(prose(2 + seed // 2, 150), seed, 1) for seed in range(10)]
+    found = find_near_duplicates(documents(spark, texts), block_texts=16)
+    assert by_id(found, "component_id") == least_reachable(range(len(texts)), links_by_all_pairs(texts, Similarity()))
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     def pair(stem: str, n_shared: int) -> list[str]:
         words = [f"{stem}{number}" for number in range(102)]

@@ -66,9 +66,10 @@ def test_runs_hold_all_rows_and_a_large_row_alone():
     assert [(run.start, run.stop) for run in runs] == [(0, 2), (2, 3), (3, 4), (4, 7)]
 
 
-def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark, many_slices):
+@pytest.mark.parametrize("lookup", [frames.salted_lookup, frames.broadcast_or_salted, frames.salted_if_many])
+def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark, many_slices, large_joins, lookup):
     rows, table = spark.range(4000).withColumn("key", F.lit(1)), frame(spark, [(1, "found")], "key int, value string")
-    joined = frames.salted_lookup(frames.stored(rows, "test").hint("merge"), table, "key", "id")
+    joined = lookup(frames.stored(rows, "test").hint("merge"), table, "key", "id")
     sizes = joined.groupBy(F.spark_partition_id(), "value").count().collect()
     assert sum(row["count"] for row in sizes if row.value == "found") == 4000
     assert max(row["count"] for row in sizes) < 1500
