@@ -18,6 +18,7 @@ from __future__ import annotations
 import numpy as np
 
 LANE_LENGTH = 768
+TRANSPOSED_ROWS = 32
 FREQUENCY_BITS = 20
 WEIGHT_BITS = 8
 TOTAL_BITS = FREQUENCY_BITS + WEIGHT_BITS
@@ -68,8 +69,9 @@ class Mixture:
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the share of each id starts, and how wide it is."""
         below, own = self.masses * (self.guesses < ids), self.masses * (self.guesses == ids)
-        start = self.base_weight * self.starts.take(ids) + below[0] + below[1]
-        width = self.base_weight * self.frequencies.take(ids) + own[0] + own[1]
+        starts, frequencies = self.intervals.take(ids, axis=0).T
+        start = self.base_weight * starts + below[0] + below[1]
+        width = self.base_weight * frequencies + own[0] + own[1]
         return start.astype(np.uint64), width.astype(np.uint64)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
@@ -89,7 +91,7 @@ class Mixture:
         hit = self.guesses == ids
         trust = self.trust + hit * np.int32(TRUST_FOR_HIT + 1) - 1
         guesses = self.guesses + (trust < 0) * (ids - self.guesses)
-        self.contexts.put(self.slots, guesses << TRUST_BITS | trust.clip(np.int32(0), np.int32(MAX_TRUST)))
+        self.contexts[self.slots] = guesses << TRUST_BITS | trust.clip(np.int32(0), np.int32(MAX_TRUST))
 
         current = ids.view(np.uint32)
         pair = (self.previous * PAIR_MULTIPLIERS[0] + current) * PAIR_MULTIPLIERS[1]
@@ -111,6 +113,7 @@ class Mixture:
         shares >>= max(0, int(shares.sum()).bit_length() - 40)
         self.frequencies = (1 + shares * ((1 << FREQUENCY_BITS) - self.size) // shares.sum()).astype(np.int32)
         self.starts = np.cumsum(self.frequencies, dtype=np.int32) - self.frequencies
+        self.intervals = np.column_stack([self.starts, self.frequencies])
         self.id_at = None
 
         neither, first, second, both = self.outcome_counts.reshape(-1, 4).T
@@ -124,6 +127,14 @@ def _shape(n_ids: int) -> tuple[int, int]:
     return n_lanes, -(-n_ids // n_lanes)
 
 
+def _transposed(ids: np.ndarray) -> np.ndarray:
+    """A transposed copy, made from a few rows at a time so that they stay in the processor's cache."""
+    turned = np.empty(ids.shape[::-1], ids.dtype)
+    for at in range(0, len(ids), TRANSPOSED_ROWS):
+        turned[:, at : at + TRANSPOSED_ROWS] = ids[at : at + TRANSPOSED_ROWS].T
+    return turned
+
+
 def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
     """The code of a block: the number of 32-bit words of each lane, and then those words."""
     if not 0 < vocabulary_size <= MAX_VOCABULARY:
@@ -140,7 +151,7 @@ def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
     words = np.zeros(n_lanes * room, np.uint32)
     first_word = np.arange(n_lanes) * room
     cursor = first_word.copy()
-    for step_ids in np.ascontiguousarray(padded.reshape(n_lanes, n_steps).T):
+    for step_ids in _transposed(padded.reshape(n_lanes, n_steps)):
         model.predict()
         start, width = model.interval(step_ids)
         model.update(step_ids)
@@ -185,4 +196,4 @@ def decode(code: bytes, n_ids: int, vocabulary_size: int) -> np.ndarray:
         at = cursor[narrow]
         above_low[narrow], cursor[narrow] = above_low[narrow] << WORD_BITS | words[at], at + 1
         span[narrow] <<= WORD_BITS
-    return ids.T.ravel()[:n_ids]
+    return _transposed(ids).ravel()[:n_ids]

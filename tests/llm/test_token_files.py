@@ -54,6 +54,28 @@ def test_neither_forgetting_words_nor_the_marker_in_a_text_changes_the_ids():
         assert by_word.encode(texts).to_pylist() == by_text.encode(texts).to_pylist()
 
 
+def test_a_word_is_tokenized_once_whatever_its_case_and_the_punctuation_after_it():
+    definition = tokenizer_file(queries.WORD_TOKENIZER).read_text(encoding="utf-8")
+    assert token_files.LetterRunEncoder.suits(definition)
+    assert not token_files.LetterRunEncoder.suits(definition.replace("<|endoftext|>", "Stop!"))
+    assert not token_files.LetterRunEncoder.suits(tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8"))
+    encoder = token_files.LetterRunEncoder(definition, 2)
+    encoder.encode(pa.array(["Word, word WORD. Été, été."], pa.binary()))
+    assert sorted(encoder.known.words.cast(pa.string()).to_pylist()) == ["", ",", ".", "word", "été"]
+
+
+def test_looking_up_letters_and_punctuation_apart_changes_no_ids():
+    definition = tokenizer_file(queries.WORD_TOKENIZER).read_text(encoding="utf-8")
+    by_text, by_run = token_files.TextEncoder(definition, 2), token_files.LetterRunEncoder(definition, 2)
+    by_run.known.max_bytes = 500
+    every_sign = [f"{sign} A{sign} {sign}b, Ab{sign}c?! It'{sign} J{sign}'" for sign in map(chr, range(0x530))]
+    # The control strings and the broken UTF-8 are made up for the test.
+    odd = ["It's IT'S dogs' a~ End<|endoftext|> <|ENDOFTEXT|> a</w> a\u00a0b", b"A\xff, \xc3 ok.", ""]
+    for texts in (every_sign, odd, [""], ["letters only"], ["1 2"]):
+        contents = pa.array(["skipped", *texts], pa.binary())[1:]
+        assert by_run.encode(contents).to_pylist() == by_text.encode(contents).to_pylist()
+
+
 def test_many_files_and_blocks_form_one_stream(spark, tmp_path, many_slices):
     path, folder = tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "with space")
     texts = [prose(seed, 600 if seed == 7 else 20) for seed in range(40)]
