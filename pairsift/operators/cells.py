@@ -25,6 +25,9 @@ from pairsift.functions.fields import DECIMAL_PATTERN, SEPARATOR, UNKNOWN
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_LABEL = 2
+# Spark sizes a batch by its rows, but parsing takes some tens of bytes per field, so it is done in bounded slices.
+SLICE_FIELDS = 1 << 20
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,17 @@ class Cells:
         return np.nan_to_num(self.places(slot, ["0", "1"]), nan=NO_LABEL).astype(np.int32)
 
 
+def _slices(batch: pa.RecordBatch, n_fields: int) -> Iterator[pa.RecordBatch]:
+    """Runs of lines with at most ``SLICE_FIELDS`` and ``SLICE_BYTES``. A larger line is a run by itself."""
+    offsets = np.append(0, np.cumsum(pc.binary_length(batch["line"]).fill_null(0).to_numpy(), dtype=np.int64))
+    start = 0
+    while start < batch.num_rows:
+        by_bytes = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        stop = max(start + 1, min(by_bytes, start + SLICE_FIELDS // max(1, n_fields)))
+        yield batch[start:stop]
+        start = stop
+
+
 def map_cells(
     lines: DataFrame,
     n_fields: int,
@@ -76,8 +90,8 @@ def map_cells(
     arrow_schema = to_arrow_schema(struct)
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = Cells.of(batch, n_fields)
+        for part in (part for batch in batches for part in _slices(batch, n_fields)):
+            cells = Cells.of(part, n_fields)
             yield pa.RecordBatch.from_arrays(work(cells), schema=arrow_schema)
             if otherwise:
                 yield pa.RecordBatch.from_arrays(otherwise(cells.rejected), schema=arrow_schema)
