@@ -5,7 +5,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift.operators import cells
+from pairsift.operators import cells, wide
 from pairsift.queries import raw_data
 from tests.support import assert_rows
 
@@ -26,9 +26,30 @@ def test_a_task_parses_a_bounded_amount_at_a_time(spark, n_fields, width):
     "query",
     [
         raw_data.attribute_bin_edges,
+        raw_data.assemble_wide_features,
     ],
 )
 def test_results_do_not_depend_on_the_slices(spark, odd_tables, monkeypatch, query):
     expected = query(spark, odd_tables).collect()
     monkeypatch.setattr(cells, "SLICE_BYTES", 1)
     assert_rows(query(spark, odd_tables), expected)
+
+
+@pytest.fixture
+def limited_workers(monkeypatch):
+    """Tasks fail if they get more than 20,000 fields at once."""
+
+    def limited(lines, n_fields, work, *rest):
+        def checked(part):
+            if part.codes.size > 20_000:
+                raise MemoryError(f"{part.codes.size} fields at once")
+            return work(part)
+
+        return cells.map_cells(lines.coalesce(1), n_fields, checked, *rest)
+
+    monkeypatch.setattr(cells, "SLICE_FIELDS", 20_000)
+    monkeypatch.setattr(wide, "map_cells", limited)
+
+
+def test_vectors_are_built_a_slice_at_a_time(spark, small_tables, limited_workers):
+    assert raw_data.assemble_wide_features(spark, small_tables).agg(F.sum(F.size("features"))).first()[0] > 20_000
