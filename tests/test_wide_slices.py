@@ -27,6 +27,7 @@ def test_a_task_parses_a_bounded_amount_at_a_time(spark, n_fields, width):
     [
         raw_data.attribute_bin_edges,
         raw_data.assemble_wide_features,
+        raw_data.load_wide_table,
     ],
 )
 def test_results_do_not_depend_on_the_slices(spark, odd_tables, monkeypatch, query):
@@ -53,3 +54,7 @@ def limited_workers(monkeypatch):
 
 def test_vectors_are_built_a_slice_at_a_time(spark, small_tables, limited_workers):
     assert raw_data.assemble_wide_features(spark, small_tables).agg(F.sum(F.size("features"))).first()[0] > 20_000
+
+
+def test_the_wide_table_is_typed_a_slice_at_a_time(spark, small_tables, limited_workers):
+    assert raw_data.load_wide_table(spark, small_tables).agg(F.sum("n_filled")).first()[0] > 20_000
