@@ -161,6 +161,19 @@ def test_trees_weigh_a_row_by_its_copies(spark, classifier):
     assert probabilities(classifier.fit(Examples.of(rows)), rows) == pytest.approx(0.1 + 0.8 * (kinds % 2), abs=0.03)
 
 
+@pytest.mark.parametrize("n_categories", [4, 600], ids=["few categories", "more categories than merged rows"])
+def test_boosting_passes_over_merged_rows_and_fits_the_same_trees(spark, arrays, monkeypatch, n_categories):
+    rows, setting = labelled_frame(spark, *arrays, x1=n_categories), Boosted(3, 3)
+    written_out = probabilities(setting.fit(Examples.of(rows)), rows)
+
+    given, fit_mllib = [], trees.fit_mllib
+    monkeypatch.setattr(trees, "fit_mllib", lambda estimator, part: given.append(part) or fit_mllib(estimator, part))
+    monkeypatch.setattr("pairsift.models.examples.MIN_WEIGHTED_ROWS", 30)
+    assert probabilities(setting.fit(Examples.of(rows)), rows) == pytest.approx(written_out, abs=1e-12)
+    copies = [row.copies for row in given[0].collect() if row.copies]
+    assert sum(copies) == 900 and max(copies) == 30 and len(copies) < 200
+
+
 @pytest.mark.parametrize("n_categories", [6, 1000])
 def test_one_split_separates_unordered_categories(spark, n_categories):
     categories = np.arange(60) % 6
