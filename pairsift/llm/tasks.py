@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from pairsift.batches import bound_batches, release_memory, releasing_memory
 from pairsift.llm.frames import with_fields
 from pairsift.runtime import scratch_folder
 from pairsift.sources.files import write_bytes
@@ -29,17 +30,13 @@ Tool = TypeVar("Tool")
 PACKAGE = Path(__file__).resolve().parents[1]
 SLICE_SIZE = 1 << 20
 
-# By default Spark hands Python up to 64 MB at a time, of which the JVM and the worker each hold several copies.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
-
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _latest_tool: dict[str, Any] = {}
 
 
 def prepare_session(spark: SparkSession) -> None:
     """Get a session ready for tasks that run this package. Arrow batches are bounded unless the user has chosen."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    bound_batches(spark)
     _ship_package(spark)
 
 
@@ -69,6 +66,7 @@ class PerWorker(Generic[Tool]):
             _latest_tool.clear()
             # A memo refers back to its owner, so only the collector frees them.
             gc.collect()
+            release_memory()
             _latest_tool[self.key] = self.build(*self.arguments)
         return _latest_tool[self.key]
 
@@ -133,7 +131,7 @@ def with_computed(
 
     @F.arrow_udf(struct)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for rows in slices_of(batch, slice_size):
                 columns = zip(compute(batch[rows]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
@@ -150,7 +148,7 @@ def map_batches(
     fields = pa.schema(to_arrow_type(struct))
 
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in work(batches):
+        for result in work(releasing_memory(batches)):
             columns = zip(result, fields, strict=True)
             yield pa.record_batch([pa.array(data, field.type) for data, field in columns], schema=fields)
 

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 # A lookup reads the whole table once, so it should be asked about this much text at a time.
 LOOKUP_BYTES = 4 << 20
 WORDS_PER_CALL = 512
+# A table grows by chunks of at least this size, so that adding words never takes a second copy of it.
+CHUNK_BYTES = 1 << 20
 
 
 class WordTable:
@@ -24,29 +26,44 @@ class WordTable:
         self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType, max_bytes: int = 40 << 20
     ) -> None:
         self.compute, self.max_bytes = compute, max_bytes
-        self.words, self.results = pa.array([], pa.binary()), pa.array([], result_type)
+        self.words, self.results = pa.chunked_array([], pa.binary()), pa.chunked_array([], result_type)
 
     def lookup(self, words: pa.Array) -> pa.Array:
         """The result of each of ``words``."""
         while len(self.words) and self.words.nbytes + self.results.nbytes > self.max_bytes:
-            older_half = slice(len(self.words) // 2)
-            self.words, self.results = self.words[older_half], self.results[older_half]
+            self.words, self.results = _older_half(self.words), _older_half(self.results)
         encoded = words.dictionary_encode()
-        places = self._places(encoded.dictionary)
-        return self.results.take(places).take(encoded.indices)
+        results, places = self._results_of(encoded.dictionary)
+        return results.take(pa.array(places).take(encoded.indices))
 
-    def _places(self, distinct: pa.Array) -> np.ndarray:
-        """Where the words stand in the table, after those that it lacked have been added."""
+    def _results_of(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The results of the words, and where that of each stands among them. Those that the table lacks are added."""
         asked = pc.index_in(self.words, distinct)
-        places = np.full(len(distinct), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        known = self.results.filter(asked.is_valid())
+        places = np.full(len(distinct), -1, np.int32)
+        places[asked.drop_null().to_numpy()] = np.arange(len(known))
         new = np.flatnonzero(places < 0)
-        places[new] = len(self.words) + np.arange(len(new))
+        if not len(new):
+            return known.combine_chunks(), places
+        places[new] = len(known) + np.arange(len(new))
         new_words = distinct.take(new)
         calls = (new_words[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        results = pa.concat_arrays([self.results, *map(self.compute, calls)])
-        self.words, self.results = pa.concat_arrays([self.words, new_words]), results
-        return places
+        new_results = pa.concat_arrays([*map(self.compute, calls)])
+        self.words, self.results = _extended(self.words, new_words), _extended(self.results, new_results)
+        return pa.concat_arrays([*known.chunks, new_results]), places
+
+
+def _older_half(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The first half. The chunk that is cut is copied, since a slice would hold on to all of it."""
+    *whole, cut = column[: len(column) // 2].chunks
+    return pa.chunked_array([*whole, pa.concat_arrays([cut])])
+
+
+def _extended(column: pa.ChunkedArray, added: pa.Array) -> pa.ChunkedArray:
+    chunks = column.chunks
+    if chunks and chunks[-1].nbytes < CHUNK_BYTES:
+        added = pa.concat_arrays([chunks.pop(), added])
+    return pa.chunked_array([*chunks, added], column.type)
 
 
 class WordRecords:
