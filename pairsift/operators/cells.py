@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pairsift.batches import bound_batches, releasing_memory
 from pairsift.functions.fields import DECIMAL_PATTERN, SEPARATOR, UNKNOWN
 
 # Tasks carry this module with them, so the executors need not have the package installed.
@@ -86,11 +87,12 @@ def map_cells(
 
     The other lines are left out, unless ``otherwise`` makes the same columns of them.
     """
+    bound_batches(lines.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _slices(batch, n_fields)):
+        for part in (part for batch in releasing_memory(batches) for part in _slices(batch, n_fields)):
             cells = Cells.of(part, n_fields)
             yield pa.RecordBatch.from_arrays(work(cells), schema=arrow_schema)
             if otherwise:

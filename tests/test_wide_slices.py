@@ -5,6 +5,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from pairsift import batches
 from pairsift.operators import cells, wide
 from pairsift.queries import raw_data
 from tests.support import assert_rows
@@ -58,3 +59,15 @@ def test_vectors_are_built_a_slice_at_a_time(spark, small_tables, limited_worker
 
 def test_the_wide_table_is_typed_a_slice_at_a_time(spark, small_tables, limited_workers):
     assert raw_data.load_wide_table(spark, small_tables).agg(F.sum("n_filled")).first()[0] > 20_000
+
+
+def test_a_task_receives_a_bounded_amount_of_long_lines(spark):
+    spark.conf.unset(batches.BATCH_SETTING)
+    lines = spark.range(1000, numPartitions=1).selectExpr("rpad(string(id), 50000, '7') AS line")
+    cells.map_cells(lines, 1, lambda part: [part.texts], "text string")
+
+    def sizes(received):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in received)
+
+    n_bytes = [row.n_bytes for row in lines.mapInArrow(sizes, "n_bytes bigint").collect()]
+    assert sum(n_bytes) >= 50_000_000 and max(n_bytes) < 9 << 20
