@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pairsift import batches
 from pairsift.operators import cells, wide
 from pairsift.queries import raw_data
+from pairsift.sources.header import Header
 from tests.support import assert_rows
 
 
@@ -71,3 +72,12 @@ def test_a_task_receives_a_bounded_amount_of_long_lines(spark):
 
     n_bytes = [row.n_bytes for row in lines.mapInArrow(sizes, "n_bytes bigint").collect()]
     assert sum(n_bytes) >= 50_000_000 and max(n_bytes) < 9 << 20
+
+
+def test_memory_is_released_while_vectors_are_built(spark, tmp_path, monkeypatch):
+    lines, header = spark.range(3).selectExpr("id", "concat(id, ',1') AS line"), Header.of_names(["x", "class"])
+    index = wide.fit_nominal_index(lines, header)
+    monkeypatch.setattr(batches, "release_memory", (tmp_path / "released").touch)
+    vectors = wide.wide_vectors(lines, header, index, ["id"]).collect()
+    assert sorted(vectors) == [(0, [0.0], 1), (1, [1.0], 1), (2, [2.0], 1)]
+    assert (tmp_path / "released").exists()
